@@ -1,0 +1,27 @@
+"""Sizes at which operators change from their small-input plan to their large-input plan.
+
+Both plans give the same rows. Each limit can be set in the session under its key.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Limit:
+    key: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.key, str(self.default)))
+
+
+# Largest measured table that is copied to every executor.
+BROADCAST_BYTES = Limit("spark.threadtide.broadcastBytes", 96 * 2**20)
+# Most rows of one key, or of one sort, that are left to a single task.
+ROWS_PER_TASK = Limit("spark.threadtide.rowsPerTask", 2_000_000)
+# Longest word list that is compiled into an expression instead of being joined.
+INLINE_WORDS = Limit("spark.threadtide.inlineWords", 5_000)
+# Side of the square tiles into which comparisons between many documents or series are cut.
+TILE_ROWS = Limit("spark.threadtide.tileRows", 256)

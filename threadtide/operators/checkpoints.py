@@ -1,0 +1,48 @@
+"""Computing a table once, durably, and learning its size on the way."""
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField
+
+from threadtide.limits import ROWS_PER_TASK
+from threadtide.sources.storage import shared_folder
+
+
+@dataclass(frozen=True)
+class Stored:
+    """A table that is cheap to read again, its row count and its estimated bytes in memory."""
+
+    frame: DataFrame
+    rows: int
+    size: int
+
+    def tasks(self, growth: int = 1) -> int:
+        """How many tasks suit the table once each row has grown into `growth` rows."""
+        spark = self.frame.sparkSession
+        needed = math.ceil(self.rows * growth / ROWS_PER_TASK.of(spark))
+        return max(min(needed, self.rows), spark.sparkContext.defaultParallelism)
+
+
+def _bytes(field: StructField) -> Column:
+    column = F.col(field.name)
+    if isinstance(field.dataType, StringType | BinaryType):
+        return 16 + F.coalesce(F.octet_length(column), F.lit(0))
+    if isinstance(field.dataType, ArrayType | MapType):
+        return 16 + 32 * F.greatest(F.size(column), F.lit(0))
+    return F.lit(8)
+
+
+def store(table: DataFrame | Stored) -> Stored:
+    """Checkpoint `table` in the shared folder, where it outlives any executor."""
+    if isinstance(table, Stored):
+        return table
+    shared_folder(table.sparkSession)
+    row_bytes = sum(map(_bytes, table.schema.fields), F.lit(0).cast("bigint"))
+    seen = Observation()
+    frame = table.observe(seen, F.count("*").alias("rows"), F.sum(row_bytes).alias("size"))
+    frame = frame.checkpoint()
+    measured = seen.get
+    return Stored(frame, measured["rows"], measured["size"] or 0)

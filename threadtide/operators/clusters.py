@@ -1,0 +1,55 @@
+"""K-means clusters under cosine distance, scored by their silhouette."""
+
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from threadtide.operators.features import Features
+
+# Fits of a sweep that run side by side; one fit alone leaves cores idle between iterations.
+PARALLEL_FITS = 5
+
+
+@dataclass(frozen=True)
+class Clustering:
+    """`members` (keys, cluster). The silhouette is None unless two clusters are in use."""
+
+    k: int
+    members: DataFrame
+    silhouette: float | None
+
+
+def cluster(features: Features, k: int, iterations: int, seed: int) -> Clustering:
+    """The silhouette is computed from per-cluster sums, so its cost is linear in the documents."""
+    vectors = features.vectors.frame
+    if not features.vectors.rows:
+        return Clustering(k, vectors.drop("features").withColumn("cluster", F.lit(0)), None)
+    model = KMeans(k=k, maxIter=iterations, seed=seed, distanceMeasure="cosine", predictionCol="cluster").fit(vectors)
+    assigned = model.transform(vectors)
+    silhouette = None
+    if sum(size > 0 for size in model.summary.clusterSizes) > 1:
+        silhouette = ClusteringEvaluator(predictionCol="cluster", distanceMeasure="cosine").evaluate(assigned)
+    return Clustering(k, assigned.drop("features"), silhouette)
+
+
+def sweep(features: Features, ks: Sequence[int], iterations: int, seed: int) -> list[Clustering]:
+    """One clustering per distinct `k`, in ascending order."""
+
+    def fit(k: int) -> Clustering:
+        return cluster(features, k, iterations, seed)
+
+    in_session = inheritable_thread_target(features.vectors.frame.sparkSession)
+    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        fits = [pool.submit(in_session(fit), k) for k in sorted(set(ks))]
+        return [future.result() for future in fits]
+
+
+def best(clusterings: Sequence[Clustering]) -> Clustering:
+    """The one with the greatest silhouette, and of those the least k."""
+    return min(clusterings, key=lambda fit: (fit.silhouette is None, -(fit.silhouette or 0.0), fit.k))

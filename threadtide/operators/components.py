@@ -1,0 +1,51 @@
+"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from threadtide.operators.checkpoints import Stored, store
+from threadtide.operators.joins import lookup_join
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node picks, of itself and its neighbours, the first in a pseudo-random order."""
+
+    def ticket(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("node"))
+
+    ends = edges.select(
+        F.explode(F.array("a", "b")).alias("node"), F.least(ticket("a"), ticket("b")).alias("ticket")
+    )
+    return ends.groupBy("node").agg(F.min("ticket")["node"].alias("component"))
+
+
+def _relabel(rows: DataFrame, column: str, labels: DataFrame | Stored) -> DataFrame:
+    """Replace the nodes in `column` by their labels, where they have one."""
+    labelled = lookup_join(rows.withColumnRenamed(column, "node"), labels, "node", "left")
+    return labelled.withColumn(column, F.coalesce("component", "node")).select(*rows.columns)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for the ends of the undirected `edges` (a, b).
+
+    A component is labelled by one of its nodes. Each pass merges nodes with their chosen
+    neighbour, which shrinks any graph, long chains included, by a constant factor in
+    expectation. All steps are partial aggregations and skew-safe joins, so a hub is no hot spot.
+    """
+    remaining = store(edges.select("a", "b"))
+    merges: list[Stored] = []
+    while remaining.rows or not merges:
+        leaders = store(_leaders(remaining.frame, seed=len(merges)))
+        merges.append(leaders)
+        merged = _relabel(_relabel(remaining.frame, "a", leaders), "b", leaders)
+        between = merged.where(F.col("a") != F.col("b"))
+        remaining = store(
+            between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        )
+
+    labels: DataFrame | Stored = merges[-1]
+    components = merges[-1].frame
+    for earlier in reversed(merges[:-1]):
+        followed = _relabel(earlier.frame.toDF("member", "leader"), "leader", labels)
+        labels = components = followed.toDF("node", "component")
+    return components

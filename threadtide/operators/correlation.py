@@ -1,0 +1,58 @@
+"""Pearson correlation of chosen series with all others, as a tiled matrix product."""
+
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from threadtide.limits import TILE_ROWS
+from threadtide.operators.checkpoints import store
+from threadtide.operators.series_batches import to_column, to_matrix
+from threadtide.operators.word_lists import WordList
+
+_RESULT = pa.schema([("term", pa.string()), ("other_term", pa.string()), ("correlation", pa.float64())])
+
+
+def _unit_rows(tile: pa.Table) -> np.ndarray:
+    counts = to_matrix(tile["counts"].combine_chunks())
+    centred = counts - counts.mean(axis=1, keepdims=True)
+    return centred / np.linalg.norm(centred, axis=1, keepdims=True)
+
+
+def _correlate_tile(chosen: pa.Table, others: pa.Table) -> pa.Table:
+    if not len(chosen) or not len(others):
+        return _RESULT.empty_table()
+    with np.errstate(invalid="ignore"):
+        correlations = np.clip(_unit_rows(chosen) @ _unit_rows(others).T, -1, 1)
+    row, column = np.indices(correlations.shape).reshape(2, -1)
+    cells = [chosen["term"].take(row), others["term"].take(column), to_column(correlations.ravel())]
+    return pa.table(cells, schema=_RESULT)
+
+
+def correlate(series: DataFrame, watched: WordList) -> DataFrame:
+    """(term, other_term, correlation) of each watched series with every other; null if constant.
+
+    Both sides are hashed into blocks of bounded size and each tile is one task's small matrix
+    product, so neither side has to fit on an executor.
+    """
+    others = store(series.select("term", "counts"))
+    chosen = store(watched.keep_rows(others.frame, "term"))
+    side = TILE_ROWS.of(series.sparkSession)
+    rows, columns = (max(1, math.ceil(table.rows / side)) for table in (chosen, others))
+
+    def tiles(table: DataFrame, own: str, own_blocks: int, across: str, across_blocks: int):
+        return (
+            table.withColumn(own, F.pmod(F.hash("term"), F.lit(own_blocks)))
+            .withColumn(across, F.explode(F.sequence(F.lit(0), F.lit(across_blocks - 1))))
+            .repartition(others.tasks(growth=chosen.rows), "row", "column")
+            .groupBy("row", "column")
+        )
+
+    return (
+        tiles(chosen.frame, "row", rows, "column", columns)
+        .cogroup(tiles(others.frame, "column", columns, "row", rows))
+        .applyInArrow(_correlate_tile, "term string, other_term string, correlation double")
+        .where(F.col("term") != F.col("other_term"))
+    )

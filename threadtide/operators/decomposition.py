@@ -1,0 +1,112 @@
+"""Classical seasonal decomposition of weekly series, and the bursts left in its residuals.
+
+Every window is partitioned by term, so all steps share one partitioning and need no shuffle.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from threadtide.functions.times import WeekAxis
+from threadtide.operators.series import in_week_order, so_far, to_weekly, whole_term
+
+PERIOD = 52
+MODELS = ("additive", "multiplicative")
+RATIOS = ("ratio_season", "ratio_trend", "ratio_resid")
+
+
+@dataclass(frozen=True)
+class BurstRule:
+    """A week is a peak if its residual exceeds `min_residual` and its mean by `sigmas` deviations."""
+
+    period: int = PERIOD
+    model: str = "additive"
+    sigmas: float = 5.0
+    min_residual: float = 50.0
+
+
+def _with_trend(weekly: DataFrame, period: int) -> DataFrame:
+    """The mean of the past period, from differences of a running sum, so exact and linear in time.
+
+    An even period spans one more week and gives both ends half weight.
+    """
+    x, running = F.col("x"), F.col("running")
+    if period % 2:
+        trend = (running - F.lag(running - x, period - 1).over(in_week_order())) / period
+    else:
+        doubled = 2 * running - x
+        trend = (doubled - F.lag(doubled, period).over(in_week_order())) / (2 * period)
+    summed = weekly.withColumn("running", F.sum(x).over(so_far()))
+    return summed.withColumn("trend", trend).drop("running")
+
+
+def decompose(
+    series: DataFrame,
+    axis: WeekAxis,
+    period: int = PERIOD,
+    model: str = "additive",
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """(term, week, x, trend, seasonal, resid), with the `keep` columns of `series`.
+
+    The trend looks only backwards, so it and the residual are null during the first period.
+    The multiplicative model is undefined for a series with a zero, whose components are null.
+    """
+    if model not in MODELS:
+        raise ValueError(f"model must be one of {MODELS}, not {model!r}")
+    if period < 2 or axis.weeks < 2 * period:
+        raise ValueError(f"{axis.weeks} weeks do not hold two periods of {period}")
+    additive = model == "additive"
+    remove = (lambda value, part: value - part) if additive else F.try_divide
+
+    rows = _with_trend(to_weekly(series, axis, keep), period)
+    if not additive:
+        rows = rows.withColumn("trend", F.when(F.min("x").over(whole_term()) > 0, F.col("trend")))
+    detrended = remove(F.col("x"), F.col("trend"))
+    same_phase = Window.partitionBy("term", "phase")
+    # Phases differ in their number of weeks, but each counts once in the average.
+    level = F.sum(F.col("phase_mean") / F.col("phase_weeks")).over(whole_term()) / period
+    return (
+        rows.withColumn("phase", F.col("week") % period)
+        .withColumns(
+            {"phase_mean": F.avg(detrended).over(same_phase), "phase_weeks": F.count("*").over(same_phase)}
+        )
+        .withColumn("seasonal", remove(F.col("phase_mean"), level))
+        .withColumn("resid", remove(detrended, F.col("seasonal")))
+        .drop("phase", "phase_mean", "phase_weeks")
+    )
+
+
+def score(series: DataFrame, axis: WeekAxis, rule: BurstRule, keep: Sequence[str] = ()) -> DataFrame:
+    """Per term: its `peak_weeks`, its `total_variance`, and each component's share of that."""
+    tall = F.when(F.col("resid") > rule.min_residual, F.struct("week", "resid"))
+    moments = (
+        decompose(series, axis, rule.period, rule.model, keep)
+        .groupBy(*keep, "term")
+        .agg(
+            F.var_pop("seasonal").alias("ratio_season"),
+            F.var_pop("trend").alias("ratio_trend"),
+            F.var_pop("resid").alias("ratio_resid"),
+            (F.avg("resid") + rule.sigmas * F.sqrt(F.var_pop("resid"))).alias("bar"),
+            F.sort_array(F.collect_list(tall)).alias("tall"),
+        )
+    )
+    variance = sum(F.col(name) for name in RATIOS)
+    return moments.select(
+        *keep,
+        "term",
+        F.filter("tall", lambda week: week["resid"] > F.col("bar"))["week"].alias("peak_weeks"),
+        variance.alias("total_variance"),
+        *(F.try_divide(name, variance).alias(name) for name in RATIOS),
+    )
+
+
+def bursts(series: DataFrame, axis: WeekAxis, rule: BurstRule, keep: Sequence[str] = ()) -> DataFrame:
+    """The scores of the terms that have a peak."""
+    if rule.model == "additive":
+        # A residual is the sum of three parts, none above the series' highest count, so a
+        # series that stays this low need not be decomposed.
+        series = series.where(3 * F.array_max("counts") > rule.min_residual)
+    return score(series, axis, rule, keep).where(F.size("peak_weeks") > 0).drop("total_variance")

@@ -1,0 +1,65 @@
+"""Documents as MLlib vectors over their most frequent words."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from threadtide.functions.arrays import sorted_structs, sparse_vector
+from threadtide.operators.checkpoints import Stored, store
+from threadtide.operators.joins import lookup_join
+from threadtide.operators.tfidf import smoothed_idf
+from threadtide.operators.vocabulary import number_by_total
+
+# Bounds the size of a fitted model, which MLlib holds whole and sends to every executor.
+MAX_FEATURES = 2**18
+
+
+@dataclass(frozen=True)
+class Features:
+    """`vectors` (keys, features) of the documents that have any, and their `vocabulary`
+    (index, word, total, df).
+    """
+
+    vectors: Stored
+    vocabulary: Stored
+
+
+def vectorize(
+    postings: DataFrame,
+    keys: Sequence[str],
+    *,
+    documents: int | None = None,
+    max_features: int = MAX_FEATURES,
+    hash_rare_words: bool = False,
+) -> Features:
+    """Vectors from `postings` (keys, word, tf), in which a document's word may recur.
+
+    Values are counts or, given the number of `documents`, counts times ln((N+1)/(df+1)). Words
+    beyond the `max_features` most frequent are left out, or share their places by hash.
+    """
+    stats = store(postings.groupBy("word").agg(F.sum("tf").alias("total"), F.count("*").alias("df")))
+    vocabulary = store(number_by_total(stats, "word", "index", max_features))
+    heavy = stats.frame.select("word", "df")
+    places: DataFrame | Stored = vocabulary
+    if hash_rare_words and stats.rows > max_features:
+        hashed = F.pmod(F.hash("word"), F.lit(max_features))
+        places = stats.frame.join(vocabulary.frame.select("word", "index"), "word", "left")
+        places = places.withColumn("index", F.coalesce("index", hashed))
+
+    weight = F.lit(1.0) if documents is None else smoothed_idf(F.col("df"), documents, offset=0.0)
+    vector = sparse_vector(vocabulary.rows, F.col("entries.index"), F.col("entries.value"))
+    vectors = (
+        lookup_join(postings, places, "word", key_counts=heavy)
+        .select(*keys, "index", (F.col("tf") * weight).alias("value"))
+        .where(F.col("value") > 0)
+        .repartition(*keys)
+        .groupBy(*keys, "index")
+        .agg(F.sum("value").alias("value"))
+        .groupBy(*keys)
+        .agg(sorted_structs("index", "value").alias("entries"))
+        .sortWithinPartitions(*keys)
+        .select(*keys, vector.alias("features"))
+    )
+    return Features(store(vectors), vocabulary)

@@ -1,0 +1,38 @@
+"""The Mann-Kendall test for a steady rise or fall, plain or seasonal."""
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from threadtide.operators.series_batches import apply_step
+
+# Two-sided 5% point of the standard normal distribution.
+SIGNIFICANT_Z = 1.959964
+
+
+def _compare_weeks(counts: np.ndarray, period: int) -> list[np.ndarray]:
+    weeks = counts.shape[1]
+    lower, equal = np.zeros(counts.shape, np.int64), np.zeros(counts.shape, np.int64)
+    for gap in range(period, weeks, period):
+        lower[:, gap:] += counts[:, :-gap] < counts[:, gap:]
+        equal[:, gap:] += counts[:, :-gap] == counts[:, gap:]
+    earlier = np.broadcast_to(np.arange(weeks) // period, counts.shape)
+    # n(n-1)(2n+5)/18 grows by k(k+2)/3 when a group of k gains a member, so the variance and
+    # its correction for ties both add up week by week.
+    variance = (earlier * (earlier + 2) - equal * (equal + 2)).sum(axis=1) / 3
+    return [(2 * lower + equal - earlier).sum(axis=1), variance, earlier.sum(axis=1)]
+
+
+def mann_kendall(series: DataFrame, period: int = 1) -> DataFrame:
+    """(term, s, var_s, z, tau, direction), comparing weeks that lie whole periods apart."""
+    compared = apply_step(
+        series, lambda counts: _compare_weeks(counts, period), "s bigint, var_s double, pairs bigint"
+    )
+    s, z = F.col("s"), F.col("z")
+    direction = (
+        F.when(z > SIGNIFICANT_Z, "increasing").when(z < -SIGNIFICANT_Z, "decreasing").otherwise("no trend")
+    )
+    scored = compared.withColumn("z", F.when(s == 0, 0.0).otherwise((s - F.signum(s)) / F.sqrt("var_s")))
+    return scored.select(
+        "term", "s", "var_s", "z", F.try_divide(s, "pairs").alias("tau"), direction.alias("direction")
+    )

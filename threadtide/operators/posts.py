@@ -1,0 +1,100 @@
+"""Comments and submissions as one table of texts."""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from threadtide.functions.thread_ids import last_piece, without_prefix
+from threadtide.functions.times import WeekAxis
+from threadtide.operators.joins import lookup_join
+from threadtide.operators.ranking import top_per_group
+
+_SHARED = ("id", "row_key", "created_utc", "author", "score")
+
+
+def submission_text() -> Column:
+    """Selftext and title joined by a space; null pieces are skipped."""
+    return F.concat_ws(" ", "selftext", "title")
+
+
+def unify(comments: DataFrame, submissions: DataFrame) -> DataFrame:
+    """One row per post, with its `post_type`, `thread` and whole `text`."""
+
+    def as_posts(rows: DataFrame, post_type: str, thread: Column, text: Column) -> DataFrame:
+        return rows.select(
+            F.lit(post_type).alias("post_type"), *_SHARED, thread.alias("thread"), text.alias("text")
+        )
+
+    replies = as_posts(comments, "comments", without_prefix(F.col("link_id")), F.col("body"))
+    return replies.unionByName(as_posts(submissions, "submissions", F.col("id"), submission_text()))
+
+
+def separate_texts(comments: DataFrame, submissions: DataFrame) -> DataFrame:
+    """One row per non-null body, selftext and title, with its `thread` and `is_title`."""
+
+    def texts(rows: DataFrame, field: str, link: str, own: Column) -> DataFrame:
+        return rows.where(F.col(field).isNotNull()).select(
+            *_SHARED,
+            own,
+            last_piece(F.col(link)).alias("thread"),
+            F.col(field).alias("text"),
+            F.lit(field == "title").alias("is_title"),
+        )
+
+    parts = [
+        texts(comments, "body", "link_id", F.col("id").alias("comment_id")),
+        texts(submissions, "selftext", "id", F.col("permalink")),
+        texts(submissions, "title", "id", F.col("permalink")),
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def readable_columns() -> list[Column | str]:
+    """How a post is presented: (created, author, text, score, link_id)."""
+    created = F.timestamp_seconds("created_utc").alias("created")
+    return [created, "author", "text", "score", F.col("thread").alias("link_id")]
+
+
+def on_axis(posts: DataFrame, axis: WeekAxis) -> DataFrame:
+    """The posts that `axis` covers, with their `week`."""
+    created = F.col("created_utc")
+    return posts.where(axis.covers(created)).withColumn("week", axis.week(created))
+
+
+def least_titles(submissions: DataFrame) -> DataFrame:
+    """One `title` per submission `id` that has any: the least, so that refetches don't matter."""
+    titled = submissions.where(F.col("title").isNotNull())
+    return titled.groupBy("id").agg(F.min("title").alias("title"))
+
+
+def sample(posts: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Keep each row with probability `fraction`.
+
+    The draw is a hash of the seed, the id and the row's place in its file, so unlike
+    `DataFrame.sample` it does not change with the number of cores or the size of splits.
+    """
+    if not 0 < fraction <= 1:
+        raise ValueError(f"fraction must be above 0 and at most 1, not {fraction}")
+    if fraction == 1:
+        return posts
+    draw = F.pmod(F.xxhash64(F.lit(seed), "id", "row_key.row"), F.lit(2**32))
+    return posts.where(draw < int(fraction * 2**32))
+
+
+def best_of_week(posts: DataFrame, limit: int) -> DataFrame:
+    """Each week's highest-scored posts. A post fetched several times competes once, at its best.
+
+    Only ids and scores are ranked; texts are fetched for the winners afterwards.
+    """
+    post = ["week", "post_type", "id"]
+    scored = posts.where(F.col("score").isNotNull())
+    best = scored.groupBy(*post).agg(F.max("score").alias("score"))
+    winners = top_per_group(best, ["week"], [F.desc("score"), "post_type", "id"], limit)
+    fetch = F.struct(*post, "score").alias("fetch")
+    return (
+        lookup_join(scored.select(fetch, "text"), winners.select(fetch, "place"), "fetch")
+        .select("fetch.*", "place", "text")
+        .groupBy("week", "place", "post_type", "id", "score")
+        .agg(F.min("text").alias("text"))
+    )

@@ -1,0 +1,76 @@
+"""Maximum-likelihood Box-Cox and Yeo-Johnson transforms of each term's residuals."""
+
+from collections.abc import Callable
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from threadtide.operators.residuals import NEGLIGIBLE
+from threadtide.operators.series_batches import apply_step
+
+# Box-Cox needs positive values, so residuals are shifted until their least is this.
+LEAST_SHIFTED = 0.001
+GOLDEN = (5**0.5 - 1) / 2
+SEARCH_STEPS = 40
+
+
+def _maximise(likelihood: Callable[[np.ndarray], np.ndarray], terms: int) -> np.ndarray:
+    """Golden-section search for all terms at once; both likelihoods are concave in lambda.
+
+    It runs on asinh(lambda), which is fine near zero and still reaches beyond a billion.
+    """
+
+    def at(position: np.ndarray) -> np.ndarray:
+        return likelihood(np.sinh(position)[:, None])
+
+    near, far = np.full(terms, -22.0), np.full(terms, 23.0)
+    best = far + GOLDEN * (near - far)
+    best_value = at(best)
+    for _ in range(SEARCH_STEPS):
+        probe = near + GOLDEN * (far - near)
+        value = at(probe)
+        better = value > best_value
+        near, far = np.where(better, best, probe), np.where(better, far, near)
+        best, best_value = np.where(better, probe, best), np.where(better, value, best_value)
+    return np.sinh(best)
+
+
+def _log_deviation(power: np.ndarray, logs: np.ndarray) -> np.ndarray:
+    """Log deviation of (exp(power * logs) - 1) / power per row, scaled so as not to overflow."""
+    exponents = power * logs
+    top = np.maximum(exponents.max(axis=1, keepdims=True), 0)
+    scaled = (np.expm1(exponents - top) - np.expm1(-top)) / power
+    return top[:, 0] + np.log(scaled.std(axis=1))
+
+
+def _box_cox(logs: np.ndarray) -> np.ndarray:
+    # Dividing the values by their geometric mean makes the Jacobian constant.
+    centred = logs - logs.mean(axis=1, keepdims=True)
+    return _maximise(lambda power: -_log_deviation(power, centred), len(logs))
+
+
+def _yeo_johnson(values: np.ndarray) -> np.ndarray:
+    negative = values < 0
+    logs = np.sign(values) * np.log1p(np.abs(values))
+    slope = logs.mean(axis=1)
+    best = _maximise(lambda power: power[:, 0] * slope - _log_deviation(power - 2 * negative, logs), len(logs))
+    # On values of one sign the transform is a Box-Cox one, whose centred form cannot underflow.
+    one_sign = negative.all(axis=1) | ~negative.any(axis=1)
+    best[one_sign] = _box_cox(logs[one_sign]) + 2 * negative[one_sign, 0]
+    return best
+
+
+def _fit(residuals: np.ndarray) -> list[np.ndarray]:
+    least = residuals.min(axis=1)
+    varying = np.ptp(residuals, axis=1) >= NEGLIGIBLE
+    box_cox = _box_cox(np.log(residuals - least[:, None] + LEAST_SHIFTED))
+    lambdas = [np.where(varying, fitted, np.nan) for fitted in (box_cox, _yeo_johnson(residuals))]
+    return [LEAST_SHIFTED - least, *lambdas]
+
+
+def fit(decomposed: DataFrame) -> DataFrame:
+    """(term, shift, boxcox_lambda, yeojohnson_lambda); no lambdas for constant residuals."""
+    gathered = decomposed.groupBy("term").agg(F.sort_array(F.collect_list("resid")).alias("residuals"))
+    results = "shift double, boxcox_lambda double, yeojohnson_lambda double"
+    return apply_step(gathered, _fit, results, "residuals").drop("residuals")

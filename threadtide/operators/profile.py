@@ -1,0 +1,74 @@
+"""Describing an archive: how full its columns are, who writes, and when."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from threadtide.functions.text import parse_digits
+from threadtide.functions.times import utc_date
+from threadtide.operators.ranking import top_overall
+
+
+def column_fill(table: DataFrame) -> DataFrame:
+    """(column_name, row_count, non_null) for every column, from a single pass."""
+    filled = [
+        F.struct(F.lit(name).alias("column_name"), F.count(table[f"`{name}`"]).alias("non_null"))
+        for name in table.columns
+    ]
+    counted = table.agg(F.count("*").alias("row_count"), F.array(*filled).alias("columns"))
+    return counted.select("row_count", F.inline("columns")).select("column_name", "row_count", "non_null")
+
+
+def top_authors(table: DataFrame, limit: int) -> DataFrame:
+    """(place, author, posts) for the authors with the most rows."""
+    posts = table.where(F.col("author").isNotNull()).groupBy("author").agg(F.count("*").alias("posts"))
+    return top_overall(posts, [F.desc("posts"), "author"], limit)
+
+
+def calendar(days: DataFrame, grain: str, group: tuple[str, ...] = ()) -> DataFrame:
+    """Per group, the `period_start` of every day or month from its first `day` through its last."""
+    first, last, step = F.col("first"), F.col("last"), F.col("step")
+    if grain == "day":
+        steps, start = F.datediff(last, first), F.date_add(first, step)
+    else:
+        steps = (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first)
+        start = F.add_months(F.trunc(first, "month"), step)
+    return (
+        days.groupBy(*group)
+        .agg(F.min("day").alias("first"), F.max("day").alias("last"))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), steps)))
+        .select(*group, start.alias("period_start"))
+    )
+
+
+def _period_start(grain: str) -> Column:
+    return (F.col("day") if grain == "day" else F.trunc("day", "month")).alias("period_start")
+
+
+def active_seconds_per_day(posts: DataFrame) -> DataFrame:
+    """(post_type, day, posts): the distinct seconds of each day that have a `counted` row."""
+    seconds = posts.groupBy("post_type", "created_utc").agg(F.bool_or("counted").alias("counted"))
+    day = utc_date(F.col("created_utc")).alias("day")
+    return seconds.groupBy("post_type", day).agg(F.count_if("counted").alias("posts"))
+
+
+def resample(daily: DataFrame, grain: str) -> DataFrame:
+    """Sum daily `posts` per post type and day or month, with 0 for the quiet periods between."""
+    quiet = calendar(daily, grain, ("post_type",)).withColumn("posts", F.lit(0))
+    return (
+        daily.select("post_type", _period_start(grain), "posts")
+        .unionByName(quiet)
+        .groupBy("post_type", F.lit(grain).alias("grain"), "period_start")
+        .agg(F.sum("posts").alias("posts"))
+    )
+
+
+def members_per_month(submissions: DataFrame) -> DataFrame:
+    """(month_start, subscribers): the greatest member count; null for months without submissions."""
+    members = F.coalesce(parse_digits(F.col("forum_subscribers")), F.lit(0))
+    dated = submissions.select(utc_date(F.col("created_utc")).alias("day"), members.alias("members"))
+    return (
+        dated.select(_period_start("month"), "members")
+        .unionByName(calendar(dated, "month"), allowMissingColumns=True)
+        .groupBy(F.col("period_start").alias("month_start"))
+        .agg(F.max("members").alias("subscribers"))
+    )

@@ -1,0 +1,109 @@
+"""Places, running totals and exact quantiles, without sorting a large table in one task."""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from threadtide.limits import ROWS_PER_TASK
+from threadtide.operators.checkpoints import Stored, store
+from threadtide.operators.joins import lookup_join
+
+Order = Sequence[Column | str]
+
+
+def top_overall(rows: DataFrame, order: Order, limit: int) -> DataFrame:
+    """The first `limit` rows, led by their `place` from 1."""
+    place = F.row_number().over(Window.orderBy(*order))
+    return rows.orderBy(*order).limit(limit).select(place.alias("place"), "*")
+
+
+def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, limit: int) -> DataFrame:
+    """The first `limit` rows of each group, with their `place` from 1.
+
+    Spark applies the limit in every task before the shuffle, so a huge group costs no more than
+    `limit` rows per task.
+    """
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= limit)
+
+
+def running_total(rows: DataFrame | Stored, order: Order, amount: Column, name: str) -> DataFrame:
+    """Add the sum of `amount` over all rows up to and including each one, in `order`.
+
+    A large table is cut into ranges that are summed side by side, each starting from the total
+    of the ranges before it.
+    """
+    rows = store(rows)
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    if rows.rows <= ROWS_PER_TASK.of(rows.frame.sparkSession):
+        whole = Window.orderBy(*order).rowsBetween(*so_far)
+        return rows.frame.withColumn(name, F.sum(amount).over(whole))
+
+    # Range bounds come from a sample, so they are fixed by a checkpoint before being used twice.
+    ranges = rows.frame.repartitionByRange(rows.tasks(), *order)
+    ranges = store(ranges.withColumn("_range", F.spark_partition_id())).frame
+    before = F.sum("_sum").over(Window.orderBy("_range")) - F.col("_sum")
+    offsets = ranges.groupBy("_range").agg(F.sum(amount).alias("_sum"))
+    offsets = offsets.select("_range", before.alias("_offset"))
+    in_range = Window.partitionBy("_range").orderBy(*order).rowsBetween(*so_far)
+    return (
+        lookup_join(ranges, offsets, "_range")
+        .withColumn(name, F.col("_offset") + F.sum(amount).over(in_range))
+        .drop("_range", "_offset")
+    )
+
+
+def with_place(rows: DataFrame | Stored, order: Order) -> DataFrame:
+    """Number all rows from 1 in `order`, as `place`."""
+    return running_total(rows, order, F.lit(1), "place")
+
+
+def with_place_in_group(rows: DataFrame | Stored, group: str, order: Order) -> DataFrame:
+    """Number every group's rows from 1, as `place`, however large a group is. No null groups."""
+    rows = store(rows)
+    if rows.rows <= ROWS_PER_TASK.of(rows.frame.sparkSession):
+        place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+        return rows.frame.withColumn("place", place)
+
+    placed = with_place(rows, [group, *order])
+    firsts = placed.groupBy(group).agg(F.min("place").alias("_first"))
+    place = (F.col("place") - F.col("_first") + 1).cast("int")
+    return lookup_join(placed, firsts, group).select(*rows.frame.columns, place.alias("place"))
+
+
+def _interpolate(position: Column, below: Column, above: Column) -> Column:
+    """The value at a fractional `position`; exactly `below` where its neighbours are equal."""
+    return below + (above - below) * (position - F.floor(position))
+
+
+def exact_quantiles(rows: DataFrame, column: str, shares: Sequence[float]) -> list[float | None]:
+    """Linearly interpolated quantiles of `column`, read off its cumulative histogram."""
+    histogram = store(rows.where(F.col(column).isNotNull()).groupBy(column).count())
+    if not histogram.rows:
+        return [None] * len(shares)
+    count = histogram.frame.agg(F.sum("count")).first()[0]
+
+    def value_at(index: int) -> Column:
+        return F.min(F.when(F.col("through") > index, F.col(column)))
+
+    positions = [share * (count - 1) for share in shares]
+    quantiles = [
+        _interpolate(F.lit(at), value_at(math.floor(at)), value_at(math.ceil(at))) for at in positions
+    ]
+    return list(running_total(histogram, [column], F.col("count"), "through").agg(*quantiles).first())
+
+
+def rank_with_cutoff(rows: DataFrame, group: str, value: str, tie_break: str, share: float) -> DataFrame:
+    """Add `place` by descending `value` within `group`, and the group's `share` quantile as `cutoff`."""
+    rows = store(rows)
+    ranked = with_place_in_group(rows, group, [F.desc(value), tie_break])
+    position, from_least = share * (F.col("count") - 1), F.col("count") - F.col("place")
+    cutoffs = (
+        lookup_join(ranked, rows.frame.groupBy(group).count(), group)
+        .where(from_least.between(F.floor(position), F.ceil(position)))
+        .groupBy(group)
+        .agg(_interpolate(F.max(position), F.min(value), F.max(value)).alias("cutoff"))
+    )
+    return lookup_join(ranked, cutoffs, group)

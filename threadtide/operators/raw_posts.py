@@ -1,0 +1,172 @@
+"""Fitting raw JSON posts to schemas. A bad line never raises an error; it is marked or left out.
+
+`parse` turns lines into rows with `fields`. The other steps take those rows.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from threadtide.functions import json_values as values
+from threadtide.functions.arrays import constant
+from threadtide.functions.times import utc_date, utc_text
+from threadtide.sources.fields import Field, Schemas
+
+CREATED = "created_utc"
+
+
+def field(name: str | Column) -> Column:
+    """The post's top-level field of exactly this name; null if it is absent."""
+    return F.col("fields")[name]
+
+
+def parse(lines: DataFrame, column: str, *, keep_bad: bool = False) -> DataFrame:
+    """Replace `column` by `fields`, its JSON object, and `created`, its epoch if it has one.
+
+    Lines that are not one JSON object are dropped, or kept with null `fields`.
+    """
+    # Without this, a repeated key inside a nested value would make the whole line unreadable.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # As the output of a generator the line is parsed once, however many filters look at it.
+    explode = F.explode_outer if keep_bad else F.explode
+    parsed = lines.withColumn("fields", explode(values.parse_line(F.col(column)))).drop(column)
+    return parsed.withColumn("created", values.to_epoch(field(CREATED)))
+
+
+def dated_posts(feed: DataFrame, forum: str | None = None) -> DataFrame:
+    """The deliveries whose `payload` is a dated post, of one forum or of any."""
+    posts = parse(feed, "payload").where(F.col("created").isNotNull())
+    return posts if forum is None else posts.where(values.exact_string(field("forum")) == forum)
+
+
+def _schema_of_row(schemas: Schemas) -> Column:
+    """The fields of the row's `post_type`, as data, so the plan does not grow with the schema."""
+    listed = {
+        post_type: [
+            {"name": entry.name, "key": entry.json_key, "json": entry.json_default, "cell": entry.cell_default}
+            for entry in schema
+        ]
+        for post_type, schema in schemas.items()
+    }
+    by_type = constant(listed, "map<string,array<struct<name:string,key:string,json:string,cell:string>>>")
+    return F.coalesce(by_type[F.col("post_type")], F.array())
+
+
+def schema_cells(schemas: Schemas) -> Column:
+    """The post's schema fields as CSV cells; an absent or NaN field takes its default."""
+
+    def cell(entry: Column) -> Column:
+        value = field(entry["name"])
+        return (
+            F.when(entry["name"] == CREATED, F.col("created").cast("string"))
+            .when(value.isNull() | values.is_nan(value), entry["cell"])
+            .otherwise(values.to_cell(value))
+        )
+
+    return F.transform(_schema_of_row(schemas), cell)
+
+
+def daily_records(feed: DataFrame, schemas: Schemas, forum: str) -> DataFrame:
+    """(feed_id, post_type, created, cells) for each delivery of a dated post of `forum`."""
+    posts = dated_posts(feed, forum)
+    return posts.select("feed_id", "post_type", "created", schema_cells(schemas).alias("cells"))
+
+
+def normalize(objects: DataFrame, schemas: Schemas) -> DataFrame:
+    """Replace `fields` by `doc`, a JSON line of exactly the schema's fields, and by the names that
+    were `defaulted` or `dropped` to make it.
+    """
+    schema = _schema_of_row(schemas)
+
+    def member(entry: Column) -> Column:
+        value = field(entry["name"])
+        text = F.when(values.is_missing(value), entry["json"]).otherwise(values.to_json_text(value))
+        return F.concat(entry["key"], F.lit(":"), text)
+
+    return objects.withColumns(
+        {
+            "doc": F.concat(F.lit("{"), F.array_join(F.transform(schema, member), ","), F.lit("}")),
+            "defaulted": F.filter(schema["name"], lambda name: values.is_missing(field(name))),
+            "dropped": F.sort_array(F.array_except(F.map_keys("fields"), schema["name"])),
+        }
+    ).drop("fields", "created")
+
+
+def export_cells(names: Sequence[str], optional: Mapping[str, str]) -> Column:
+    """The named fields as CSV cells with a readable time; null for a line that cannot be exported.
+
+    That is an unreadable or undated line, or one lacking a field with no cell in `optional`.
+    """
+    stand_ins = constant(dict(optional), "map<string,string>")
+    required = constant([name for name in names if name not in optional], "array<string>")
+
+    def cell(name: Column) -> Column:
+        spelled = F.coalesce(values.to_cell(field(name)), stand_ins[name])
+        return F.when(name == CREATED, utc_text(F.col("created"))).otherwise(spelled)
+
+    complete = F.size(F.array_except(required, F.map_keys("fields"))) == 0
+    cells = F.transform(constant(list(names), "array<string>"), cell)
+    return F.when(F.col("created").isNotNull() & complete, cells)
+
+
+_CONVERSIONS: dict[str, Callable[[Column], Column]] = {
+    "bigint": values.to_integer,
+    "boolean": values.to_boolean,
+    "string": values.to_string,
+}
+
+
+def typed(objects: DataFrame, schema: Sequence[Field], keep: Sequence[str]) -> DataFrame:
+    """One column per field, of its default's type; a value that does not fit takes the default."""
+    converted, selected = {}, {}
+    for data_type, convert in _CONVERSIONS.items():
+        alike = [entry for entry in schema if entry.data_type == data_type]
+        entries = constant(
+            [{"name": entry.name, "default": entry.default} for entry in alike],
+            f"array<struct<name:string,default:{data_type}>>",
+        )
+        converted[f"_{data_type}"] = F.transform(
+            entries, lambda entry: F.coalesce(convert(field(entry["name"])), entry["default"])
+        )
+        selected |= {entry.name: F.col(f"_{data_type}")[at] for at, entry in enumerate(alike)}
+    columns = [selected[entry.name].alias(entry.name) for entry in schema]
+    return objects.withColumns(converted).select(*keep, *columns)
+
+
+def audit(lines: DataFrame) -> DataFrame:
+    """Per post type and `status` (good, undated, unreadable): lines, first line and time range."""
+    status = F.when(F.col("fields").isNull(), "unreadable").when(F.col("created").isNull(), "undated")
+    return lines.groupBy("post_type", status.otherwise("good").alias("status")).agg(
+        F.count("*").alias("line_count"),
+        F.min("line_id").alias("first_line_id"),
+        F.min("created").alias("first_created"),
+        F.max("created").alias("last_created"),
+    )
+
+
+def attribute_frequency(objects: DataFrame) -> DataFrame:
+    """Per post type and key: how many objects have it, how many fill it, and in which years."""
+    dated = objects.select("post_type", "fields", F.year(utc_date(F.col("created"))).alias("year"))
+    return (
+        dated.select("post_type", "year", F.explode("fields").alias("attribute", "value"))
+        .groupBy("post_type", "attribute")
+        .agg(
+            F.count("*").alias("present"),
+            F.count_if(~values.is_missing(F.col("value"))).alias("filled"),
+            F.min("year").alias("first_year"),
+            F.max("year").alias("last_year"),
+        )
+    )
+
+
+def schema_drift(objects: DataFrame, schemas: Schemas) -> DataFrame:
+    """Each distinct way in which objects differ from their schema, with its number of lines."""
+    expected, found = _schema_of_row(schemas)["name"], F.map_keys("fields")
+
+    def only_in(these: Column, those: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_except(these, those)), ",")
+
+    return objects.groupBy(
+        "post_type", only_in(expected, found).alias("missing"), only_in(found, expected).alias("extra")
+    ).agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id"))

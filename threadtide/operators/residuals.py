@@ -1,0 +1,124 @@
+"""Checking the assumptions of the burst rule: are residuals normal, and is their spread steady?"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from threadtide.functions.distributions import chi_squared_tail, normal_quantile, normal_tail, polynomial
+from threadtide.operators.series import in_week_order, whole_term
+
+# Residuals closer than this to zero, or to each other, differ only by float noise.
+NEGLIGIBLE = 1e-9
+
+# Royston (1992), for 12 to 5,000 values. Corrections to the two outermost Shapiro-Wilk weights
+# as polynomials in 1/sqrt(n); mean and log deviation of ln(1 - W) as polynomials in ln(n).
+OUTERMOST_WEIGHT = (0.0, 0.221157, -0.147981, -2.071190, 4.434685, -2.706056)
+SECOND_WEIGHT = (0.0, 0.042981, -0.293762, -1.752461, 5.682633, -3.582633)
+NULL_MEAN = (-1.5861, -0.31082, -0.083751, 0.0038915)
+NULL_LOG_DEVIATION = (-0.4803, -0.082676, 0.0030302)
+FEWEST_VALUES = 12
+
+
+def in_segments(decomposed: DataFrame, segments: int) -> DataFrame:
+    """The weeks that have a residual, cut into consecutive `segment`s of near-equal length.
+
+    `transformed` is the reciprocal cube root of the residual, which tames its spikes.
+    """
+    resid = F.col("resid")
+    place, weeks = F.row_number().over(in_week_order()), F.count("*").over(whole_term())
+    return decomposed.where(resid.isNotNull()).select(
+        "term",
+        "week",
+        "resid",
+        F.ceil(place * segments / weeks).cast("int").alias("segment"),
+        F.when(F.abs(resid) >= NEGLIGIBLE, 1 / F.cbrt(resid)).alias("transformed"),
+    )
+
+
+def segment_spread(segmented: DataFrame) -> DataFrame:
+    """Per term and segment: its weeks, and the variance of raw and transformed residuals."""
+    return segmented.groupBy("term", "segment").agg(
+        F.min("week").alias("first_week"),
+        F.max("week").alias("last_week"),
+        F.var_pop("resid").alias("resid_variance"),
+        F.var_pop("transformed").alias("transformed_variance"),
+    )
+
+
+def shapiro_wilk(rows: DataFrame, column: str, alpha: float) -> DataFrame:
+    """Per term, the test that `column` is normal; null where it is constant or too short.
+
+    W is the squared correlation of the sorted values with weights that are normal scores, apart
+    from the two at either end, so a handful of sums per term give it.
+    """
+    value, n, rank, score = F.col(column), F.col("observations"), F.col("rank"), F.col("score")
+    depth = F.least(rank, n + 1 - rank)
+    sums = (
+        rows.where(value.isNotNull())
+        .select(
+            "term",
+            value,
+            F.row_number().over(whole_term().orderBy(column)).alias("rank"),
+            F.count("*").over(whole_term()).cast("int").alias("observations"),
+        )
+        .withColumn("score", normal_quantile((rank - 0.375) / (n + 0.25)))
+        .groupBy("term", "observations")
+        .agg(
+            F.sqrt(F.sum(score * score)).alias("norm"),
+            F.sum(F.when(depth > 2, score * score)).alias("inner_squares"),
+            F.sum(F.when(depth > 2, score * value)).alias("inner_product"),
+            *(F.max(F.when(depth == at, score)).alias(f"score_{at}") for at in (1, 2)),
+            *(F.sum(F.when(depth == at, F.signum(score) * value)).alias(f"range_{at}") for at in (1, 2)),
+            F.var_pop(value).alias("variance"),
+        )
+    )
+    outermost = F.try_divide("score_1", "norm") + polynomial(OUTERMOST_WEIGHT, 1 / F.sqrt(n))
+    second = F.try_divide("score_2", "norm") + polynomial(SECOND_WEIGHT, 1 / F.sqrt(n))
+    first, second_in = F.col("outermost"), F.col("second")
+    inner = F.sqrt(F.try_divide(1 - 2 * first * first - 2 * second_in * second_in, "inner_squares"))
+    product = first * F.col("range_1") + second_in * F.col("range_2") + inner * F.col("inner_product")
+    testable = (n >= FEWEST_VALUES) & (F.col("range_1") >= NEGLIGIBLE)
+    w = F.when(testable, F.least(F.try_divide(product * product, n * F.col("variance")), F.lit(1 - 1e-15)))
+    z = (F.log(1 - F.col("statistic")) - polynomial(NULL_MEAN, F.log(n))) / F.exp(
+        polynomial(NULL_LOG_DEVIATION, F.log(n))
+    )
+    return (
+        sums.withColumns({"outermost": outermost, "second": second})
+        .select("term", "observations", w.alias("statistic"))
+        .withColumn("p_value", normal_tail(z))
+        .withColumn("is_normal", F.col("p_value") >= alpha)
+    )
+
+
+def fligner_killeen(segmented: DataFrame, column: str, segments: int, alpha: float) -> DataFrame:
+    """Per term, the test that `column` has the same spread in all segments.
+
+    Distances from the segment's median are ranked over the whole term, and the segments' mean
+    normal scores compared. Null where a segment has no values or all distances are equal.
+    """
+    value, n, score = F.col(column), F.col("observations"), F.col("score")
+    median = F.percentile(value, 0.5).over(Window.partitionBy("term", "segment"))
+    by_distance = whole_term().orderBy("distance")
+    middle_rank = (F.rank().over(by_distance) + F.count("*").over(by_distance)) / 2
+    per_segment = (
+        segmented.where(value.isNotNull())
+        .select("term", "segment", F.rint(F.abs(value - median) / NEGLIGIBLE).alias("distance"))
+        .withColumns({"rank": middle_rank, "observations": F.count("*").over(whole_term()).cast("int")})
+        .withColumn("score", normal_quantile(0.5 + F.col("rank") / (2 * (n + 1))))
+        .groupBy("term", "observations", "segment")
+        .agg(F.count("*").alias("size"), F.avg(score).alias("mean"), F.var_pop(score).alias("variance"))
+    )
+    size, between, within = F.col("size"), F.col("between"), F.col("within")
+    grand_mean = F.sum(size * F.col("mean")).over(whole_term()) / n
+    testable = (F.col("filled") == segments) & (between + within > NEGLIGIBLE)
+    return (
+        per_segment.withColumn("offset", F.col("mean") - grand_mean)
+        .groupBy("term", "observations")
+        .agg(
+            F.sum(size * F.pow("offset", 2)).alias("between"),
+            F.sum(size * F.col("variance")).alias("within"),
+            F.count("*").alias("filled"),
+        )
+        .select("term", n, F.when(testable, (n - 1) * between / (between + within)).alias("statistic"))
+        .withColumn("p_value", chi_squared_tail(F.col("statistic"), segments - 1))
+        .withColumn("has_equal_spread", F.col("p_value") >= alpha)
+    )

@@ -1,0 +1,59 @@
+"""How a series repeats itself: autocorrelation, partial autocorrelation and Fourier spectrum."""
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from threadtide.functions.times import WeekAxis
+from threadtide.operators.series import unnest
+from threadtide.operators.series_batches import apply_step
+
+
+def _autocorrelations(counts: np.ndarray, max_lag: int) -> np.ndarray:
+    centred = counts - counts.mean(axis=1, keepdims=True)
+    padded = np.pad(centred, ((0, 0), (0, max_lag)))
+    shifted = np.lib.stride_tricks.sliding_window_view(padded, counts.shape[1], axis=1)
+    products = np.einsum("tw,tlw->tl", centred, shifted)
+    return products / products[:, :1]
+
+
+def _partial_autocorrelations(acf: np.ndarray) -> np.ndarray:
+    """Durbin-Levinson: each order's Yule-Walker solution follows from that of the order before."""
+    partial = np.empty_like(acf[:, 1:])
+    solution = np.empty((len(acf), 0))
+    unexplained = np.ones(len(acf))
+    for order in range(1, acf.shape[1]):
+        predicted = (solution * acf[:, order - 1 : 0 : -1]).sum(axis=1)
+        last = partial[:, order - 1] = (acf[:, order] - predicted) / unexplained
+        solution = np.column_stack([solution - last[:, None] * solution[:, ::-1], last])
+        unexplained = unexplained * (1 - last**2)
+    return partial
+
+
+def autocorrelation(series: DataFrame, max_lag: int) -> DataFrame:
+    """(term, lag, acf) for lags from 0; null for a constant series."""
+    lagged = apply_step(series, lambda counts: [_autocorrelations(counts, max_lag)], "acfs array<double>")
+    return unnest(lagged, ["term"], "lag", 0, acf="acfs")
+
+
+def partial_autocorrelation(series: DataFrame, max_lag: int) -> DataFrame:
+    """(term, lag, pacf) for lags from 1; null for a constant series."""
+    lagged = apply_step(
+        series,
+        lambda counts: [_partial_autocorrelations(_autocorrelations(counts, max_lag))],
+        "pacfs array<double>",
+    )
+    return unnest(lagged, ["term"], "lag", 1, pacf="pacfs")
+
+
+def spectrum(series: DataFrame, axis: WeekAxis, max_frequency: int) -> DataFrame:
+    """(term, k, period_weeks, real_part, amplitude) for `k` cycles over the axis, from 1."""
+
+    def transform(counts: np.ndarray) -> list[np.ndarray]:
+        coefficients = np.fft.fft(counts).take(range(1, max_frequency + 1), axis=1, mode="wrap")
+        return [coefficients.real, np.abs(coefficients)]
+
+    transformed = apply_step(series, transform, "reals array<double>, amplitudes array<double>")
+    return unnest(transformed, ["term"], "k", 1, real_part="reals", amplitude="amplitudes").select(
+        "term", "k", (axis.weeks / F.col("k")).alias("period_weeks"), "real_part", "amplitude"
+    )

@@ -1,0 +1,150 @@
+"""Weekly series of terms, in three shapes.
+
+histories: one row per term, with `points`, its (week, x) structs for the weeks it occurs in
+series:    one row per term, with `counts`, its zero-filled array over the whole axis
+weekly:    one row per term and week of the axis, with the count `x`
+
+Counts are aggregated before they are gathered, so a term's group has one row per week at most,
+however often the term is used.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from threadtide.functions.arrays import zero_filled
+from threadtide.functions.times import WeekAxis
+
+
+def whole_term():
+    return Window.partitionBy("term")
+
+
+def in_week_order():
+    return whole_term().orderBy("week")
+
+
+def so_far():
+    return in_week_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def histories(counts: DataFrame, min_total: int, min_weeks: int | None = None) -> DataFrame:
+    """(term, total, weeks, points) for terms occurring `min_total` times.
+
+    With `min_weeks`, the rows are instead those of all terms occurring in that many weeks, and
+    the ones below `min_total` have no points. That yields a vocabulary in the same pass.
+    """
+    sized = counts.withColumns(
+        {"total": F.sum("occurrences").over(whole_term()), "weeks": F.count("*").over(whole_term())}
+    )
+    frequent = F.col("total") >= min_total
+    point = F.when(frequent, F.struct("week", F.col("occurrences").alias("x")))
+    return (
+        sized.where(frequent if min_weeks is None else F.col("weeks") >= min_weeks)
+        .groupBy("term", "total", "weeks")
+        .agg(F.sort_array(F.collect_list(point)).alias("points"))
+    )
+
+
+def to_series(term_histories: DataFrame, axis: WeekAxis) -> DataFrame:
+    """Replace `points` by `counts`. Weeks outside the axis are left out."""
+    inside = F.filter("points", lambda point: axis.holds(point["week"]))
+    counts = zero_filled(F.col("points"), axis.first_week, axis.last_week)
+    return term_histories.withColumn("points", inside).withColumn("counts", counts).drop("points")
+
+
+def unnest(rows: DataFrame, keep: Sequence[str], index: str, first: int, **arrays: str) -> DataFrame:
+    """One row per position of equally long `arrays`, numbered from `first` as `index`."""
+    leading = F.col(next(iter(arrays.values())))
+    at = F.col("_at")
+    return rows.select("*", F.posexplode_outer(leading).alias("_at", "_value")).select(
+        *keep,
+        (at + first).alias(index),
+        *(F.get(array, at).alias(name) for name, array in arrays.items()),
+    )
+
+
+def to_weekly(series: DataFrame, axis: WeekAxis, keep: Sequence[str] = (), **arrays: str) -> DataFrame:
+    """(term, week, x), with the `keep` columns and the weekly values of further `arrays`."""
+    return unnest(series, [*keep, "term"], "week", axis.first_week, x="counts", **arrays)
+
+
+def week_columns(axis: WeekAxis) -> list[str]:
+    return [f"week_{week}" for week in range(axis.first_week, axis.last_week + 1)]
+
+
+def to_wide(series: DataFrame, axis: WeekAxis) -> DataFrame:
+    """Replace `counts` by one column `week_N` per week."""
+    others = [name for name in series.columns if name != "counts"]
+    weeks = [f"counts[{at}] AS {name}" for at, name in enumerate(week_columns(axis))]
+    return series.selectExpr(*others, *weeks)
+
+
+def from_wide(wide: DataFrame, axis: WeekAxis) -> DataFrame:
+    """Replace the columns `week_N` by `counts`."""
+    weeks = week_columns(axis)
+    others = [name for name in wide.columns if name not in weeks]
+    return wide.selectExpr(*others, f"array({', '.join(weeks)}) AS counts")
+
+
+def with_share(weekly: DataFrame) -> DataFrame:
+    """Add each week's `share` of its term's counts."""
+    return weekly.withColumn("share", F.try_divide("x", F.sum("x").over(whole_term())))
+
+
+def _moving(statistic: Column, weeks: int) -> Column:
+    filled = F.row_number().over(in_week_order()) >= weeks
+    return F.when(filled, statistic.over(in_week_order().rowsBetween(1 - weeks, 0)))
+
+
+def with_moving_stats(weekly: DataFrame, weeks: int) -> DataFrame:
+    """Add mean and population deviation of the last `weeks` weeks, and the mean so far."""
+    return weekly.withColumns(
+        {
+            "moving_mean": _moving(F.avg("x"), weeks),
+            "moving_std": _moving(F.stddev_pop("x"), weeks),
+            "expanding_mean": F.avg("x").over(so_far()),
+        }
+    )
+
+
+def trend_band(weekly: DataFrame, period: int, width: float) -> DataFrame:
+    """The trailing `trend`, the local deviation `sigma`, and a band of `width` sigmas either side.
+
+    For an even period, the window with half-weighted ends is an equal mixture of this week's
+    plain window and last week's. Mixing their moments avoids subtracting large squares.
+    """
+    plain = weekly.withColumns(
+        {"mean": _moving(F.avg("x"), period), "variance": _moving(F.var_pop("x"), period)}
+    )
+    mean, variance = F.col("mean"), F.col("variance")
+    step = 1 - period % 2
+    earlier_mean = F.lag(mean, step).over(in_week_order())
+    earlier_variance = F.lag(variance, step).over(in_week_order())
+    mixed = (variance + earlier_variance) / 2 + F.pow((mean - earlier_mean) / 2, 2)
+    trend, reach = F.col("trend"), width * F.col("sigma")
+    return (
+        plain.withColumns({"trend": (mean + earlier_mean) / 2, "sigma": F.sqrt(mixed)})
+        .where(trend.isNotNull())
+        .withColumns({"band_low": trend - reach, "band_high": trend + reach})
+        .drop("mean", "variance")
+    )
+
+
+def hot_runs(weekly: DataFrame, sigmas: float, min_weeks: int) -> DataFrame:
+    """Unbroken stretches of weeks whose count exceeds `sigmas` times the term's deviation."""
+    hot = weekly.withColumn("bar", sigmas * F.stddev_pop("x").over(whole_term())).where("x > bar")
+    # Within a run, week and row number rise together, so their difference names the run.
+    run = F.col("week") - F.row_number().over(in_week_order())
+    return (
+        hot.withColumn("run", run)
+        .groupBy("term", "run")
+        .agg(
+            F.min("week").alias("start_week"),
+            F.count("*").cast("int").alias("run_weeks"),
+            F.sum("x").alias("occurrences"),
+        )
+        .where(F.col("run_weeks") >= min_weeks)
+        .drop("run")
+    )

@@ -1,0 +1,52 @@
+"""Running numerical steps that SQL cannot express, such as recursions and solvers, on series.
+
+Spark counts, gathers and partitions the series. Each task then sees its share as small
+matrices with one row per term, so a step handles hundreds of terms per numpy call.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+import threadtide
+
+# Steps travel with their tasks, so executors need numpy and Arrow but not this package.
+cloudpickle.register_pickle_by_value(threadtide)
+
+TERMS_PER_MATRIX = 256
+
+Step = Callable[[np.ndarray], Sequence[np.ndarray]]
+
+
+def to_matrix(arrays: pa.ListArray) -> np.ndarray:
+    """Equally long arrays as the rows of a matrix of floats."""
+    return arrays.flatten().to_numpy().astype(float).reshape(len(arrays), -1)
+
+
+def to_column(values: np.ndarray) -> pa.Array:
+    """A vector as a column of numbers, a matrix as a column of arrays. NaN becomes null."""
+    flat = pa.array(values.ravel(), from_pandas=True)
+    if values.ndim == 1:
+        return flat
+    offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
+    return pa.ListArray.from_arrays(offsets, flat)
+
+
+def apply_step(series: DataFrame, step: Step, results: str, column: str = "counts") -> DataFrame:
+    """Add the columns declared in `results`, which `step` computes from the arrays in `column`."""
+    schema = StructType(series.schema.fields + StructType.fromDDL(results).fields)
+    names = schema.names
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, TERMS_PER_MATRIX):
+                terms = batch.slice(start, TERMS_PER_MATRIX)
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    computed = step(to_matrix(terms.column(column)))
+                yield pa.record_batch([*terms.columns, *map(to_column, computed)], names=names)
+
+    return series.mapInArrow(run, schema)

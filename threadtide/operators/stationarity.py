@@ -1,0 +1,79 @@
+"""The augmented Dickey-Fuller test for a unit root, with a constant and lags chosen by AIC."""
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from threadtide.functions.distributions import normal_tail, polynomial
+from threadtide.operators.series_batches import apply_step
+
+# MacKinnon (1994), one series with a constant: polynomials in the statistic that give the normal
+# quantile of its p-value, below and above the switch, and the range in which they hold.
+LOW_TAIL = (2.1659, 1.4412, 0.038269)
+HIGH_TAIL = (1.7339, 0.93202, -0.12745, -0.010368)
+LEAST, SWITCH, GREATEST = -18.83, -1.61, 2.74
+
+# MacKinnon (2010), same case: critical values as polynomials in 1 / observations.
+CRITICAL_VALUES = {
+    "critical_1": (-3.43035, -6.5393, -16.786, -79.433),
+    "critical_5": (-2.86154, -2.8903, -4.234, -40.040),
+    "critical_10": (-2.56677, -1.5384, -2.809),
+}
+
+# A regressor whose own part is smaller than this, relative to the series, is only float noise.
+NOISE = 1e-11
+
+
+def _triangle(values: np.ndarray, lags: int, level_last: bool) -> np.ndarray:
+    """R of the QR factorisation of [constant, level, earlier changes | change].
+
+    Its last column holds what each regressor explains beyond those before it, so one
+    factorisation answers for all shorter models.
+    """
+    changes = np.lib.stride_tricks.sliding_window_view(np.diff(values), lags + 1)[:, ::-1]
+    level, earlier = values[lags:-1], changes[:, 1:]
+    regressors = (earlier, level) if level_last else (level, earlier)
+    return np.linalg.qr(np.column_stack([np.ones(len(level)), *regressors, changes[:, 0]]), mode="r")
+
+
+def _test_one(values: np.ndarray, max_lags: int) -> tuple[float, float]:
+    """Statistic and lags; NaN where the series follows its past exactly, as a straight line does."""
+    noise = NOISE * np.linalg.norm(values)
+    max_lags = min(max_lags, len(values) // 2 - 3)
+    full = _triangle(values, max_lags, level_last=False)
+    unexplained = np.cumsum(full[::-1, -1] ** 2)[::-1][2:]
+    independent = np.logical_and.accumulate(np.abs(full.diagonal()[1:-1]) > noise)
+    usable = independent & (unexplained > noise**2)
+    if not usable.any():
+        return np.nan, np.nan
+    aic = (len(values) - 1 - max_lags) * np.log(unexplained) + 2 * np.arange(max_lags + 1)
+    lags = int(np.argmin(np.where(usable, aic, np.inf)))
+
+    fit = _triangle(values, lags, level_last=True)
+    freedom = len(values) - 2 * lags - 3
+    return np.sign(fit[-2, -2]) * fit[-2, -1] * np.sqrt(freedom) / abs(fit[-1, -1]), lags
+
+
+def dickey_fuller(series: DataFrame, column: str, max_lags: int, alpha: float) -> DataFrame:
+    """Per term, the test of its array `column`. A p-value below `alpha` rejects a unit root."""
+    tested = apply_step(
+        series.select("term", column),
+        lambda rows: np.array([_test_one(values, max_lags) for values in rows]).T,
+        "statistic double, lags double",
+        column,
+    )
+    statistic, observations = F.col("statistic"), F.col("observations")
+    quantile = (
+        F.when(statistic < LEAST, float("-inf"))
+        .when(statistic <= SWITCH, polynomial(LOW_TAIL, statistic))
+        .when(statistic <= GREATEST, polynomial(HIGH_TAIL, statistic))
+        .when(statistic > GREATEST, float("inf"))
+    )
+    critical = {name: polynomial(terms, 1 / observations) for name, terms in CRITICAL_VALUES.items()}
+    return tested.select(
+        "term",
+        "statistic",
+        normal_tail(-quantile).alias("p_value"),
+        F.col("lags").cast("int").alias("lags_used"),
+        (F.size(column) - 1 - F.col("lags")).cast("int").alias("observations"),
+    ).withColumns({**critical, "is_stationary": F.col("p_value") < alpha})

@@ -1,0 +1,79 @@
+"""Seasonal-trend decomposition by local regression (Cleveland et al., 1990).
+
+Without robustness passes every step is linear in the data. Each smoother is therefore a fixed
+matrix, and a task decomposes many series at once with a few matrix products.
+"""
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from threadtide.functions.times import WeekAxis
+from threadtide.operators.series import to_weekly
+from threadtide.operators.series_batches import apply_step
+
+
+def _odd_at_least(value: float) -> int:
+    return math.ceil(value) | 1
+
+
+def _loess(points: int, window: int, margin: int = 0) -> np.ndarray:
+    """The matrix taking `points` values to their locally linear fits, `margin` beyond each end."""
+    targets = np.arange(-margin, points + margin)[:, None]
+    offsets = np.arange(points) - targets
+    reach = np.sort(np.abs(offsets), axis=1)[:, [min(window, points) - 1]] + max(window - points, 0) // 2
+    weights = np.clip(1 - (np.abs(offsets) / reach) ** 3, 0, None) ** 3
+    weights /= weights.sum(axis=1, keepdims=True)
+    centre = (weights * offsets).sum(axis=1, keepdims=True)
+    spread = (weights * (offsets - centre) ** 2).sum(axis=1, keepdims=True)
+    tilt = np.divide(centre, spread, out=np.zeros_like(centre), where=spread > 1e-12)
+    return (weights * (1 - tilt * (offsets - centre))).T
+
+
+def _moving_mean(values: np.ndarray, window: int) -> np.ndarray:
+    running = np.pad(values, ((0, 0), (1, 0))).cumsum(axis=1)
+    return (running[:, window:] - running[:, :-window]) / window
+
+
+@dataclass(frozen=True)
+class Stl:
+    """The trend and low-pass windows follow the paper's rules: 101 and 53 for the defaults."""
+
+    period: int = 52
+    seasonal_window: int = 7
+    passes: int = 5
+
+    def split(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Trend and seasonal component of each row."""
+        period, weeks = self.period, values.shape[1]
+        smooth_trend = _loess(weeks, _odd_at_least(1.5 * period / (1 - 1.5 / self.seasonal_window)))
+        smooth_low_pass = _loess(weeks, _odd_at_least(period + 1))
+        smooth_phase = {
+            years: _loess(years, self.seasonal_window, margin=1)
+            for years in (weeks // period, weeks // period + 1)
+        }
+        trend = np.zeros_like(values)
+        cycle = np.empty((len(values), weeks + 2 * period))
+        for _ in range(self.passes):
+            detrended = values - trend
+            for phase in range(period):
+                same_week = detrended[:, phase::period]
+                cycle[:, phase::period] = same_week @ smooth_phase[same_week.shape[1]]
+            drift = _moving_mean(_moving_mean(_moving_mean(cycle, period), period), 3)
+            seasonal = cycle[:, period:-period] - drift @ smooth_low_pass
+            trend = (values - seasonal) @ smooth_trend
+        return trend, seasonal
+
+
+def with_components(series: DataFrame, stl: Stl) -> DataFrame:
+    """Add the arrays `trends` and `seasonals`."""
+    return apply_step(series, stl.split, "trends array<double>, seasonals array<double>")
+
+
+def decompose(series: DataFrame, axis: WeekAxis, stl: Stl) -> DataFrame:
+    """(term, week, x, trend, seasonal, resid); no value is null."""
+    weekly = to_weekly(with_components(series, stl), axis, trend="trends", seasonal="seasonals")
+    return weekly.withColumn("resid", F.col("x") - F.col("trend") - F.col("seasonal"))

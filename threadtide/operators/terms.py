@@ -1,0 +1,103 @@
+"""Counting terms. A text's terms are its words and its pairs of neighbouring words.
+
+Pairs are taken from `words` by default, so they bridge stop words; `pairs_from="tokens"` keeps
+stop words inside pairs. A pair never spans two texts.
+"""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from threadtide.functions.text import pair_at, word_pairs
+from threadtide.functions.times import WeekAxis
+from threadtide.operators.ranking import top_overall
+from threadtide.operators.tokens import tally
+
+# A frequent-items sketch miscounts by at most this many times the stream's length over the
+# number of items it tracks.
+SKETCH_ERROR_FACTOR = 3.5
+# Sketches merged by one task before the final merge.
+SKETCH_FAN_IN = 512
+
+
+def occurrences(tokenized: DataFrame, keep: Sequence[str], pairs_from: str = "words") -> DataFrame:
+    """One row per occurrence of a `term`, with the `keep` columns."""
+    at = F.col("position")
+    word_and_pair = F.array(F.get("words", at), pair_at(F.col(pairs_from), at))
+    longer = F.when(F.size(pairs_from) > F.size("words"), F.col(pairs_from)).otherwise(F.col("words"))
+    return (
+        tokenized.select("*", F.posexplode_outer(longer).alias("position", "piece"))
+        .select(*keep, F.explode(word_and_pair).alias("term"))
+        .where(F.col("term").isNotNull())
+    )
+
+
+def counts_per_text(tokenized: DataFrame, keep: Sequence[str], pairs_from: str = "words") -> DataFrame:
+    """One row per text and distinct `term`, with its `occurrences` there. No shuffle."""
+    terms = F.concat("words", word_pairs(F.col(pairs_from)))
+    return tally(tokenized, terms, keep, "term", "occurrences")
+
+
+def weekly_counts(tokenized: DataFrame, pairs_from: str = "words") -> DataFrame:
+    """(week, term, occurrences). Tasks add up their own counts first, so no term is hot."""
+    found = occurrences(tokenized, ["week"], pairs_from)
+    return found.groupBy("week", "term").agg(F.count("*").alias("occurrences"))
+
+
+def totals(tokenized: DataFrame) -> DataFrame:
+    """(term, total) over all texts."""
+    return occurrences(tokenized, []).groupBy("term").agg(F.count("*").alias("total"))
+
+
+def most_variable(counts: DataFrame, axis: WeekAxis, limit: int) -> DataFrame:
+    """The terms with the greatest population variance of weekly counts, absent weeks being 0.
+
+    Sums of squares are exact decimals, so ties are true ties and large counts don't overflow.
+    """
+    x, total = F.col("occurrences").cast("decimal(18,0)"), F.col("total").cast("decimal(18,0)")
+    moments = (
+        counts.where(axis.holds(F.col("week")))
+        .groupBy("term")
+        .agg(F.sum("occurrences").alias("total"), F.sum(x * x).alias("squares"))
+        .withColumn("spread", F.col("squares") * axis.weeks - total * total)
+    )
+    return top_overall(moments, [F.desc("spread"), "term"], limit).select(
+        "place",
+        "term",
+        "total",
+        (F.col("total") / axis.weeks).alias("mean"),
+        (F.col("spread").cast("double") / axis.weeks**2).alias("variance"),
+    )
+
+
+def heavy_hitters(tokenized: DataFrame, share: float, error: float) -> DataFrame:
+    """Every term holding `share` of all occurrences, estimated to within `error` of them.
+
+    Each task keeps one Misra-Gries sketch of fixed size, and only sketches are shuffled. An
+    estimate is never below the true total, so no term above `share` is missed.
+    """
+    tracked = 2 ** math.ceil(math.log2(SKETCH_ERROR_FACTOR / error))
+    merged = [
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+        F.sum("all_occurrences").alias("all_occurrences"),
+    ]
+    sketch = (
+        occurrences(tokenized, [])
+        .groupBy(F.spark_partition_id().alias("task"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"),
+            F.count("*").alias("all_occurrences"),
+        )
+        .groupBy(F.floor(F.col("task") / SKETCH_FAN_IN))
+        .agg(*merged)
+        .groupBy(F.lit("all"))
+        .agg(*merged)
+    )
+    most = min(tracked, math.ceil(1 / max(share - error, error)))
+    return (
+        sketch.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")), "all_occurrences")
+        .toDF("term", "estimate", "all_occurrences")
+        .where(F.col("estimate") >= (share - error / 10) * F.col("all_occurrences"))
+    )

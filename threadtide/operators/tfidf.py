@@ -1,0 +1,119 @@
+"""Document frequencies and TF-IDF weights. A document is a row with an array of `words`."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from threadtide.functions.arrays import sorted_structs
+from threadtide.operators.checkpoints import Stored, store
+from threadtide.operators.joins import lookup_join
+from threadtide.operators.ranking import top_overall, top_per_group
+from threadtide.operators.tokens import tally
+
+HASH_SLOTS = 2**18
+
+
+def smoothed_idf(df: Column, documents: int, offset: float = 1.0) -> Column:
+    """offset + ln((N+1)/(df+1)). With offset 0, a word in every document weighs nothing."""
+    return offset + F.log((documents + 1) / (df + 1))
+
+
+@dataclass(frozen=True)
+class Frequencies:
+    """How many `documents` there are, and how many of them hold each word."""
+
+    counted: Stored
+    documents: int
+
+    @classmethod
+    def of(cls, documents: DataFrame) -> "Frequencies":
+        """One pass gives both: every document also counts towards a null word."""
+        held = F.concat(F.array_distinct("words"), F.array(F.lit(None)))
+        words = documents.select(F.explode(held).alias("word"))
+        counted = store(words.groupBy("word").agg(F.count("*").alias("df")))
+        return cls(counted, sum(row.df for row in counted.frame.where("word IS NULL").collect()))
+
+    @property
+    def distinct_words(self) -> int:
+        return max(self.counted.rows - 1, 0)
+
+    def table(self) -> DataFrame:
+        """(word, df, idf)."""
+        words = self.counted.frame.where(F.col("word").isNotNull())
+        return words.withColumn("idf", smoothed_idf(F.col("df"), self.documents))
+
+    def postings(self, documents: DataFrame, keys: Sequence[str], offset: float = 1.0) -> DataFrame:
+        """(`keys`, word, tf, df, idf) per document and distinct word."""
+        counts = tally(documents, F.col("words"), keys, "word", "tf")
+        joined = lookup_join(counts, self.counted, "word", key_counts=self.counted.frame)
+        return joined.withColumn("idf", smoothed_idf(F.col("df"), self.documents, offset))
+
+
+def unit_weights(postings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `weight`, tf times idf scaled to length 1 per document, and the word's `place` by it.
+
+    Squares are summed in a fixed order, so equal documents get bit-equal weights.
+    """
+    raw = F.col("raw")
+    heaviest_first = Window.partitionBy(*keys).orderBy(raw.desc(), "word")
+    whole = heaviest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    weight = F.coalesce(F.try_divide(raw, F.sqrt(F.sum(raw * raw).over(whole))), F.lit(0.0))
+    return (
+        postings.withColumn("raw", F.col("tf") * F.col("idf"))
+        .withColumns({"weight": weight, "place": F.row_number().over(heaviest_first)})
+        .drop("raw")
+    )
+
+
+def weigh(documents: DataFrame, keys: Sequence[str], offset: float = 1.0) -> DataFrame:
+    """(`keys`, word, tf, df, idf, weight, place), with frequencies from `documents` themselves."""
+    return unit_weights(Frequencies.of(documents).postings(documents, keys, offset), keys)
+
+
+def top_mean_weights(documents: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """The words with the greatest weight on average over all documents, holding them or not."""
+    frequencies = Frequencies.of(documents)
+    mean = F.try_divide(F.sum("weight"), F.lit(frequencies.documents))
+    weights = unit_weights(frequencies.postings(documents, keys), keys)
+    means = weights.groupBy("word", "df").agg(mean.alias("mean_tfidf"))
+    # The order of summation must not decide between words whose means are equal.
+    significant = F.rint(F.log("mean_tfidf") * 1e12)
+    return top_overall(means, [significant.desc(), "word"], limit)
+
+
+def group_keywords(texts: DataFrame, group: str, limit: int) -> DataFrame:
+    """Treat all texts of a `group` as one document: (group, place, word, tf, weight) for its top.
+
+    A group may be huge, so it is never gathered: its length and its top words are aggregated apart.
+    """
+    words = texts.select(group, F.explode_outer("words").alias("word"))
+    counts = store(words.groupBy(group, "word").agg(F.count("*").alias("tf"))).frame
+    groups = counts.select(group).distinct().count()
+    frequencies = counts.groupBy("word").agg(F.count("*").alias("df"))
+    raw = F.col("tf") * smoothed_idf(F.col("df"), groups)
+    weighed = lookup_join(counts, frequencies, "word").withColumn("raw", raw)
+    lengths = weighed.groupBy(group).agg(F.sqrt(F.sum(F.pow("raw", 2))).alias("length"))
+    return (
+        top_per_group(weighed, [group], [F.desc("raw"), "word"], limit)
+        .join(lengths, group)
+        .select(group, "place", "word", "tf", (F.col("raw") / F.col("length")).alias("weight"))
+    )
+
+
+def hashed_features(documents: DataFrame, keys: Sequence[str], slots: int = HASH_SLOTS) -> DataFrame:
+    """Per document with words: `word_count`, and its ascending `slots` with `counts` and `weights`."""
+    hashed = F.transform("words", lambda word: F.pmod(F.xxhash64(word), F.lit(slots)).cast("int"))
+    return (
+        weigh(documents.withColumn("words", hashed), keys, offset=0.0)
+        .groupBy(*keys)
+        .agg(F.sum("tf").cast("int").alias("word_count"), sorted_structs("word", "tf", "weight").alias("used"))
+        .select(
+            *keys,
+            "word_count",
+            F.col("used.word").alias("slots"),
+            F.col("used.tf").cast("array<int>").alias("counts"),
+            F.col("used.weight").alias("weights"),
+        )
+    )

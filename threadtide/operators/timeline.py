@@ -1,0 +1,65 @@
+"""Presenting bursts: as a calendar, as pages of a timeline, and as the stories behind them."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from threadtide.functions.arrays import sorted_structs
+from threadtide.functions.times import utc_date
+from threadtide.operators.joins import salted_join
+from threadtide.operators.ranking import with_place
+from threadtide.operators.threads import least_per_thread
+
+
+def week_dates(posts: DataFrame) -> DataFrame:
+    """(week, date): the UTC date of each week's earliest post."""
+    return posts.groupBy("week").agg(utc_date(F.min("created_utc")).alias("date"))
+
+
+def peaks(bursts: DataFrame) -> DataFrame:
+    """Replace `peak_weeks` by one row per `week`, with its `peak_number` from 1."""
+    rows = bursts.select("*", F.posexplode("peak_weeks").alias("peak_number", "week"))
+    return rows.withColumn("peak_number", F.col("peak_number") + 1).drop("peak_weeks")
+
+
+def pages(bursts: DataFrame, dates: DataFrame, terms_per_page: int) -> DataFrame:
+    """(batch, terms, date_from, date_to): terms in order of first peak, `terms_per_page` at a time.
+
+    A page runs from the first peak of its first term to the last peak of its last term.
+    """
+    spans = bursts.select(
+        "term", F.array_min("peak_weeks").alias("first_peak"), F.array_max("peak_weeks").alias("last_peak")
+    )
+    batch = F.floor((F.col("place") - 1) / terms_per_page).cast("int")
+    return (
+        with_place(spans, ["first_peak", "term"])
+        .groupBy(batch.alias("batch"))
+        .agg(
+            sorted_structs("place", "term")["term"].alias("terms"),
+            F.min("first_peak").alias("week_from"),
+            F.max_by("last_peak", "place").alias("week_to"),
+        )
+        .join(dates.toDF("week_from", "date_from"), "week_from", "left")
+        .join(dates.toDF("week_to", "date_to"), "week_to", "left")
+        .select("batch", "terms", "date_from", "date_to")
+    )
+
+
+def story_lines(in_threads: DataFrame, submissions: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add each thread's `title` and `permalink`, empty where it has none."""
+    links = least_per_thread(submissions, "title", "permalink")
+    return salted_join(in_threads, links, "thread", "left", sizes).fillna("", ["title", "permalink"])
+
+
+def stories(lines: DataFrame) -> DataFrame:
+    """One row per week and term, listing its threads from the most occurrences down.
+
+    A row grows with the number of threads that used the term that week. Where that can run into
+    millions, use the lines themselves.
+    """
+    listed = sorted_structs(-F.col("occurrences"), "thread", "occurrences", "title", "permalink")
+    return (
+        lines.groupBy("week", "term")
+        .agg(F.sum("occurrences").alias("total"), listed.alias("listed"))
+        .select("week", "term", "total", "listed.thread", "listed.occurrences", "listed.title", "listed.permalink")
+        .toDF("week", "term", "occurrences", "threads", "counts", "titles", "permalinks")
+    )

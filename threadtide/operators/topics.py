@@ -1,0 +1,90 @@
+"""Topic models: latent Dirichlet allocation by MLlib, read back as tables."""
+
+from pyspark.ml.clustering import LDA
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from threadtide.operators.features import Features
+from threadtide.operators.joins import lookup_join
+from threadtide.operators.ranking import top_per_group
+
+# An online iteration reads this share of a large corpus, but at least so many documents.
+BATCH_SHARE = 0.05
+MIN_BATCH = 4096
+
+
+class TopicModel:
+    """Fitted on creation. `optimizer` is "online" or "em". A corpus without words has empty topics."""
+
+    def __init__(self, features: Features, topics: int, iterations: int, seed: int, optimizer: str = "online"):
+        self.features = features
+        self.topics = topics
+        self._spark = features.vectors.frame.sparkSession
+        self._model = None
+        if features.vectors.rows:
+            share = min(1.0, max(BATCH_SHARE, MIN_BATCH / features.vectors.rows))
+            # The default offset of 1024 makes steps so small that a short run barely leaves its
+            # random start.
+            lda = LDA(
+                k=topics,
+                maxIter=iterations,
+                seed=seed,
+                optimizer=optimizer,
+                subsamplingRate=share,
+                learningOffset=1.0,
+            )
+            self._model = lda.fit(features.vectors.frame)
+
+    def _numbers(self) -> DataFrame:
+        return self._spark.range(self.topics, numPartitions=1).select(F.col("id").cast("int").alias("topic"))
+
+    def word_weights(self, words_per_topic: int | None = None) -> DataFrame:
+        """(topic, word, total, weight): each topic's most probable words, by default all."""
+        if self._model is None:
+            return self._spark.createDataFrame([], "topic int, word string, total bigint, weight double")
+        described = self._model.describeTopics(words_per_topic or self.features.vocabulary.rows)
+        entries = described.select("topic", F.inline(F.arrays_zip("termIndices", "termWeights")))
+        named = lookup_join(entries.toDF("topic", "index", "weight"), self.features.vocabulary, "index")
+        return named.select("topic", "word", "total", "weight")
+
+    def leading_words(self, words_per_topic: int) -> DataFrame:
+        """(topic, words, weights), most probable first, for every topic."""
+        entry = F.when(F.col("word").isNotNull(), F.struct(-F.col("weight"), "word", "weight"))
+        return (
+            self.word_weights(words_per_topic)
+            .unionByName(self._numbers(), allowMissingColumns=True)
+            .groupBy("topic")
+            .agg(F.sort_array(F.collect_list(entry)).alias("leading"))
+            .select("topic", F.col("leading.word").alias("words"), F.col("leading.weight").alias("weights"))
+        )
+
+    def mixtures(self) -> DataFrame:
+        """Per document: its topic `shares`, its dominant `topic` and that topic's `contribution`."""
+        vectors = self.features.vectors.frame
+        if self._model is None:
+            mixed = vectors.withColumn("topicDistribution", F.col("features"))
+        else:
+            mixed = self._model.transform(vectors)
+        # Inference is costly; as the output of a generator it runs once, however often it is used.
+        shares = F.explode(F.array(vector_to_array(F.col("topicDistribution"))))
+        return (
+            mixed.withColumn("shares", shares)
+            .drop("features", "topicDistribution")
+            .withColumn("contribution", F.array_max("shares"))
+            .withColumn("topic", (F.array_position("shares", F.col("contribution")) - 1).cast("int"))
+        )
+
+    def typical_titles(self, mixtures: DataFrame, limit: int) -> DataFrame:
+        """Per topic: its number of `documents` and its most typical `ids`, `titles`, `contributions`."""
+        sizes = mixtures.groupBy("topic").count()
+        typical = top_per_group(mixtures, ["topic"], [F.desc("contribution"), "id"], limit)
+        return (
+            typical.select("topic", F.struct("place", "id", "title", "contribution").alias("member"))
+            .unionByName(sizes, allowMissingColumns=True)
+            .unionByName(self._numbers().withColumn("count", F.lit(0)), allowMissingColumns=True)
+            .groupBy("topic")
+            .agg(F.sum("count").alias("documents"), F.sort_array(F.collect_list("member")).alias("members"))
+            .select("topic", "documents", "members.id", "members.title", "members.contribution")
+            .toDF("topic", "documents", "ids", "titles", "contributions")
+        )

@@ -1,0 +1,39 @@
+"""Choosing the newest of the states in which a post was delivered."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from threadtide.functions.json_values import exact_integer, exact_string
+from threadtide.operators.raw_posts import dated_posts, field
+
+
+def delivered(feed: DataFrame, forum: str | None = None) -> DataFrame:
+    """One typed row per delivery of a dated post with an id. A value of another type is null."""
+    text = field(F.when(F.col("post_type") == "comments", "body").otherwise("selftext"))
+    states = dated_posts(feed, forum).select(
+        "feed_id",
+        "post_type",
+        *(exact_string(field(name)).alias(name) for name in ("id", "link_id", "forum", "author")),
+        exact_string(text).alias("text"),
+        exact_integer(field("score"), "int").alias("score"),
+        F.col("created").alias("created_utc"),
+        exact_integer(field("retrieved_on")).alias("retrieved_on"),
+    )
+    return states.where(F.col("id").isNotNull())
+
+
+def newest(states: DataFrame, keys: Sequence[str], precedence: Sequence[str], count: str) -> DataFrame:
+    """Per key, the row that is greatest in the `precedence` columns, with `count` summed.
+
+    Nulls are least. The result has the columns of `states`, so it can be merged again with other
+    rows in any order, and tasks reduce a much-repeated key before the shuffle.
+    """
+    others = [name for name in states.columns if name not in (*keys, *precedence, count)]
+    return (
+        states.groupBy(*keys)
+        .agg(F.max(F.struct(*precedence, *others)).alias("winner"), F.sum(count).alias(count))
+        .select(*keys, "winner.*", count)
+        .select(*states.columns)
+    )

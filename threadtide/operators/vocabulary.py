@@ -1,0 +1,58 @@
+"""The numbered vocabulary, and texts and weeks as sparse vectors over it."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from threadtide.operators import terms
+from threadtide.operators.checkpoints import Stored, store
+from threadtide.operators.joins import lookup_join
+from threadtide.operators.ranking import with_place
+
+MAX_TERMS = 2**20
+MIN_WEEKS = 10
+MIN_TOTAL = 200
+
+
+def number_by_total(stats: DataFrame | Stored, name: str, index: str, size: int) -> DataFrame:
+    """Number rows from 0, as `index`, by descending `total` and then `name`; keep `size` of them."""
+    placed = with_place(stats, [F.desc("total"), name]).where(F.col("place") <= size)
+    return placed.select((F.col("place") - 1).cast("int").alias(index), "*").drop("place")
+
+
+def fit(counts: DataFrame, min_weeks: int = MIN_WEEKS, max_terms: int = MAX_TERMS) -> DataFrame:
+    """(term_id, term, total, weeks) for the terms of the weekly `counts` that recur."""
+    stats = counts.groupBy("term").agg(F.sum("occurrences").alias("total"), F.count("*").alias("weeks"))
+    return number_by_total(stats.where(F.col("weeks") >= min_weeks), "term", "term_id", max_terms)
+
+
+def _vectors(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    known = F.when(F.col("term_id").isNotNull(), F.struct("term_id", "occurrences"))
+    entries = counted.groupBy(*keys).agg(F.sort_array(F.collect_list(known)).alias("entries"))
+    return entries.select(
+        *keys, F.col("entries.term_id").alias("term_ids"), F.col("entries.occurrences").alias("counts")
+    )
+
+
+def _never_wordless(tokenized: DataFrame) -> DataFrame:
+    """Give wordless texts the empty word, which no vocabulary holds, so that they keep a row."""
+    words = F.when(F.size("words") > 0, F.col("words")).otherwise(F.array(F.lit("")))
+    return tokenized.withColumn("words", words)
+
+
+def encode(tokenized: DataFrame, vocabulary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per text, identified by `keys`: its ascending `term_ids` and their `counts`."""
+    counted = terms.counts_per_text(_never_wordless(tokenized), keys)
+    return _vectors(lookup_join(counted, vocabulary.select("term", "term_id"), "term", "left"), keys)
+
+
+def weekly_vectors(counts: DataFrame, vocabulary: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Per row of `weeks`: the vocabulary's `vector_size`, the week's `term_ids` and `counts`.
+
+    A week's vector is at most as long as the vocabulary, however many posts the week has.
+    """
+    ids = store(vocabulary.select("term", "term_id"))
+    known = lookup_join(counts, ids, "term").unionByName(weeks, allowMissingColumns=True)
+    size = F.lit(ids.rows).cast("int").alias("vector_size")
+    return _vectors(known, ["week"]).select("week", size, "term_ids", "counts")

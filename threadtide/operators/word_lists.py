@@ -1,0 +1,70 @@
+"""Matching words against a list of any length, such as stop words or watched terms."""
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from threadtide.functions.arrays import sorted_structs
+from threadtide.limits import INLINE_WORDS
+from threadtide.operators.checkpoints import Stored, store
+from threadtide.operators.joins import lookup_join
+
+
+class WordList:
+    """The distinct lower-cased entries of a one-column table.
+
+    A short list becomes a hash set inside the plan, so matching needs no join. A longer one
+    stays a table.
+    """
+
+    def __init__(self, entries: DataFrame):
+        self._lowered = entries.toDF("word").dropna().select(F.lower("word").alias("word"))
+
+    @property
+    def table(self) -> DataFrame:
+        return self._lowered.distinct()
+
+    @cached_property
+    def inlined(self) -> list[str] | None:
+        """The entries, or None if there are too many to put in a plan."""
+        limit = INLINE_WORDS.of(self._lowered.sparkSession)
+        head = self._lowered.take(limit + 1)
+        return sorted({row.word for row in head}) if len(head) <= limit else None
+
+    @cached_property
+    def _stored(self) -> Stored:
+        return store(self.table.withColumn("_listed", F.lit(True)))
+
+    def _is_listed(self, name: str) -> str:
+        # Hex literals carry any entry into SQL text without a need for escaping.
+        entries = ", ".join(f"CAST(X'{word.encode().hex()}' AS STRING)" for word in self.inlined)
+        return f"{name} IN ({entries})" if entries else "false"
+
+    def keep_rows(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows whose `column` is in the list."""
+        if self.inlined is not None:
+            return rows.where(self._is_listed(column))
+        keyed = rows.withColumn("word", F.col(column))
+        return lookup_join(keyed, self._stored, "word").select(*rows.columns)
+
+    def remove_from(self, rows: DataFrame, column: str) -> DataFrame:
+        """Take the listed words out of the array `column`, keeping the order of the others."""
+        if self.inlined is not None:
+            unlisted = F.expr(f"filter({column}, word -> NOT {self._is_listed('word')})")
+            return rows.withColumn(column, unlisted)
+
+        numbered = store(rows.withColumn("_row", F.monotonically_increasing_id())).frame
+        words = numbered.select("_row", F.posexplode(column).alias("position", "word"))
+        kept = (
+            lookup_join(words, self._stored, "word", "left")
+            .where(F.col("_listed").isNull())
+            .groupBy("_row")
+            .agg(sorted_structs("position", "word")["word"].alias(column))
+        )
+        return (
+            numbered.drop(column)
+            .join(kept, "_row", "left")
+            .withColumn(column, F.coalesce(column, F.array()))
+            .select(*rows.columns)
+        )

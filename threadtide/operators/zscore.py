@@ -1,0 +1,62 @@
+"""Peak detection by a smoothed z-score, in which a peak is damped before it enters the baseline."""
+
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from threadtide.functions.times import WeekAxis
+from threadtide.operators.series import to_weekly
+from threadtide.operators.series_batches import apply_step
+
+
+@dataclass(frozen=True)
+class SignalRule:
+    """A week signals if its count is above `min_count` and lies more than `sigmas` deviations from
+    the mean of the `lag` weeks before. It then enters later baselines with weight `influence`,
+    the previous week making up the rest.
+    """
+
+    lag: int = 52
+    sigmas: float = 10.0
+    min_count: float = 50.0
+    influence: float = 0.5
+
+    def follow(self, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Signals, baselines, means and deviations; each week depends on the weeks before."""
+        damped = counts.copy()
+        signals = np.zeros(counts.shape, np.int32)
+        means, deviations = np.empty_like(counts), np.empty_like(counts)
+        baselines = np.full_like(counts, np.nan)
+        for week, x in enumerate(counts.T):
+            if week >= self.lag:
+                baselines[:, week] = means[:, week - 1]
+                excess = x - baselines[:, week]
+                hit = (np.abs(excess) > self.sigmas * deviations[:, week - 1]) & (x > self.min_count)
+                signals[hit, week] = np.sign(excess[hit])
+                damped[hit, week] = damped[hit, week - 1 : week + 1] @ (1 - self.influence, self.influence)
+            recent = damped[:, max(0, week + 1 - self.lag) : week + 1]
+            means[:, week], deviations[:, week] = recent.mean(axis=1), recent.std(axis=1)
+        return signals, baselines, means, deviations
+
+
+def bands(series: DataFrame, axis: WeekAxis, rule: SignalRule) -> DataFrame:
+    """Per term and week: `signal` (1, -1 or 0), the `baseline` it was judged against, and the
+    moving mean and deviation including that week (`avg_filter`, `std_filter`).
+    """
+    followed = apply_step(
+        series.select("term", "counts"),
+        rule.follow,
+        "signals array<int>, baselines array<double>, means array<double>, deviations array<double>",
+    )
+    return to_weekly(
+        followed, axis, signal="signals", baseline="baselines", avg_filter="means", std_filter="deviations"
+    )
+
+
+def peaks(series: DataFrame, axis: WeekAxis, rule: SignalRule) -> DataFrame:
+    """(term, week, x, signal, baseline) for the weeks that signal."""
+    high_enough = series.where(F.array_max("counts") > rule.min_count)
+    signalling = bands(high_enough, axis, rule).where(F.col("signal") != 0)
+    return signalling.drop("avg_filter", "std_filter")

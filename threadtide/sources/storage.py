@@ -1,0 +1,72 @@
+"""The cluster's shared folder, and the few file-system calls that Spark's readers don't offer.
+
+Paths go through Hadoop, so they may name any file system that the session can reach.
+"""
+
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Parquet files are split at row groups, which writers commonly fill up to this size.
+ROW_GROUP_BYTES = 128 * 2**20
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors reach. Only a local session may go without naming one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="threadtide-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """`output_dir`, or a new folder in the shared one for a caller who only wants the rows."""
+    if output_dir is None:
+        return f"{shared_folder(spark)}/threadtide-{uuid.uuid4().hex}"
+    return str(output_dir).rstrip("/")
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
+def completed_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in `path` that Spark has finished writing."""
+    file_system, markers = _locate(spark, f"{path}/*/_SUCCESS")
+    found = file_system.globStatus(markers) or []
+    return [marker.getPath().getParent().getName() for marker in found]
+
+
+def splits_into(spark: SparkSession, path: str, tasks: int) -> bool:
+    """Whether the files under `path` can keep `tasks` tasks busy. Lists at most that many."""
+    file_system, pattern = _locate(spark, path)
+    splits = 0
+    for match in file_system.globStatus(pattern) or []:
+        files = file_system.listFiles(match.getPath(), True)
+        while splits < tasks and files.hasNext():
+            splits += 1 + files.next().getLen() // ROW_GROUP_BYTES
+        if splits >= tasks:
+            return True
+    return False
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location)
+    try:
+        stream.write(text.encode("utf-8"))
+    finally:
+        stream.close()
