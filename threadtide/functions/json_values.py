@@ -89,11 +89,12 @@ def to_string(value: Column) -> Column:
 
 
 def to_cell(value: Column) -> Column:
-    """The value as the CSV exports spell it, with True, False and None. Null only if absent."""
+    """The value as the CSV exports spell it, with True, False, None and nan. Null only if absent."""
     text = value.try_cast("string")
     return (
         F.when(F.is_variant_null(value), "None")
         .when(_is(value, "BOOLEAN"), F.when(text == "true", "True").otherwise("False"))
+        .when(is_nan(value), "nan")
         .otherwise(text)
     )
 

@@ -97,18 +97,18 @@ def fligner_killeen(segmented: DataFrame, column: str, segments: int, alpha: flo
     """
     value, n, score = F.col(column), F.col("observations"), F.col("score")
     median = F.percentile(value, 0.5).over(Window.partitionBy("term", "segment"))
-    by_distance = whole_term().orderBy("distance")
+    by_distance = whole_term().orderBy(F.asc_nulls_last("distance"))
     middle_rank = (F.rank().over(by_distance) + F.count("*").over(by_distance)) / 2
     per_segment = (
-        segmented.where(value.isNotNull())
-        .select("term", "segment", F.rint(F.abs(value - median) / NEGLIGIBLE).alias("distance"))
-        .withColumns({"rank": middle_rank, "observations": F.count("*").over(whole_term()).cast("int")})
+        segmented.select("term", "segment", F.rint(F.abs(value - median) / NEGLIGIBLE).alias("distance"))
+        .withColumn("rank", F.when(F.col("distance").isNotNull(), middle_rank))
+        .withColumn("observations", F.count("distance").over(whole_term()).cast("int"))
         .withColumn("score", normal_quantile(0.5 + F.col("rank") / (2 * (n + 1))))
         .groupBy("term", "observations", "segment")
-        .agg(F.count("*").alias("size"), F.avg(score).alias("mean"), F.var_pop(score).alias("variance"))
+        .agg(F.count(score).alias("size"), F.avg(score).alias("mean"), F.var_pop(score).alias("variance"))
     )
     size, between, within = F.col("size"), F.col("between"), F.col("within")
-    grand_mean = F.sum(size * F.col("mean")).over(whole_term()) / n
+    grand_mean = F.try_divide(F.sum(size * F.col("mean")).over(whole_term()), n)
     testable = (F.col("filled") == segments) & (between + within > NEGLIGIBLE)
     return (
         per_segment.withColumn("offset", F.col("mean") - grand_mean)
@@ -116,7 +116,7 @@ def fligner_killeen(segmented: DataFrame, column: str, segments: int, alpha: flo
         .agg(
             F.sum(size * F.pow("offset", 2)).alias("between"),
             F.sum(size * F.col("variance")).alias("within"),
-            F.count("*").alias("filled"),
+            F.count("mean").alias("filled"),
         )
         .select("term", n, F.when(testable, (n - 1) * between / (between + within)).alias("statistic"))
         .withColumn("p_value", chi_squared_tail(F.col("statistic"), segments - 1))

@@ -24,6 +24,8 @@ Step = Callable[[np.ndarray], Sequence[np.ndarray]]
 
 def to_matrix(arrays: pa.ListArray) -> np.ndarray:
     """Equally long arrays as the rows of a matrix of floats."""
+    if len(arrays.value_lengths().unique()) > 1:
+        raise ValueError("all series must have the same number of weeks")
     return arrays.flatten().to_numpy().astype(float).reshape(len(arrays), -1)
 
 
