@@ -10,11 +10,16 @@ from threadtide.session import session_builder
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session far from UTC, so that any reliance on its time zone shows."""
-    builder = session_builder("threadtide-tests").master("local[*]")
+    """A session far from UTC, so that any reliance on its time zone shows.
+
+    The number of cores is fixed because seeded models depend on how their rows are partitioned.
+    """
+    builder = session_builder("threadtide-tests").master("local[4]")
     session = builder.config(
         map={
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

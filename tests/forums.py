@@ -98,7 +98,8 @@ def _awkward_comments(rng: random.Random) -> list[dict]:
     bodies += [(in_week(week, 80), "comet flare and the flood") for week in range(3, 570, 23)]
     bodies += [(in_week(301, 90), "Comet! " * 400), (in_week(120), "the flood " * 230), (in_week(402), "flood " * 260)]
     bodies += [(in_week(week), "flare " * 70) for week in range(200, 206)]
-    bodies += [(in_week(333), "once " * 300), (epoch("2013-01-01T12:00"), "early " * 210), (in_week(580), "late " * 210)]
+    bodies += [(in_week(333), "once " * 300)]
+    bodies += [(epoch("2013-01-01T12:00"), "early " * 210), (in_week(580), "late " * 210)]
     edges = ["2012-01-01", "2013-01-01", "2013-01-02", "2013-01-09", "2016-12-31T23:59", "2023-01-01"]
     bodies += [(epoch(edge) + step, "owl comet") for edge in edges for step in (-1, 0, 1)]
     bodies += [(in_week(rng.randrange(-40, 580), rng.randrange(7 * DAY)), text) for text in ODD_TEXTS * 3]
@@ -118,7 +119,8 @@ def _awkward_comments(rng: random.Random) -> list[dict]:
         )
         for number, (created, body) in enumerate(bodies)
     ]
-    rows += [dict(rows[1150], id=f"odd{n}", link_id=link) for n, link in enumerate(["s2", "t3_", "", "t3_x_s3", "t3_gone"])]
+    odd_links = ["s2", "t3_", "", "t3_x_s3", "t3_gone"]
+    rows += [dict(rows[1150], id=f"odd{n}", link_id=link) for n, link in enumerate(odd_links)]
     rows += [dict(row, score=50, body=rng.choice(ODD_TEXTS)) for row in rng.sample(rows, 40)]
     rows += [dict(row, created_utc=row["created_utc"] - 5) for row in rng.sample(rows[1200:], 10)]
     return rows + rng.sample(rows[1200:], 30) + [rows[1300]] * 90
@@ -129,7 +131,7 @@ def _awkward_submissions(rng: random.Random) -> list[dict]:
     titles += ["Weekly chat thread"] * 11 + [f"lost my keys near the gate code{n}" for n in range(9)]
     titles += [f"sale {n}x {n}y {n}z" for n in range(6)] + [f"spare room to let soon {noun}" for noun in _NOUNS]
     titles += [f"link{n} link{n + 1} link{n + 2} link{n + 3}" for n in range(25)]
-    titles += [" ".join(f"long{n}" for n in range(start, stop)) for start, stop in ((0, 70), (5, 75), (0, 40), (60, 75))]
+    titles += [" ".join(f"long{n}" for n in range(*span)) for span in ((0, 70), (5, 75), (0, 40), (60, 75))]
     titles += ["Comet MEGATHREAD", "megathread", "MEGATHREADS ahoy"]
     rows = [
         submission(
@@ -249,7 +251,8 @@ def awkward_tables() -> dict[str, list[dict]]:
     rng = random.Random(7)
     stop_words = ["the", "THE", "and", "", "don't", "a", "fern ", "ÉCLAIR", "back\\slash", "${env:home}"]
     watched = ["comet", "COMET", "flood", "the flood", "owl fern", "owl fern moss", "the", "50%", "x_y", "🦆", "", "o"]
-    lemmas = [("owls", "owl"), ("owl", "bird"), ("ferns", "plant"), ("ferns", "fern"), ("moss", "the"), ("unused", "x")]
+    lemmas = [("owls", "owl"), ("owl", "bird"), ("ferns", "plant"), ("ferns", "fern"), ("moss", "the")]
+    lemmas += [("unused", "x")]
     return {
         "forum_comments": _awkward_comments(rng),
         "forum_submissions": _awkward_submissions(rng),
@@ -257,7 +260,9 @@ def awkward_tables() -> dict[str, list[dict]]:
             {"line_id": number, "post_type": post_type, "line": line}
             for number, (post_type, line) in enumerate(_awkward_lines(rng))
         ],
-        "post_feed": [delivery(number, line, post_type) for number, (post_type, line) in enumerate(_awkward_lines(rng))],
+        "post_feed": [
+            delivery(number, line, post_type) for number, (post_type, line) in enumerate(_awkward_lines(rng))
+        ],
         "csv_records": [
             {"record_id": number, "post_type": post_type, "csv_text": text}
             for number, (post_type, text) in enumerate(_awkward_records())

@@ -48,7 +48,8 @@ def schemas(data_dir: str) -> dict[str, dict]:
 
 
 def dump_objects(data_dir: str) -> list[tuple[int, str, dict]]:
-    lines = [(row["line_id"], row["post_type"], json_object(row["line"])) for row in forums.read(data_dir, "dump_lines")]
+    rows = forums.read(data_dir, "dump_lines")
+    lines = [(row["line_id"], row["post_type"], json_object(row["line"])) for row in rows]
     return [line for line in lines if line[2] is not None]
 
 

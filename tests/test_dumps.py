@@ -11,6 +11,7 @@ from tests import forums
 from tests import plain_ingest as plain
 from tests.comparing import assert_same_rows, last_report, rows_of, run_folders
 from threadtide.plans import dumps, texts
+from threadtide.sources.dumps import read_dump_files
 from threadtide.sources.exports import EXPORT_FIELDS
 
 
@@ -84,6 +85,25 @@ def test_dump_files_may_be_plain_or_zstd(spark, awkward_forum, tmp_path):
     assert_same_rows(from_files.drop("line_id"), dumps.normalize_dump_job(spark, awkward_forum).drop("line_id"))
 
 
+def test_zstd_files_may_have_a_two_gigabyte_window_and_several_frames(spark, tmp_path):
+    def packed(text: str, window_log: int) -> bytes:
+        settings = zstandard.ZstdCompressionParameters(window_log=window_log)
+        stream = zstandard.ZstdCompressor(compression_params=settings).compressobj()
+        return stream.compress(text.encode()) + stream.flush()
+
+    lines = [f'{{"n": {number}, "body": "é🦆"}}' for number in range(5000)]
+    folder = tmp_path / "dumps of 2024"
+    folder.mkdir()
+    (folder / "long.zst").write_bytes(packed("\n".join(lines), 31) + packed("\r\n\nlast", 31))
+    assert read_dump_files(spark, folder, "comments").count() == len(lines) + 2
+
+    (folder / "short.zst").write_bytes(packed("short\n", 20))
+    (folder / "plain.txt").write_text("plain\n")
+    read = read_dump_files(spark, folder, "comments").collect()
+    assert sorted(row.line for row in read) == sorted([*lines, "", "last", "short", "plain"])
+    assert len({row.line_id for row in read}) == len(read)
+
+
 def test_csv_export_rejects_incomplete_lines_and_survives_reading_back(spark, forum, tmp_path):
     fields = EXPORT_FIELDS["submissions"]
     optional = {"forum_subscribers": 0, "gilded": 0, "stickied": False, "secure_media": None, "secure_media_embed": {}}

@@ -12,7 +12,8 @@ from threadtide.plans.corpus_sql import ALL_POSTS, POST_COUNTS
 
 
 def test_sample_is_a_tenth_of_every_year(spark, forum):
-    everything = rows_of(run_sql(f"WITH {ALL_POSTS} SELECT post_type, id, created_utc, author, score FROM all_posts", forum))
+    all_posts = f"WITH {ALL_POSTS} SELECT post_type, id, created_utc, author, score FROM all_posts"
+    everything = rows_of(run_sql(all_posts, forum))
     sample = rows_of(texts.sample_posts(spark, forum))
     assert Counter(sample) <= Counter(everything)
     sizes, kept = (Counter((row[0], row[2] // (365 * forums.DAY)) for row in rows) for rows in (everything, sample))

@@ -7,8 +7,8 @@ import pytest
 from tests import forums
 from tests import plain_ingest as plain
 from tests.comparing import assert_same_rows, last_report, rows_of
-from threadtide.plans import feed
-from threadtide.sources import drops
+from threadtide.plans import feed, texts
+from threadtide.sources import csv_files, drops
 from threadtide.sources.upsert_table import UpsertTable
 
 BUSY_DAY = "year=2024/month=01/day=15"
@@ -53,7 +53,8 @@ def _account(data_dir: str) -> list[tuple]:
     for (post_type, folder), posts in held.items():
         day = datetime.strptime(folder, "year=%Y/month=%m/day=%d").date()
         times = [int(post["created_utc"]) for post in posts]
-        account.append((post_type, day, folder, len(posts), len({post["id"] for post in posts}), min(times), max(times)))
+        ids = {post["id"] for post in posts}
+        account.append((post_type, day, folder, len(posts), len(ids), min(times), max(times)))
     return account
 
 
@@ -62,6 +63,18 @@ def test_backfill_accounts_for_every_day_and_can_be_repeated(spark, forum, tmp_p
         assert_same_rows(feed.daily_extract_backfill(spark, forum, tmp_path), _account(forum))
 
 
+def test_drops_can_be_analysed_like_the_archive(spark, awkward_forum, tmp_path):
+    feed.daily_extract_backfill(spark, awkward_forum, tmp_path)
+    paths = {f"{post_type}_path": tmp_path / post_type for post_type in forums.SCHEMAS}
+    posts = texts.unify_posts(spark, "unused", file_format="csv", start_year=1970, **paths)
+    delivered = [(kind, plain.utc(plain.created(post))) for _, kind, post in plain.dated_deliveries(awkward_forum)]
+    assert_same_rows(posts.select("post_type", "created"), delivered)
+
+    for infer_types, expected in ((False, "string"), (True, "int")):
+        read = csv_files.read_by_header(spark, str(tmp_path / "comments"), infer_types=infer_types)
+        assert dict(read.dtypes)["created_utc"] == expected
+
+
 def test_backfill_of_a_range_leaves_days_outside_it(spark, awkward_forum, tmp_path):
     early = feed.daily_extract_backfill(spark, awkward_forum, tmp_path, last_day="2024-01-14")
     assert max(row.day.isoformat() for row in early.collect()) == "2024-01-14"
@@ -74,9 +87,9 @@ def test_backfill_of_a_range_leaves_days_outside_it(spark, awkward_forum, tmp_pa
 def test_backfill_that_fails_while_writing_leaves_the_drops_as_they_were(spark, awkward_forum, tmp_path, monkeypatch):
     feed.daily_extract_backfill(spark, awkward_forum, tmp_path, last_day="2024-01-15")
     before = _drop_files(tmp_path)
-    intact = drops.as_csv_rows
+    intact, stop_on_the_16th = drops.as_csv_rows, "assert_true(day < '16', 'stopped') IS NULL"
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(drops, "as_csv_rows", lambda *args: intact(*args).where("assert_true(day < '16', 'stopped') IS NULL"))
+        patch.setattr(drops, "as_csv_rows", lambda *args: intact(*args).where(stop_on_the_16th))
         feed.daily_extract_backfill(spark, awkward_forum, tmp_path)
     assert _drop_files(tmp_path) == before
     assert_same_rows(feed.daily_extract_backfill(spark, awkward_forum, tmp_path), _account(awkward_forum))

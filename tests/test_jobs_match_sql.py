@@ -45,6 +45,8 @@ STATEMENTS = {
     term_counts.weekly_term_counts: term_counts_sql.WEEKLY_TERM_COUNTS,
     term_counts.top_terms: term_counts_sql.TOP_TERMS,
     term_counts.weekly_top_terms: term_counts_sql.WEEKLY_TOP_TERMS,
+    term_counts.post_terms: term_counts_sql.POST_TERMS,
+    term_counts.post_top_terms: term_counts_sql.POST_TOP_TERMS,
     term_counts.top_variance_terms: term_counts_sql.TOP_VARIANCE_TERMS,
     term_counts.vocabulary_fit: term_counts_sql.VOCABULARY,
     term_counts.encode_posts: term_counts_sql.ENCODED_POSTS,
@@ -89,6 +91,7 @@ STATEMENTS = {
     archive.weekly_post_volume: archive_sql.WEEKLY_POST_VOLUME,
     archive.daily_text_volume: archive_sql.DAILY_TEXT_VOLUME,
     archive.comments_with_titles: archive_sql.COMMENTS_WITH_TITLES,
+    archive.busiest_threads: archive_sql.BUSIEST_THREADS,
     archive.orphan_threads: archive_sql.ORPHAN_THREADS,
     archive.megathread_submissions: archive_sql.MEGATHREADS,
     archive.thread_heads_and_tails: archive_sql.HEADS_AND_TAILS,
@@ -100,6 +103,7 @@ STATEMENTS = {
 # Between them, these reach every step that changes its plan with the size of its input.
 SIZE_DEPENDENT = [
     trends.trending_threads_job,
+    trends.post_burst_hits,
     trends.weekly_burst_stories,
     watchlist.keyword_mentions,
     watchlist.watched_term_threads,

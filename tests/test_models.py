@@ -29,7 +29,7 @@ def themed_forum(tmp_path_factory) -> str:
     ]
     return forums.write(
         tmp_path_factory.mktemp("themed"),
-        forum_submissions=[forums.submission(*post) for post in posts] + [forums.submission("old", "relic", 1_400_000_000)],
+        forum_submissions=[forums.submission(*post) for post in [*posts, ("old", "relic", 1_400_000_000)]],
         forum_comments=[forums.comment(*post, 1_500_000_000) for post in posts],
     )
 
@@ -96,6 +96,19 @@ def test_comment_topics_recover_the_themes(spark, themed_forum, optimizer):
     assert [theme for theme, share in leading if share > 0.8] == list(THEMES)
 
 
+def test_comments_of_one_theme_have_the_same_dominant_topic(spark, themed_forum):
+    rows = models.dominant_comment_topics(spark, themed_forum, topics=3, keywords=2).collect()
+    assert len(rows) == 180 and len({(row.id[:4], row.dominant_topic) for row in rows}) == 3
+    assert all(row.keywords.startswith(row.id[:4]) for row in rows)
+
+
+def test_every_comment_with_words_gets_topic_shares(spark, awkward_forum):
+    lemmatized = run_sql(texts_sql.COMMENT_LEMMAS, awkward_forum).to_pylist()
+    rows = models.dominant_comment_topics(spark, awkward_forum, iterations=2).collect()
+    assert sorted(row.id for row in rows) == sorted(comment["id"] for comment in lemmatized if comment["words"])
+    assert all(sum(row.shares) == pytest.approx(1) and row.dominant_topic == np.argmax(row.shares) for row in rows)
+
+
 def test_titles_hold_more_keywords_of_their_dominant_topic_than_of_others(spark, forum):
     words, rows = _title_words(forum), models.dominant_title_topics(spark, forum).collect()
     assert sorted(row.id for row in rows) == sorted(words)
@@ -178,19 +191,34 @@ def test_sweep_finds_the_number_of_themes(spark, themed_forum):
     assert {row.k for row in swept.where("is_best").collect()} == {3}
 
 
+def test_comment_sweep_finds_the_themes(spark, themed_forum):
+    (best,) = models.comment_cluster_sweep(spark, themed_forum, ks=(2, 3, 8)).where("is_best").collect()
+    assert (best.k, best.cluster_sizes) == (3, [60, 60, 60])
+
+
+def test_comment_sweep_clusters_every_comment_with_words(spark, awkward_forum):
+    tokenized = f"WITH {corpus_sql.BODIES}, {corpus_sql.tokenized('bodies', corpus_sql.LONG)}"
+    with_words = run_sql(f"{tokenized} SELECT id FROM tokenized WHERE len(words) > 0", awkward_forum)
+    (row,) = models.comment_cluster_sweep(spark, awkward_forum, ks=[4]).collect()
+    assert sum(row.cluster_sizes) == len(with_words) and 0 < row.silhouette <= 1
+
+
 def test_identical_titles_form_one_cluster_without_a_silhouette(spark, tmp_path):
     data_dir = forums.write(tmp_path, forum_submissions=[forums.submission(id, "same words") for id in "abc"])
     assert {row[2:] for row in models.title_clusters_job(spark, data_dir).collect()} == {(0, 3, None)}
     assert {tuple(row.weights) for row in keywords.hashed_title_features(spark, data_dir).collect()} == {(0.0, 0.0)}
 
 
-@pytest.mark.parametrize(("hash_rare_words", "kept"), [(False, 7), (True, 9)])
-def test_words_beyond_the_feature_limit_are_left_out_or_hashed(spark, hash_rare_words, kept):
-    postings = [("d", "owl", 3), ("d", "owl", 2), ("d", "elm", 2), ("d", "yew", 2)]
-    table = spark.createDataFrame(postings, "id string, word string, tf bigint")
-    features = vectorize(table, ["id"], max_features=2, hash_rare_words=hash_rare_words)
-    assert sorted(row[:3] for row in features.vocabulary.frame.collect()) == [(0, "owl", 5), (1, "elm", 2)]
-    assert features.vectors.frame.first().features.toArray().sum() == kept
+@pytest.mark.parametrize(
+    ("hash_if_too_many", "counted"), [(False, {"owl": 5, "elm": 2}), (True, {"owl": 5, "elm": 2, "yew": 2})]
+)
+def test_words_beyond_the_feature_limit_are_left_out_or_hashed(spark, hash_if_too_many, counted):
+    documents = spark.createDataFrame([("yew owl owl elm owl yew owl elm owl".split(),)], "words array<string>")
+    features = vectorize(documents, max_features=2, hash_if_too_many=hash_if_too_many)
+    vocabulary = features.vocabulary.collect()
+    assert {row.word: row.total for row in vocabulary} == counted
+    expected = [sum(row.total for row in vocabulary if row["index"] == index) for index in range(2)]
+    assert features.vectors.frame.first().features.toArray().tolist() == expected
 
 
 @pytest.mark.parametrize("slots", [2**18, 16])

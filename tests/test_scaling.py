@@ -11,9 +11,22 @@ from pyspark.sql import functions as F
 from tests import forums
 from tests.comparing import assert_matches_sql, assert_same_rows
 from threadtide.operators import ranking
+from threadtide.operators.checkpoints import store
 from threadtide.operators.components import connected_components
 from threadtide.operators.joins import lookup_join, salted_join
-from threadtide.plans import archive, similar_titles, similar_titles_sql, term_counts, term_series
+from threadtide.operators.lookups import look_up
+from threadtide.operators.signature_join import SignatureJoin
+from threadtide.plans import (
+    archive,
+    keywords,
+    keywords_sql,
+    similar_titles,
+    similar_titles_sql,
+    term_counts,
+    term_series,
+    texts,
+    trends,
+)
 from threadtide.sources import storage
 
 
@@ -63,7 +76,8 @@ def test_ranges_rank_like_one_sort(spark, large_input_plans):
     assert_same_rows(ranking.rank_with_cutoff(table, "team", "value", "name", 0.9), expected)
 
     shares = [0, 0.001, 0.37, 0.5, 1]
-    assert ranking.exact_quantiles(table, "value", shares) == pytest.approx(np.quantile([row[1] for row in rows], shares))
+    quantiles = np.quantile([row[1] for row in rows], shares)
+    assert ranking.exact_quantiles(table, "value", shares) == pytest.approx(quantiles)
 
 
 def test_components_follow_long_chains_and_hubs(spark):
@@ -87,7 +101,41 @@ def test_no_similar_pair_is_missed_among_few_and_common_words(spark, tmp_path, t
         (similar_titles.similar_title_pairs, similar_titles_sql.SIMILAR_PAIRS),
         (similar_titles.similar_title_groups_job, similar_titles_sql.TITLE_GROUPS),
     ):
-        assert_matches_sql(job(small_tiles, data_dir, threshold=threshold), sql.replace("> 0.6", f"> {threshold}"), data_dir)
+        found = job(small_tiles, data_dir, threshold=threshold)
+        assert_matches_sql(found, sql.replace("> 0.6", f"> {threshold}"), data_dir)
+
+
+def test_a_crowd_of_near_copies_is_connected_by_a_few_edges_per_member(spark):
+    variant = F.concat(F.lit("variant"), F.floor(F.col("id") / 2))
+    vector = F.create_map(variant, F.lit(0.1), F.lit("daily"), F.lit(0.7), F.lit("thread"), F.lit(0.7))
+    profiles = spark.range(20_000).select("id", F.lit(1), vector).toDF("profile", "copies", "vector")
+    edges = SignatureJoin(store(profiles), longest=3, threshold=0.6).connecting_edges()
+    # All follow one leader under "daily", "thread" and "daily thread", and each variant links its two members.
+    assert edges.count() == 3 * 19_999 + 10_000
+
+
+def test_stored_size_counts_the_text_inside_nested_values(spark):
+    text = F.repeat(F.lit("x"), 1000)
+    nested = spark.range(10).select(F.array(F.struct(text), F.struct(text)), F.create_map(F.lit(1), text).alias("m"))
+    assert 30_000 < store(nested).size < 35_000
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_look_up_keeps_order_repeats_and_empty_arrays_under_both_plans(spark, broadcast_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.threadtide.broadcastBytes", broadcast_bytes)
+    rows = session.createDataFrame([(["b", "?", "a", "b"],), ([],), ([],), (["?"],)], "words array<string>")
+    table = session.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "word string, code int")
+    codes = look_up(rows, "words", table, "codes").select("codes")
+    assert_same_rows(codes, [([2, None, 1, 2],), ([],), ([],), ([None],)])
+
+
+def test_weights_are_the_same_when_only_common_words_can_be_broadcast(spark, awkward_forum, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.threadtide.broadcastBytes", 1_500)
+    found = keywords.comment_keywords(session, awkward_forum)
+    assert "Union" in plan_of(found)
+    assert_matches_sql(found, keywords_sql.COMMENT_KEYWORDS, awkward_forum)
 
 
 def test_weekly_counts_push_down_the_year_read_two_columns_and_tokenise_once(spark, sample_forum, plan_of):
@@ -97,11 +145,24 @@ def test_weekly_counts_push_down_the_year_read_two_columns_and_tokenise_once(spa
     assert plan.count("regexp_extract_all") == plan.count("Exchange hashpartitioning") == 1
 
 
-def test_text_from_many_files_is_never_shuffled(spark, tmp_path, plan_of):
+@pytest.mark.parametrize(
+    ("job", "shuffles"),
+    [
+        (term_counts.weekly_term_counts, 1),
+        (term_counts.encode_posts, 0),
+        (term_counts.post_top_terms, 0),
+        (keywords.comment_keywords, 0),
+        (texts.lemmatize_comments, 0),
+        (trends.post_burst_hits, 0),
+    ],
+)
+def test_text_from_many_files_is_tokenised_once_and_never_shuffled(spark, tmp_path, plan_of, job, shuffles):
     data_dir = forums.write(tmp_path)
     for number in range(spark.sparkContext.defaultParallelism):
         forums.add_file(data_dir, "forum_comments", f"more{number}", [])
-    assert plan_of(term_counts.weekly_term_counts(spark, data_dir)).count("Exchange") == 1
+    plan = plan_of(job(spark, data_dir))
+    assert plan.count("Exchange") == shuffles
+    assert plan.count("regexp_extract_all") == plan.count("FileScan")
 
 
 def test_decomposition_stays_in_the_jvm_and_shuffles_only_counts(spark, sample_forum, plan_of):
@@ -114,6 +175,12 @@ def test_thread_ends_are_cut_before_the_shuffle_by_thread(spark, sample_forum, p
     assert plan_of(archive.thread_heads_and_tails(spark, sample_forum)).count("row_number(), 5, Partial") == 2
 
 
+def test_results_without_an_output_folder_go_to_the_shared_one_that_the_session_names(tmp_path):
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: f"{tmp_path}/of-this-session")
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": str(tmp_path)})
+    assert storage.output_folder(session, None).startswith(f"{tmp_path}/threadtide-")
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -108,6 +108,12 @@ def test_stl_equals_local_regression_at_every_point(spark, awkward_forum, counts
         np.testing.assert_allclose(trend[term] + seasonal[term] + resid[term], x, atol=1e-9)
 
 
+def test_stl_can_split_the_logs_of_the_counts(spark, awkward_forum, counts):
+    rows = term_series.stl_decomposition(spark, awkward_forum, logs=True).where("term = 'tide'").toArrow().to_pylist()
+    found = [_per_term(rows, name)["tide"] for name in ("trend", "seasonal")]
+    np.testing.assert_allclose(found, _stl_point_by_point(np.log1p(counts["tide"])), atol=1e-9)
+
+
 def _regress_changes(y: np.ndarray, lags: int, skip: int) -> tuple[float, float]:
     """AIC, and the t statistic of the previous level."""
     change = np.diff(y)
@@ -164,7 +170,8 @@ def test_shapiro_wilk_statistic_agrees_with_the_published_weights(spark):
     weights = [0.4734, 0.3211, 0.2565, 0.2085, 0.1686, 0.1334, 0.1013, 0.0711, 0.0422, 0.0140]
     y = np.sort(np.random.default_rng(3).gamma(2, size=20))
     expected = (weights @ (y[::-1] - y)[:10]) ** 2 / (20 * y.var())
-    assert residuals.shapiro_wilk(_long_rows(spark, {"t": y}), "resid", 0.05).first().statistic == pytest.approx(expected, abs=5e-4)
+    tested = residuals.shapiro_wilk(_long_rows(spark, {"t": y}), "resid", 0.05).first()
+    assert tested.statistic == pytest.approx(expected, abs=5e-4)
 
 
 def test_residuals_with_a_burst_are_not_normal(spark, awkward_forum, resids):
@@ -189,7 +196,25 @@ def test_equal_spread_test_equals_ranking_by_hand(spark, awkward_forum, resids):
         assert tested[term].p_value == pytest.approx(math.exp(-statistic / 2) * (1 + statistic / 2), rel=1e-2)
 
 
-@pytest.mark.parametrize(("degrees", "five_percent_point"), [(1, 3.841459), (2, 5.991465), (4, 9.487729), (7, 14.06714)])
+def test_transformed_residuals_can_be_tested_for_normality(spark, awkward_forum, resids):
+    tested = _by_term(term_statistics.residual_normality_test(spark, awkward_forum, transformed=True))
+    by_hand = residuals.shapiro_wilk(_long_rows(spark, {"owl": 1 / np.cbrt(resids["owl"])}), "resid", 0.05).first()
+    assert tested["owl"].statistic == pytest.approx(by_hand.statistic)
+
+
+def test_autocorrelation_test_equals_summing_the_lags_by_hand(spark, awkward_forum, resids):
+    tested = _by_term(term_statistics.residual_autocorrelation_test(spark, awkward_forum))
+    assert tested.keys() == resids.keys()
+    assert (tested["steady"].statistic, tested["flare"].is_uncorrelated) == (None, False)
+    for term in ("owl", "tide", "comet", "flare"):
+        d, n = resids[term] - resids[term].mean(), len(resids[term])
+        statistic = n * (n + 2) * sum((d[lag:] @ d[:-lag] / (d @ d)) ** 2 / (n - lag) for lag in range(1, 11))
+        assert (tested[term].observations, tested[term].statistic) == (n, pytest.approx(statistic))
+
+
+@pytest.mark.parametrize(
+    ("degrees", "five_percent_point"), [(1, 3.841459), (2, 5.991465), (4, 9.487729), (7, 14.06714)]
+)
 def test_chi_squared_tail_matches_the_tables(spark, degrees, five_percent_point):
     tail = spark.range(1).select(chi_squared_tail(F.lit(five_percent_point), degrees)).first()[0]
     assert tail == pytest.approx(0.05, abs=1e-6)

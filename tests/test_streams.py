@@ -1,6 +1,8 @@
 """Streams end in the same state however their input is cut into files, runs and replays."""
 
+import time
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +13,7 @@ from tests import plain_ingest as plain
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from threadtide.sources.upsert_table import FOLD_EVERY, UpsertTable
 from threadtide.streaming import comments, comments_sql, deliveries
+from threadtide.streaming.runner import Pace
 
 
 def _latest(data_dir: str) -> list[tuple]:
@@ -43,8 +46,8 @@ def _feed_in_pieces(spark, job, table: str, folder, monkeypatch, stop_at: str |
     if stop_at:
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
             patch.setattr(UpsertTable, "upsert", stop_before_the_batch_is_acknowledged)
-            job(spark, data_dir, output, files_per_batch=1)
-    return job(spark, data_dir, output, files_per_batch=1)
+            job(spark, data_dir, output, pace=Pace(files_per_batch=1))
+    return job(spark, data_dir, output, pace=Pace(files_per_batch=1))
 
 
 def test_daily_ingest_files_every_accepted_delivery_under_its_day(spark, forum, tmp_path):
@@ -79,14 +82,35 @@ def test_latest_posts_resume_after_a_stop(spark, awkward_forum, tmp_path, monkey
     ids=["counts", "watchlist", "alerts"],
 )
 def test_comment_streams_resume_after_a_stop(spark, awkward_forum, tmp_path, monkeypatch, job, sql, stop_at):
-    assert_matches_sql(_feed_in_pieces(spark, job, "forum_comments", tmp_path, monkeypatch, stop_at), sql, awkward_forum)
+    result = _feed_in_pieces(spark, job, "forum_comments", tmp_path, monkeypatch, stop_at)
+    assert_matches_sql(result, sql, awkward_forum)
+
+
+def test_a_stream_with_an_interval_keeps_taking_files_until_it_is_stopped(spark, tmp_path):
+    owl = forums.comment("c", "owl", forums.in_week(3))
+    data_dir = forums.write(tmp_path / "data", forum_comments=[owl])
+    forums.add_file(tmp_path, "forum_comments", "later", [owl, owl])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(comments.stream_weekly_term_counts, spark, data_dir, pace=Pace(every="1 second"))
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            (tmp_path / "forum_comments.parquet").rename(f"{data_dir}/forum_comments.parquet/later")
+            while query.isActive and sum(batch.numInputRows > 0 for batch in query.recentProgress) < 2:
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(job.result()) == [(3, "owl", 3)]
 
 
 def test_late_comments_withdraw_an_alert_and_leave_other_terms_alone(spark, tmp_path):
     spikes = [forums.comment(term, f"{term} " * 60, forums.in_week(100)) for term in ("comet", "flood")]
     watched = [{"term": "comet"}, {"term": "flood"}]
     data_dir, output = forums.write(tmp_path / "data", forum_comments=spikes, watch_terms=watched), tmp_path / "output"
-    assert rows_of(comments.stream_burst_alerts(spark, data_dir, output)) == [("comet", 100, 60, 0.0), ("flood", 100, 60, 0.0)]
+    raised = rows_of(comments.stream_burst_alerts(spark, data_dir, output))
+    assert raised == [("comet", 100, 60, 0.0), ("flood", 100, 60, 0.0)]
 
     late = [forums.comment(f"c{week}", "comet " * 45, forums.in_week(week)) for week in range(60, 100, 2)]
     forums.add_file(data_dir, "forum_comments", "late", late)
@@ -94,7 +118,10 @@ def test_late_comments_withdraw_an_alert_and_leave_other_terms_alone(spark, tmp_
 
 
 def test_upsert_table_folds_batches_and_ignores_replays_and_unfinished_writes(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), "id bigint, n bigint", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    table = UpsertTable(spark, str(tmp_path), "id bigint, n bigint", add_up)
     assert table.read().count() == 0
     unfinished = tmp_path / "000000002-000000002-deadbeef"
     unfinished.mkdir()

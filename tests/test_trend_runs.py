@@ -48,7 +48,8 @@ def test_main_job_takes_its_own_paths_calendar_model_and_stop_word_file(spark, t
         return forums.epoch("2020-01-02") + (number - 1) * 7 * forums.DAY
 
     replies = [forums.comment(f"c{n}", "rain noise " * (9 if n == 30 else 1), week(n)) for n in range(1, 61)]
-    data_dir = forums.write(tmp_path, forum_comments=replies, forum_submissions=[forums.submission("s1", "Weather", week(1))])
+    opener = forums.submission("s1", "Weather", week(1))
+    data_dir = forums.write(tmp_path, forum_comments=replies, forum_submissions=[opener])
     (tmp_path / "stop.txt").write_text("NOISE\nthe\n")
     result = trends.trending_threads_job(
         spark,
@@ -64,7 +65,8 @@ def test_main_job_takes_its_own_paths_calendar_model_and_stop_word_file(spark, t
         sigmas=3,
         min_residual=2,
     )
-    assert rows_of(result.where("agg_week = peak_time")) == [("s1", 9, "bo", "Weather", 30, 0, "rain", 1, 30, date(2020, 7, 22))]
+    in_peak_week = rows_of(result.where("agg_week = peak_time"))
+    assert in_peak_week == [("s1", 9, "bo", "Weather", 30, 0, "rain", 1, 30, date(2020, 7, 22))]
 
 
 def test_raw_pair_job_saves_a_wide_table_and_reuses_its_vocabulary(spark, awkward_forum, tmp_path):
@@ -106,9 +108,12 @@ def test_posts_are_encoded_with_the_ids_of_a_saved_vocabulary(spark, awkward_for
     path = str(run_folders(tmp_path)[0] / "vocabulary")
     assert_matches_sql(spark.read.parquet(path), term_counts_sql.VOCABULARY, awkward_forum)
 
-    new_posts = forums.write(tmp_path / "new", forum_comments=[forums.comment("c", "Comet unheard tide comet", forums.in_week(9))])
+    new_post = forums.comment("c", "Comet unheard tide comet", forums.in_week(9))
+    new_posts = forums.write(tmp_path / "new", forum_comments=[new_post])
     encoded = term_counts.encode_posts(spark, new_posts, vocabulary_path=path)
     assert rows_of(encoded) == [("comments", "c", 9, (ids["tide"], ids["comet"]), (1, 2))]
+    as_map = term_counts.encode_posts(spark, new_posts, vocabulary_path=path, as_map=True)
+    assert as_map.first().counts == {ids["tide"]: 1, ids["comet"]: 2}
 
 
 def test_vocabulary_keeps_only_the_most_used_terms_when_capped(spark, awkward_forum):
@@ -119,7 +124,8 @@ def test_vocabulary_keeps_only_the_most_used_terms_when_capped(spark, awkward_fo
 def test_watchlist_report_is_one_fully_quoted_file_that_a_rerun_replaces(spark, tmp_path):
     openers = [forums.submission("s1", 'Say "é"', author=None), forums.submission("s2", "", selftext="owl")]
     replies = [forums.comment("c", "Owl, owl!", 1_500_000_000)]
-    data_dir = forums.write(tmp_path / "data", forum_comments=replies, forum_submissions=openers, watch_terms=[{"term": "OWL"}])
+    watched = [{"term": "OWL"}]
+    data_dir = forums.write(tmp_path / "data", forum_comments=replies, forum_submissions=openers, watch_terms=watched)
     for _ in range(2):
         watchlist.watchlist_thread_report(spark, data_dir, tmp_path)
     (report,) = (tmp_path / "watchlist_report").glob("*.csv")

@@ -62,7 +62,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     )
     parser.add_argument("job", choices=jobs, metavar="job")
     parser.add_argument("data_dir", help="folder that holds the input tables")
-    parser.add_argument("options", nargs="*", type=_option, metavar="option=value", help="values are JSON or plain text")
+    parser.add_argument("options", nargs="*", type=_option, metavar="option=value", help="values are JSON or text")
     parser.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder, not the screen")
     arguments = parser.parse_intermixed_args(argv)
 

@@ -1,11 +1,9 @@
-"""Building arrays, constants and ML vectors inside the JVM."""
+"""Building arrays and nested constants inside the JVM."""
 
 import json
 
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 
 def constant(value: object, data_type: str) -> Column:
@@ -13,6 +11,11 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def computed_once(value: Column) -> Column:
+    """`value` as the output of a generator, which Spark does not copy into later filters and columns."""
+    return F.explode(F.array(value))
+
+
 def sorted_structs(*fields: Column | str) -> Column:
     """Aggregate: the group's `fields` as an array of structs, ordered by those fields in turn."""
     return F.sort_array(F.collect_list(F.struct(*fields)))
@@ -35,17 +38,3 @@ def zero_filled(points: Column, first: int, last: int) -> Column:
 
     tail = F.array_repeat(zero, last - week_before(F.size(points)))
     return F.concat(F.flatten(F.transform(points, up_to)), tail)
-
-
-def sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """An MLlib vector from ascending indices and their values.
-
-    SQL has no constructor for vectors, but its JSON reader builds them, which spares a Python UDF.
-    """
-    parts = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        indices.alias("indices"),
-        values.alias("values"),
-    )
-    return F.from_json(F.to_json(F.array(parts)), ArrayType(VectorUDT()))[0]

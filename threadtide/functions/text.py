@@ -29,15 +29,18 @@ def plain_words(text: Column) -> Column:
     return F.regexp_extract_all(_lowered(text), F.lit(BETWEEN_ASCII_SPACES), 0)
 
 
-def pair_at(words: Column, position: Column) -> Column:
-    """The word at `position` (from 0) and the next, joined by a space; null at the last word."""
-    return F.concat(F.get(words, position), F.lit(" "), F.get(words, position + 1))
-
-
-def word_pairs(words: Column) -> Column:
-    """Every pair of neighbouring words, in order."""
-    all_but_last = F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0)))
-    return F.transform(all_but_last, lambda _, position: pair_at(words, position))
+def ngram_at(words: Column, position: Column, length: int = 2) -> Column:
+    """The `length` words from `position` (from 0) on, joined by spaces; null if there are fewer."""
+    pieces = [F.get(words, position)]
+    for step in range(1, length):
+        pieces += [F.lit(" "), F.get(words, position + step)]
+    return F.concat(*pieces)
+
+
+def ngrams(words: Column, length: int = 2) -> Column:
+    """Every run of `length` neighbouring words, in order."""
+    starts = F.slice(words, 1, F.greatest(F.size(words) - (length - 1), F.lit(0)))
+    return F.transform(starts, lambda _, position: ngram_at(words, position, length))
 
 
 def is_alphabetic(word: Column) -> Column:

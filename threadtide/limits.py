@@ -3,6 +3,7 @@
 Both plans give the same rows. Each limit can be set in the session under its key.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -25,3 +26,8 @@ ROWS_PER_TASK = Limit("spark.threadtide.rowsPerTask", 2_000_000)
 INLINE_WORDS = Limit("spark.threadtide.inlineWords", 5_000)
 # Side of the square tiles into which comparisons between many documents or series are cut.
 TILE_ROWS = Limit("spark.threadtide.tileRows", 256)
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to use every core, and to leave none of them too many of `rows`."""
+    return max(math.ceil(rows / ROWS_PER_TASK.of(spark)), spark.sparkContext.defaultParallelism)

@@ -1,48 +1,93 @@
-"""Computing a table once, durably, and learning its size on the way."""
+"""Computing a table once, durably, and learning its size on the way.
 
-import math
-from dataclasses import dataclass
+Operators choose between their small-input and large-input plans from these measurements, so no
+choice rests on an optimiser's estimate and none costs a pass of its own.
+"""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from threadtide.limits import ROWS_PER_TASK
+from threadtide.limits import BROADCAST_BYTES, ROWS_PER_TASK, tasks_for
 from threadtide.sources.storage import shared_folder
 
+# Bytes that a value of fixed width, or the header of any other, takes in one of Spark's rows.
+WORD_BYTES = 8
+
 
 @dataclass(frozen=True)
 class Stored:
-    """A table that is cheap to read again, its row count and its estimated bytes in memory."""
+    """A table that is cheap to read again.
+
+    rows: its number of rows
+    size: its estimated bytes in memory
+    figures: the further aggregates that were asked for when it was stored
+    """
 
     frame: DataFrame
     rows: int
     size: int
+    figures: Mapping[str, Any]
+
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.size <= BROADCAST_BYTES.of(self.frame.sparkSession)
+
+    @property
+    def fits_one_task(self) -> bool:
+        return self.rows <= ROWS_PER_TASK.of(self.frame.sparkSession)
 
     def tasks(self, growth: int = 1) -> int:
         """How many tasks suit the table once each row has grown into `growth` rows."""
-        spark = self.frame.sparkSession
-        needed = math.ceil(self.rows * growth / ROWS_PER_TASK.of(spark))
-        return max(min(needed, self.rows), spark.sparkContext.defaultParallelism)
+        return tasks_for(self.frame.sparkSession, self.rows * growth)
 
+    def where(self, condition: Column) -> "Stored":
+        """Some of the rows. `rows` and `size` stay as they are, and so become upper bounds."""
+        return replace(self, frame=self.frame.where(condition))
 
-def _bytes(field: StructField) -> Column:
-    column = F.col(field.name)
-    if isinstance(field.dataType, StringType | BinaryType):
-        return 16 + F.coalesce(F.octet_length(column), F.lit(0))
-    if isinstance(field.dataType, ArrayType | MapType):
-        return 16 + 32 * F.greatest(F.size(column), F.lit(0))
-    return F.lit(8)
+    def select(self, *columns: Column | str) -> "Stored":
+        """Columns that are no larger than the stored ones. `size` stays, as an upper bound."""
+        return replace(self, frame=self.frame.select(*columns))
 
 
-def store(table: DataFrame | Stored) -> Stored:
-    """Checkpoint `table` in the shared folder, where it outlives any executor."""
-    if isinstance(table, Stored):
-        return table
+def _bytes(value: Column, data_type: DataType) -> Column | int:
+    """About how much memory `value` takes; a plain number if its type alone tells."""
+    if isinstance(data_type, StringType | BinaryType):
+        return 2 * WORD_BYTES + F.coalesce(F.octet_length(value), F.lit(0)).cast("bigint")
+    if isinstance(data_type, StructType):
+        return 2 * WORD_BYTES + sum(_bytes(value[field.name], field.dataType) for field in data_type)
+    if isinstance(data_type, MapType):
+        keys, values = ArrayType(data_type.keyType), ArrayType(data_type.valueType)
+        return _bytes(F.map_keys(value), keys) + _bytes(F.map_values(value), values)
+    if isinstance(data_type, ArrayType):
+        zero = F.lit(0).cast("bigint")
+        each = _bytes(F.get(value, 0), data_type.elementType)
+        if isinstance(each, int):
+            elements = each * F.array_size(value).cast("bigint")
+        else:
+            elements = F.aggregate(value, zero, lambda so_far, one: so_far + _bytes(one, data_type.elementType))
+        return 2 * WORD_BYTES + F.coalesce(elements, zero)
+    return WORD_BYTES
+
+
+def store(table: DataFrame, **figures: Column) -> Stored:
+    """Checkpoint `table` in the shared folder, where it outlives any executor.
+
+    `figures` are aggregates over the whole table; they are computed in the same pass.
+    """
     shared_folder(table.sparkSession)
-    row_bytes = sum(map(_bytes, table.schema.fields), F.lit(0).cast("bigint"))
-    seen = Observation()
-    frame = table.observe(seen, F.count("*").alias("rows"), F.sum(row_bytes).alias("size"))
-    frame = frame.checkpoint()
-    measured = seen.get
-    return Stored(frame, measured["rows"], measured["size"] or 0)
+    row_bytes = F.lit(WORD_BYTES) + sum(_bytes(table[at], field.dataType) for at, field in enumerate(table.schema))
+    wanted = {"rows": F.count("*"), "size": F.sum(row_bytes), **figures}
+    observation = Observation()
+    frame = table.observe(observation, *(figure.alias(name) for name, figure in wanted.items())).checkpoint()
+    measured = dict(observation.get)
+    return Stored(frame, measured.pop("rows"), measured.pop("size") or 0, measured)
+
+
+def as_stored(table: DataFrame | Stored) -> Stored:
+    """Store `table` unless that has been done already."""
+    return table if isinstance(table, Stored) else store(table)

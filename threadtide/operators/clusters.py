@@ -1,53 +1,50 @@
 """K-means clusters under cosine distance, scored by their silhouette."""
 
+import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtide.operators.features import Features
+from threadtide.operators.model_fits import best_fit, in_parallel
 
-# Fits of a sweep that run side by side; one fit alone leaves cores idle between iterations.
-PARALLEL_FITS = 5
+# Every task sends dense sums of all centres in each iteration, so it should have this many documents.
+MIN_DOCUMENTS_PER_TASK = 3_000
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """`members` (keys, cluster). The silhouette is None unless two clusters are in use."""
+    """`members` are the documents with their `cluster`. The silhouette is None unless two clusters are in use."""
 
     k: int
     members: DataFrame
+    sizes: list[int]
     silhouette: float | None
 
 
 def cluster(features: Features, k: int, iterations: int, seed: int) -> Clustering:
     """The silhouette is computed from per-cluster sums, so its cost is linear in the documents."""
-    vectors = features.vectors.frame
     if not features.vectors.rows:
-        return Clustering(k, vectors.drop("features").withColumn("cluster", F.lit(0)), None)
-    model = KMeans(k=k, maxIter=iterations, seed=seed, distanceMeasure="cosine", predictionCol="cluster").fit(vectors)
-    assigned = model.transform(vectors)
-    silhouette = None
-    if sum(size > 0 for size in model.summary.clusterSizes) > 1:
-        silhouette = ClusteringEvaluator(predictionCol="cluster", distanceMeasure="cosine").evaluate(assigned)
-    return Clustering(k, assigned.drop("features"), silhouette)
+        return Clustering(k, features.vectors.frame.drop("features").withColumn("cluster", F.lit(0)), [], None)
+    tasks = math.ceil(features.vectors.rows / MIN_DOCUMENTS_PER_TASK)
+    vectors = Normalizer(inputCol="features", outputCol="unit").transform(features.vectors.frame).coalesce(tasks)
+    settings = {"featuresCol": "unit", "predictionCol": "cluster", "distanceMeasure": "cosine"}
+    k_means = KMeans(k=k, maxIter=iterations, seed=seed, **settings)
+    model = best_fit(k_means, vectors, features.vectors.rows, lambda fitted: fitted.summary.trainingCost)
+    assigned, sizes = model.transform(vectors), list(model.summary.clusterSizes)
+    silhouette = ClusteringEvaluator(**settings).evaluate(assigned) if sum(size > 0 for size in sizes) > 1 else None
+    return Clustering(k, assigned.drop("features", "unit"), sizes, silhouette)
 
 
 def sweep(features: Features, ks: Sequence[int], iterations: int, seed: int) -> list[Clustering]:
     """One clustering per distinct `k`, in ascending order."""
-
-    def fit(k: int) -> Clustering:
-        return cluster(features, k, iterations, seed)
-
-    in_session = inheritable_thread_target(features.vectors.frame.sparkSession)
-    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        fits = [pool.submit(in_session(fit), k) for k in sorted(set(ks))]
-        return [future.result() for future in fits]
+    spark = features.vectors.frame.sparkSession
+    return in_parallel(spark, lambda k: cluster(features, k, iterations, seed), sorted(set(ks)))
 
 
 def best(clusterings: Sequence[Clustering]) -> Clustering:

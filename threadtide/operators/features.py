@@ -1,16 +1,13 @@
-"""Documents as MLlib vectors over their most frequent words."""
+"""Documents as MLlib vectors. A document is a row with an array of `words`."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import IDF, CountVectorizer, HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtide.functions.arrays import sorted_structs, sparse_vector
 from threadtide.operators.checkpoints import Stored, store
-from threadtide.operators.joins import lookup_join
-from threadtide.operators.tfidf import smoothed_idf
-from threadtide.operators.vocabulary import number_by_total
+from threadtide.operators.ranking import with_place
 
 # Bounds the size of a fitted model, which MLlib holds whole and sends to every executor.
 MAX_FEATURES = 2**18
@@ -18,48 +15,54 @@ MAX_FEATURES = 2**18
 
 @dataclass(frozen=True)
 class Features:
-    """`vectors` (keys, features) of the documents that have any, and their `vocabulary`
-    (index, word, total, df).
+    """
+    vectors: the documents whose vector is not all zeros, with `features` in place of `words`
+    vocabulary: (index, word, total) for the words that the vectors count
+    size: the length of the vectors
     """
 
     vectors: Stored
-    vocabulary: Stored
+    vocabulary: DataFrame
+    size: int
+
+
+def _most_frequent(totals: Stored, limit: int) -> DataFrame:
+    if totals.rows <= limit:
+        return totals.frame
+    return store(with_place(totals, [F.desc("total"), "word"]).where(F.col("place") <= limit).drop("place")).frame
 
 
 def vectorize(
-    postings: DataFrame,
-    keys: Sequence[str],
-    *,
-    documents: int | None = None,
-    max_features: int = MAX_FEATURES,
-    hash_rare_words: bool = False,
+    documents: DataFrame, *, with_idf: bool = False, hash_if_too_many: bool = False, max_features: int = MAX_FEATURES
 ) -> Features:
-    """Vectors from `postings` (keys, word, tf), in which a document's word may recur.
+    """Count vectors or, `with_idf`, counts times ln((N+1)/(df+1)). Documents are not shuffled.
 
-    Values are counts or, given the number of `documents`, counts times ln((N+1)/(df+1)). Words
-    beyond the `max_features` most frequent are left out, or share their places by hash.
+    If there are more than `max_features` different words, only the most frequent are counted,
+    unless `hash_if_too_many` lets all of them share that many places.
     """
-    stats = store(postings.groupBy("word").agg(F.sum("tf").alias("total"), F.count("*").alias("df")))
-    vocabulary = store(number_by_total(stats, "word", "index", max_features))
-    heavy = stats.frame.select("word", "df")
-    places: DataFrame | Stored = vocabulary
-    if hash_rare_words and stats.rows > max_features:
-        hashed = F.pmod(F.hash("word"), F.lit(max_features))
-        places = stats.frame.join(vocabulary.frame.select("word", "index"), "word", "left")
-        places = places.withColumn("index", F.coalesce("index", hashed))
+    words = documents.select(F.explode_outer("words").alias("word")).dropna()
+    totals = store(words.groupBy("word").agg(F.count("*").alias("total")))
+    size = min(totals.rows, max_features)
+    if not size or (hash_if_too_many and totals.rows > size):
+        known = totals.frame.withColumn("words", F.array("word"))
+        counter = HashingTF(inputCol="words", outputCol="counts", numFeatures=max(size, 1))
+    else:
+        # Fitted to the documents, MLlib would gather the leading words of every task in one place
+        # and break ties at random. Here it only numbers the chosen words, of which there are few.
+        known = _most_frequent(totals, size).withColumn("words", F.array("word"))
+        in_order = known.repartition(1).sortWithinPartitions("word")
+        counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=size).fit(in_order)
 
-    weight = F.lit(1.0) if documents is None else smoothed_idf(F.col("df"), documents, offset=0.0)
-    vector = sparse_vector(vocabulary.rows, F.col("entries.index"), F.col("entries.value"))
-    vectors = (
-        lookup_join(postings, places, "word", key_counts=heavy)
-        .select(*keys, "index", (F.col("tf") * weight).alias("value"))
-        .where(F.col("value") > 0)
-        .repartition(*keys)
-        .groupBy(*keys, "index")
-        .agg(F.sum("value").alias("value"))
-        .groupBy(*keys)
-        .agg(sorted_structs("index", "value").alias("entries"))
-        .sortWithinPartitions(*keys)
-        .select(*keys, vector.alias("features"))
+    counted = counter.transform(documents).drop("words")
+    if with_idf and size:
+        vectors = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted).drop("counts")
+    else:
+        vectors = counted.withColumnRenamed("counts", "features")
+    is_usable = F.array_max(F.unwrap_udt("features")["values"]) > 0
+    stored = store(vectors, usable=F.count_if(is_usable))
+    index = F.unwrap_udt("counts")["indices"][0]
+    return Features(
+        Stored(stored.frame.where(is_usable), stored.figures["usable"], stored.size, {}),
+        counter.transform(known).select(index.alias("index"), "word", "total"),
+        size,
     )
-    return Features(store(vectors), vocabulary)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtide.limits import BROADCAST_BYTES, ROWS_PER_TASK
-from threadtide.operators.checkpoints import Stored, store
+from threadtide.limits import ROWS_PER_TASK
+from threadtide.operators.checkpoints import Stored, as_stored
 
 # Bounds the broadcast list of hot keys. Any further key holds under 1/100,000 of the rows, and
 # is joined like an ordinary one.
@@ -49,7 +49,7 @@ def lookup_join(
     key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Measure `table`, then broadcast it if it is small and use a salted join if it is not."""
-    table = store(table)
-    if table.size <= BROADCAST_BYTES.of(rows.sparkSession):
+    table = as_stored(table)
+    if table.fits_broadcast:
         return rows.join(F.broadcast(table.frame), key, how)
     return salted_join(rows, table.frame, key, how, key_counts)

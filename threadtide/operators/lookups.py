@@ -1,0 +1,51 @@
+"""Looking up every element of an array in a table, such as a text's words in a dictionary.
+
+A join would have to explode the arrays and shuffle all their elements to gather them again, which
+moves more data than the texts themselves. A table that is measured to be small is therefore
+copied to the executors and applied inside each row, and nothing is shuffled.
+"""
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from threadtide.functions.arrays import sorted_structs
+from threadtide.operators.checkpoints import Stored, as_stored, store
+from threadtide.operators.joins import salted_join
+
+
+def _from_copy(elements: Column, table: DataFrame) -> Column:
+    # SQL maps are searched entry by entry, so the hashed lookup is left to Arrow.
+    shared = table.sparkSession.sparkContext.broadcast([part.combine_chunks() for part in table.toArrow().columns])
+
+    @F.arrow_udf(ArrayType(table.schema[1].dataType))
+    def look_up_elements(arrays: pa.Array) -> pa.Array:
+        keys, values = shared.value
+        return pa.ListArray.from_arrays(arrays.offsets, values.take(pc.index_in(arrays.values, keys)))
+
+    return look_up_elements(elements)
+
+
+def _by_join(rows: DataFrame, column: str, table: DataFrame, name: str) -> DataFrame:
+    # The checkpoint fixes the row numbers, so that both sides of the last join see the same ones.
+    numbered = store(rows.withColumn("_row", F.monotonically_increasing_id())).frame
+    elements = numbered.select("_row", F.posexplode(column).alias("position", "key"))
+    found = (
+        salted_join(elements, table.toDF("key", "value"), "key", "left")
+        .groupBy("_row")
+        .agg(sorted_structs("position", "value")["value"].alias(name))
+    )
+    return numbered.join(found, "_row", "left").select(*rows.columns, F.coalesce(name, F.array()).alias(name))
+
+
+def look_up(rows: DataFrame, column: str, table: DataFrame | Stored, name: str) -> DataFrame:
+    """Add the array `name`, with the value of each element of the array `column`, or null.
+
+    `table` has two columns: a key, which is unique, and its value.
+    """
+    table = as_stored(table)
+    if table.fits_broadcast:
+        return rows.withColumn(name, _from_copy(F.col(column), table.frame))
+    return _by_join(rows, column, table.frame, name)

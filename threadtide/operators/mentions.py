@@ -1,20 +1,12 @@
-"""Finding listed keywords in texts, as whole terms or as plain substrings."""
-
-from collections.abc import Sequence
+"""Finding listed keywords in texts as plain substrings, whether or not they are whole words."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtide.functions.arrays import constant
-from threadtide.operators import terms
+from threadtide.functions.arrays import computed_once, constant
 from threadtide.operators.word_lists import WordList
 
 
-def term_hits(tokenized: DataFrame, keywords: WordList, keep: Sequence[str]) -> DataFrame:
-    """One row per text and keyword among its terms: `keep`, `term` and its `occurrences` there."""
-    return keywords.keep_rows(terms.counts_per_text(tokenized, keep), "term")
-
-
 def substring_hits(texts: DataFrame, keywords: WordList) -> DataFrame:
     """One row (`term`) per text and keyword that its lower-cased `text` contains.
 
@@ -22,7 +14,7 @@ def substring_hits(texts: DataFrame, keywords: WordList) -> DataFrame:
     keywords' lengths are looked up in it instead, so the cost does not grow with the list.
     """
     text = F.col("text")
-    lowered = texts.where(text.isNotNull()).select(F.explode(F.array(F.lower(text))).alias("text"))
+    lowered = texts.where(text.isNotNull()).select(computed_once(F.lower(text)).alias("text"))
     if keywords.inlined is not None:
         found = F.filter(constant(keywords.inlined, "array<string>"), lambda keyword: text.contains(keyword))
         return lowered.select(F.explode(found).alias("term"))

@@ -1,0 +1,37 @@
+"""Running several model fits side by side."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml import Estimator, Model
+from pyspark.sql import DataFrame, SparkSession
+
+# One fit alone leaves cores idle between its iterations.
+PARALLEL_FITS = 5
+# A corpus of up to so many documents is too small to share out, and is fitted from several starts instead.
+SMALL_CORPUS = 5_000
+STARTS = 4
+
+
+def in_parallel(spark: SparkSession, function: Callable, arguments: Iterable) -> list:
+    """The results of `function` for each argument, in order; their Spark jobs may overlap."""
+    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(function), argument) for argument in arguments]
+        return [future.result() for future in futures]
+
+
+def best_fit(estimator: Estimator, vectors: DataFrame, documents: int, cost: Callable[[Model], float]) -> Model:
+    """Fit a seeded `estimator` to `vectors`, which has that many `documents`.
+
+    Topics and clusters can settle in a poor optimum. Where it is cheap, the next few seeds are
+    tried as well and the model with the least `cost` is kept.
+    """
+    if documents > SMALL_CORPUS:
+        return estimator.fit(vectors)
+
+    def start(step: int) -> tuple[float, int, Model]:
+        model = estimator.fit(vectors.coalesce(1), {estimator.seed: estimator.getSeed() + step})
+        return cost(model), step, model
+
+    return min(in_parallel(vectors.sparkSession, start, range(STARTS)))[-1]

@@ -1,5 +1,6 @@
 """Comments and submissions as one table of texts."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from threadtide.functions.times import WeekAxis
 from threadtide.operators.joins import lookup_join
 from threadtide.operators.ranking import top_per_group
 
-_SHARED = ("id", "row_key", "created_utc", "author", "score")
+_SHARED = ("id", "created_utc", "author", "score")
 
 
 def submission_text() -> Column:
@@ -18,12 +19,12 @@ def submission_text() -> Column:
     return F.concat_ws(" ", "selftext", "title")
 
 
-def unify(comments: DataFrame, submissions: DataFrame) -> DataFrame:
-    """One row per post, with its `post_type`, `thread` and whole `text`."""
+def unify(comments: DataFrame, submissions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per post, with its `post_type`, `thread` and whole `text`, and the `keep` columns."""
 
     def as_posts(rows: DataFrame, post_type: str, thread: Column, text: Column) -> DataFrame:
         return rows.select(
-            F.lit(post_type).alias("post_type"), *_SHARED, thread.alias("thread"), text.alias("text")
+            F.lit(post_type).alias("post_type"), *_SHARED, thread.alias("thread"), text.alias("text"), *keep
         )
 
     replies = as_posts(comments, "comments", without_prefix(F.col("link_id")), F.col("body"))
@@ -68,17 +69,17 @@ def least_titles(submissions: DataFrame) -> DataFrame:
     return titled.groupBy("id").agg(F.min("title").alias("title"))
 
 
-def sample(posts: DataFrame, fraction: float, seed: int) -> DataFrame:
+def sample(posts: DataFrame, position: str, fraction: float, seed: int) -> DataFrame:
     """Keep each row with probability `fraction`.
 
-    The draw is a hash of the seed, the id and the row's place in its file, so unlike
+    The draw is a hash of the seed, the id and the row's `position` in its file, so unlike
     `DataFrame.sample` it does not change with the number of cores or the size of splits.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"fraction must be above 0 and at most 1, not {fraction}")
     if fraction == 1:
         return posts
-    draw = F.pmod(F.xxhash64(F.lit(seed), "id", "row_key.row"), F.lit(2**32))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "id", position), F.lit(2**32))
     return posts.where(draw < int(fraction * 2**32))
 
 

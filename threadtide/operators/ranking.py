@@ -6,8 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadtide.limits import ROWS_PER_TASK
-from threadtide.operators.checkpoints import Stored, store
+from threadtide.operators.checkpoints import Stored, as_stored, store
 from threadtide.operators.joins import lookup_join
 
 Order = Sequence[Column | str]
@@ -35,9 +34,9 @@ def running_total(rows: DataFrame | Stored, order: Order, amount: Column, name:
     A large table is cut into ranges that are summed side by side, each starting from the total
     of the ranges before it.
     """
-    rows = store(rows)
+    rows = as_stored(rows)
     so_far = (Window.unboundedPreceding, Window.currentRow)
-    if rows.rows <= ROWS_PER_TASK.of(rows.frame.sparkSession):
+    if rows.fits_one_task:
         whole = Window.orderBy(*order).rowsBetween(*so_far)
         return rows.frame.withColumn(name, F.sum(amount).over(whole))
 
@@ -62,8 +61,8 @@ def with_place(rows: DataFrame | Stored, order: Order) -> DataFrame:
 
 def with_place_in_group(rows: DataFrame | Stored, group: str, order: Order) -> DataFrame:
     """Number every group's rows from 1, as `place`, however large a group is. No null groups."""
-    rows = store(rows)
-    if rows.rows <= ROWS_PER_TASK.of(rows.frame.sparkSession):
+    rows = as_stored(rows)
+    if rows.fits_one_task:
         place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
         return rows.frame.withColumn("place", place)
 
@@ -80,15 +79,14 @@ def _interpolate(position: Column, below: Column, above: Column) -> Column:
 
 def exact_quantiles(rows: DataFrame, column: str, shares: Sequence[float]) -> list[float | None]:
     """Linearly interpolated quantiles of `column`, read off its cumulative histogram."""
-    histogram = store(rows.where(F.col(column).isNotNull()).groupBy(column).count())
+    histogram = store(rows.where(F.col(column).isNotNull()).groupBy(column).count(), values=F.sum("count"))
     if not histogram.rows:
         return [None] * len(shares)
-    count = histogram.frame.agg(F.sum("count")).first()[0]
 
     def value_at(index: int) -> Column:
         return F.min(F.when(F.col("through") > index, F.col(column)))
 
-    positions = [share * (count - 1) for share in shares]
+    positions = [share * (histogram.figures["values"] - 1) for share in shares]
     quantiles = [
         _interpolate(F.lit(at), value_at(math.floor(at)), value_at(math.ceil(at))) for at in positions
     ]

@@ -1,4 +1,4 @@
-"""Checking the assumptions of the burst rule: are residuals normal, and is their spread steady?"""
+"""Checking the assumptions of the burst rule: are residuals normal, uncorrelated, and steady in spread?"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,20 +18,18 @@ NULL_LOG_DEVIATION = (-0.4803, -0.082676, 0.0030302)
 FEWEST_VALUES = 12
 
 
-def in_segments(decomposed: DataFrame, segments: int) -> DataFrame:
-    """The weeks that have a residual, cut into consecutive `segment`s of near-equal length.
-
-    `transformed` is the reciprocal cube root of the residual, which tames its spikes.
-    """
+def with_transformed(decomposed: DataFrame) -> DataFrame:
+    """Add `transformed`, the reciprocal cube root of the residual, which tames its spikes."""
     resid = F.col("resid")
+    return decomposed.withColumn("transformed", F.when(F.abs(resid) >= NEGLIGIBLE, 1 / F.cbrt(resid)))
+
+
+def in_segments(decomposed: DataFrame, segments: int) -> DataFrame:
+    """The weeks that have a residual, cut into consecutive `segment`s of near-equal length."""
     place, weeks = F.row_number().over(in_week_order()), F.count("*").over(whole_term())
-    return decomposed.where(resid.isNotNull()).select(
-        "term",
-        "week",
-        "resid",
-        F.ceil(place * segments / weeks).cast("int").alias("segment"),
-        F.when(F.abs(resid) >= NEGLIGIBLE, 1 / F.cbrt(resid)).alias("transformed"),
-    )
+    segment = F.ceil(place * segments / weeks).cast("int").alias("segment")
+    present = with_transformed(decomposed.where(F.col("resid").isNotNull()))
+    return present.select("term", "week", "resid", "transformed", segment)
 
 
 def segment_spread(segmented: DataFrame) -> DataFrame:
@@ -122,3 +120,26 @@ def fligner_killeen(segmented: DataFrame, column: str, segments: int, alpha: flo
         .withColumn("p_value", chi_squared_tail(F.col("statistic"), segments - 1))
         .withColumn("has_equal_spread", F.col("p_value") >= alpha)
     )
+
+
+def ljung_box(rows: DataFrame, column: str, lags: int, alpha: float) -> DataFrame:
+    """Per term, the test that `column` is uncorrelated with its `lags` previous weeks.
+
+    Null where it is constant, or has no more values than `lags`.
+    """
+    value, centred, n = F.col(column), F.col("centred"), F.count("*")
+    steps = range(1, lags + 1)
+    lagged = (
+        rows.where(value.isNotNull())
+        .withColumn("centred", value - F.avg(value).over(whole_term()))
+        .withColumns({f"before_{step}": F.lag(centred, step).over(in_week_order()) for step in steps})
+    )
+    weighted = sum(F.pow(F.sum(centred * F.col(f"before_{step}")), 2) / (n - step) for step in steps)
+    testable = (n > lags) & (F.max(F.abs(centred)) >= NEGLIGIBLE)
+    statistic = F.when(testable, n * (n + 2) * weighted / F.pow(F.sum(centred * centred), 2))
+    return (
+        lagged.groupBy("term")
+        .agg(n.cast("int").alias("observations"), statistic.alias("statistic"))
+        .withColumn("p_value", chi_squared_tail(F.col("statistic"), lags))
+        .withColumn("is_uncorrelated", F.col("p_value") >= alpha)
+    )

@@ -1,8 +1,7 @@
-"""Weekly series of terms, in three shapes.
+"""Weekly series of terms, in two shapes.
 
-histories: one row per term, with `points`, its (week, x) structs for the weeks it occurs in
-series:    one row per term, with `counts`, its zero-filled array over the whole axis
-weekly:    one row per term and week of the axis, with the count `x`
+series: one row per term, with `counts`, its zero-filled array over the whole axis
+weekly: one row per term and week of the axis, with the count `x`
 
 Counts are aggregated before they are gathered, so a term's group has one row per week at most,
 however often the term is used.
@@ -10,50 +9,52 @@ however often the term is used.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from threadtide.functions.arrays import zero_filled
 from threadtide.functions.times import WeekAxis
 
 
-def whole_term():
+def whole_term() -> WindowSpec:
     return Window.partitionBy("term")
 
 
-def in_week_order():
+def in_week_order() -> WindowSpec:
     return whole_term().orderBy("week")
 
 
-def so_far():
+def so_far() -> WindowSpec:
     return in_week_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def histories(counts: DataFrame, min_total: int, min_weeks: int | None = None) -> DataFrame:
-    """(term, total, weeks, points) for terms occurring `min_total` times.
+def with_term_totals(counts: DataFrame) -> DataFrame:
+    """Add to weekly `counts` their term's `total` and the number of `weeks` it occurs in."""
+    return counts.withColumns(
+        {"total": F.sum("occurrences").over(whole_term()), "weeks": F.count("*").over(whole_term())}
+    )
+
+
+def from_counts(counts: DataFrame, axis: WeekAxis, min_total: int = 1, min_weeks: int | None = None) -> DataFrame:
+    """(term, total, weeks, counts) for the terms that occur at least `min_total` times.
+
+    Weeks outside the axis count towards `total` and `weeks`, but are not part of the series.
 
     With `min_weeks`, the rows are instead those of all terms occurring in that many weeks, and
-    the ones below `min_total` have no points. That yields a vocabulary in the same pass.
+    the ones below `min_total` have null `counts`. That yields a vocabulary in the same pass.
     """
-    sized = counts.withColumns(
-        {"total": F.sum("occurrences").over(whole_term()), "weeks": F.count("*").over(whole_term())}
-    )
     frequent = F.col("total") >= min_total
-    point = F.when(frequent, F.struct("week", F.col("occurrences").alias("x")))
+    point = F.when(frequent & axis.holds(F.col("week")), F.struct("week", F.col("occurrences").alias("x")))
     return (
-        sized.where(frequent if min_weeks is None else F.col("weeks") >= min_weeks)
+        with_term_totals(counts)
+        .where(frequent if min_weeks is None else F.col("weeks") >= min_weeks)
         .groupBy("term", "total", "weeks")
         .agg(F.sort_array(F.collect_list(point)).alias("points"))
+        .withColumn("counts", F.when(frequent, zero_filled(F.col("points"), axis.first_week, axis.last_week)))
+        .drop("points")
     )
 
 
-def to_series(term_histories: DataFrame, axis: WeekAxis) -> DataFrame:
-    """Replace `points` by `counts`. Weeks outside the axis are left out."""
-    inside = F.filter("points", lambda point: axis.holds(point["week"]))
-    counts = zero_filled(F.col("points"), axis.first_week, axis.last_week)
-    return term_histories.withColumn("points", inside).withColumn("counts", counts).drop("points")
-
-
 def unnest(rows: DataFrame, keep: Sequence[str], index: str, first: int, **arrays: str) -> DataFrame:
     """One row per position of equally long `arrays`, numbered from `first` as `index`."""
     leading = F.col(next(iter(arrays.values())))

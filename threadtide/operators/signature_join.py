@@ -1,0 +1,155 @@
+"""Finding the vectors whose cosine is above a threshold, exactly, without comparing all that share a word.
+
+A vector is a map from word to weight, of length 1 at most, with its words ordered from rare to common.
+
+1. If u and v are the first two words that two vectors share, all else they share comes after v.
+   By Cauchy-Schwarz, their cosine is then at most the product of their *reaches*: each one's
+   length over u, v and the words after v. So a vector only emits the *signatures* (u, v) whose
+   reach is above the threshold, and only vectors with a common signature meet. (u, u) stands for
+   "u and nothing else".
+2. Of two reaches whose product is above the threshold, one is above its square root. Only those
+   rows *seek* partners; the others wait to be found.
+3. A long vector would have too many word pairs, so it seeks with its first shared word alone.
+4. A *crowd*, a signature that many vectors share, is cut into tiles of seekers by members, so no
+   task gets all of it.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from threadtide.functions.arrays import computed_once, total
+from threadtide.limits import TILE_ROWS
+from threadtide.operators.checkpoints import Stored, store
+from threadtide.operators.joins import lookup_join
+
+# Vectors with more words than this seek with single words.
+LONG_VECTOR = 48
+# Stands in for the second word of a single-word signature; no word is empty.
+ANY_WORD = ""
+# Keeps float error from pruning a pair that is just above the threshold.
+SLACK = 1e-9
+# About how many signatures a vector has, for sizing tasks.
+TYPICAL_SIGNATURES = 30
+
+
+def _shared_words(left: Column, right: Column) -> Column:
+    return F.array_intersect(F.map_keys(left), F.map_keys(right))
+
+
+def cosine(left: Column, right: Column) -> Column:
+    products = F.transform(_shared_words(left, right), lambda word: left[word] * right[word])
+    return F.least(total(products), F.lit(1.0))
+
+
+def _in_tiles(rows: DataFrame, own: str, across: str) -> DataFrame:
+    """Place each row in one of its crowd's `own` blocks, and repeat it for every block `across`."""
+    own_blocks, other_blocks = (F.coalesce(f"{name}s", F.lit(1)) for name in (own, across))
+    return (
+        rows.where(other_blocks > 0)
+        .withColumn(own, F.pmod(F.hash("profile"), own_blocks))
+        .withColumn(across, F.explode(F.sequence(F.lit(0), other_blocks - 1)))
+    )
+
+
+class SignatureJoin:
+    """Matches between the rows (profile, copies, vector) of `profiles`, whose longest has `longest` words."""
+
+    def __init__(self, profiles: Stored, longest: int, threshold: float):
+        self.threshold = threshold
+        self.tasks = profiles.tasks(growth=TYPICAL_SIGNATURES)
+        self._profiles = profiles.frame.select("profile", "copies", "vector")
+        self._has_long_vectors = longest > LONG_VECTOR
+        self._side = TILE_ROWS.of(profiles.frame.sparkSession)
+
+    def matches(self, min_reach: float) -> DataFrame:
+        """(a, b, copies_a, copies_b, similarity), each pair once. None is missed unless `min_reach`
+        is above the threshold.
+        """
+        signed = self._signatures(min_reach)
+        return self._compare(signed, self._crowds(signed))
+
+    def connecting_edges(self) -> DataFrame:
+        """(a, b): enough of the matches to connect all that the matches connect."""
+        signed = self._signatures(self.threshold)
+        crowds = self._crowds(signed)
+        if not crowds.rows:
+            return self._compare(signed, crowds).select("a", "b")
+        sized, in_crowd = lookup_join(signed, crowds, "signature", "left"), F.col("tile_rows").isNotNull()
+        to_leaders, led = self._follow_leaders(store(sized.where(in_crowd).select(*signed.columns)).frame)
+        everyone = sized.where(~in_crowd).select(*signed.columns).unionByName(led)
+        return self._compare(everyone, self._crowds(led)).select("a", "b").union(to_leaders)
+
+    def _signatures(self, min_reach: float) -> DataFrame:
+        """One row per profile and signature, with its `reach` and whether it is `seeking`."""
+        first, second = F.col("first"), F.col("second")
+        words, squares, tails = F.map_keys("vector"), F.col("squares"), F.col("tails")
+        is_long, is_single = F.size(words) > LONG_VECTOR, second < 0
+        floor = min_reach**2 - SLACK
+        seconds = F.when(is_long, F.array()).otherwise(F.sequence(first, F.size(words) - 1))
+        if self._has_long_vectors:
+            seconds = F.array_prepend(seconds, -1)
+        squared_reach = (
+            F.when(is_single, tails[first])
+            .when(second == first, squares[first])
+            .otherwise(squares[first] + F.get(tails, second))
+        )
+        return (
+            self._profiles.repartition(self.tasks, "profile")
+            .withColumn("squares", F.transform(F.map_values("vector"), lambda weight: weight * weight))
+            .withColumn("tails", F.transform(squares, lambda _, at: total(F.slice(squares, at + 1, F.size(squares)))))
+            .select("*", F.posexplode_outer(tails).alias("first", "tail"))
+            .where(F.col("tail") > floor)
+            .withColumn("second", F.explode(seconds))
+            .where(squared_reach > floor)
+            .select(
+                F.xxhash64(words[first], F.coalesce(F.get(words, second), F.lit(ANY_WORD))).alias("signature"),
+                *self._profiles.columns,
+                F.sqrt(squared_reach).alias("reach"),
+                is_single.alias("is_single"),
+                F.when(is_single, is_long).otherwise(squared_reach > self.threshold - SLACK).alias("seeking"),
+            )
+        )
+
+    def _crowds(self, signed: DataFrame) -> Stored:
+        """(signature, tile_rows, tile_columns) for the signatures that fill more than one tile."""
+        blocks = {"tile_rows": F.count_if("seeking"), "tile_columns": F.count("*")}
+        sizes = [F.ceil(rows / self._side).cast("int").alias(name) for name, rows in blocks.items()]
+        return store(signed.groupBy("signature").agg(*sizes).where(F.col("tile_columns") > 1))
+
+    def _follow_leaders(self, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Edges from the members of each crowd to one leader, and the crowds with fewer seekers.
+
+        Two followers are connected through the leader anyway, so it is enough that those left
+        alone seek. A crowd of near-copies then costs one comparison per member, not one per pair.
+        """
+        leader = F.max_by(F.struct("profile", "vector"), F.struct("reach", "profile")).alias("leader")
+        alike = cosine(F.col("vector"), F.col("leader.vector")) > self.threshold
+        led = lookup_join(crowded, crowded.groupBy("signature").agg(leader), "signature")
+        led = store(led.withColumn("leader", F.when(alike, F.col("leader.profile")))).frame
+
+        alone = F.col("leader").isNull()
+        choices = led.groupBy("signature").agg((F.count_if(alone) < F.count_if("seeking")).alias("fewer_alone"))
+        seeking = F.when(F.col("fewer_alone"), alone).otherwise(F.col("seeking"))
+        edges = led.where(F.col("leader") != F.col("profile")).select("profile", "leader").toDF("a", "b")
+        return edges, lookup_join(led, choices, "signature").withColumn("seeking", seeking).select(*crowded.columns)
+
+    def _compare(self, signed: DataFrame, crowds: Stored) -> DataFrame:
+        """The matches among `signed`. A pair counts only under the signature of its first shared words."""
+        tile = ["signature", "tile_row", "tile_column"]
+        sized = lookup_join(signed, crowds, "signature", "left")
+        seekers = _in_tiles(sized.where("seeking"), "tile_row", "tile_column").repartition(self.tasks, *tile)
+        members = _in_tiles(sized, "tile_column", "tile_row").repartition(self.tasks, *tile)
+        left, right = F.col("a.vector"), F.col("b.vector")
+        shared = F.col("shared")
+        second = F.when(F.col("a.is_single"), ANY_WORD).otherwise(F.coalesce(F.get(shared, 1), F.get(shared, 0)))
+        return (
+            seekers.alias("a")
+            .join(members.alias("b").hint("merge"), tile)
+            .where((F.col("a.profile") < F.col("b.profile")) | ~F.col("b.seeking"))
+            .where(F.col("a.reach") * F.col("b.reach") > self.threshold - SLACK)
+            .withColumn("shared", computed_once(_shared_words(left, right)))
+            .where(F.xxhash64(F.get(shared, 0), second) == F.col("signature"))
+            .select("a.profile", "b.profile", "a.copies", "b.copies", cosine(left, right))
+            .toDF("a", "b", "copies_a", "copies_b", "similarity")
+            .where(F.col("similarity") > self.threshold)
+        )

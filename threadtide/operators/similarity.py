@@ -1,160 +1,51 @@
-"""Exact cosine similarity join of TF-IDF vectors, and the groups that it connects.
-
-Documents are not compared because they share a word. Instead:
-
-1. Documents with equal weights on all words that occur elsewhere too are interchangeable, and
-   collapse into one *profile*. That covers copies, and copies with a unique typo or code.
-2. Words are ordered from rare to common. If u and v are the first two words that two profiles
-   share, all else they share comes after v. By Cauchy-Schwarz, their cosine is then at most the
-   product of their *reaches*: each one's length over u, v and the words after v. A profile only
-   emits the *signatures* (u, v) whose reach is above the threshold, and only profiles with a
-   common signature meet. (u, u) stands for "u and nothing else".
-3. A long profile would have too many such pairs, so it signs with its first shared word alone.
-4. A signature that many profiles share is cut into square tiles, so no task gets all of it.
+"""Pairs and groups of documents whose TF-IDF vectors are alike.
+
+Documents with equal weights on all words that occur elsewhere too are interchangeable, and
+collapse into one *profile*. That covers copies, and copies with a unique typo or code. Only
+profiles are compared, by `signature_join`, so any number of copies costs as much as one.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadtide.functions.arrays import sorted_structs, total
 from threadtide.limits import TILE_ROWS
-from threadtide.operators.checkpoints import Stored, store
+from threadtide.operators.checkpoints import store
 from threadtide.operators.components import connected_components
 from threadtide.operators.joins import lookup_join
+from threadtide.operators.signature_join import SignatureJoin, cosine
+from threadtide.operators.tallies import where_not_empty
 
-# Profiles with more words than this sign with single words.
-LONG_PROFILE = 48
-# Stands in for the second word of a single-word signature; no word is empty.
-ANY_WORD = ""
-# Keeps float error from pruning a pair that is just above the threshold.
-SLACK = 1e-9
-# About how many signatures a profile has, for sizing tasks.
-TYPICAL_SIGNATURES = 30
-
-
-def _cosine(left: Column, right: Column) -> Column:
-    shared = F.array_intersect(F.map_keys(left), F.map_keys(right))
-    return F.least(total(F.transform(shared, lambda word: left[word] * right[word])), F.lit(1.0))
-
-
-def _signatures(profiles: DataFrame, min_reach: float) -> DataFrame:
-    """One row per profile and signature. Only `seeking` rows look for partners; all can be found."""
-    first, second = F.col("first"), F.col("second")
-    words, squares, tails = F.col("words"), F.col("squares"), F.col("tails")
-    is_long, is_single = F.size(words) > LONG_PROFILE, second < 0
-    floor = min_reach**2 - SLACK
-    later = F.when(is_long, F.array()).otherwise(F.sequence(first, F.size(words) - 1))
-    squared_reach = (
-        F.when(is_single, tails[first])
-        .when(second == first, squares[first])
-        .otherwise(squares[first] + F.get(tails, second))
-    )
+
+def _members(weighed: DataFrame) -> DataFrame:
+    """(id, vector, profile). A word that only one document has cannot add to any cosine."""
+    entries = F.sort_array(F.filter(F.arrays_zip("dfs", "words", "weights"), lambda entry: entry["dfs"] > 1))
     return (
-        profiles.withColumns(
-            {
-                "words": F.map_keys("vector"),
-                "squares": F.transform(F.map_values("vector"), lambda weight: weight * weight),
-            }
-        )
-        .withColumn("tails", F.transform(squares, lambda _, at: total(F.slice(squares, at + 1, F.size(squares)))))
-        .select("*", F.posexplode_outer(tails).alias("first", "tail"))
-        .where(F.col("tail") > floor)
-        .withColumn("second", F.explode(F.concat(F.array(F.lit(-1)), later)))
-        .where(squared_reach > floor)
-        .select(
-            F.concat(words[first], F.lit(" "), F.coalesce(F.get(words, second), F.lit(ANY_WORD))).alias("signature"),
-            "profile",
-            "copies",
-            "vector",
-            F.sqrt(squared_reach).alias("reach"),
-            is_single.alias("is_single"),
-            (is_long | ~is_single).alias("seeking"),
-        )
+        where_not_empty(weighed.select("id", entries.alias("entries")), "entries")
+        .select("id", F.map_from_arrays("entries.words", "entries.weights").alias("vector"))
+        .withColumn("profile", F.unhex(F.sha2(F.to_json("vector"), 256)))
     )
 
 
-def _link_to_leaders(signed: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """In each crowded signature, link profiles to one leader, and let those stop seeking.
-
-    Two followers are connected through the leader anyway, so a crowd of near-copies costs one
-    comparison per member instead of one per pair.
-    """
-    crowded = F.col("tiles").isNotNull() & ~F.col("is_single")
-    leader = F.max_by(F.struct("profile", "vector"), F.struct("reach", "profile")).alias("leader")
-    leaders = signed.where(crowded).groupBy("signature").agg(leader)
-    alike = F.col("leader").isNotNull() & (_cosine(F.col("vector"), F.col("leader.vector")) > threshold)
-    led = lookup_join(signed, leaders, "signature", "left")
-    led = store(led.withColumn("leader", F.when(alike, F.col("leader.profile")))).frame
-    links = led.where(F.col("leader") != F.col("profile")).select("profile", "leader").toDF("a", "b")
-    return led.withColumn("seeking", F.col("seeking") & F.col("leader").isNull()), links
-
-
-def _tiled(rows: DataFrame, own: str, across: str) -> DataFrame:
-    tiles = F.coalesce("tiles", F.lit(1))
-    placed = rows.withColumn(own, F.pmod(F.hash("profile"), tiles))
-    return placed.withColumn(across, F.explode(F.sequence(F.lit(0), tiles - 1)))
-
-
-def _compare(signed: DataFrame, threshold: float, tasks: int) -> DataFrame:
-    """(a, b, copies_a, copies_b, similarity), each pair once: under its first shared words."""
-    tile = ["signature", "row", "column"]
-    seekers = _tiled(signed.where("seeking"), "row", "column").repartition(tasks, *tile).alias("a")
-    everyone = _tiled(signed, "column", "row").repartition(tasks, *tile).alias("b")
-    shared = F.array_intersect(F.map_keys("a.vector"), F.map_keys("b.vector"))
-    second = F.when(F.col("a.is_single"), ANY_WORD).otherwise(F.coalesce(F.get(shared, 1), F.get(shared, 0)))
-    return (
-        seekers.join(everyone.hint("merge"), tile)
-        .where((F.col("a.profile") < F.col("b.profile")) | ~F.col("b.seeking"))
-        .where(F.col("a.reach") * F.col("b.reach") > threshold - SLACK)
-        .where(F.concat(F.get(shared, 0), F.lit(" "), second) == F.col("signature"))
-        .select("a.profile", "b.profile", "a.copies", "b.copies", _cosine(F.col("a.vector"), F.col("b.vector")))
-        .toDF("a", "b", "copies_a", "copies_b", "similarity")
-        .where(F.col("similarity") > threshold)
-    )
+def _groups(linked: DataFrame) -> DataFrame:
+    return linked.groupBy("component").agg(F.min("least_id").alias("group_id"), F.sum("copies").alias("group_size"))
 
 
 class SimilarDocuments:
-    """Documents whose cosine is above `threshold`, given their unit `weights` (id, word, df, weight)."""
+    """Documents whose cosine is above `threshold`, given their unit vectors (id, words, dfs, weights)."""
 
-    def __init__(self, weights: DataFrame, threshold: float):
+    def __init__(self, weighed: DataFrame, threshold: float):
         if not 0 < threshold < 1:
             raise ValueError(f"threshold must lie between 0 and 1, not {threshold}")
         self.threshold = threshold
-        self._side = TILE_ROWS.of(weights.sparkSession)
-        vectors = (
-            weights.where(F.col("df") > 1)
-            .groupBy("id")
-            .agg(sorted_structs("df", "word", "weight").alias("held"))
-            .select("id", F.map_from_arrays("held.word", "held.weight").alias("vector"))
-        )
-        self._members = store(vectors.withColumn("profile", F.unhex(F.sha2(F.to_json("vector"), 256)))).frame
+        self._side = TILE_ROWS.of(weighed.sparkSession)
+        self._members = store(_members(weighed)).frame
         profiles = self._members.groupBy("profile").agg(
             F.count("*").alias("copies"), F.min("id").alias("least_id"), F.any_value("vector").alias("vector")
         )
         # `similarity` is the cosine of any two members of the profile.
-        self._profiles = store(profiles.withColumn("similarity", _cosine(F.col("vector"), F.col("vector"))))
-
-    def _tiles(self, rows: str) -> Column:
-        return F.ceil(F.col(rows) / self._side).cast("int")
-
-    def _signed(self, min_reach: float) -> tuple[DataFrame, Stored]:
-        """Signature rows with the number of `tiles` of the crowded ones, and those signatures."""
-        spread = self._profiles.frame.repartition(self._tasks, "profile")
-        signed = _signatures(spread, min_reach)
-        crowded = store(
-            signed.groupBy("signature")
-            .agg(F.count("*").alias("rows"), F.bool_or("seeking").alias("sought"))
-            .where((F.col("rows") > self._side) & F.col("sought"))
-            .select("signature", self._tiles("rows").alias("tiles"))
-        )
-        return lookup_join(signed, crowded, "signature", "left"), crowded
-
-    @property
-    def _tasks(self) -> int:
-        return self._profiles.tasks(growth=TYPICAL_SIGNATURES)
-
-    def _copies_match(self) -> Column:
-        return (F.col("copies") > 1) & (F.col("similarity") > self.threshold)
+        profiles = profiles.withColumn("similarity", cosine(F.col("vector"), F.col("vector")))
+        self._profiles = store(profiles, longest=F.max(F.size("vector")))
+        self._join = SignatureJoin(self._profiles, self._profiles.figures["longest"] or 0, threshold)
 
     def pairs(self, min_reach: float | None = None) -> DataFrame:
         """(id_a, id_b, similarity) with id_a before id_b.
@@ -162,53 +53,48 @@ class SimilarDocuments:
         By default no pair is missed. A `min_reach` above the threshold drops the weakest and
         most crowded signatures: every pair above it is still found, and so are the pairs below it
         unless one document has most of its weight in rarer words than any that they share.
+
+        Copies of one document are all pairs of each other. `groups` says the same in fewer rows.
         """
-        signed, _ = self._signed(max(min_reach or 0.0, self.threshold))
         within = self._profiles.frame.where(self._copies_match())
-        links = _compare(signed, self.threshold, self._tasks).union(
+        links = self._join.matches(max(min_reach or 0.0, self.threshold)).union(
             within.select("profile", "profile", "copies", "copies", "similarity")
         )
         # Many copies of one document are dealt into slices, so their pairs come from many tasks.
         large = self._profiles.frame.where(F.col("copies") > self._side)
         sliced = lookup_join(self._members, large.select("profile", "copies"), "profile", "left").select(
-            "profile", F.pmod(F.hash("id"), F.coalesce(self._tiles("copies"), F.lit(1))), "id"
+            "profile", F.pmod(F.hash("id"), F.coalesce(self._slices("copies"), F.lit(1))), "id"
         )
         for end in "ab":
-            slices = F.sequence(F.lit(0), self._tiles(f"copies_{end}") - 1)
-            links = links.withColumn(f"slice_{end}", F.explode(slices))
-        links = links.repartition(self._tasks, "a", "b", "slice_a", "slice_b")
+            links = links.withColumn(f"slice_{end}", F.explode(F.sequence(F.lit(0), self._slices(f"copies_{end}") - 1)))
+        links = links.repartition(self._join.tasks, "a", "b", "slice_a", "slice_b")
         for end in "ab":
             links = links.join(sliced.toDF(end, f"slice_{end}", f"id_{end}"), [end, f"slice_{end}"])
         return links.where((F.col("a") != F.col("b")) | (F.col("id_a") < F.col("id_b"))).select(
             F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"), "similarity"
         )
 
-    def _linked_profiles(self) -> DataFrame:
-        signed, crowded = self._signed(self.threshold)
-        if crowded.rows:
-            signed, to_leaders = _link_to_leaders(signed, self.threshold)
-            edges = _compare(signed, self.threshold, self._tasks).select("a", "b").union(to_leaders)
-        else:
-            edges = _compare(signed, self.threshold, self._tasks)
-        return (
-            self._profiles.frame.join(connected_components(edges).toDF("profile", "component"), "profile", "left")
-            .where(F.col("component").isNotNull() | self._copies_match())
-            .select("profile", "copies", "least_id", F.coalesce("component", "profile").alias("component"))
-        )
-
-    @staticmethod
-    def _summarise(linked: DataFrame) -> DataFrame:
-        return linked.groupBy("component").agg(
-            F.min("least_id").alias("group_id"), F.sum("copies").alias("group_size")
-        )
-
     def groups(self) -> DataFrame:
         """(group_id, group_size) per connected group, named by its least id. No pairs are listed."""
-        return self._summarise(self._linked_profiles()).drop("component")
+        return _groups(self._linked_profiles()).drop("component")
 
     def memberships(self) -> DataFrame:
         """(id, group_id, group_size) for every document that is similar to another."""
         linked = store(self._linked_profiles()).frame
-        named = lookup_join(linked, self._summarise(linked), "component")
-        groups = named.select("profile", "group_id", "group_size")
-        return lookup_join(self._members, groups, "profile").select("id", "group_id", "group_size")
+        named = lookup_join(linked, _groups(linked), "component").select("profile", "group_id", "group_size")
+        return lookup_join(self._members, named, "profile").select("id", "group_id", "group_size")
+
+    def _slices(self, copies: str) -> Column:
+        return F.ceil(F.col(copies) / self._side).cast("int")
+
+    def _copies_match(self) -> Column:
+        return (F.col("copies") > 1) & (F.col("similarity") > self.threshold)
+
+    def _linked_profiles(self) -> DataFrame:
+        """(profile, copies, least_id, component) for the profiles whose members have a similar document."""
+        components = connected_components(self._join.connecting_edges()).toDF("profile", "component")
+        return (
+            self._profiles.frame.join(components, "profile", "left")
+            .where(F.col("component").isNotNull() | self._copies_match())
+            .select("profile", "copies", "least_id", F.coalesce("component", "profile").alias("component"))
+        )

@@ -1,0 +1,79 @@
+"""The text steps as MLlib transformers, for use in a `pyspark.ml.Pipeline`.
+
+They combine with MLlib's own `StopWordsRemover`, `CountVectorizer` and `IDF`, are saved and loaded
+with the fitted model, and run in the JVM.
+"""
+
+from pyspark import keyword_only
+from pyspark.ml import Transformer
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCol, HasOutputCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from threadtide.functions.text import clean_words, ngrams
+from threadtide.operators.tokens import TokenRule
+
+
+class _ColumnStage(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """A stage that computes one column from another."""
+
+
+class WordSplitter(_ColumnStage):
+    """Text to lower-cased words without ASCII punctuation. Null has no words."""
+
+    @keyword_only
+    def __init__(self, *, inputCol: str | None = None, outputCol: str | None = None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn(self.getOutputCol(), clean_words(F.col(self.getInputCol())))
+
+
+class WordFilter(_ColumnStage):
+    """Drops short or non-alphabetic words, and can give a text that is left without any a placeholder."""
+
+    minLength = Param(Params._dummy(), "minLength", "fewest characters of a word", TypeConverters.toInt)
+    lettersOnly = Param(Params._dummy(), "lettersOnly", "keep only words made of letters", TypeConverters.toBoolean)
+    placeholder = Param(Params._dummy(), "placeholder", "the word of a wordless text", TypeConverters.toString)
+
+    @keyword_only
+    def __init__(
+        self,
+        *,
+        inputCol: str | None = None,
+        outputCol: str | None = None,
+        minLength: int = 1,
+        lettersOnly: bool = False,
+        placeholder: str | None = None,
+    ):
+        super().__init__()
+        self._setDefault(minLength=1, lettersOnly=False, placeholder=None)
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        rule = TokenRule(
+            min_length=self.getOrDefault(self.minLength),
+            letters_only=self.getOrDefault(self.lettersOnly),
+            placeholder=self.getOrDefault(self.placeholder),
+        )
+        return dataset.withColumn(self.getOutputCol(), rule.or_placeholder(rule.well_formed(F.col(self.getInputCol()))))
+
+
+class TermLister(_ColumnStage):
+    """Words to terms: the words themselves, then their pairs, and so on up to runs of `maxWords`."""
+
+    maxWords = Param(Params._dummy(), "maxWords", "most words of a term", TypeConverters.toInt)
+
+    @keyword_only
+    def __init__(self, *, inputCol: str | None = None, outputCol: str | None = None, maxWords: int = 2):
+        super().__init__()
+        self._setDefault(maxWords=2)
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        words = F.col(self.getInputCol())
+        longer = [ngrams(words, length) for length in range(2, self.getOrDefault(self.maxWords) + 1)]
+        return dataset.withColumn(self.getOutputCol(), F.concat(words, *longer))

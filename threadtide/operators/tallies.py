@@ -1,0 +1,56 @@
+"""Counting the elements of an array inside its row, which needs neither a shuffle nor a row id.
+
+The counts are the lengths of the runs in the sorted array.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_tally(rows: DataFrame, elements: Column, distinct: str, counts: str) -> DataFrame:
+    """Add the arrays `distinct`, the different `elements` in ascending order, and their `counts`."""
+    ordered, ends = F.col("_ordered"), F.col("_ends")
+    run_ends = F.array_compact(
+        F.transform(ordered, lambda element, at: F.when(~element.eqNullSafe(F.get(ordered, at + 1)), at))
+    )
+    run_lengths = F.transform(ends, lambda end, run: end - F.coalesce(F.get(ends, run - 1), F.lit(-1)))
+    return (
+        rows.withColumn("_ordered", F.sort_array(elements))
+        .withColumn("_ends", run_ends)
+        .withColumns({distinct: F.transform(ends, lambda end: ordered[end]), counts: run_lengths})
+        .drop("_ordered", "_ends")
+    )
+
+
+def side_by_side(rows: DataFrame, keep: Sequence[str], **arrays: Column | str) -> DataFrame:
+    """The `keep` columns and one row per position of equally long `arrays`; the first holds no nulls."""
+    zipped = F.arrays_zip(*arrays.values())
+    # An inner explode would make Spark add a size filter that computes the arrays a second time.
+    return rows.select(*keep, F.inline_outer(zipped)).toDF(*keep, *arrays).where(F.col(next(iter(arrays))).isNotNull())
+
+
+def greatest_first(rows: DataFrame, keep: Sequence[str], limit: int, **arrays: str) -> DataFrame:
+    """Like `side_by_side`, for the `limit` positions with the greatest values in the first array.
+
+    The other arrays break ties, in ascending order. `place` numbers a row's positions from 1.
+    """
+    amount, *others = arrays
+    zipped = F.arrays_zip(
+        F.transform(arrays[amount], F.negative).alias(amount), *(F.col(arrays[name]).alias(name) for name in others)
+    )
+    return rows.select(*keep, F.posexplode(F.slice(F.sort_array(zipped), 1, limit)).alias("position", "entry")).select(
+        *keep,
+        (F.col("position") + 1).alias("place"),
+        F.negative(f"entry.{amount}").alias(amount),
+        *(f"entry.{name}" for name in others),
+    )
+
+
+def where_not_empty(rows: DataFrame, column: str) -> DataFrame:
+    """The rows whose array `column` has elements.
+
+    Spark would move a plain filter below the steps that compute the array, and run those twice.
+    """
+    return rows.withColumn(column, F.explode(F.filter(F.array(column), lambda array: F.size(array) > 0)))

@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtide.functions.text import pair_at, word_pairs
+from threadtide.functions.text import ngram_at, ngrams
 from threadtide.functions.times import WeekAxis
 from threadtide.operators.ranking import top_overall
-from threadtide.operators.tokens import tally
+from threadtide.operators.tallies import greatest_first, side_by_side, with_tally
+from threadtide.operators.word_lists import WordList
 
 # A frequent-items sketch miscounts by at most this many times the stream's length over the
 # number of items it tracks.
@@ -25,7 +26,7 @@ SKETCH_FAN_IN = 512
 def occurrences(tokenized: DataFrame, keep: Sequence[str], pairs_from: str = "words") -> DataFrame:
     """One row per occurrence of a `term`, with the `keep` columns."""
     at = F.col("position")
-    word_and_pair = F.array(F.get("words", at), pair_at(F.col(pairs_from), at))
+    word_and_pair = F.array(F.get("words", at), ngram_at(F.col(pairs_from), at))
     longer = F.when(F.size(pairs_from) > F.size("words"), F.col(pairs_from)).otherwise(F.col("words"))
     return (
         tokenized.select("*", F.posexplode_outer(longer).alias("position", "piece"))
@@ -34,10 +35,24 @@ def occurrences(tokenized: DataFrame, keep: Sequence[str], pairs_from: str = "wo
     )
 
 
-def counts_per_text(tokenized: DataFrame, keep: Sequence[str], pairs_from: str = "words") -> DataFrame:
-    """One row per text and distinct `term`, with its `occurrences` there. No shuffle."""
-    terms = F.concat("words", word_pairs(F.col(pairs_from)))
-    return tally(tokenized, terms, keep, "term", "occurrences")
+def with_terms(tokenized: DataFrame, pairs_from: str = "words") -> DataFrame:
+    """Add the array `terms`: the text's words, then its pairs, each in their order."""
+    return tokenized.withColumn("terms", F.concat("words", ngrams(F.col(pairs_from))))
+
+
+def counts_per_text(tokenized: DataFrame, keep: Sequence[str], only: WordList) -> DataFrame:
+    """One row per text and `term` of the list `only`, with its `occurrences` there. Counting needs no shuffle."""
+    tallied = with_tally(only.prune(with_terms(tokenized), "terms"), F.col("terms"), "terms", "counts")
+    counted = side_by_side(tallied, keep, term="terms", occurrences=F.col("counts").cast("array<bigint>"))
+    return only.keep_rows(counted, "term")
+
+
+def top_per_text(tokenized: DataFrame, keep: Sequence[str], limit: int) -> DataFrame:
+    """(`keep`, place, term, occurrences) for the `limit` most used terms of each text. No shuffle."""
+    tallied = with_tally(with_terms(tokenized), F.col("terms"), "terms", "counts")
+    return greatest_first(tallied, keep, limit, occurrences="counts", term="terms").select(
+        *keep, "place", "term", "occurrences"
+    )
 
 
 def weekly_counts(tokenized: DataFrame, pairs_from: str = "words") -> DataFrame:

@@ -1,18 +1,24 @@
-"""Document frequencies and TF-IDF weights. A document is a row with an array of `words`."""
+"""Document frequencies and TF-IDF weights. A document is a row with an array of `words`.
+
+Only the frequencies are shuffled. Documents are weighed inside their rows, where they were read.
+"""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadtide.functions.arrays import sorted_structs
-from threadtide.operators.checkpoints import Stored, store
+from threadtide.functions.arrays import total
+from threadtide.limits import BROADCAST_BYTES
+from threadtide.operators.checkpoints import store
 from threadtide.operators.joins import lookup_join
+from threadtide.operators.lookups import look_up
 from threadtide.operators.ranking import top_overall, top_per_group
-from threadtide.operators.tokens import tally
+from threadtide.operators.tallies import greatest_first, side_by_side, with_tally
 
 HASH_SLOTS = 2**18
+# Generous for a row of word and frequency; decides how many common words are set aside to broadcast.
+BYTES_PER_WORD = 64
 
 
 def smoothed_idf(df: Column, documents: int, offset: float = 1.0) -> Column:
@@ -20,63 +26,77 @@ def smoothed_idf(df: Column, documents: int, offset: float = 1.0) -> Column:
     return offset + F.log((documents + 1) / (df + 1))
 
 
-@dataclass(frozen=True)
-class Frequencies:
-    """How many `documents` there are, and how many of them hold each word."""
+def _and_null(words: Column) -> Column:
+    """Every document also holds a null word, so that counting words counts the documents too."""
+    return F.concat(words, F.array(F.lit(None)))
 
-    counted: Stored
-    documents: int
 
-    @classmethod
-    def of(cls, documents: DataFrame) -> "Frequencies":
-        """One pass gives both: every document also counts towards a null word."""
-        held = F.concat(F.array_distinct("words"), F.array(F.lit(None)))
-        words = documents.select(F.explode(held).alias("word"))
-        counted = store(words.groupBy("word").agg(F.count("*").alias("df")))
-        return cls(counted, sum(row.df for row in counted.frame.where("word IS NULL").collect()))
+class Frequencies:
+    """How many `documents` there are, and how many of them hold each word. Counted on creation."""
+
+    def __init__(self, documents: DataFrame):
+        words = documents.select(F.explode(_and_null(F.array_distinct("words"))).alias("word"))
+        counts = words.groupBy("word").agg(F.count("*").alias("df"))
+        self._counted = store(counts, documents=F.max("df"), postings=F.sum("df"))
+        self.documents: int = self._counted.figures["documents"] or 0
 
-    @property
-    def distinct_words(self) -> int:
-        return max(self.counted.rows - 1, 0)
+    def idf(self, df: Column, offset: float = 1.0) -> Column:
+        return smoothed_idf(df, self.documents, offset)
 
     def table(self) -> DataFrame:
         """(word, df, idf)."""
-        words = self.counted.frame.where(F.col("word").isNotNull())
-        return words.withColumn("idf", smoothed_idf(F.col("df"), self.documents))
+        return self._counted.frame.where(F.col("word").isNotNull()).withColumn("idf", self.idf(F.col("df")))
+
+    def _with_dfs(self, documents: DataFrame) -> DataFrame:
+        """Add `dfs`, the frequency of each of the `words`.
+
+        Where the words are too many to broadcast, the common ones still serve most documents in
+        full, and only documents with a rare word go through a join.
+        """
+        if self._counted.fits_broadcast:
+            return look_up(documents, "words", self._counted, "dfs")
+        room = BROADCAST_BYTES.of(documents.sparkSession) // BYTES_PER_WORD
+        common = self._counted.frame.where(F.col("df") * room >= self._counted.figures["postings"])
+        tried = store(look_up(documents, "words", common, "dfs")).frame
+        has_rare_word = F.exists("dfs", lambda df: df.isNull())
+        joined = look_up(tried.where(has_rare_word).drop("dfs"), "words", self._counted, "dfs")
+        return tried.where(~has_rare_word).unionByName(joined)
+
+    def weigh(self, documents: DataFrame, keep: Sequence[str], offset: float = 1.0) -> DataFrame:
+        """Per document: `keep`, its distinct `words` in ascending order, their `tfs`, `dfs` and `weights`.
+
+        A weight is tf times idf, scaled so that the document has length 1 unless all are 0. Squares
+        are summed in order of size, so documents with the same tfs and dfs get bit-equal weights.
+        """
+        tallied = with_tally(documents.select(*keep, "words"), F.col("words"), "words", "tfs")
+        raw, lengths = F.col("_raw"), F.col("_lengths")
+        length = F.sqrt(total(F.sort_array(F.transform(raw, lambda weight: weight * weight))))
+        scaled = F.zip_with(raw, lengths, lambda weight, whole: F.coalesce(F.try_divide(weight, whole), F.lit(0.0)))
+        return (
+            self._with_dfs(tallied)
+            .withColumn("_raw", F.zip_with("tfs", "dfs", lambda tf, df: tf * self.idf(df, offset)))
+            .withColumn("_lengths", F.array_repeat(length, F.size(raw)))
+            .select(*keep, "words", "tfs", "dfs", scaled.alias("weights"))
+        )
 
-    def postings(self, documents: DataFrame, keys: Sequence[str], offset: float = 1.0) -> DataFrame:
-        """(`keys`, word, tf, df, idf) per document and distinct word."""
-        counts = tally(documents, F.col("words"), keys, "word", "tf")
-        joined = lookup_join(counts, self.counted, "word", key_counts=self.counted.frame)
-        return joined.withColumn("idf", smoothed_idf(F.col("df"), self.documents, offset))
 
+def weigh(documents: DataFrame, keep: Sequence[str], offset: float = 1.0) -> DataFrame:
+    """`Frequencies.weigh`, with the frequencies of `documents` themselves."""
+    return Frequencies(documents).weigh(documents, keep, offset)
 
-def unit_weights(postings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `weight`, tf times idf scaled to length 1 per document, and the word's `place` by it.
 
-    Squares are summed in a fixed order, so equal documents get bit-equal weights.
-    """
-    raw = F.col("raw")
-    heaviest_first = Window.partitionBy(*keys).orderBy(raw.desc(), "word")
-    whole = heaviest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    weight = F.coalesce(F.try_divide(raw, F.sqrt(F.sum(raw * raw).over(whole))), F.lit(0.0))
-    return (
-        postings.withColumn("raw", F.col("tf") * F.col("idf"))
-        .withColumns({"weight": weight, "place": F.row_number().over(heaviest_first)})
-        .drop("raw")
-    )
-
-
-def weigh(documents: DataFrame, keys: Sequence[str], offset: float = 1.0) -> DataFrame:
-    """(`keys`, word, tf, df, idf, weight, place), with frequencies from `documents` themselves."""
-    return unit_weights(Frequencies.of(documents).postings(documents, keys, offset), keys)
+def top_words(documents: DataFrame, keep: Sequence[str], limit: int) -> DataFrame:
+    """(`keep`, place, word, idf, weight) for the `limit` heaviest words of each document."""
+    frequencies = Frequencies(documents)
+    top = greatest_first(frequencies.weigh(documents, keep), keep, limit, weight="weights", word="words", df="dfs")
+    return top.select(*keep, "place", "word", frequencies.idf(F.col("df")).alias("idf"), "weight")
 
 
-def top_mean_weights(documents: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+def top_mean_weights(documents: DataFrame, limit: int) -> DataFrame:
     """The words with the greatest weight on average over all documents, holding them or not."""
-    frequencies = Frequencies.of(documents)
+    frequencies = Frequencies(documents)
     mean = F.try_divide(F.sum("weight"), F.lit(frequencies.documents))
-    weights = unit_weights(frequencies.postings(documents, keys), keys)
+    weights = side_by_side(frequencies.weigh(documents, []), [], word="words", df="dfs", weight="weights")
     means = weights.groupBy("word", "df").agg(mean.alias("mean_tfidf"))
     # The order of summation must not decide between words whose means are equal.
     significant = F.rint(F.log("mean_tfidf") * 1e12)
@@ -88,12 +108,11 @@ def group_keywords(texts: DataFrame, group: str, limit: int) -> DataFrame:
 
     A group may be huge, so it is never gathered: its length and its top words are aggregated apart.
     """
-    words = texts.select(group, F.explode_outer("words").alias("word"))
-    counts = store(words.groupBy(group, "word").agg(F.count("*").alias("tf"))).frame
-    groups = counts.select(group).distinct().count()
-    frequencies = counts.groupBy("word").agg(F.count("*").alias("df"))
-    raw = F.col("tf") * smoothed_idf(F.col("df"), groups)
-    weighed = lookup_join(counts, frequencies, "word").withColumn("raw", raw)
+    words = texts.select(group, F.explode(_and_null(F.col("words"))).alias("word"))
+    counts = store(words.groupBy(group, "word").agg(F.count("*").alias("tf")), groups=F.count_if(F.isnull("word")))
+    frequencies = counts.frame.groupBy("word").agg(F.count("*").alias("df"))
+    raw = F.col("tf") * smoothed_idf(F.col("df"), counts.figures["groups"])
+    weighed = lookup_join(counts.frame, frequencies, "word").withColumn("raw", raw)
     lengths = weighed.groupBy(group).agg(F.sqrt(F.sum(F.pow("raw", 2))).alias("length"))
     return (
         top_per_group(weighed, [group], [F.desc("raw"), "word"], limit)
@@ -102,18 +121,9 @@ def group_keywords(texts: DataFrame, group: str, limit: int) -> DataFrame:
     )
 
 
-def hashed_features(documents: DataFrame, keys: Sequence[str], slots: int = HASH_SLOTS) -> DataFrame:
-    """Per document with words: `word_count`, and its ascending `slots` with `counts` and `weights`."""
+def hashed_features(documents: DataFrame, keep: Sequence[str], slots: int = HASH_SLOTS) -> DataFrame:
+    """Per document: `word_count`, and the ascending `slots` of its words with `counts` and `weights`."""
     hashed = F.transform("words", lambda word: F.pmod(F.xxhash64(word), F.lit(slots)).cast("int"))
-    return (
-        weigh(documents.withColumn("words", hashed), keys, offset=0.0)
-        .groupBy(*keys)
-        .agg(F.sum("tf").cast("int").alias("word_count"), sorted_structs("word", "tf", "weight").alias("used"))
-        .select(
-            *keys,
-            "word_count",
-            F.col("used.word").alias("slots"),
-            F.col("used.tf").cast("array<int>").alias("counts"),
-            F.col("used.weight").alias("weights"),
-        )
-    )
+    in_slots = documents.select(*keep, F.size("words").alias("word_count"), hashed.alias("words"))
+    weighed = weigh(in_slots, [*keep, "word_count"], offset=0.0)
+    return weighed.drop("dfs").withColumnsRenamed({"words": "slots", "tfs": "counts"})

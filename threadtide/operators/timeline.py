@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from threadtide.functions.arrays import sorted_structs
 from threadtide.functions.times import utc_date
+from threadtide.operators.checkpoints import Stored
 from threadtide.operators.joins import salted_join
 from threadtide.operators.ranking import with_place
 from threadtide.operators.threads import least_per_thread
@@ -21,7 +22,7 @@ def peaks(bursts: DataFrame) -> DataFrame:
     return rows.withColumn("peak_number", F.col("peak_number") + 1).drop("peak_weeks")
 
 
-def pages(bursts: DataFrame, dates: DataFrame, terms_per_page: int) -> DataFrame:
+def pages(bursts: Stored, dates: DataFrame, terms_per_page: int) -> DataFrame:
     """(batch, terms, date_from, date_to): terms in order of first peak, `terms_per_page` at a time.
 
     A page runs from the first peak of its first term to the last peak of its last term.

@@ -1,14 +1,13 @@
-"""From texts to tokens, lemmas and counts per text."""
+"""From texts to tokens and lemmas."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtide.functions import text
-from threadtide.functions.arrays import sorted_structs
-from threadtide.operators.joins import lookup_join
+from threadtide.operators.lookups import look_up
 from threadtide.operators.word_lists import WordList
 
 # The token given to a text that has none, where every text must be represented.
@@ -24,6 +23,17 @@ class TokenRule:
     letters_only: bool = False
     placeholder: str | None = None
 
+    def well_formed(self, words: Column) -> Column:
+        """The words that are long enough and, if that is asked for, alphabetic."""
+        if self.min_length > 1:
+            words = F.filter(words, lambda word: F.length(word) >= self.min_length)
+        return F.filter(words, text.is_alphabetic) if self.letters_only else words
+
+    def or_placeholder(self, words: Column) -> Column:
+        if self.placeholder is None:
+            return words
+        return F.when(F.size(words) > 0, words).otherwise(F.array(F.lit(self.placeholder)))
+
 
 ALL_WORDS = TokenRule()
 ALL_WORDS_OR_NONE = TokenRule(placeholder=PLACEHOLDER)
@@ -35,50 +45,13 @@ STRICTLY_ALPHABETIC_WORDS = TokenRule(split=text.plain_words, min_length=2, lett
 
 def tokenize(texts: DataFrame, stop_words: WordList, rule: TokenRule = ALL_WORDS) -> DataFrame:
     """Replace `text` by `tokens` (all its pieces) and `words` (those that count), never null."""
-    words = F.col("tokens")
-    if rule.min_length > 1:
-        words = F.filter(words, lambda word: F.length(word) >= rule.min_length)
-    if rule.letters_only:
-        words = F.filter(words, text.is_alphabetic)
     split = texts.withColumn("tokens", rule.split(F.col("text"))).drop("text")
-    tokenized = stop_words.remove_from(split.withColumn("words", words), "words")
-    if rule.placeholder is None:
-        return tokenized
-    filled = F.when(F.size("words") > 0, F.col("words")).otherwise(F.array(F.lit(rule.placeholder)))
-    return tokenized.withColumn("words", filled)
-
-
-def tally(rows: DataFrame, items: Column, keep: Sequence[str], item: str, count: str) -> DataFrame:
-    """One row per input row and distinct element of `items`, with its number of occurrences.
-
-    Counting happens inside the row, as the lengths of the runs in the sorted array, so it needs
-    neither a shuffle nor a row id.
-    """
-    ordered, ends = F.col("_ordered"), F.col("_ends")
-    run_ends = F.filter(
-        F.transform(ordered, lambda _, at: at),
-        lambda at: ~ordered[at].eqNullSafe(F.get(ordered, at + 1)),
-    )
-    run_length = F.col("_end") - F.coalesce(F.get(ends, F.col("_run") - 1), F.lit(-1))
-    # An inner explode would make Spark add a size filter that computes `items` a second time.
-    return (
-        rows.select(*keep, F.sort_array(items).alias("_ordered"))
-        .withColumn("_ends", run_ends)
-        .select("*", F.posexplode_outer(ends).alias("_run", "_end"))
-        .where(F.col("_end").isNotNull())
-        .select(*keep, ordered[F.col("_end")].alias(item), run_length.cast("bigint").alias(count))
-    )
-
-
-def lemma_of_words(words: DataFrame, lemmas: DataFrame) -> DataFrame:
-    """Replace `word`, once, by its least lemma in the (token, lemma) dictionary if it has any."""
-    dictionary = lemmas.groupBy(F.col("token").alias("word")).agg(F.min("lemma").alias("lemma"))
-    looked_up = lookup_join(words, dictionary, "word", "left")
-    return looked_up.withColumn("word", F.coalesce("lemma", "word")).drop("lemma")
+    counting = stop_words.remove_from(split.withColumn("words", rule.well_formed(F.col("tokens"))), "words")
+    return counting.withColumn("words", rule.or_placeholder(F.col("words")))
 
 
-def lemmatize(tokenized: DataFrame, lemmas: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`keys`, which identify a text, and its `words` reduced to lemmas in their order."""
-    words = tokenized.select(*keys, F.posexplode_outer("words").alias("position", "word"))
-    in_order = F.array_compact(sorted_structs("position", "word")["word"])
-    return lemma_of_words(words, lemmas).groupBy(*keys).agg(in_order.alias("words"))
+def lemmatize(tokenized: DataFrame, lemmas: DataFrame) -> DataFrame:
+    """Replace each of the `words`, once, by its least lemma in the (token, lemma) dictionary if it has any."""
+    dictionary = lemmas.groupBy("token").agg(F.min("lemma").alias("lemma"))
+    reduced = F.zip_with("_lemmas", "words", lambda lemma, word: F.coalesce(lemma, word))
+    return look_up(tokenized, "words", dictionary, "_lemmas").withColumn("words", reduced).drop("_lemmas")

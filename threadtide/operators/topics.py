@@ -5,15 +5,25 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadtide.functions.arrays import computed_once
 from threadtide.operators.features import Features
 from threadtide.operators.joins import lookup_join
 from threadtide.operators.ranking import top_per_group
 
-# An online iteration reads this share of a large corpus, but at least so many documents.
+# An online iteration reads this share of the corpus, but at least so many documents.
 BATCH_SHARE = 0.05
 MIN_BATCH = 4096
 
 
+def _optimizer_settings(optimizer: str, topics: int, documents: int) -> dict[str, object]:
+    """Where MLlib's defaults would leave a short run on short texts close to its random start."""
+    if optimizer == "em":
+        # The default prior weighs as much as 50 words, more than most posts have.
+        return {"docConcentration": [1 + 1 / topics]}
+    # The default offset of 1024 keeps every step tiny.
+    return {"subsamplingRate": min(1.0, max(BATCH_SHARE, MIN_BATCH / documents)), "learningOffset": 1.0}
+
+
 class TopicModel:
     """Fitted on creation. `optimizer` is "online" or "em". A corpus without words has empty topics."""
 
@@ -22,19 +32,11 @@ class TopicModel:
         self.topics = topics
         self._spark = features.vectors.frame.sparkSession
         self._model = None
-        if features.vectors.rows:
-            share = min(1.0, max(BATCH_SHARE, MIN_BATCH / features.vectors.rows))
-            # The default offset of 1024 makes steps so small that a short run barely leaves its
-            # random start.
-            lda = LDA(
-                k=topics,
-                maxIter=iterations,
-                seed=seed,
-                optimizer=optimizer,
-                subsamplingRate=share,
-                learningOffset=1.0,
-            )
-            self._model = lda.fit(features.vectors.frame)
+        vectors, documents = features.vectors.frame, features.vectors.rows
+        if documents:
+            settings = _optimizer_settings(optimizer, topics, documents)
+            lda = LDA(k=topics, maxIter=iterations, seed=seed, optimizer=optimizer, **settings)
+            self._model = best_fit(lda, vectors, documents, lambda model: -model.logLikelihood(vectors))
 
     def _numbers(self) -> DataFrame:
         return self._spark.range(self.topics, numPartitions=1).select(F.col("id").cast("int").alias("topic"))
@@ -43,7 +45,7 @@ class TopicModel:
         """(topic, word, total, weight): each topic's most probable words, by default all."""
         if self._model is None:
             return self._spark.createDataFrame([], "topic int, word string, total bigint, weight double")
-        described = self._model.describeTopics(words_per_topic or self.features.vocabulary.rows)
+        described = self._model.describeTopics(words_per_topic or self.features.size)
         entries = described.select("topic", F.inline(F.arrays_zip("termIndices", "termWeights")))
         named = lookup_join(entries.toDF("topic", "index", "weight"), self.features.vocabulary, "index")
         return named.select("topic", "word", "total", "weight")
@@ -66,15 +68,24 @@ class TopicModel:
             mixed = vectors.withColumn("topicDistribution", F.col("features"))
         else:
             mixed = self._model.transform(vectors)
-        # Inference is costly; as the output of a generator it runs once, however often it is used.
-        shares = F.explode(F.array(vector_to_array(F.col("topicDistribution"))))
         return (
-            mixed.withColumn("shares", shares)
+            mixed.withColumn("shares", computed_once(vector_to_array(F.col("topicDistribution"))))
             .drop("features", "topicDistribution")
             .withColumn("contribution", F.array_max("shares"))
             .withColumn("topic", (F.array_position("shares", F.col("contribution")) - 1).cast("int"))
         )
 
+    def dominant_topics(self, keywords: int) -> DataFrame:
+        """Per document: its `shares`, and the number, `contribution` and `keywords` of its dominant topic."""
+        named = self.leading_words(keywords).select("topic", F.array_join("words", ", ").alias("keywords"))
+        return lookup_join(self.mixtures(), named, "topic").select(
+            *self.features.vectors.frame.drop("features").columns,
+            "shares",
+            F.col("topic").alias("dominant_topic"),
+            F.round("contribution", 4).alias("contribution"),
+            "keywords",
+        )
+
     def typical_titles(self, mixtures: DataFrame, limit: int) -> DataFrame:
         """Per topic: its number of `documents` and its most typical `ids`, `titles`, `contributions`."""
         sizes = mixtures.groupBy("topic").count()

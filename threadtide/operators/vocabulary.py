@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from threadtide.operators import terms
 from threadtide.operators.checkpoints import Stored, store
 from threadtide.operators.joins import lookup_join
+from threadtide.operators.lookups import look_up
 from threadtide.operators.ranking import with_place
+from threadtide.operators.tallies import with_tally
 
 MAX_TERMS = 2**20
 MIN_WEEKS = 10
@@ -27,24 +29,11 @@ def fit(counts: DataFrame, min_weeks: int = MIN_WEEKS, max_terms: int = MAX_TERM
     return number_by_total(stats.where(F.col("weeks") >= min_weeks), "term", "term_id", max_terms)
 
 
-def _vectors(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    known = F.when(F.col("term_id").isNotNull(), F.struct("term_id", "occurrences"))
-    entries = counted.groupBy(*keys).agg(F.sort_array(F.collect_list(known)).alias("entries"))
-    return entries.select(
-        *keys, F.col("entries.term_id").alias("term_ids"), F.col("entries.occurrences").alias("counts")
-    )
-
-
-def _never_wordless(tokenized: DataFrame) -> DataFrame:
-    """Give wordless texts the empty word, which no vocabulary holds, so that they keep a row."""
-    words = F.when(F.size("words") > 0, F.col("words")).otherwise(F.array(F.lit("")))
-    return tokenized.withColumn("words", words)
-
-
-def encode(tokenized: DataFrame, vocabulary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per text, identified by `keys`: its ascending `term_ids` and their `counts`."""
-    counted = terms.counts_per_text(_never_wordless(tokenized), keys)
-    return _vectors(lookup_join(counted, vocabulary.select("term", "term_id"), "term", "left"), keys)
+def encode(tokenized: DataFrame, vocabulary: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Per text: `keep`, the ascending `term_ids` of its vocabulary terms, and their `counts`."""
+    listed = terms.with_terms(tokenized).select(*keep, "terms")
+    coded = look_up(listed, "terms", vocabulary.select("term", "term_id"), "ids")
+    return with_tally(coded, F.array_compact("ids"), "term_ids", "counts").select(*keep, "term_ids", "counts")
 
 
 def weekly_vectors(counts: DataFrame, vocabulary: DataFrame, weeks: DataFrame) -> DataFrame:
@@ -53,6 +42,16 @@ def weekly_vectors(counts: DataFrame, vocabulary: DataFrame, weeks: DataFrame) -
     A week's vector is at most as long as the vocabulary, however many posts the week has.
     """
     ids = store(vocabulary.select("term", "term_id"))
-    known = lookup_join(counts, ids, "term").unionByName(weeks, allowMissingColumns=True)
-    size = F.lit(ids.rows).cast("int").alias("vector_size")
-    return _vectors(known, ["week"]).select("week", size, "term_ids", "counts")
+    entry = F.when(F.col("term_id").isNotNull(), F.struct("term_id", "occurrences"))
+    return (
+        lookup_join(counts, ids, "term")
+        .unionByName(weeks, allowMissingColumns=True)
+        .groupBy("week")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select(
+            "week",
+            F.lit(ids.rows).cast("int").alias("vector_size"),
+            F.col("entries.term_id").alias("term_ids"),
+            F.col("entries.occurrences").alias("counts"),
+        )
+    )

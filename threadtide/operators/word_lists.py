@@ -5,10 +5,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtide.functions.arrays import sorted_structs
 from threadtide.limits import INLINE_WORDS
 from threadtide.operators.checkpoints import Stored, store
 from threadtide.operators.joins import lookup_join
+from threadtide.operators.lookups import look_up
 
 
 class WordList:
@@ -48,23 +48,18 @@ class WordList:
         keyed = rows.withColumn("word", F.col(column))
         return lookup_join(keyed, self._stored, "word").select(*rows.columns)
 
+    def prune(self, rows: DataFrame, column: str) -> DataFrame:
+        """Drop unlisted words from the array `column` if that needs no join, to spare later steps."""
+        if self.inlined is None:
+            return rows
+        return rows.withColumn(column, F.expr(f"filter({column}, word -> {self._is_listed('word')})"))
+
     def remove_from(self, rows: DataFrame, column: str) -> DataFrame:
         """Take the listed words out of the array `column`, keeping the order of the others."""
         if self.inlined is not None:
             unlisted = F.expr(f"filter({column}, word -> NOT {self._is_listed('word')})")
             return rows.withColumn(column, unlisted)
 
-        numbered = store(rows.withColumn("_row", F.monotonically_increasing_id())).frame
-        words = numbered.select("_row", F.posexplode(column).alias("position", "word"))
-        kept = (
-            lookup_join(words, self._stored, "word", "left")
-            .where(F.col("_listed").isNull())
-            .groupBy("_row")
-            .agg(sorted_structs("position", "word")["word"].alias(column))
-        )
-        return (
-            numbered.drop(column)
-            .join(kept, "_row", "left")
-            .withColumn(column, F.coalesce(column, F.array()))
-            .select(*rows.columns)
-        )
+        unlisted = F.zip_with(column, "_listed", lambda word, listed: F.when(listed.isNull(), word))
+        marked = look_up(rows, column, self._stored, "_listed")
+        return marked.withColumn(column, F.array_compact(unlisted)).drop("_listed")

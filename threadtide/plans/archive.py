@@ -12,7 +12,9 @@ from threadtide.plans.corpus import Corpus
 from threadtide.sources.tables import read_parquet
 
 
-def _per_post_type(describe: Callable[[DataFrame], DataFrame], comments: DataFrame, submissions: DataFrame) -> DataFrame:
+def _per_post_type(
+    describe: Callable[[DataFrame], DataFrame], comments: DataFrame, submissions: DataFrame
+) -> DataFrame:
     def labelled(post_type: str, table: DataFrame) -> DataFrame:
         return describe(table).select(F.lit(post_type).alias("post_type"), "*")
 
@@ -89,10 +91,16 @@ def daily_text_volume(spark: SparkSession, data_dir: str, **options) -> DataFram
 def comments_with_titles(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Every comment with its thread's title and permalink, or unmatched if the submission is missing."""
     corpus = Corpus(spark, data_dir, **options)
-    titled = threads.with_titles(corpus.comments.select("id", "link_id", "created_utc", "author", "body"), corpus.submissions)
+    titled = threads.with_titles(corpus.comments, corpus.submissions)
     return titled.select("id", "thread", "created_utc", "author", "body", "title", "permalink", "matched")
 
 
+def busiest_threads(spark: SparkSession, data_dir: str, *, limit: int = 25, **options) -> DataFrame:
+    """The threads with the most comments, with their titles."""
+    corpus = Corpus(spark, data_dir, **options)
+    return threads.busiest(corpus.comments, corpus.submissions, limit)
+
+
 def orphan_threads(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Threads that have comments but no submission, and so are lost to reports that need a title."""
     corpus = Corpus(spark, data_dir, **options)

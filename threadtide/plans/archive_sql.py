@@ -64,6 +64,12 @@ titles AS (SELECT DISTINCT id AS opener, title, permalink FROM forum_submissions
 SELECT id, thread, created_utc, author, body, title, permalink, opener IS NOT NULL AS matched
 FROM threaded LEFT JOIN titles ON opener = thread"""
 
+BUSIEST_THREADS = """
+WITH sizes AS (SELECT substr(link_id, 4) AS thread, count(*) AS comment_rows FROM forum_comments GROUP BY ALL)
+SELECT row_number() OVER (ORDER BY comment_rows DESC, thread)::INT AS place, thread,
+    (SELECT min(title) FROM forum_submissions WHERE id = thread) AS title, comment_rows
+FROM sizes QUALIFY place <= 25"""
+
 ORPHAN_THREADS = f"""WITH {_THREADED}
 SELECT thread, count(*) AS comment_rows, count(DISTINCT id) AS distinct_comments,
     min(created_utc) AS first_created, max(created_utc) AS last_created

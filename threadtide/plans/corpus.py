@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from threadtide.functions.times import WeekAxis
 from threadtide.operators import posts, series, terms, tokens
+from threadtide.operators.checkpoints import Stored, store
 from threadtide.operators.tokens import TokenRule
 from threadtide.operators.vocabulary import MIN_TOTAL
 from threadtide.operators.word_lists import WordList
@@ -53,12 +54,12 @@ class Corpus:
 
     def _archive(self, post_type: str) -> DataFrame:
         if self.file_format == "parquet":
-            rows = tables.read_archive(self.spark, self.path(post_type), post_type)
+            rows, position = tables.read_archive(self.spark, self.path(post_type), post_type), "_metadata.row_index"
         elif self.file_format == "csv":
-            rows = exports.read_archive(self.spark, self.path(post_type), post_type)
+            rows, position = exports.read_archive(self.spark, self.path(post_type), post_type), "record_id"
         else:
             raise ValueError(f"file_format must be 'parquet' or 'csv', not {self.file_format!r}")
-        return posts.sample(rows, self.sample_fraction, self.sample_seed)
+        return posts.sample(rows, position, self.sample_fraction, self.sample_seed)
 
     @cached_property
     def comments(self) -> DataFrame:
@@ -98,7 +99,7 @@ class Corpus:
     @property
     def bodies(self) -> DataFrame:
         """The comments that have a body, as `text`."""
-        return self.comments.where(F.col("body").isNotNull()).select("id", "row_key", F.col("body").alias("text"))
+        return self.comments.where(F.col("body").isNotNull()).select("id", F.col("body").alias("text"))
 
     def spread(self, rows: DataFrame, post_type: str = "comments") -> DataFrame:
         return tables.spread(rows, self.path(post_type))
@@ -112,10 +113,17 @@ class Corpus:
         titled = self.submissions.where(F.col("title").isNotNull())
         return titled if year is None else titled.where(WeekAxis.of_years(year, year).covers(F.col("created_utc")))
 
-    def titles(self, rule: TokenRule, year: int | None = None) -> DataFrame:
+    def titles(self, rule: TokenRule, year: int | None = None) -> Stored:
         """(id, title, words), one row per submission id."""
         least = posts.least_titles(self.titled_submissions(year)).withColumn("text", F.col("title"))
-        return tokens.tokenize(least, self.stop_words, rule).select("id", "title", "words")
+        titles = self.tokenize(least, rule, "submissions").select("id", "title", "words")
+        # Seeded models draw rows by position, so a fixed order makes them repeatable.
+        return store(titles.sortWithinPartitions("id"))
+
+    def lemmatized_bodies(self) -> DataFrame:
+        """(id, words): the alphabetic words of each comment that has a body, in their base forms."""
+        alphabetic = self.tokenize(self.bodies, tokens.ALPHABETIC_WORDS).select("id", "words")
+        return tokens.lemmatize(alphabetic, self.table("lemmas"))
 
     @cached_property
     def tokenized_posts(self) -> DataFrame:
@@ -126,5 +134,4 @@ class Corpus:
 
     def frequent_series(self) -> DataFrame:
         """(term, counts) for every frequent term."""
-        histories = series.histories(self.weekly_counts(), self.min_total)
-        return series.to_series(histories.select("term", "points"), self.axis)
+        return series.from_counts(self.weekly_counts(), self.axis, self.min_total).select("term", "counts")

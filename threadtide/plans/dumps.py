@@ -140,9 +140,9 @@ def load_csv_exports(
         parsed = [exports.read_export(spark, export_paths[kind], kind, line_end) for kind in POST_TYPES]
     else:
         parsed = [exports.parse_records(read_table(spark, data_dir, "csv_records"), kind) for kind in POST_TYPES]
-    records = posts.unify(*(export.withColumnRenamed("record_id", "row_key") for export in parsed))
+    records = posts.unify(*parsed, keep=["record_id"])
     accepted, tally = _sift(records, F.col("created_utc").isNotNull())
-    loaded = accepted.select(F.col("row_key").alias("record_id"), "post_type", "id", *posts.readable_columns())
+    loaded = accepted.select("record_id", "post_type", "id", *posts.readable_columns())
     saved = run.save(loaded, "posts")
     run.report(records=tally.get)
     return saved

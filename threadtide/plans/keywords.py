@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtide.operators import tfidf
-from threadtide.operators.checkpoints import store
 from threadtide.operators.ranking import exact_quantiles, top_overall
+from threadtide.operators.tallies import side_by_side
 from threadtide.operators.tfidf import Frequencies
 from threadtide.operators.tokens import LONG_WORDS, LONG_WORDS_OR_NONE
 from threadtide.plans.corpus import Corpus
@@ -19,7 +19,7 @@ def _documents(corpus: Corpus) -> DataFrame:
 
 def idf_table(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Document frequency and idf of every word, each body, selftext and title being a document."""
-    return Frequencies.of(_documents(Corpus(spark, data_dir, **options))).table()
+    return Frequencies(_documents(Corpus(spark, data_dir, **options))).table()
 
 
 def lowest_idf_words(spark: SparkSession, data_dir: str, *, limit: int = 20, **options) -> DataFrame:
@@ -55,28 +55,25 @@ def approx_idf_quantiles(
 
 def top_mean_tfidf(spark: SparkSession, data_dir: str, *, limit: int = 20, **options) -> DataFrame:
     """The words with the highest mean TF-IDF weight over all bodies, selftexts and titles."""
-    documents = _documents(Corpus(spark, data_dir, **options))
-    return tfidf.top_mean_weights(documents, ["id", "row_key", "is_title"], limit)
+    return tfidf.top_mean_weights(_documents(Corpus(spark, data_dir, **options)), limit)
 
 
 def title_weights(corpus: Corpus) -> DataFrame:
-    """Unit TF-IDF weights, one document per submission id."""
-    return tfidf.weigh(store(corpus.titles(LONG_WORDS).drop("title")).frame, ["id"])
+    """(id, words, tfs, dfs, weights): unit TF-IDF vectors, one per submission id."""
+    return tfidf.weigh(corpus.titles(LONG_WORDS).frame, ["id"])
 
 
 def title_tfidf(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The length-normalised TF-IDF weight of every word of every title."""
-    return title_weights(Corpus(spark, data_dir, **options)).select("id", "word", "tf", "weight")
+    weighed = title_weights(Corpus(spark, data_dir, **options))
+    return side_by_side(weighed, ["id"], word="words", tf=F.col("tfs").cast("array<bigint>"), weight="weights")
 
 
 def comment_keywords(spark: SparkSession, data_dir: str, *, limit: int = 25, **options) -> DataFrame:
     """The most distinctive words of each comment."""
     corpus = Corpus(spark, data_dir, **options)
-    weights = tfidf.weigh(corpus.tokenize(corpus.bodies, LONG_WORDS), ["id", "row_key"])
-    weight = F.col("weight")
-    return weights.where(F.col("place") <= limit).select(
-        "id", "place", "word", "idf", weight.alias("tfidf"), (F.col("idf") * weight).alias("product")
-    )
+    top = tfidf.top_words(corpus.tokenize(corpus.bodies, LONG_WORDS), ["id"], limit)
+    return top.withColumnRenamed("weight", "tfidf").withColumn("product", F.col("idf") * F.col("tfidf"))
 
 
 def weekly_tfidf_keywords(spark: SparkSession, data_dir: str, *, limit: int = 25, **options) -> DataFrame:
@@ -87,5 +84,5 @@ def weekly_tfidf_keywords(spark: SparkSession, data_dir: str, *, limit: int = 25
 
 def hashed_title_features(spark: SparkSession, data_dir: str, *, slots: int = tfidf.HASH_SLOTS, **options) -> DataFrame:
     """Fixed-width TF-IDF vectors of titles, which need no stored vocabulary."""
-    titles = Corpus(spark, data_dir, **options).titles(LONG_WORDS_OR_NONE).drop("title")
-    return tfidf.hashed_features(store(titles).frame, ["id"], slots)
+    titles = Corpus(spark, data_dir, **options).titles(LONG_WORDS_OR_NONE)
+    return tfidf.hashed_features(titles.frame, ["id"], slots)

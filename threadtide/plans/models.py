@@ -19,10 +19,8 @@ from threadtide.sources.runs import Run
 SEED = 1
 TOPIC_ITERATIONS = 20
 CLUSTER_ITERATIONS = 100
-
-
-def _postings(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return tokens.tally(documents, F.col("words"), keys, "word", "tf")
+# Every iteration reads all comments, and a rough fit is enough to compare cluster counts.
+COMMENT_CLUSTER_ITERATIONS = 20
 
 
 def title_topics_job(
@@ -41,10 +39,10 @@ def title_topics_job(
 
     Also written as the CSV `topics` in a new run folder.
     """
-    corpus, keys = Corpus(spark, data_dir, **options), ["id", "row_key"]
-    texts = corpus.titled_submissions(year).select(*keys, F.col("title").alias("text"))
+    corpus = Corpus(spark, data_dir, **options)
+    texts = corpus.titled_submissions(year).select(F.col("title").alias("text"))
     titles = store(corpus.tokenize(texts, tokens.STRICTLY_ALPHABETIC_WORDS, "submissions").drop("tokens"))
-    features = vectorize(_postings(titles.frame, keys), keys, documents=titles.rows)
+    features = vectorize(titles.frame, with_idf=True)
     leading = store(TopicModel(features, topics, iterations, seed).leading_words(words_per_topic))
 
     listed = leading.frame.select("topic", *(F.concat_ws(" ", name).alias(name) for name in ("words", "weights")))
@@ -64,15 +62,27 @@ def comment_topics_job(
     **options,
 ) -> DataFrame:
     """Topics learnt from lemmatised comments: the probability of every lemma in every topic."""
-    corpus, keys = Corpus(spark, data_dir, **options), ["id", "row_key"]
-    words = _postings(corpus.tokenize(corpus.bodies, tokens.ALPHABETIC_WORDS), keys)
-    features = vectorize(tokens.lemma_of_words(words, corpus.table("lemmas")), keys)
+    features = vectorize(Corpus(spark, data_dir, **options).lemmatized_bodies().select("words"))
     return TopicModel(features, topics, iterations, seed, optimizer).word_weights().withColumnRenamed("word", "lemma")
 
 
+def dominant_comment_topics(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    topics: int = 10,
+    iterations: int = TOPIC_ITERATIONS,
+    keywords: int = 10,
+    seed: int = SEED,
+    **options,
+) -> DataFrame:
+    """The topic shares and the dominant topic of every comment that has alphabetic words."""
+    features = vectorize(Corpus(spark, data_dir, **options).lemmatized_bodies())
+    return TopicModel(features, topics, iterations, seed).dominant_topics(keywords)
+
+
 def _title_model(corpus: Corpus, topics: int, iterations: int, seed: int) -> TopicModel:
-    titles, keys = store(corpus.titles(tokens.ALL_WORDS_OR_NONE)).frame, ["id", "title"]
-    return TopicModel(vectorize(_postings(titles, keys), keys), topics, iterations, seed)
+    return TopicModel(vectorize(corpus.titles(tokens.ALL_WORDS_OR_NONE).frame), topics, iterations, seed)
 
 
 def dominant_title_topics(
@@ -86,16 +96,7 @@ def dominant_title_topics(
     **options,
 ) -> DataFrame:
     """Every title's topic shares, and the number, contribution and keywords of its dominant topic."""
-    model = _title_model(Corpus(spark, data_dir, **options), topics, iterations, seed)
-    named = model.leading_words(keywords).select("topic", F.array_join("words", ", ").alias("keywords"))
-    return lookup_join(model.mixtures(), named, "topic").select(
-        "id",
-        "title",
-        "shares",
-        F.col("topic").alias("dominant_topic"),
-        F.round("contribution", 4).alias("contribution"),
-        "keywords",
-    )
+    return _title_model(Corpus(spark, data_dir, **options), topics, iterations, seed).dominant_topics(keywords)
 
 
 def topic_top_titles(
@@ -114,8 +115,8 @@ def topic_top_titles(
 
 
 def _title_features(corpus: Corpus, year: int | None) -> tuple[Stored, Features]:
-    titles = store(corpus.titles(tokens.LONG_WORDS_OR_NONE, year))
-    return titles, vectorize(_postings(titles.frame, ["id"]), ["id"], documents=titles.rows, hash_rare_words=True)
+    titles = corpus.titles(tokens.LONG_WORDS_OR_NONE, year)
+    return titles, vectorize(titles.frame.drop("title"), with_idf=True, hash_if_too_many=True)
 
 
 def _assigned(titles: Stored, clustering: Clustering) -> DataFrame:
@@ -166,3 +167,21 @@ def title_cluster_sweep(
         for fit in fits
     ]
     return reduce(DataFrame.unionByName, per_k)
+
+
+def comment_cluster_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ks: Sequence[int] = (2, 3, 4, 5, 6, 7, 8),
+    iterations: int = COMMENT_CLUSTER_ITERATIONS,
+    seed: int = SEED,
+    **options,
+) -> DataFrame:
+    """How well comments fall into a few clusters: sizes and silhouette for several cluster counts."""
+    corpus = Corpus(spark, data_dir, **options)
+    documents = corpus.tokenize(corpus.bodies, tokens.LONG_WORDS).select("words")
+    fits = clusters.sweep(vectorize(documents, with_idf=True, hash_if_too_many=True), ks, iterations, seed)
+    best = clusters.best(fits)
+    scores = [(fit.k, fit.sizes, fit.silhouette, fit is best) for fit in fits]
+    return spark.createDataFrame(scores, "k int, cluster_sizes array<bigint>, silhouette double, is_best boolean")

@@ -28,6 +28,18 @@ def weekly_top_terms(spark: SparkSession, data_dir: str, *, limit: int = 10, **o
     return top.select("week", "place", "term", "occurrences")
 
 
+def post_terms(spark: SparkSession, data_dir: str, *, pairs_keep_stop_words: bool = False, **options) -> DataFrame:
+    """Every post's terms, as the trend jobs count them: its words, then its word pairs."""
+    tokenized = Corpus(spark, data_dir, **options).tokenized_posts
+    listed = terms.with_terms(tokenized, pairs_from="tokens" if pairs_keep_stop_words else "words")
+    return listed.select("post_type", "id", "week", "terms")
+
+
+def post_top_terms(spark: SparkSession, data_dir: str, *, limit: int = 5, **options) -> DataFrame:
+    """The words and word pairs that each post uses most."""
+    return terms.top_per_text(Corpus(spark, data_dir, **options).tokenized_posts, ["post_type", "id"], limit)
+
+
 def top_variance_terms(spark: SparkSession, data_dir: str, *, limit: int = 20, **options) -> DataFrame:
     """The terms whose weekly counts vary most."""
     corpus = Corpus(spark, data_dir, **options)
@@ -54,26 +66,34 @@ def vocabulary_fit(
 
 
 def encode_posts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, vocabulary_path: str | None = None, **options
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    vocabulary_path: str | None = None,
+    as_map: bool = False,
+    **options,
 ) -> DataFrame:
-    """Each post as a sparse count vector over a saved vocabulary; without one, it is fitted first."""
+    """Each post as a sparse count vector over a saved vocabulary; without one, it is fitted first.
+
+    The vector is the arrays `term_ids` and `counts` or, `as_map`, one map `counts` from id to count.
+    """
     corpus = Corpus(spark, data_dir, **options)
     if vocabulary_path:
         saved = read_saved(spark, vocabulary_path)
     else:
         saved = _fit_and_save(corpus, output_dir, vocabulary.MIN_WEEKS, vocabulary.MAX_TERMS)
-    encoded = vocabulary.encode(corpus.tokenized_posts, saved, ["id", "row_key", "post_type", "week"])
-    return encoded.select("post_type", "id", "week", "term_ids", F.col("counts").cast("array<int>"))
+    encoded = vocabulary.encode(corpus.tokenized_posts, saved, ["post_type", "id", "week"])
+    return encoded.withColumn("counts", F.map_from_arrays("term_ids", "counts")).drop("term_ids") if as_map else encoded
 
 
 def weekly_term_vectors(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each week as a sparse count vector over the vocabulary's frequent terms."""
     corpus = Corpus(spark, data_dir, **options)
-    frequent = series.histories(corpus.weekly_counts(), corpus.min_total)
-    recurring = store(frequent.where(F.col("weeks") >= vocabulary.MIN_WEEKS)).frame
-    numbered = vocabulary.number_by_total(recurring.drop("points"), "term", "term_id", vocabulary.MAX_TERMS)
-    counts = recurring.select("term", F.inline("points").alias("week", "occurrences"))
-    return vocabulary.weekly_vectors(counts, numbered, corpus.posts.select("week").distinct())
+    frequent = series.with_term_totals(corpus.weekly_counts()).where(F.col("total") >= corpus.min_total)
+    counts = store(frequent.select("week", "term", "occurrences")).frame
+    # Frequent terms lead the vocabulary, so fitting it to them alone gives them the same ids.
+    return vocabulary.weekly_vectors(counts, vocabulary.fit(counts), corpus.posts.select("week").distinct())
 
 
 def sampled_term_totals(

@@ -13,6 +13,16 @@ SELECT week, row_number() OVER (PARTITION BY week ORDER BY occurrences DESC, ter
     term, occurrences
 FROM counts QUALIFY place <= 10"""
 
+POST_TERMS = f"""WITH {POST_COUNTS}
+SELECT post_type, id, week,
+    words || list_transform(range(1, len(words)), lambda i: words[i] || ' ' || words[i + 1]) AS terms
+FROM tokenized"""
+
+POST_TOP_TERMS = f"""WITH {POST_COUNTS}
+SELECT post_type, id, row_number() OVER (PARTITION BY doc ORDER BY count(*) DESC, term)::INT AS place,
+    term, count(*)::INT AS occurrences
+FROM terms GROUP BY doc, post_type, id, term QUALIFY place <= 5"""
+
 TOP_VARIANCE_TERMS = f"""WITH {POST_COUNTS},
 moments AS (
     SELECT term, sum(occurrences) AS total,

@@ -28,7 +28,9 @@ def moving_term_stats(spark: SparkSession, data_dir: str, *, window: int = PERIO
     return series.with_moving_stats(_weekly(Corpus(spark, data_dir, **options)), window)
 
 
-def trend_band(spark: SparkSession, data_dir: str, *, period: int = PERIOD, sigmas: float = 5.0, **options) -> DataFrame:
+def trend_band(
+    spark: SparkSession, data_dir: str, *, period: int = PERIOD, sigmas: float = 5.0, **options
+) -> DataFrame:
     """A band of `sigmas` local deviations around each term's trailing trend."""
     return series.trend_band(_weekly(Corpus(spark, data_dir, **options)), period, sigmas)
 
@@ -51,11 +53,17 @@ def decompose_multiplicative(spark: SparkSession, data_dir: str, *, period: int
 
 
 def stl_decomposition(
-    spark: SparkSession, data_dir: str, *, period: int = PERIOD, seasonal_window: int = 7, **options
+    spark: SparkSession, data_dir: str, *, period: int = PERIOD, seasonal_window: int = 7, logs: bool = False, **options
 ) -> DataFrame:
-    """Each series split by local regression, so that its season may change over the years."""
+    """Each series split by local regression, so that its season may change over the years.
+
+    With `logs`, `x` is ln(1 + count), which suits terms whose season grows with their trend.
+    """
     corpus = Corpus(spark, data_dir, **options)
-    return stl.decompose(corpus.frequent_series(), corpus.axis, Stl(period, seasonal_window))
+    values = corpus.frequent_series()
+    if logs:
+        values = values.withColumn("counts", F.transform("counts", F.log1p))
+    return stl.decompose(values, corpus.axis, Stl(period, seasonal_window))
 
 
 def variance_ratios(spark: SparkSession, data_dir: str, *, period: int = PERIOD, **options) -> DataFrame:

@@ -43,9 +43,22 @@ def residual_equal_spread_test(
     return residuals.fligner_killeen(segmented, "transformed", segments, alpha)
 
 
-def residual_normality_test(spark: SparkSession, data_dir: str, *, alpha: float = ALPHA, **options) -> DataFrame:
-    """Whether each term's residuals are normal, as a rule in sigmas assumes: Shapiro-Wilk."""
-    return residuals.shapiro_wilk(decompose_additive(spark, data_dir, **options), "resid", alpha)
+def residual_normality_test(
+    spark: SparkSession, data_dir: str, *, transformed: bool = False, alpha: float = ALPHA, **options
+) -> DataFrame:
+    """Whether each term's residuals are normal, as a rule in sigmas assumes: Shapiro-Wilk.
+
+    `transformed` tests their reciprocal cube roots instead.
+    """
+    both = residuals.with_transformed(decompose_additive(spark, data_dir, **options))
+    return residuals.shapiro_wilk(both, "transformed" if transformed else "resid", alpha)
+
+
+def residual_autocorrelation_test(
+    spark: SparkSession, data_dir: str, *, lags: int = 10, alpha: float = ALPHA, **options
+) -> DataFrame:
+    """Whether each term's residuals are mere noise, or carry over from week to week: Ljung-Box."""
+    return residuals.ljung_box(decompose_additive(spark, data_dir, **options), "resid", lags, alpha)
 
 
 def residual_power_transforms(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -36,8 +36,8 @@ def readable_posts_view(spark: SparkSession, data_dir: str, **options) -> DataFr
     Registers the temporary views `comments`, `submissions` and `readable_posts` for SQL.
     """
     corpus = Corpus(spark, data_dir, **options)
-    corpus.comments.drop("row_key").createOrReplaceTempView("comments")
-    corpus.submissions.drop("row_key").createOrReplaceTempView("submissions")
+    corpus.comments.createOrReplaceTempView("comments")
+    corpus.submissions.createOrReplaceTempView("submissions")
     both = spark.sql(
         """
         SELECT 'comments' AS post_type, id, author, created_utc, body AS text FROM comments
@@ -73,7 +73,8 @@ def stop_word_union(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 def tokenize_posts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Every post's tokens, before and after stop words are removed."""
     corpus = Corpus(spark, data_dir, **options)
-    return corpus.tokenize(corpus.all_posts).select("post_type", "id", "tokens", F.col("words").alias("filtered_tokens"))
+    tokenized = corpus.tokenize(corpus.all_posts)
+    return tokenized.select("post_type", "id", "tokens", F.col("words").alias("filtered_tokens"))
 
 
 def alphabetic_title_tokens(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -86,6 +87,4 @@ def alphabetic_title_tokens(spark: SparkSession, data_dir: str, **options) -> Da
 def lemmatize_comments(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Every comment's alphabetic words in their base forms, under a `doc_id` unique to the row."""
     corpus = Corpus(spark, data_dir, **options)
-    tokenized = corpus.tokenize(corpus.bodies, tokens.ALPHABETIC_WORDS)
-    lemmatized = tokens.lemmatize(tokenized, corpus.table("lemmas"), ["id", "row_key"])
-    return lemmatized.select(F.monotonically_increasing_id().alias("doc_id"), "id", "words")
+    return corpus.lemmatized_bodies().select(F.monotonically_increasing_id().alias("doc_id"), "id", "words")

@@ -45,7 +45,7 @@ def keyword_mentions(spark: SparkSession, data_dir: str, **options) -> DataFrame
     """Per watched keyword: how many posts contain it as a substring, and how many as a whole term."""
     corpus = Corpus(spark, data_dir, **options)
     as_substring = mentions.substring_hits(corpus.spread(corpus.all_posts), corpus.watched)
-    as_term = mentions.term_hits(corpus.tokenize(corpus.all_posts), corpus.watched, [])
+    as_term = terms.counts_per_text(corpus.tokenize(corpus.all_posts), [], only=corpus.watched)
     return (
         corpus.watched.table.toDF("term")
         .unionByName(as_substring.withColumn("substring", F.lit(True)), allowMissingColumns=True)
@@ -58,7 +58,7 @@ def keyword_mentions(spark: SparkSession, data_dir: str, **options) -> DataFrame
 def peak_week_posts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Per watched term: its busiest week, the earliest on a tie, and the posts that used it then."""
     corpus = Corpus(spark, data_dir, **options)
-    hits = store(mentions.term_hits(corpus.tokenized_posts, corpus.watched, ["post_type", "id", "week"])).frame
+    hits = store(terms.counts_per_text(corpus.tokenized_posts, ["post_type", "id", "week"], only=corpus.watched)).frame
     busiest = (
         hits.groupBy("term", "week")
         .agg(F.sum("occurrences").alias("count"))
@@ -79,7 +79,7 @@ def watched_term_threads(
     corpus = Corpus(spark, data_dir, **options)
     texts = posts.on_axis(corpus.all_texts, WeekAxis.strictly_inside(first_year, last_year))
     in_threads = (
-        mentions.term_hits(corpus.tokenize(texts), corpus.watched, ["thread", "is_title"])
+        terms.counts_per_text(corpus.tokenize(texts), ["thread", "is_title"], only=corpus.watched)
         .groupBy("term", "thread")
         .agg(
             F.count("*").alias("texts"),

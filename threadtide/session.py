@@ -6,7 +6,13 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.kryoserializer.buffer.max": "1g",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The jobs add no jars, and an isolated session asks over the network for every class it compiles against.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

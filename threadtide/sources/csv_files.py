@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -35,15 +35,21 @@ def parse_record(record: Column, names: Sequence[str]) -> Column:
     return F.from_csv(record, schema, {**DIALECT, "columnNameOfCorruptRecord": MALFORMED})
 
 
-def read_csv(spark: SparkSession, path: str, names: Sequence[str], line_end: str | None = None) -> DataFrame:
-    """The records of the files under `path`, less their headers, as `parse_record` gives them.
+def _reader(spark: SparkSession, line_end: str | None) -> DataFrameReader:
+    """Line ends are detected per file. Name them if they are CRLF and cells must keep theirs too."""
+    options = {**FILE_OPTIONS, "lineSep": line_end, "multiLine": True, "recursiveFileLookup": True}
+    return spark.read.options(**{name: value for name, value in options.items() if value is not None})
+
+
+def read_by_header(spark: SparkSession, path: str, *, infer_types: bool = False) -> DataFrame:
+    """The files under `path`, which share one header, as text or with types from a pass over them."""
+    return _reader(spark, None).csv(path, inferSchema=infer_types)
 
-    Line ends are detected per file. Name them if they are CRLF and cells must keep theirs too.
-    """
-    options = {**FILE_OPTIONS, "lineSep": line_end, "columnNameOfCorruptRecord": MALFORMED}
-    stated = {name: value for name, value in options.items() if value is not None}
+
+def read_csv(spark: SparkSession, path: str, names: Sequence[str], line_end: str | None = None) -> DataFrame:
+    """The records of the files under `path`, less their headers, as `parse_record` gives them."""
     # If Spark parses only the selected columns, it cannot tell that a record has too many cells.
-    reader = spark.read.options(**stated, multiLine=True, recursiveFileLookup=True, columnPruning=False)
+    reader = _reader(spark, line_end).options(columnNameOfCorruptRecord=MALFORMED, columnPruning=False)
     return reader.schema(text_schema([*names, MALFORMED])).csv(path)
 
 

@@ -1,13 +1,47 @@
 """Bulk dumps: one JSON post per line."""
 
-from collections.abc import Mapping
+import io
+from collections.abc import Iterator, Mapping
 from functools import reduce
+from itertools import islice
 
+import pyarrow as pa
+import zstandard
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadtide.sources import storage
 from threadtide.sources.tables import read_table, spread, spread_partitions, table_path
 
+# Spark decompresses zstd with a window of up to 128 MB. Archives are often packed with up to 2 GB.
+SPARK_ZSTD_WINDOW = 2**27
+LONG_ZSTD_WINDOW = 2**31
+ZSTD_HEADER_BYTES = 18
+LINES_PER_BATCH = 4096
+
+
+def _has_long_window(spark: SparkSession, file: str) -> bool:
+    header = storage.read_start(spark, file, ZSTD_HEADER_BYTES)
+    is_frame = header.startswith(zstandard.FRAME_HEADER)
+    return is_frame and zstandard.get_frame_parameters(header).window_size > SPARK_ZSTD_WINDOW
+
+
+def _long_window_lines(spark: SparkSession, files: list[str]) -> DataFrame:
+    """The lines of zstd files that Spark refuses. As in Spark, one task streams each file."""
+
+    def decompress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["file"].to_pylist()):
+            file_system, path = FileSystem.from_uri(uri)
+            with file_system.open_input_stream(path, compression=None) as packed:
+                decompressor = zstandard.ZstdDecompressor(max_window_size=LONG_ZSTD_WINDOW)
+                text = io.TextIOWrapper(decompressor.stream_reader(packed, read_across_frames=True), "utf-8", "replace")
+                while lines := [line.removesuffix("\n") for line in islice(text, LINES_PER_BATCH)]:
+                    yield pa.record_batch({"value": lines})
+
+    listed = spark.createDataFrame(pa.table({"file": files})).repartitionByRange(len(files), "file")
+    return listed.mapInArrow(decompress, "value string")
+
 
 def read_dump_files(spark: SparkSession, path: str, post_type: str) -> DataFrame:
     """The lines of the files under `path`, plain or compressed (`.zst`, `.gz`).
@@ -15,7 +49,13 @@ def read_dump_files(spark: SparkSession, path: str, post_type: str) -> DataFrame
     `line_id` is unique, and rises within a file, but has gaps. A compressed file is read by one
     task, so the lines of a few such files are dealt out before the costlier parsing.
     """
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
+    text = spark.read.text(str(path), recursiveFileLookup=True)
+    files = text.inputFiles()
+    long_window = {file for file in files if file.endswith(".zst") and _has_long_window(spark, file)}
+    if long_window:
+        others = [storage.path_of(file) for file in files if file not in long_window]
+        text = _long_window_lines(spark, sorted(long_window)).union(spark.read.text(others))
+    lines = text.select(
         F.monotonically_increasing_id().alias("line_id"),
         F.lit(post_type).alias("post_type"),
         F.col("value").alias("line"),

@@ -1,12 +1,14 @@
 """The CSV exports of comments and submissions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from threadtide.functions.json_values import LARGEST_EPOCH
 from threadtide.functions.text import parse_digits
 from threadtide.functions.times import epoch_from_text
 from threadtide.sources import csv_files
+from threadtide.sources.tables import POST_TYPES, SCHEMAS
 
 # The cells of each export, in the order of its files.
 EXPORT_FIELDS = {
@@ -32,10 +34,13 @@ OPTIONAL_CELLS = {
 }
 
 
-def _typed(cells: DataFrame, post_type: str) -> DataFrame:
+def _exported_epoch(post_type: str) -> Column:
     """Comments were exported with epoch seconds, submissions with readable times."""
     created = F.col("created_utc")
-    epoch = parse_digits(created) if post_type == "comments" else epoch_from_text(created)
+    return parse_digits(created) if post_type == "comments" else epoch_from_text(created)
+
+
+def _typed(cells: DataFrame, epoch: Column) -> DataFrame:
     accepted = F.col(csv_files.MALFORMED).isNull() & (epoch <= LARGEST_EPOCH)
     score = parse_digits(F.col("score"), signed=True).try_cast("int")
     return cells.withColumns({"created_utc": F.when(accepted, epoch), "score": score}).drop(csv_files.MALFORMED)
@@ -49,16 +54,25 @@ def parse_records(records: DataFrame, post_type: str) -> DataFrame:
     """
     cells = csv_files.parse_record(F.col("csv_text"), EXPORT_FIELDS[post_type])
     own = records.where(F.col("post_type") == post_type)
-    return _typed(own.select("record_id", F.inline(F.array(cells))), post_type)
+    return _typed(own.select("record_id", F.inline(F.array(cells))), _exported_epoch(post_type))
 
 
 def read_export(spark: SparkSession, path: str, post_type: str, line_end: str | None = None) -> DataFrame:
     """Like `parse_records`, from the CSV files under `path`. `record_id` is unique but has gaps."""
     cells = csv_files.read_csv(spark, path, EXPORT_FIELDS[post_type], line_end)
-    return _typed(cells.select(F.monotonically_increasing_id().alias("record_id"), "*"), post_type)
+    return _typed(cells.select(F.monotonically_increasing_id().alias("record_id"), "*"), _exported_epoch(post_type))
 
 
 def read_archive(spark: SparkSession, path: str, post_type: str) -> DataFrame:
-    """The accepted records of the CSV files under `path`, shaped like the Parquet archive."""
-    accepted = read_export(spark, path, post_type).where(F.col("created_utc").isNotNull())
-    return accepted.withColumn("row_key", F.struct(F.col("record_id").alias("row"))).drop("record_id")
+    """The accepted records of the CSV files under `path`, shaped like the Parquet archive, with `record_id`.
+
+    Columns are taken from the header and times may have either form, so this reads the exports
+    as well as the daily drops. A column that the files lack is null.
+    """
+    names = csv_files.read_by_header(spark, path).columns
+    if "created_utc" not in names:
+        raise ValueError(f"the files under {path} have no header with created_utc")
+    expected = StructType.fromDDL(SCHEMAS[f"forum_{post_type}"]).names
+    absent = {name: F.lit(None).cast("string") for name in expected if name not in names}
+    cells = csv_files.read_csv(spark, path, names).withColumns({**absent, "record_id": F.monotonically_increasing_id()})
+    return _typed(cells, F.coalesce(*map(_exported_epoch, POST_TYPES))).where(F.col("created_utc").isNotNull())

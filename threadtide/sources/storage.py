@@ -5,6 +5,8 @@ Paths go through Hadoop, so they may name any file system that the session can r
 
 import tempfile
 import uuid
+from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -63,10 +65,19 @@ def splits_into(spark: SparkSession, path: str, tasks: int) -> bool:
     return False
 
 
+def path_of(uri: str) -> str:
+    """A file's URI, as `DataFrame.inputFiles` gives it, in the form that readers take."""
+    return unquote(uri)
+
+
+def read_start(spark: SparkSession, uri: str, length: int) -> bytes:
+    """The first `length` bytes of a file."""
+    file_system, location = _locate(spark, path_of(uri))
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(length))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location)
-    try:
+    with closing(file_system.create(location)) as stream:
         stream.write(text.encode("utf-8"))
-    finally:
-        stream.close()

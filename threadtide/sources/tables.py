@@ -46,15 +46,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, path: str, post_type: str) -> DataFrame:
-    """Comments or submissions, with a `row_key` that tells even identical rows apart.
-
-    The key is the row's place in its file, so a retried task gives each row the same key again.
-    """
-    row_key = F.struct(
-        F.col("_metadata.row_index").alias("row"), F.xxhash64("_metadata.file_path").alias("file")
-    )
+    """Comments or submissions. Numbers may be stored in 32 or 64 bits."""
     posts = read_parquet(spark, path, SCHEMAS[f"forum_{post_type}"])
-    return posts.withColumns({"row_key": row_key, "score": F.col("score").try_cast("int")})
+    return posts.withColumn("score", F.col("score").try_cast("int"))
 
 
 def read_word_file(spark: SparkSession, path: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtide.functions.thread_ids import without_prefix
-from threadtide.operators import mentions, posts, series, terms, threads, tokens, zscore
+from threadtide.operators import posts, series, terms, threads, tokens, zscore
 from threadtide.operators.checkpoints import store
 from threadtide.operators.joins import salted_join
 from threadtide.operators.zscore import SignalRule
@@ -19,6 +19,7 @@ from threadtide.plans.term_series import PEAK_RULE
 from threadtide.sources import storage, tables
 from threadtide.sources.upsert_table import UpsertTable
 from threadtide.streaming import runner
+from threadtide.streaming.runner import CATCH_UP, Pace
 
 WEEKLY_COUNTS = "week int, term string, occurrences bigint"
 THREAD_TALLY = "term string, thread string, week int, occurrences bigint, comment_rows bigint"
@@ -36,20 +37,20 @@ def _adding(*amounts: str) -> Callable[[DataFrame], DataFrame]:
 
 
 def _follow_comments(
-    corpus: Corpus, output_dir: str, name: str, files_per_batch: int | None, handle: Callable[[DataFrame, int], None]
+    corpus: Corpus, output_dir: str, name: str, pace: Pace, handle: Callable[[DataFrame, int], None]
 ) -> None:
     """Call `handle` with each batch of new comments, tokenised and with `thread` and `week`."""
-    arriving = tables.stream_table(corpus.spark, corpus.path("comments"), "forum_comments", files_per_batch)
+    arriving = tables.stream_table(corpus.spark, corpus.path("comments"), "forum_comments", pace.files_per_batch)
     texts = posts.on_axis(arriving, corpus.axis).select(
         without_prefix(F.col("link_id")).alias("thread"), "week", F.col("body").alias("text")
     )
     runner.run_batches(
-        texts, output_dir, name, lambda rows, batch: handle(tokens.tokenize(rows, corpus.stop_words), batch)
+        texts, output_dir, name, pace, lambda rows, batch: handle(tokens.tokenize(rows, corpus.stop_words), batch)
     )
 
 
 def stream_weekly_term_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None, **options
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP, **options
 ) -> DataFrame:
     """Keep the table `weekly_counts` up to date as comments arrive, without recounting the archive."""
     corpus, output_dir = Corpus(spark, data_dir, **options), storage.output_folder(spark, output_dir)
@@ -58,12 +59,12 @@ def stream_weekly_term_counts(
     def add(tokenized: DataFrame, batch: int) -> None:
         table.upsert(terms.occurrences(tokenized, ["week"]).withColumn("occurrences", F.lit(1)), batch)
 
-    _follow_comments(corpus, output_dir, "weekly_counts", files_per_batch, add)
+    _follow_comments(corpus, output_dir, "weekly_counts", pace, add)
     return table.read()
 
 
 def stream_watchlist_threads(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None, **options
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP, **options
 ) -> DataFrame:
     """Keep the table `watchlist_threads`: watched terms tallied per thread and week.
 
@@ -73,10 +74,10 @@ def stream_watchlist_threads(
     table = UpsertTable(spark, f"{output_dir}/watchlist_threads", THREAD_TALLY, _adding("occurrences", "comment_rows"))
 
     def add(tokenized: DataFrame, batch: int) -> None:
-        hits = mentions.term_hits(tokenized, corpus.watched, ["thread", "week"])
+        hits = terms.counts_per_text(tokenized, ["thread", "week"], only=corpus.watched)
         table.upsert(hits.withColumn("comment_rows", F.lit(1)), batch)
 
-    _follow_comments(corpus, output_dir, "watchlist_threads", files_per_batch, add)
+    _follow_comments(corpus, output_dir, "watchlist_threads", pace, add)
     tally = table.read()
     titles = threads.least_per_thread(corpus.submissions, "title")
     return salted_join(tally, titles, "thread", "left").select(*tally.columns, "title")
@@ -92,7 +93,7 @@ def stream_burst_alerts(
     output_dir: str | None = None,
     *,
     rule: SignalRule = PEAK_RULE,
-    files_per_batch: int | None = None,
+    pace: Pace = CATCH_UP,
     **options,
 ) -> DataFrame:
     """Keep the table `alerts`: the weeks in which a watched term leaves its smoothed baseline.
@@ -110,8 +111,8 @@ def stream_burst_alerts(
         counts.upsert(added, batch)
 
         touched = added.select("term").distinct()
-        histories = series.histories(counts.read().join(touched, "term", "left_semi"), min_total=1)
-        peaks = zscore.peaks(series.to_series(histories, corpus.axis), corpus.axis, rule)
+        changed = series.from_counts(counts.read().join(touched, "term", "left_semi"), corpus.axis)
+        peaks = zscore.peaks(changed, corpus.axis, rule)
         current = (
             peaks.select("term", F.struct("week", "x", "baseline").alias("alert"))
             .unionByName(touched, allowMissingColumns=True)
@@ -120,5 +121,5 @@ def stream_burst_alerts(
         )
         alerts.upsert(current, batch)
 
-    _follow_comments(corpus, output_dir, "alerts", files_per_batch, judge)
+    _follow_comments(corpus, output_dir, "alerts", pace, judge)
     return alerts.read().select("term", F.inline("alerts"))

@@ -11,13 +11,14 @@ from threadtide.sources import csv_files, drops, storage, tables
 from threadtide.sources.fields import field_names, load_schemas
 from threadtide.sources.upsert_table import UpsertTable
 from threadtide.streaming import runner
+from threadtide.streaming.runner import CATCH_UP, Pace
 
 LATEST_STATE = """post_type string, id string, feed_id bigint, forum string, author string, text string,
     score int, retrieved_on bigint, deliveries bigint"""
 
 
-def _arriving(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
-    return tables.stream_table(spark, tables.table_path(data_dir, "post_feed"), "post_feed", files_per_batch)
+def _arriving(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+    return tables.stream_table(spark, tables.table_path(data_dir, "post_feed"), "post_feed", pace.files_per_batch)
 
 
 def stream_daily_ingest(
@@ -27,7 +28,7 @@ def stream_daily_ingest(
     *,
     forum: str = DEFAULT_FORUM,
     schema_path: str | None = None,
-    files_per_batch: int | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Append arriving posts, fitted to their schemas, to the CSV folder of the day they were created.
 
@@ -35,13 +36,13 @@ def stream_daily_ingest(
     batch is complete, so reading the folders back gives every delivery exactly once.
     """
     output_dir, schemas = storage.output_folder(spark, output_dir), load_schemas(spark, data_dir, schema_path)
-    records = raw_posts.daily_records(_arriving(spark, data_dir, files_per_batch), schemas, forum)
+    records = raw_posts.daily_records(_arriving(spark, data_dir, pace), schemas, forum)
     headers = {post_type: field_names(schema) for post_type, schema in schemas.items()}
 
     def start(post_type: str, names: list[str]):
         rows = drops.as_csv_rows(records, post_type, names, "feed_id", *drops.PARTS)
         writer = rows.writeStream.format("csv").options(**csv_files.FILE_OPTIONS).partitionBy(*drops.PARTS)
-        return runner.resumable(writer, output_dir, post_type).start(f"{output_dir}/{post_type}")
+        return runner.resumable(writer, output_dir, post_type, pace).start(f"{output_dir}/{post_type}")
 
     runner.finish(*(start(post_type, names) for post_type, names in headers.items()))
     written = [drops.read_drops(spark, output_dir, post_type, names, "feed_id") for post_type, names in headers.items()]
@@ -51,7 +52,7 @@ def stream_daily_ingest(
 
 
 def stream_latest_posts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the table `latest_posts`, with every post's newest state, as deliveries arrive in any order."""
     output_dir = storage.output_folder(spark, output_dir)
@@ -66,6 +67,6 @@ def stream_latest_posts(
         states = versions.delivered(feed).drop("link_id", "created_utc")
         table.upsert(states.withColumn("deliveries", F.lit(1)), batch)
 
-    feed = _arriving(spark, data_dir, files_per_batch)
-    runner.run_batches(feed, output_dir, "latest_posts", upsert)
+    feed = _arriving(spark, data_dir, pace)
+    runner.run_batches(feed, output_dir, "latest_posts", pace, upsert)
     return table.read()

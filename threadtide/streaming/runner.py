@@ -1,32 +1,55 @@
-"""Running a stream over the files that have arrived, then stopping.
+"""Running a stream so that it can be stopped and started again.
 
 Progress is kept beside the job's results. A later run with the same output folder, whether the
 last one ended or was stopped, goes on with the files that are not yet in those results.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from threadtide.sources.tables import spread_partitions
 
+POLL_SECONDS = 1
 
-def resumable(writer: DataStreamWriter, output_dir: str, name: str) -> DataStreamWriter:
-    return writer.option("checkpointLocation", f"{output_dir}/progress/{name}").trigger(availableNow=True)
+
+@dataclass(frozen=True)
+class Pace:
+    """How a stream takes its input.
+
+    files_per_batch: at most so many files in one batch; by default all that are waiting
+    every: keep running, and look for files at this interval, such as "10 minutes"; by default
+        the stream ends once it has processed what was there when it started
+    """
+
+    files_per_batch: int | None = None
+    every: str | None = None
+
+
+CATCH_UP = Pace()
+
+
+def resumable(writer: DataStreamWriter, output_dir: str, name: str, pace: Pace) -> DataStreamWriter:
+    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+    return writer.option("checkpointLocation", f"{output_dir}/progress/{name}").trigger(**trigger)
 
 
 def finish(*queries: StreamingQuery) -> None:
     """Wait for all queries. If one fails, stop the others and raise its error."""
+    running = list(queries)
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running:
+            running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
     finally:
-        for query in queries:
+        for query in running:
             query.stop()
 
 
-def run_batches(stream: DataFrame, output_dir: str, name: str, handle: Callable[[DataFrame, int], None]) -> None:
+def run_batches(
+    stream: DataFrame, output_dir: str, name: str, pace: Pace, handle: Callable[[DataFrame, int], None]
+) -> None:
     """Call `handle(rows, batch number)` per batch. After a stop, the last batch may come again."""
     writer = stream.writeStream.foreachBatch(lambda rows, batch: handle(spread_partitions(rows), batch))
-    finish(resumable(writer, output_dir, name).start())
+    finish(resumable(writer, output_dir, name, pace).start())
