@@ -24,4 +24,16 @@ def test_the_result_is_shown_by_default(awkward_forum, capsys):
 def test_help_says_what_every_job_does(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
-    assert "top_authors: The most active authors" in capsys.readouterr().out
+    assert "top_authors The most active authors" in " ".join(capsys.readouterr().out.split())
+
+
+def test_help_for_a_job_lists_its_own_options_and_those_of_the_archive(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["top_authors", "--help"])
+    assert {"limit=25", "start_year=2013"} <= set(capsys.readouterr().out.split())
+
+
+def test_an_unknown_option_is_refused_before_anything_runs(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["top_authors", "nowhere", "limt=3"])
+    assert "one of: limit," in capsys.readouterr().err

@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from threadtide import plans, streaming
+from threadtide.plans.corpus import Corpus
 from threadtide.session import session_builder
 
 Job = Callable[..., DataFrame]
@@ -34,42 +35,62 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
-def _option(text: str) -> tuple[str, object]:
-    name, separator, value = text.partition("=")
-    if not separator:
-        raise argparse.ArgumentTypeError(f"expected option=value, not {text!r}")
+def _defaults(job: Callable) -> dict[str, object]:
+    """The job's options with their defaults. A job that takes `**options` hands them to `Corpus`."""
+    defaults = {}
+    for name, parameter in inspect.signature(job).parameters.items():
+        if parameter.kind is parameter.VAR_KEYWORD:
+            defaults |= _defaults(Corpus)
+        elif parameter.default is not parameter.empty:
+            defaults[name] = parameter.default
+    return defaults
+
+
+def _value(text: str, default: object) -> object:
+    """JSON or plain text. An object given for a rule changes just those fields of the default rule."""
+    if isinstance(default, str):
+        return text
     try:
-        return name, json.loads(value)
+        value = json.loads(text)
     except json.JSONDecodeError:
-        return name, value
+        return text
+    return dataclasses.replace(default, **value) if dataclasses.is_dataclass(default) else value
 
 
-def _with_rules(job: Job, options: dict[str, object]) -> dict[str, object]:
-    """A JSON object given for a rule changes just those fields of the job's default rule."""
-    rules = {
-        name: dataclasses.replace(parameter.default, **options[name])
-        for name, parameter in inspect.signature(job).parameters.items()
-        if name in options and dataclasses.is_dataclass(parameter.default)
-    }
-    return options | rules
+def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="threadtide")
+    commands = parser.add_subparsers(dest="job", metavar="job", required=True)
+    for name, job in sorted(jobs.items()):
+        description = inspect.getdoc(job)
+        options = "\n".join(f"  {option}={default}" for option, default in _defaults(job).items())
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            usage="%(prog)s data_dir [option=value ...] [--save PATH]",
+            epilog=f"job options, as JSON or plain text, and their defaults:\n{options}",
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        command.add_argument("data_dir", help="folder that holds the input tables")
+        command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
+    return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     jobs = all_jobs()
-    listing = "\n".join(f"  {name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in sorted(jobs.items()))
-    parser = argparse.ArgumentParser(
-        prog="threadtide", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
-    )
-    parser.add_argument("job", choices=jobs, metavar="job")
-    parser.add_argument("data_dir", help="folder that holds the input tables")
-    parser.add_argument("options", nargs="*", type=_option, metavar="option=value", help="values are JSON or text")
-    parser.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder, not the screen")
-    arguments = parser.parse_intermixed_args(argv)
+    parser = _parser(jobs)
+    arguments, assignments = parser.parse_known_args(argv)
+    job = jobs[arguments.job]
+    defaults, options = _defaults(job), {}
+    for assignment in assignments:
+        name, separator, text = assignment.partition("=")
+        if not separator or name not in defaults:
+            parser.error(f"{assignment!r} is not option=value with one of: {', '.join(defaults)}")
+        options[name] = _value(text, defaults[name])
 
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("threadtide").setLevel(logging.INFO)
-    job, spark = jobs[arguments.job], session_builder(arguments.job).getOrCreate()
-    result = job(spark, arguments.data_dir, **_with_rules(job, dict(arguments.options)))
+    result = job(session_builder(arguments.job).getOrCreate(), arguments.data_dir, **options)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 # One fit alone leaves cores idle between its iterations.
 PARALLEL_FITS = 5
 # A corpus of up to so many documents is too small to share out, and is fitted from several starts instead.
-SMALL_CORPUS = 5_000
+SMALL_CORPUS = 1_000
 STARTS = 4
 
 
