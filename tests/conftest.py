@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests import forums
-from threadtide import limits
+from threadtide.scaling import limits
 from threadtide.session import session_builder
 
 

@@ -12,7 +12,7 @@ import pytest
 from tests import forums
 from tests.comparing import run_folders, run_sql
 from tests.plain_ingest import csv_rows
-from threadtide.operators.features import vectorize
+from threadtide.operators.mining.features import vectorize
 from threadtide.plans import corpus_sql, keywords, models, texts_sql
 
 THEMES = ("bird", "fish", "tree")

@@ -10,12 +10,9 @@ from pyspark.sql import functions as F
 
 from tests import forums
 from tests.comparing import assert_matches_sql, assert_same_rows
-from threadtide.operators import ranking
-from threadtide.operators.checkpoints import store
-from threadtide.operators.components import connected_components
-from threadtide.operators.joins import lookup_join, salted_join
-from threadtide.operators.lookups import look_up
-from threadtide.operators.signature_join import SignatureJoin
+from threadtide import storage
+from threadtide.operators.mining.components import connected_components
+from threadtide.operators.mining.signature_join import SignatureJoin
 from threadtide.plans import (
     archive,
     keywords,
@@ -27,7 +24,10 @@ from threadtide.plans import (
     texts,
     trends,
 )
-from threadtide.sources import storage
+from threadtide.scaling import ranking
+from threadtide.scaling.checkpoints import store
+from threadtide.scaling.joins import lookup_join, salted_join
+from threadtide.scaling.lookups import look_up
 
 
 @pytest.fixture

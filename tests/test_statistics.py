@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tests.comparing import run_sql
 from threadtide.functions.distributions import chi_squared_tail
 from threadtide.functions.times import WeekAxis
-from threadtide.operators import decomposition, power_transforms, residuals, stationarity
+from threadtide.operators.diagnostics import power_transforms, residuals, stationarity
+from threadtide.operators.timeseries import decomposition
 from threadtide.plans import term_series, term_series_sql, term_statistics
 
 NORMAL = NormalDist()

@@ -118,10 +118,10 @@ def test_late_comments_withdraw_an_alert_and_leave_other_terms_alone(spark, tmp_
 
 
 def test_upsert_table_folds_batches_and_ignores_replays_and_unfinished_writes(spark, tmp_path):
-    def add_up(rows):
-        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+    def add_up(rows, keys):
+        return rows.groupBy(*keys).agg(F.sum("n").alias("n"))
 
-    table = UpsertTable(spark, str(tmp_path), "id bigint, n bigint", add_up)
+    table = UpsertTable(spark, str(tmp_path), "id bigint, n bigint", ["id"], add_up)
     assert table.read().count() == 0
     unfinished = tmp_path / "000000002-000000002-deadbeef"
     unfinished.mkdir()
@@ -133,3 +133,18 @@ def test_upsert_table_folds_batches_and_ignores_replays_and_unfinished_writes(sp
         table.upsert(spark.range(batch + 1, numPartitions=1).withColumn("n", F.lit(1)), batch)
     assert_same_rows(table.read(), [(key, batches - key) for key in range(batches)])
     assert (table.last_batch(), len(table.superseded())) == (batches - 1, FOLD_EVERY - 1)
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "spares_unchanged_rows"), [(2**20, True), (0, False)])
+def test_upsert_table_reads_the_same_whether_few_or_many_keys_changed(
+    spark, tmp_path, capsys, broadcast_bytes, spares_unchanged_rows
+):
+    session = spark.newSession()
+    session.conf.set("spark.threadtide.broadcastBytes", broadcast_bytes)
+    table = comments.weekly_counts_table(session, str(tmp_path))
+    for batch, rows in enumerate(([(1, "owl", 2), (2, "owl", 5)], [(1, "owl", 1), (1, "elm", 1)])):
+        table.upsert(session.createDataFrame(rows, table.schema), batch)
+    read = table.read()
+    read.explain()
+    assert ("LeftAnti" in capsys.readouterr().out) == spares_unchanged_rows
+    assert_same_rows(read, [(1, "owl", 3), (2, "owl", 5), (1, "elm", 1)])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from threadtide.functions import text
-from threadtide.operators.stages import TermLister, WordFilter, WordSplitter
+from threadtide.operators.text.stages import TermLister, WordFilter, WordSplitter
 
 
 def _value(spark, column):

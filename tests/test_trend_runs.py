@@ -7,7 +7,7 @@ import pytest
 from tests import forums
 from tests.comparing import assert_matches_sql, assert_same_rows, last_report, rows_of, run_folders, run_sql
 from tests.plain_ingest import csv_rows, utc
-from threadtide.operators import threads
+from threadtide.operators.forum import threads
 from threadtide.plans import term_counts, term_counts_sql, texts, trends, trends_sql, watchlist
 from threadtide.sources.exports import EXPORT_FIELDS
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from threadtide import plans, streaming
 from threadtide.plans.corpus import Corpus
-from threadtide.session import session_builder
+from threadtide.session import session_builder, size_shuffles
 
 Job = Callable[..., DataFrame]
 
@@ -90,7 +90,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("threadtide").setLevel(logging.INFO)
-    result = job(session_builder(arguments.job).getOrCreate(), arguments.data_dir, **options)
+    spark = session_builder(arguments.job).getOrCreate()
+    size_shuffles(spark, arguments.data_dir)
+    result = job(spark, arguments.data_dir, **options)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:

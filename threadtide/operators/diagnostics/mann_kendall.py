@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtide.operators.series_batches import apply_step
+from threadtide.operators.timeseries.series_batches import apply_step
 
 # Two-sided 5% point of the standard normal distribution.
 SIGNIFICANT_Z = 1.959964

@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtide.operators.residuals import NEGLIGIBLE
-from threadtide.operators.series_batches import apply_step
+from threadtide.operators.diagnostics.residuals import NEGLIGIBLE
+from threadtide.operators.timeseries.series_batches import apply_step
 
 # Box-Cox needs positive values, so residuals are shifted until their least is this.
 LEAST_SHIFTED = 0.001

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtide.functions.distributions import chi_squared_tail, normal_quantile, normal_tail, polynomial
-from threadtide.operators.series import in_week_order, whole_term
+from threadtide.operators.timeseries.series import in_week_order, whole_term
 
 # Residuals closer than this to zero, or to each other, differ only by float noise.
 NEGLIGIBLE = 1e-9

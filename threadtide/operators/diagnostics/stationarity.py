@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtide.functions.distributions import normal_tail, polynomial
-from threadtide.operators.series_batches import apply_step
+from threadtide.operators.timeseries.series_batches import apply_step
 
 # MacKinnon (1994), one series with a constant: polynomials in the statistic that give the normal
 # quantile of its p-value, below and above the switch, and the range in which they hold.

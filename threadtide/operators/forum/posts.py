@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from threadtide.functions.thread_ids import last_piece, without_prefix
 from threadtide.functions.times import WeekAxis
-from threadtide.operators.joins import lookup_join
-from threadtide.operators.ranking import top_per_group
+from threadtide.scaling.joins import lookup_join
+from threadtide.scaling.ranking import top_per_group
 
 _SHARED = ("id", "created_utc", "author", "score")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from threadtide.functions.text import parse_digits
 from threadtide.functions.times import utc_date
-from threadtide.operators.ranking import top_overall
+from threadtide.scaling.ranking import top_overall
 
 
 def column_fill(table: DataFrame) -> DataFrame:

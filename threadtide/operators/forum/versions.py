@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtide.functions.json_values import exact_integer, exact_string
-from threadtide.operators.raw_posts import dated_posts, field
+from threadtide.operators.forum.raw_posts import dated_posts, field
 
 
 def delivered(feed: DataFrame, forum: str | None = None) -> DataFrame:

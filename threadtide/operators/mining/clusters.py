@@ -10,8 +10,8 @@ from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtide.operators.features import Features
-from threadtide.operators.model_fits import best_fit, in_parallel
+from threadtide.operators.mining.features import Features
+from threadtide.operators.mining.model_fits import best_fit, in_parallel
 
 # Every task sends dense sums of all centres in each iteration, so it should have this many documents.
 MIN_DOCUMENTS_PER_TASK = 3_000

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadtide.operators.checkpoints import Stored, store
-from threadtide.operators.joins import lookup_join
+from threadtide.scaling.checkpoints import Stored, store
+from threadtide.scaling.joins import lookup_join
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.ml.feature import IDF, CountVectorizer, HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtide.operators.checkpoints import Stored, store
-from threadtide.operators.ranking import with_place
+from threadtide.scaling.checkpoints import Stored, store
+from threadtide.scaling.ranking import with_place
 
 # Bounds the size of a fitted model, which MLlib holds whole and sends to every executor.
 MAX_FEATURES = 2**18

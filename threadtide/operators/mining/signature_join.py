@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtide.functions.arrays import computed_once, total
-from threadtide.limits import TILE_ROWS
-from threadtide.operators.checkpoints import Stored, store
-from threadtide.operators.joins import lookup_join
+from threadtide.scaling.checkpoints import Stored, store
+from threadtide.scaling.joins import lookup_join
+from threadtide.scaling.limits import TILE_ROWS
 
 # Vectors with more words than this seek with single words.
 LONG_VECTOR = 48

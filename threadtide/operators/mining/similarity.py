@@ -8,12 +8,12 @@ profiles are compared, by `signature_join`, so any number of copies costs as muc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadtide.limits import TILE_ROWS
-from threadtide.operators.checkpoints import store
-from threadtide.operators.components import connected_components
-from threadtide.operators.joins import lookup_join
-from threadtide.operators.signature_join import SignatureJoin, cosine
-from threadtide.operators.tallies import where_not_empty
+from threadtide.operators.mining.components import connected_components
+from threadtide.operators.mining.signature_join import SignatureJoin, cosine
+from threadtide.operators.text.tallies import where_not_empty
+from threadtide.scaling.checkpoints import store
+from threadtide.scaling.joins import lookup_join
+from threadtide.scaling.limits import TILE_ROWS
 
 
 def _members(weighed: DataFrame) -> DataFrame:

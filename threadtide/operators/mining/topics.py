@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtide.functions.arrays import computed_once
-from threadtide.operators.features import Features
-from threadtide.operators.joins import lookup_join
-from threadtide.operators.model_fits import best_fit
-from threadtide.operators.ranking import top_per_group
+from threadtide.operators.mining.features import Features
+from threadtide.operators.mining.model_fits import best_fit
+from threadtide.scaling.joins import lookup_join
+from threadtide.scaling.ranking import top_per_group
 
 # An online iteration reads this share of the corpus, but at least so many documents.
 BATCH_SHARE = 0.05

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtide.functions.arrays import computed_once, constant
-from threadtide.operators.word_lists import WordList
+from threadtide.operators.text.word_lists import WordList
 
 
 def substring_hits(texts: DataFrame, keywords: WordList) -> DataFrame:

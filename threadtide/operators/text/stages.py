@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtide.functions.text import clean_words, ngrams
-from threadtide.operators.tokens import TokenRule
+from threadtide.operators.text.tokens import TokenRule
 
 
 class _ColumnStage(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from threadtide.functions.text import ngram_at, ngrams
 from threadtide.functions.times import WeekAxis
-from threadtide.operators.ranking import top_overall
-from threadtide.operators.tallies import greatest_first, side_by_side, with_tally
-from threadtide.operators.word_lists import WordList
+from threadtide.operators.text.tallies import greatest_first, side_by_side, with_tally
+from threadtide.operators.text.word_lists import WordList
+from threadtide.scaling.ranking import top_overall
 
 # A frequent-items sketch miscounts by at most this many times the stream's length over the
 # number of items it tracks.

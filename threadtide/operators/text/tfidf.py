@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtide.functions.arrays import total
-from threadtide.limits import BROADCAST_BYTES
-from threadtide.operators.checkpoints import store
-from threadtide.operators.joins import lookup_join
-from threadtide.operators.lookups import look_up
-from threadtide.operators.ranking import top_overall, top_per_group
-from threadtide.operators.tallies import greatest_first, side_by_side, with_tally
+from threadtide.operators.text.tallies import greatest_first, side_by_side, with_tally
+from threadtide.scaling.checkpoints import store
+from threadtide.scaling.joins import lookup_join
+from threadtide.scaling.limits import BROADCAST_BYTES
+from threadtide.scaling.lookups import look_up
+from threadtide.scaling.ranking import top_overall, top_per_group
 
 HASH_SLOTS = 2**18
 # Generous for a row of word and frequency; decides how many common words are set aside to broadcast.

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtide.functions import text
-from threadtide.operators.lookups import look_up
-from threadtide.operators.word_lists import WordList
+from threadtide.operators.text.word_lists import WordList
+from threadtide.scaling.lookups import look_up
 
 # The token given to a text that has none, where every text must be represented.
 PLACEHOLDER = "none"

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtide.operators import terms
-from threadtide.operators.checkpoints import Stored, store
-from threadtide.operators.joins import lookup_join
-from threadtide.operators.lookups import look_up
-from threadtide.operators.ranking import with_place
-from threadtide.operators.tallies import with_tally
+from threadtide.operators.text import terms
+from threadtide.operators.text.tallies import with_tally
+from threadtide.scaling.checkpoints import Stored, store
+from threadtide.scaling.joins import lookup_join
+from threadtide.scaling.lookups import look_up
+from threadtide.scaling.ranking import with_place
 
 MAX_TERMS = 2**20
 MIN_WEEKS = 10

@@ -5,10 +5,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtide.limits import INLINE_WORDS
-from threadtide.operators.checkpoints import Stored, store
-from threadtide.operators.joins import lookup_join
-from threadtide.operators.lookups import look_up
+from threadtide.scaling.checkpoints import Stored, store
+from threadtide.scaling.joins import lookup_join
+from threadtide.scaling.limits import INLINE_WORDS
+from threadtide.scaling.lookups import look_up
 
 
 class WordList:

@@ -7,10 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtide.limits import TILE_ROWS
-from threadtide.operators.checkpoints import store
-from threadtide.operators.series_batches import to_column, to_matrix
-from threadtide.operators.word_lists import WordList
+from threadtide.operators.text.word_lists import WordList
+from threadtide.operators.timeseries.series_batches import to_column, to_matrix
+from threadtide.scaling.checkpoints import store
+from threadtide.scaling.limits import TILE_ROWS
 
 _RESULT = pa.schema([("term", pa.string()), ("other_term", pa.string()), ("correlation", pa.float64())])
 

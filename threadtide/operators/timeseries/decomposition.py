@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtide.functions.times import WeekAxis
-from threadtide.operators.series import in_week_order, so_far, to_weekly, whole_term
+from threadtide.operators.timeseries.series import in_week_order, so_far, to_weekly, whole_term
 
 PERIOD = 52
 MODELS = ("additive", "multiplicative")

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtide.functions.times import WeekAxis
-from threadtide.operators.series import unnest
-from threadtide.operators.series_batches import apply_step
+from threadtide.operators.timeseries.series import unnest
+from threadtide.operators.timeseries.series_batches import apply_step
 
 
 def _autocorrelations(counts: np.ndarray, max_lag: int) -> np.ndarray:

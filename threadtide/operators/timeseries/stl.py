@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtide.functions.times import WeekAxis
-from threadtide.operators.series import to_weekly
-from threadtide.operators.series_batches import apply_step
+from threadtide.operators.timeseries.series import to_weekly
+from threadtide.operators.timeseries.series_batches import apply_step
 
 
 def _odd_at_least(value: float) -> int:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from threadtide.functions.arrays import sorted_structs
 from threadtide.functions.times import utc_date
-from threadtide.operators.checkpoints import Stored
-from threadtide.operators.joins import salted_join
-from threadtide.operators.ranking import with_place
-from threadtide.operators.threads import least_per_thread
+from threadtide.operators.forum.threads import least_per_thread
+from threadtide.scaling.checkpoints import Stored
+from threadtide.scaling.joins import salted_join
+from threadtide.scaling.ranking import with_place
 
 
 def week_dates(posts: DataFrame) -> DataFrame:

@@ -1 +1,5 @@
-"""Batch jobs and reports. Each takes a session and a data folder and returns a DataFrame."""
+"""Batch jobs and reports. Each takes a session and a data folder and returns a DataFrame.
+
+Further keyword `options` go to `corpus.Corpus`: other input paths, years, sampling. In every ranking,
+`place` counts from 1 and ties are settled in code point order.
+"""

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtide.functions.times import utc_date
-from threadtide.operators import profile, threads
-from threadtide.operators.checkpoints import store
+from threadtide.operators.forum import profile, threads
 from threadtide.plans.corpus import Corpus
+from threadtide.scaling.checkpoints import store
 from threadtide.sources.tables import read_parquet
 
 
@@ -22,20 +22,29 @@ def _per_post_type(
 
 
 def column_fill_profile(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Rows and non-null values for every column that the two archive tables have."""
+    """Rows and non-null values for every column that the two archive tables have.
+
+    Columns: post_type, column_name, row_count, non_null
+    """
     corpus = Corpus(spark, data_dir, **options)
     comments, submissions = (read_parquet(spark, corpus.path(kind)) for kind in ("comments", "submissions"))
     return _per_post_type(profile.column_fill, comments, submissions)
 
 
 def top_authors(spark: SparkSession, data_dir: str, *, limit: int = 25, **options) -> DataFrame:
-    """The most active authors of comments and of submissions."""
+    """The most active authors of comments and of submissions.
+
+    Columns: post_type, place, author, posts
+    """
     corpus = Corpus(spark, data_dir, **options)
     return _per_post_type(lambda table: profile.top_authors(table, limit), corpus.comments, corpus.submissions)
 
 
 def flair_frequency(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The submission categories in use, exactly as spelled, with their volume and votes."""
+    """The submission categories in use, exactly as spelled, with their volume and votes.
+
+    Columns: link_flair_css_class, link_flair_text, submission_rows, threads, total_score
+    """
     submissions = Corpus(spark, data_dir, **options).submissions
     return submissions.groupBy("link_flair_css_class", "link_flair_text").agg(
         F.count("*").alias("submission_rows"),
@@ -47,8 +56,10 @@ def flair_frequency(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 def posting_activity(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Posts per calendar day and month, quiet periods included.
 
-    Posts of one second count once, which removes refetches. A comment needs an author to count,
-    and a submission a title.
+    Posts of one second count once, which removes refetches. A comment needs an author to count, and a
+    submission a title.
+
+    Columns: post_type, grain, period_start, posts
     """
     corpus = Corpus(spark, data_dir, **options)
     posts = _per_post_type(
@@ -61,12 +72,20 @@ def posting_activity(spark: SparkSession, data_dir: str, **options) -> DataFrame
 
 
 def subscriber_growth(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The forum's membership by month; a counter that is not a number counts as 0."""
+    """The forum's membership by month; a counter that is not a number counts as 0.
+
+    Each month has the greatest count seen on its submissions, or null if it has none.
+
+    Columns: month_start, subscribers
+    """
     return profile.members_per_month(Corpus(spark, data_dir, **options).submissions)
 
 
 def weekly_post_volume(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Posts and authors per week, with the week's label date and earliest post."""
+    """Posts and authors per week, with the week's label date and earliest post.
+
+    Columns: week, converted_week, first_created, comment_rows, submission_rows, authors
+    """
     corpus = Corpus(spark, data_dir, **options)
     is_comment = F.col("post_type") == "comments"
     return corpus.posts.groupBy("week").agg(
@@ -79,7 +98,10 @@ def weekly_post_volume(spark: SparkSession, data_dir: str, **options) -> DataFra
 
 
 def daily_text_volume(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Bodies, selftexts and titles per calendar day over the whole archive, with the day's earliest."""
+    """Bodies, selftexts and titles per calendar day over the whole archive, with the day's earliest.
+
+    Columns: day, first_created, texts, titles
+    """
     texts = Corpus(spark, data_dir, **options).all_texts
     return texts.groupBy(utc_date(F.col("created_utc")).alias("day")).agg(
         F.timestamp_seconds(F.min("created_utc")).alias("first_created"),
@@ -89,30 +111,49 @@ def daily_text_volume(spark: SparkSession, data_dir: str, **options) -> DataFram
 
 
 def comments_with_titles(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Every comment with its thread's title and permalink, or unmatched if the submission is missing."""
+    """Every comment with its thread's title and permalink, or unmatched if the submission is missing.
+
+    A comment appears once for each distinct title and permalink that its submission was fetched with.
+
+    Columns: id, thread, created_utc, author, body, title, permalink, matched
+    """
     corpus = Corpus(spark, data_dir, **options)
     titled = threads.with_titles(corpus.comments, corpus.submissions)
     return titled.select("id", "thread", "created_utc", "author", "body", "title", "permalink", "matched")
 
 
 def busiest_threads(spark: SparkSession, data_dir: str, *, limit: int = 25, **options) -> DataFrame:
-    """The threads with the most comments, with their titles."""
+    """The threads with the most comments, with their titles.
+
+    Columns: place, thread, title, comment_rows
+    """
     corpus = Corpus(spark, data_dir, **options)
     return threads.busiest(corpus.comments, corpus.submissions, limit)
 
 
 def orphan_threads(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Threads that have comments but no submission, and so are lost to reports that need a title."""
+    """Threads that have comments but no submission, and so are lost to reports that need a title.
+
+    Columns: thread, comment_rows, distinct_comments, first_created, last_created
+    """
     corpus = Corpus(spark, data_dir, **options)
     return threads.orphans(corpus.comments, corpus.submissions)
 
 
 def megathread_submissions(spark: SparkSession, data_dir: str, *, marker: str = "MEGATHREAD", **options) -> DataFrame:
-    """The submissions whose title contains `marker`, and how much discussion each drew."""
+    """The submissions whose title contains `marker`, and how much discussion each drew.
+
+    Columns: id, title, created_utc, distinct_comments, commenters
+    """
     corpus = Corpus(spark, data_dir, **options)
     return threads.discussion_drawn(corpus.comments, corpus.submissions.where(F.col("title").contains(marker)))
 
 
 def thread_heads_and_tails(spark: SparkSession, data_dir: str, *, count: int = 5, **options) -> DataFrame:
-    """How each discussion opens and closes: the ids of its first and last comments."""
+    """How each discussion opens and closes: the ids of its first and last comments.
+
+    A comment that was fetched several times counts once. In a short thread the two lists overlap.
+
+    Columns: thread, distinct_comments, first_ids, last_ids
+    """
     return threads.heads_and_tails(Corpus(spark, data_dir, **options).comments, count)

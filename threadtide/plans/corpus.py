@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtide.functions.times import WeekAxis
-from threadtide.operators import posts, series, terms, tokens
-from threadtide.operators.checkpoints import Stored, store
-from threadtide.operators.tokens import TokenRule
-from threadtide.operators.vocabulary import MIN_TOTAL
-from threadtide.operators.word_lists import WordList
+from threadtide.operators.forum import posts
+from threadtide.operators.text import terms, tokens
+from threadtide.operators.text.tokens import TokenRule
+from threadtide.operators.text.vocabulary import MIN_TOTAL
+from threadtide.operators.text.word_lists import WordList
+from threadtide.operators.timeseries import series
+from threadtide.scaling.checkpoints import Stored, store
 from threadtide.sources import exports, tables
 
 
@@ -19,7 +21,8 @@ from threadtide.sources import exports, tables
 class Corpus:
     """Every job over the archive takes these fields as further keyword options.
 
-    start_year, weeks: posts count from this year on, and term series have this many weeks
+    start_year, weeks: in jobs that work by week and have no `first_year` of their own, posts count
+        from this year on, and term series have this many weeks
     min_total: a term is frequent, and has a series, from this many occurrences
     comments_path, submissions_path: nested folders to read instead of the tables in `data_dir`
     file_format: "parquet", or "csv" for exports with a header and quoted multi-line cells
@@ -102,7 +105,8 @@ class Corpus:
         return self.comments.where(F.col("body").isNotNull()).select("id", F.col("body").alias("text"))
 
     def spread(self, rows: DataFrame, post_type: str = "comments") -> DataFrame:
-        return tables.spread(rows, self.path(post_type))
+        """Deal `rows` out to all cores if the files of `post_type` are too few to occupy them."""
+        return tables.spread(rows, self.path(post_type), splittable=self.file_format == "parquet")
 
     def tokenize(self, texts: DataFrame, rule: TokenRule = tokens.ALL_WORDS, post_type: str = "comments") -> DataFrame:
         """Tokenise `texts`, which stem mostly from the files of `post_type`, on all cores."""

@@ -10,13 +10,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from threadtide.operators import posts, raw_posts
-from threadtide.operators.checkpoints import store
+from threadtide.operators.forum import posts, raw_posts
+from threadtide.scaling.checkpoints import store
 from threadtide.sources import csv_files, exports
 from threadtide.sources.dumps import read_dumps
 from threadtide.sources.fields import load_schemas
 from threadtide.sources.runs import Run
-from threadtide.sources.tables import POST_TYPES, read_table
+from threadtide.sources.tables import POST_TYPES, read_for_parsing
 
 Paths = Mapping[str, str] | None
 
@@ -33,19 +33,33 @@ def _sift(rows: DataFrame, good: Column) -> tuple[DataFrame, Observation]:
 
 
 def dump_line_audit(spark: SparkSession, data_dir: str, *, dump_paths: Paths = None) -> DataFrame:
-    """How many lines are good, undated or unreadable, and which times the good ones cover."""
+    """How many lines are good, undated or unreadable, and which times the good ones cover.
+
+    A line is unreadable unless it is exactly one JSON object, and undated unless its `created_utc` is a
+    number or digits.
+
+    Columns: post_type, status, line_count, first_line_id, first_created, last_created
+    """
     return raw_posts.audit(raw_posts.parse(read_dumps(spark, data_dir, dump_paths), "line", keep_bad=True))
 
 
 def dump_attribute_frequency(spark: SparkSession, data_dir: str, *, dump_paths: Paths = None) -> DataFrame:
-    """Which fields the raw posts carry, how often and in which years, for deciding on a schema."""
+    """Which fields the raw posts carry, how often and in which years, for deciding on a schema.
+
+    `present` counts the posts that have the top-level key, and `filled` those whose value is not null.
+
+    Columns: post_type, attribute, present, filled, first_year, last_year
+    """
     return raw_posts.attribute_frequency(raw_posts.parse(read_dumps(spark, data_dir, dump_paths), "line"))
 
 
 def dump_schema_drift(
     spark: SparkSession, data_dir: str, *, dump_paths: Paths = None, schema_path: str | None = None
 ) -> DataFrame:
-    """Every distinct set of missing and extra fields by which raw posts differ from their schema."""
+    """Every distinct set of missing and extra fields by which raw posts differ from their schema.
+
+    Columns: post_type, missing, extra, line_count, first_line_id
+    """
     objects = raw_posts.parse(read_dumps(spark, data_dir, dump_paths), "line")
     return raw_posts.schema_drift(objects, load_schemas(spark, data_dir, schema_path))
 
@@ -60,7 +74,12 @@ def normalize_dump_job(
 ) -> DataFrame:
     """Rewrite the dumps as uniform JSON lines: the schema's fields, with defaults for absent or null.
 
+    Values keep their JSON types. `defaulted` and `dropped` name the fields that were filled in and left
+    out.
+
     Writes one folder per post type in a new run folder, and reports lines read and rejected.
+
+    Columns: line_id, post_type, doc, defaulted, dropped
     """
     run = Run(spark, "normalize_dump", output_dir)
     lines = raw_posts.parse(read_dumps(spark, data_dir, dump_paths), "line", keep_bad=True)
@@ -81,8 +100,14 @@ def dump_to_csv_job(
 ) -> DataFrame:
     """Export `fields` of the submissions dump, or of the files at `input_path`, as CSV.
 
-    Writes `submissions` in a new run folder and reports lines read and rejected. Returns each
-    exported line's main cells.
+    Times become readable, and null is spelled None. A line is rejected if it is undated or lacks a field
+    other than the few that only newer submissions have.
+
+    Writes `submissions` in a new run folder and reports lines read and rejected. Returns each exported
+    line's main cells.
+
+    Columns: line_id, id, created_utc, author, title, selftext, score, edited, stickied, gilded,
+    forum_subscribers, link_flair_text
     """
     run = Run(spark, "dump_to_csv", output_dir)
     dump = read_dumps(spark, data_dir, input_path and {"submissions": input_path})
@@ -105,8 +130,13 @@ def dump_to_parquet_job(
 ) -> DataFrame:
     """Convert the dumps into typed Parquet tables, and return the fields that both types share.
 
-    Each run writes complete tables to a new run folder, which the other jobs can take as their
-    data folder; it never adds to those of an earlier run. Reports lines read and rejected.
+    A field has the type of its default, and takes that default where it is absent, null or of another kind.
+
+    Each run writes complete tables to a new run folder, which the other jobs can take as their data folder;
+    it never adds to those of an earlier run. Reports lines read and rejected.
+
+    Columns: line_id, post_type, id, author, body, created_utc, retrieved_on, score, gilded, edited,
+    stickied, distinguished
     """
     run, dumps = Run(spark, "dump_to_parquet", output_dir), read_dumps(spark, data_dir, dump_paths)
     summaries, tallies = [], {}
@@ -132,14 +162,20 @@ def load_csv_exports(
 ) -> DataFrame:
     """Both CSV exports as one typed table of posts.
 
-    Reads the table `csv_records`, or the files that `export_paths` names for each post type.
-    Saves `posts` in a new run folder and reports records read and rejected.
+    A record is rejected if it has too few or too many cells, or no valid time, which also removes stray
+    headers.
+
+    Reads the table `csv_records`, or the files that `export_paths` names for each post type. Saves `posts`
+    in a new run folder and reports records read and rejected.
+
+    Columns: record_id, post_type, id, created, author, text, score, link_id
     """
     run = Run(spark, "load_csv_exports", output_dir)
     if export_paths:
         parsed = [exports.read_export(spark, export_paths[kind], kind, line_end) for kind in POST_TYPES]
     else:
-        parsed = [exports.parse_records(read_table(spark, data_dir, "csv_records"), kind) for kind in POST_TYPES]
+        both = read_for_parsing(spark, data_dir, "csv_records")
+        parsed = [exports.parse_records(both, kind) for kind in POST_TYPES]
     records = posts.unify(*parsed, keep=["record_id"])
     accepted, tally = _sift(records, F.col("created_utc").isNotNull())
     loaded = accepted.select("record_id", "post_type", "id", *posts.readable_columns())

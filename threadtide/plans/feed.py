@@ -1,15 +1,16 @@
 """Batch jobs over the delivery feed: dated CSV drops, and the merged table of comments."""
 
 from datetime import date, timedelta
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadtide import storage
 from threadtide.functions.times import as_date, within_days
-from threadtide.operators import raw_posts, versions
-from threadtide.operators.checkpoints import store
-from threadtide.sources import drops, storage, tables
+from threadtide.operators.forum import raw_posts, versions
+from threadtide.scaling.checkpoints import Stored, store
+from threadtide.sources import drops, tables
 from threadtide.sources.fields import Schemas, field_names, load_schemas
 from threadtide.sources.runs import Run
 from threadtide.sources.upsert_table import UpsertTable
@@ -19,22 +20,23 @@ DEFAULT_RUN_DATE = date(2024, 1, 16)
 
 COMMENT_STATE = """id string, link_id string, author string, body string, score int, created_utc bigint,
     retrieved_on bigint, source string, versions bigint, feed_id bigint"""
+LOGGED_DELIVERY = f"{COMMENT_STATE}, batch int"
 # The newest fetch wins; then the feed, as 'feed' sorts after 'archive'. The rest settles any tie.
 COMMENT_PRECEDENCE = ("retrieved_on", "source", "feed_id", "score", "body", "author", "created_utc", "link_id")
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.spread(tables.read_table(spark, data_dir, "post_feed"), tables.table_path(data_dir, "post_feed"))
+def _extract(
+    spark: SparkSession, data_dir: str, schemas: Schemas, forum: str, first: date | None, last: date | None
+) -> Stored:
+    """The records of posts created on those days, parsed once. Its figures are the rows per post type."""
+    records = raw_posts.daily_records(tables.read_for_parsing(spark, data_dir, "post_feed"), schemas, forum)
+    counts = {post_type: F.count_if(F.col("post_type") == post_type) for post_type in schemas}
+    return store(records.where(within_days(F.col("created"), first, last)), **counts)
 
 
-def _extract(
-    feed: DataFrame, schemas: Schemas, forum: str, first: date | None, last: date | None
-) -> tuple[DataFrame, dict[str, int]]:
-    """The records of posts created on those days, parsed once, and their number per post type."""
-    records = raw_posts.daily_records(feed, schemas, forum)
-    records = store(records.where(within_days(F.col("created"), first, last))).frame
-    counts = [F.count_if(F.col("post_type") == post_type).alias(post_type) for post_type in schemas]
-    return records, records.agg(*counts).first().asDict()
+def _cell(name: str, names: list[str]) -> Column:
+    """The cell of that field; null if the schema has no such field."""
+    return F.col("cells")[names.index(name)] if name in names else F.lit(None).cast("string")
 
 
 def daily_extract_job(
@@ -49,15 +51,20 @@ def daily_extract_job(
 ) -> DataFrame:
     """Drop the posts that `forum` got on one UTC day as CSV, fitted to their schemas.
 
+    The day is `days_back` before `run_date`. A post belongs to the day of its creation, whenever it was
+    delivered. `cells` are its schema's fields as text, with defaults for absent ones.
+
     Running it again replaces that day's drop and no other. Reports the rows per post type.
+
+    Columns: feed_id, post_type, folder, cells
     """
     run, schemas = Run(spark, "daily_extract", output_dir), load_schemas(spark, data_dir, schema_path)
     day = as_date(run_date) - timedelta(days=days_back)
-    records, written = _extract(_feed(spark, data_dir), schemas, forum, day, day)
+    records = _extract(spark, data_dir, schemas, forum, day, day)
     for post_type, schema in schemas.items():
-        drops.replace_day(records, run.output_dir, post_type, field_names(schema), day)
-    run.report(day=day.isoformat(), rows_written=written)
-    return drops.with_day_parts(records).select("feed_id", "post_type", drops.folder().alias("folder"), "cells")
+        drops.replace_day(records.frame, run.output_dir, post_type, field_names(schema), day)
+    run.report(day=day.isoformat(), rows_written=records.figures)
+    return drops.with_day_parts(records.frame).select("feed_id", "post_type", drops.folder().alias("folder"), "cells")
 
 
 def daily_extract_backfill(
@@ -72,18 +79,20 @@ def daily_extract_backfill(
 ) -> DataFrame:
     """Write the drop of every day in the feed, or in a range, and account for what each holds.
 
-    All days are written in one pass and each replaces its earlier drop whole, so the job can be
-    stopped and started again at any point. The account is read back from the files.
+    All days are written in one pass and each replaces its earlier drop whole, so the job can be stopped and
+    started again at any point. The account is read back from the files.
+
+    Columns: post_type, day, folder, records, posts, first_created, last_created
     """
     run, schemas = Run(spark, "daily_extract_backfill", output_dir), load_schemas(spark, data_dir, schema_path)
-    records, written = _extract(_feed(spark, data_dir), schemas, forum, as_date(first_day), as_date(last_day))
+    records = _extract(spark, data_dir, schemas, forum, as_date(first_day), as_date(last_day))
     held = []
     for post_type, schema in schemas.items():
         names = field_names(schema)
-        drops.replace_days(records, run.output_dir, post_type, names)
-        cells = {name: F.col("cells")[names.index(name)] for name in ("id", "created_utc")}
+        drops.replace_days(records.frame, run.output_dir, post_type, names)
+        cells = {name: _cell(name, names) for name in ("id", "created_utc")}
         held.append(drops.read_drops(spark, run.output_dir, post_type, names).withColumns(cells))
-    run.report(rows_written=written)
+    run.report(rows_written=records.figures)
 
     created = F.col("created_utc").cast("bigint")
     day = F.make_date(*(F.col(part).cast("int") for part in drops.PARTS))
@@ -101,12 +110,8 @@ def daily_extract_backfill(
 
 def comments_table(spark: SparkSession, output_dir: str) -> UpsertTable:
     """The stored table that `merge_feed_comments` keeps in `output_dir`."""
-    return UpsertTable(
-        spark,
-        f"{output_dir}/comments",
-        COMMENT_STATE,
-        lambda states: versions.newest(states, ["id"], COMMENT_PRECEDENCE, "versions"),
-    )
+    newest = partial(versions.newest, precedence=COMMENT_PRECEDENCE, count="versions")
+    return UpsertTable(spark, f"{output_dir}/comments", COMMENT_STATE, ["id"], newest)
 
 
 def _comment_states(rows: DataFrame, source: str) -> DataFrame:
@@ -123,15 +128,20 @@ def merge_feed_comments(
 ) -> DataFrame:
     """Fold the feed into a stored table with each comment's newest state.
 
-    The first run loads the archive; later runs write only what the feed has added. Deliveries
-    are logged before they are applied, so one that comes again is skipped, and one that a
-    stopped run left unapplied is picked up by the next.
+    The newest state is the one retrieved last. `source` says whether it came from the feed or the archive,
+    and `versions` counts the states seen.
+
+    The first run loads the archive; later runs write only what the feed has added. Deliveries are logged
+    before they are applied, so one that comes again is skipped, and one that a stopped run left unapplied
+    is picked up by the next.
+
+    Columns: id, link_id, author, body, score, created_utc, retrieved_on, source, versions
     """
     output_dir = storage.output_folder(spark, output_dir)
     table = comments_table(spark, output_dir)
-    logged = UpsertTable(spark, f"{output_dir}/deliveries", f"{COMMENT_STATE}, batch int", lambda rows: rows)
+    logged = UpsertTable(spark, f"{output_dir}/deliveries", LOGGED_DELIVERY, ["feed_id"], lambda rows, _: rows)
 
-    feed = _feed(spark, data_dir).where(F.col("post_type") == "comments")
+    feed = tables.read_for_parsing(spark, data_dir, "post_feed").where(F.col("post_type") == "comments")
     delivered = _comment_states(versions.delivered(feed, forum).withColumnRenamed("text", "body"), "feed")
     batch = logged.last_batch() + 1
     unseen = delivered.join(logged.read().select("feed_id"), "feed_id", "left_anti")

@@ -1,16 +1,21 @@
-"""Which words are distinctive: document frequencies and TF-IDF over texts, titles and weeks."""
+"""Which words are distinctive: document frequencies and TF-IDF over texts, titles and weeks.
+
+Documents of any date count, and words need two characters. Of N documents, `df` hold a word, and its
+`idf` is 1 + ln((N+1)/(df+1)). Its weight in a document is its count there times idf, all the document's
+weights being scaled to length 1. A submission that was fetched several times has one title, its least.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtide.operators import tfidf
-from threadtide.operators.ranking import exact_quantiles, top_overall
-from threadtide.operators.tallies import side_by_side
-from threadtide.operators.tfidf import Frequencies
-from threadtide.operators.tokens import LONG_WORDS, LONG_WORDS_OR_NONE
+from threadtide.operators.text import tfidf
+from threadtide.operators.text.tallies import side_by_side
+from threadtide.operators.text.tfidf import Frequencies
+from threadtide.operators.text.tokens import LONG_WORDS, LONG_WORDS_OR_NONE
 from threadtide.plans.corpus import Corpus
+from threadtide.scaling.ranking import exact_quantiles, top_overall
 
 
 def _documents(corpus: Corpus) -> DataFrame:
@@ -18,19 +23,28 @@ def _documents(corpus: Corpus) -> DataFrame:
 
 
 def idf_table(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Document frequency and idf of every word, each body, selftext and title being a document."""
+    """Document frequency and idf of every word, each body, selftext and title being a document.
+
+    Columns: word, df, idf
+    """
     return Frequencies(_documents(Corpus(spark, data_dir, **options))).table()
 
 
 def lowest_idf_words(spark: SparkSession, data_dir: str, *, limit: int = 20, **options) -> DataFrame:
-    """The words found in the most documents: candidates for the stop list."""
+    """The words found in the most documents: candidates for the stop list.
+
+    Columns: place, word, df, idf
+    """
     return top_overall(idf_table(spark, data_dir, **options), [F.desc("df"), "word"], limit)
 
 
 def idf_quantile_band(
     spark: SparkSession, data_dir: str, *, lower: float = 0.001, upper: float = 0.999, **options
 ) -> DataFrame:
-    """The words whose idf lies strictly between two exact quantiles: neither commonest nor rarest."""
+    """The words whose idf lies strictly between two exact quantiles: neither commonest nor rarest.
+
+    Columns: word, df, idf, low, high
+    """
     words = idf_table(spark, data_dir, **options)
     low, high = (F.lit(bound).cast("double") for bound in exact_quantiles(words, "idf", [lower, upper]))
     return words.where((low < F.col("idf")) & (F.col("idf") < high)).withColumns({"low": low, "high": high})
@@ -44,7 +58,10 @@ def approx_idf_quantiles(
     accuracy: int = 40_000,
     **options,
 ) -> DataFrame:
-    """Cut-offs of idf from a mergeable sketch, each within 1/`accuracy` of its rank."""
+    """Cut-offs of idf from a mergeable sketch, each within 1/`accuracy` of its rank.
+
+    Columns: per_mille, idf, vocabulary_size
+    """
     shares = [per_mille / 1000 for per_mille in per_milles]
     sketched = idf_table(spark, data_dir, **options).agg(
         F.percentile_approx("idf", shares, accuracy).alias("idfs"), F.count("*").alias("vocabulary_size")
@@ -54,7 +71,12 @@ def approx_idf_quantiles(
 
 
 def top_mean_tfidf(spark: SparkSession, data_dir: str, *, limit: int = 20, **options) -> DataFrame:
-    """The words with the highest mean TF-IDF weight over all bodies, selftexts and titles."""
+    """The words with the highest mean TF-IDF weight over all bodies, selftexts and titles.
+
+    A document without the word counts as 0.
+
+    Columns: place, word, df, mean_tfidf
+    """
     return tfidf.top_mean_weights(_documents(Corpus(spark, data_dir, **options)), limit)
 
 
@@ -64,25 +86,42 @@ def title_weights(corpus: Corpus) -> DataFrame:
 
 
 def title_tfidf(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The length-normalised TF-IDF weight of every word of every title."""
+    """The length-normalised TF-IDF weight of every word of every title.
+
+    Columns: id, word, tf, weight
+    """
     weighed = title_weights(Corpus(spark, data_dir, **options))
     return side_by_side(weighed, ["id"], word="words", tf=F.col("tfs").cast("array<bigint>"), weight="weights")
 
 
 def comment_keywords(spark: SparkSession, data_dir: str, *, limit: int = 25, **options) -> DataFrame:
-    """The most distinctive words of each comment."""
+    """The most distinctive words of each comment.
+
+    `product`, idf times weight, favours rare words further.
+
+    Columns: id, place, word, idf, tfidf, product
+    """
     corpus = Corpus(spark, data_dir, **options)
     top = tfidf.top_words(corpus.tokenize(corpus.bodies, LONG_WORDS), ["id"], limit)
     return top.withColumnRenamed("weight", "tfidf").withColumn("product", F.col("idf") * F.col("tfidf"))
 
 
 def weekly_tfidf_keywords(spark: SparkSession, data_dir: str, *, limit: int = 25, **options) -> DataFrame:
-    """The words that set each week apart, all posts of a week being one document."""
+    """The words that set each week apart, all posts of a week being one document.
+
+    Columns: week, place, word, tf, weight
+    """
     corpus = Corpus(spark, data_dir, **options)
     return tfidf.group_keywords(corpus.tokenize(corpus.posts, LONG_WORDS), "week", limit)
 
 
 def hashed_title_features(spark: SparkSession, data_dir: str, *, slots: int = tfidf.HASH_SLOTS, **options) -> DataFrame:
-    """Fixed-width TF-IDF vectors of titles, which need no stored vocabulary."""
+    """Fixed-width TF-IDF vectors of titles, which need no stored vocabulary.
+
+    Each word is hashed to a slot, and idf is ln((N+1)/(df+1)) per slot. A title without words gets the word
+    "none".
+
+    Columns: id, word_count, slots, counts, weights
+    """
     titles = Corpus(spark, data_dir, **options).titles(LONG_WORDS_OR_NONE)
     return tfidf.hashed_features(titles.frame, ["id"], slots)

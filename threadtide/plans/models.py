@@ -1,4 +1,7 @@
-"""Topic models and clusters of titles and comments."""
+"""Topic models and clusters of titles and comments.
+
+Topics are fitted by latent Dirichlet allocation. The numbers of topics and clusters carry no meaning.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -6,13 +9,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtide.operators import clusters, tokens
-from threadtide.operators.checkpoints import Stored, store
-from threadtide.operators.clusters import Clustering
-from threadtide.operators.features import Features, vectorize
-from threadtide.operators.joins import lookup_join
-from threadtide.operators.topics import TopicModel
+from threadtide.operators.mining import clusters
+from threadtide.operators.mining.clusters import Clustering
+from threadtide.operators.mining.features import Features, vectorize
+from threadtide.operators.mining.topics import TopicModel
+from threadtide.operators.text import tokens
 from threadtide.plans.corpus import Corpus
+from threadtide.scaling.checkpoints import Stored, store
+from threadtide.scaling.joins import lookup_join
 from threadtide.sources import csv_files
 from threadtide.sources.runs import Run
 
@@ -37,7 +41,12 @@ def title_topics_job(
 ) -> DataFrame:
     """Topics learnt from the TF-IDF of titles, with their leading words.
 
+    Every titled submission row is a document, of its purely alphabetic words. `weights` are the words'
+    probabilities within the topic.
+
     Also written as the CSV `topics` in a new run folder.
+
+    Columns: topic, words, weights
     """
     corpus = Corpus(spark, data_dir, **options)
     texts = corpus.titled_submissions(year).select(F.col("title").alias("text"))
@@ -61,7 +70,12 @@ def comment_topics_job(
     optimizer: str = "online",
     **options,
 ) -> DataFrame:
-    """Topics learnt from lemmatised comments: the probability of every lemma in every topic."""
+    """Topics learnt from lemmatised comments: the probability of every lemma in every topic.
+
+    `total` is the lemma's number of occurrences. `optimizer` is "online" or "em".
+
+    Columns: topic, lemma, total, weight
+    """
     features = vectorize(Corpus(spark, data_dir, **options).lemmatized_bodies().select("words"))
     return TopicModel(features, topics, iterations, seed, optimizer).word_weights().withColumnRenamed("word", "lemma")
 
@@ -76,7 +90,10 @@ def dominant_comment_topics(
     seed: int = SEED,
     **options,
 ) -> DataFrame:
-    """The topic shares and the dominant topic of every comment that has alphabetic words."""
+    """The topic shares and the dominant topic of every comment that has alphabetic words.
+
+    Columns: id, shares, dominant_topic, contribution, keywords
+    """
     features = vectorize(Corpus(spark, data_dir, **options).lemmatized_bodies())
     return TopicModel(features, topics, iterations, seed).dominant_topics(keywords)
 
@@ -95,7 +112,12 @@ def dominant_title_topics(
     seed: int = SEED,
     **options,
 ) -> DataFrame:
-    """Every title's topic shares, and the number, contribution and keywords of its dominant topic."""
+    """Every title's topic shares, and the number, contribution and keywords of its dominant topic.
+
+    A title without words gets the word "none", so that every titled submission has a row.
+
+    Columns: id, title, shares, dominant_topic, contribution, keywords
+    """
     return _title_model(Corpus(spark, data_dir, **options), topics, iterations, seed).dominant_topics(keywords)
 
 
@@ -109,7 +131,12 @@ def topic_top_titles(
     seed: int = SEED,
     **options,
 ) -> DataFrame:
-    """Every topic's number of titles, and the titles that are most typical of it."""
+    """Every topic's number of titles, and the titles that are most typical of it.
+
+    A title belongs to the topic with its greatest share, and is the more typical the greater that share.
+
+    Columns: topic, documents, ids, titles, contributions
+    """
     model = _title_model(Corpus(spark, data_dir, **options), topics, iterations, seed)
     return model.typical_titles(store(model.mixtures().drop("shares")).frame, limit)
 
@@ -137,7 +164,13 @@ def title_clusters_job(
     cluster: int | None = None,
     **options,
 ) -> DataFrame:
-    """Titles in `k` clusters by cosine distance, with sizes and silhouette. `cluster` lists only one."""
+    """Titles in `k` clusters by cosine distance, with sizes and silhouette. `cluster` lists only one.
+
+    K-means runs on the titles' TF-IDF vectors. The silhouette, from -1 to 1, scores the clustering as a
+    whole.
+
+    Columns: id, title, cluster, cluster_size, silhouette
+    """
     titles, features = _title_features(Corpus(spark, data_dir, **options), year)
     members = store(_assigned(titles, clusters.cluster(features, k, iterations, seed)).drop("words")).frame
     if cluster is not None:
@@ -156,7 +189,10 @@ def title_cluster_sweep(
     year: int | None = None,
     **options,
 ) -> DataFrame:
-    """Title clusters for several cluster counts, the one with the best silhouette being marked."""
+    """Title clusters for several cluster counts, the one with the best silhouette being marked.
+
+    Columns: k, id, cluster, silhouette, is_best
+    """
     titles, features = _title_features(Corpus(spark, data_dir, **options), year)
     fits = clusters.sweep(features, ks, iterations, seed)
     best = clusters.best(fits)
@@ -178,7 +214,10 @@ def comment_cluster_sweep(
     seed: int = SEED,
     **options,
 ) -> DataFrame:
-    """How well comments fall into a few clusters: sizes and silhouette for several cluster counts."""
+    """How well comments fall into a few clusters: sizes and silhouette for several cluster counts.
+
+    Columns: k, cluster_sizes, silhouette, is_best
+    """
     corpus = Corpus(spark, data_dir, **options)
     documents = corpus.tokenize(corpus.bodies, tokens.LONG_WORDS).select("words")
     fits = clusters.sweep(vectorize(documents, with_idf=True, hash_if_too_many=True), ks, iterations, seed)

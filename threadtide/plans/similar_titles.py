@@ -1,9 +1,12 @@
-"""Recurring questions and reposts: titles whose TF-IDF vectors are alike."""
+"""Recurring questions and reposts: titles whose TF-IDF vectors are alike.
+
+The vectors are those of `keywords.title_tfidf`. Titles without words match nothing.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtide.operators.similarity import SimilarDocuments
+from threadtide.operators.mining.similarity import SimilarDocuments
 from threadtide.plans.corpus import Corpus
 from threadtide.plans.keywords import title_weights
 
@@ -20,28 +23,46 @@ def _is_big(big_group: int) -> Column:
 
 
 def similar_title_pairs(spark: SparkSession, data_dir: str, *, threshold: float = THRESHOLD, **options) -> DataFrame:
-    """Every pair of submissions whose titles have a cosine above `threshold`."""
+    """Every pair of submissions whose titles have a cosine above `threshold`.
+
+    No pair is missed, however common its words. `id_a` is the lesser id.
+
+    Columns: id_a, id_b, similarity
+    """
     return _similar(spark, data_dir, threshold, **options).pairs()
 
 
 def approx_similar_titles(
     spark: SparkSession, data_dir: str, *, threshold: float = THRESHOLD, certain_above: float = 0.7, **options
 ) -> DataFrame:
-    """Nearly all similar pairs, from far fewer comparisons; none above `certain_above` is missed."""
+    """Nearly all similar pairs, from far fewer comparisons; none above `certain_above` is missed.
+
+    Every pair returned is a true one, with its exact similarity.
+
+    Columns: id_a, id_b, similarity
+    """
     return _similar(spark, data_dir, threshold, **options).pairs(min_reach=certain_above)
 
 
 def similar_title_groups_job(
     spark: SparkSession, data_dir: str, *, threshold: float = THRESHOLD, big_group: int = BIG_GROUP, **options
 ) -> DataFrame:
-    """The group of every title that is similar to another, following chains of any length."""
+    """The group of every title that is similar to another, following chains of any length.
+
+    A group is named by its least id. No pairs are listed on the way, so any number of copies is cheap.
+
+    Columns: id, group_id, group_size, is_big
+    """
     return _similar(spark, data_dir, threshold, **options).memberships().withColumn("is_big", _is_big(big_group))
 
 
 def title_group_sizes(
     spark: SparkSession, data_dir: str, *, threshold: float = THRESHOLD, big_group: int = BIG_GROUP, **options
 ) -> DataFrame:
-    """How many groups of similar titles there are of each size."""
+    """How many groups of similar titles there are of each size.
+
+    Columns: group_size, group_count, is_big
+    """
     groups = _similar(spark, data_dir, threshold, **options).groups()
     sizes = groups.groupBy("group_size").agg(F.count("*").alias("group_count"))
     return sizes.withColumn("is_big", _is_big(big_group))

@@ -3,45 +3,69 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtide.operators import series, terms, vocabulary
-from threadtide.operators.checkpoints import store
-from threadtide.operators.ranking import top_overall, top_per_group
+from threadtide.operators.text import terms, vocabulary
+from threadtide.operators.timeseries import series
 from threadtide.plans.corpus import Corpus
+from threadtide.scaling.checkpoints import store
+from threadtide.scaling.ranking import top_overall, top_per_group
 from threadtide.sources.runs import Run, read_saved
 
 
 def weekly_term_counts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """How often every word and word pair occurs in every week."""
+    """How often every word and word pair occurs in every week.
+
+    All trend analysis starts from this table. It has every term, however rare, and only the weeks in which
+    it occurs.
+
+    Columns: week, term, occurrences
+    """
     return Corpus(spark, data_dir, **options).weekly_counts()
 
 
 def top_terms(spark: SparkSession, data_dir: str, *, limit: int = 100, **options) -> DataFrame:
-    """The words and word pairs that are used most overall."""
+    """The words and word pairs that are used most overall.
+
+    Columns: place, term, total
+    """
     totals = terms.totals(Corpus(spark, data_dir, **options).tokenized_posts)
     return top_overall(totals, [F.desc("total"), "term"], limit)
 
 
 def weekly_top_terms(spark: SparkSession, data_dir: str, *, limit: int = 10, **options) -> DataFrame:
-    """The words and word pairs that are used most in each week."""
+    """The words and word pairs that are used most in each week.
+
+    Columns: week, place, term, occurrences
+    """
     counts = weekly_term_counts(spark, data_dir, **options)
     top = top_per_group(counts, ["week"], [F.desc("occurrences"), "term"], limit)
     return top.select("week", "place", "term", "occurrences")
 
 
 def post_terms(spark: SparkSession, data_dir: str, *, pairs_keep_stop_words: bool = False, **options) -> DataFrame:
-    """Every post's terms, as the trend jobs count them: its words, then its word pairs."""
+    """Every post's terms, as the trend jobs count them: its words, then its word pairs.
+
+    Columns: post_type, id, week, terms
+    """
     tokenized = Corpus(spark, data_dir, **options).tokenized_posts
     listed = terms.with_terms(tokenized, pairs_from="tokens" if pairs_keep_stop_words else "words")
     return listed.select("post_type", "id", "week", "terms")
 
 
 def post_top_terms(spark: SparkSession, data_dir: str, *, limit: int = 5, **options) -> DataFrame:
-    """The words and word pairs that each post uses most."""
+    """The words and word pairs that each post uses most.
+
+    Columns: post_type, id, place, term, occurrences
+    """
     return terms.top_per_text(Corpus(spark, data_dir, **options).tokenized_posts, ["post_type", "id"], limit)
 
 
 def top_variance_terms(spark: SparkSession, data_dir: str, *, limit: int = 20, **options) -> DataFrame:
-    """The terms whose weekly counts vary most."""
+    """The terms whose weekly counts vary most.
+
+    The variance is that of the population of all weeks on the axis, those without the term counting as 0.
+
+    Columns: place, term, total, mean, variance
+    """
     corpus = Corpus(spark, data_dir, **options)
     return terms.most_variable(corpus.weekly_counts(), corpus.axis, limit)
 
@@ -61,7 +85,12 @@ def vocabulary_fit(
     max_terms: int = vocabulary.MAX_TERMS,
     **options,
 ) -> DataFrame:
-    """The terms that recur across weeks, numbered by use. Saved as `vocabulary` in a new run folder."""
+    """The terms that recur across weeks, numbered by use. Saved as `vocabulary` in a new run folder.
+
+    Ids run from 0 by descending total, so the frequent terms hold the lowest ones.
+
+    Columns: term_id, term, total, weeks, frequent
+    """
     return _fit_and_save(Corpus(spark, data_dir, **options), output_dir, min_weeks, max_terms)
 
 
@@ -77,6 +106,8 @@ def encode_posts(
     """Each post as a sparse count vector over a saved vocabulary; without one, it is fitted first.
 
     The vector is the arrays `term_ids` and `counts` or, `as_map`, one map `counts` from id to count.
+
+    Columns: post_type, id, week, term_ids, counts
     """
     corpus = Corpus(spark, data_dir, **options)
     if vocabulary_path:
@@ -88,7 +119,12 @@ def encode_posts(
 
 
 def weekly_term_vectors(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Each week as a sparse count vector over the vocabulary's frequent terms."""
+    """Each week as a sparse count vector over the vocabulary's frequent terms.
+
+    Every week with a post has a row, even if no frequent term occurs in it.
+
+    Columns: week, vector_size, term_ids, counts
+    """
     corpus = Corpus(spark, data_dir, **options)
     frequent = series.with_term_totals(corpus.weekly_counts()).where(F.col("total") >= corpus.min_total)
     counts = store(frequent.select("week", "term", "occurrences")).frame
@@ -99,7 +135,10 @@ def weekly_term_vectors(spark: SparkSession, data_dir: str, **options) -> DataFr
 def sampled_term_totals(
     spark: SparkSession, data_dir: str, *, fraction: float = 0.1, seed: int = 1, **options
 ) -> DataFrame:
-    """Term totals estimated from a repeatable sample of the posts."""
+    """Term totals estimated from a repeatable sample of the posts.
+
+    Columns: term, sample_count, estimate
+    """
     corpus = Corpus(spark, data_dir, sample_fraction=fraction, sample_seed=seed, **options)
     estimate = F.rint(F.col("total") / fraction).cast("bigint")
     return terms.totals(corpus.tokenized_posts).select(
@@ -111,5 +150,7 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str, *, share: float =
     """The terms that make up `share` of all occurrences, found without counting the rare ones.
 
     None is missed, and estimates are off by less than half of `share`.
+
+    Columns: term, estimate, all_occurrences
     """
     return terms.heavy_hitters(Corpus(spark, data_dir, **options).tokenized_posts, share, error=0.3 * share)

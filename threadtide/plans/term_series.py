@@ -1,14 +1,18 @@
-"""Reports on the weekly series of every frequent term."""
+"""Reports on the weekly series of every frequent term.
+
+A term is frequent from `min_total` occurrences. Its series `x` holds its count in every week of the
+axis, 0 where it is not used.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtide.operators import decomposition, rhythms, series, stl, zscore
-from threadtide.operators.decomposition import PERIOD, RATIOS, BurstRule
-from threadtide.operators.ranking import rank_with_cutoff
-from threadtide.operators.stl import Stl
-from threadtide.operators.zscore import SignalRule
+from threadtide.operators.timeseries import decomposition, rhythms, series, stl, zscore
+from threadtide.operators.timeseries.decomposition import PERIOD, RATIOS, BurstRule
+from threadtide.operators.timeseries.stl import Stl
+from threadtide.operators.timeseries.zscore import SignalRule
 from threadtide.plans.corpus import Corpus
+from threadtide.scaling.ranking import rank_with_cutoff
 
 PEAK_RULE = SignalRule()
 BAND_RULE = SignalRule(sigmas=15, min_count=15)
@@ -19,35 +23,64 @@ def _weekly(corpus: Corpus) -> DataFrame:
 
 
 def dense_term_series(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Gap-free weekly counts, with each week's share of the term's use."""
+    """Gap-free weekly counts, with each week's share of the term's use.
+
+    Columns: term, week, x, share
+    """
     return series.with_share(_weekly(Corpus(spark, data_dir, **options)))
 
 
 def moving_term_stats(spark: SparkSession, data_dir: str, *, window: int = PERIOD, **options) -> DataFrame:
-    """Moving mean and deviation over `window` weeks, and the mean of all weeks so far."""
+    """Moving mean and deviation over `window` weeks, and the mean of all weeks so far.
+
+    The moving figures include the week itself, and are null until the window is full.
+
+    Columns: term, week, x, moving_mean, moving_std, expanding_mean
+    """
     return series.with_moving_stats(_weekly(Corpus(spark, data_dir, **options)), window)
 
 
 def trend_band(
     spark: SparkSession, data_dir: str, *, period: int = PERIOD, sigmas: float = 5.0, **options
 ) -> DataFrame:
-    """A band of `sigmas` local deviations around each term's trailing trend."""
+    """A band of `sigmas` local deviations around each term's trailing trend.
+
+    The first period, which has no trend yet, has no rows.
+
+    Columns: term, week, x, trend, sigma, band_low, band_high
+    """
     return series.trend_band(_weekly(Corpus(spark, data_dir, **options)), period, sigmas)
 
 
 def hot_runs(spark: SparkSession, data_dir: str, *, sigmas: float = 1.96, min_weeks: int = 4, **options) -> DataFrame:
-    """Stretches of `min_weeks` or more in which a term stays unusually frequent."""
+    """Stretches of `min_weeks` or more in which a term stays unusually frequent.
+
+    These are lasting themes, which a test of single weeks misses. A week is hot if its count exceeds
+    `sigmas` times the deviation of the whole series.
+
+    Columns: term, start_week, run_weeks, occurrences
+    """
     return series.hot_runs(_weekly(Corpus(spark, data_dir, **options)), sigmas, min_weeks)
 
 
 def decompose_additive(spark: SparkSession, data_dir: str, *, period: int = PERIOD, **options) -> DataFrame:
-    """Each series as the sum of a trailing trend, a yearly season and a residual."""
+    """Each series as the sum of a trailing trend, a yearly season and a residual.
+
+    The trend uses no later week, so it and the residual are null during the first period.
+
+    Columns: term, week, x, trend, seasonal, resid
+    """
     corpus = Corpus(spark, data_dir, **options)
     return decomposition.decompose(corpus.frequent_series(), corpus.axis, period)
 
 
 def decompose_multiplicative(spark: SparkSession, data_dir: str, *, period: int = PERIOD, **options) -> DataFrame:
-    """Each series as the product of trend, season and residual; null for series with a zero."""
+    """Each series as the product of trend, season and residual; null for series with a zero.
+
+    This suits terms whose seasonal swing grows with their overall use.
+
+    Columns: term, week, x, trend, seasonal, resid
+    """
     corpus = Corpus(spark, data_dir, **options)
     return decomposition.decompose(corpus.frequent_series(), corpus.axis, period, "multiplicative")
 
@@ -58,6 +91,8 @@ def stl_decomposition(
     """Each series split by local regression, so that its season may change over the years.
 
     With `logs`, `x` is ln(1 + count), which suits terms whose season grows with their trend.
+
+    Columns: term, week, x, trend, seasonal, resid
     """
     corpus = Corpus(spark, data_dir, **options)
     values = corpus.frequent_series()
@@ -67,7 +102,12 @@ def stl_decomposition(
 
 
 def variance_ratios(spark: SparkSession, data_dir: str, *, period: int = PERIOD, **options) -> DataFrame:
-    """How much of each term's variation is season, trend and residual."""
+    """How much of each term's variation is season, trend and residual.
+
+    The ratios sum to 1, and are null for a constant series.
+
+    Columns: term, total_variance, ratio_season, ratio_trend, ratio_resid
+    """
     corpus = Corpus(spark, data_dir, **options)
     return decomposition.score(corpus.frequent_series(), corpus.axis, BurstRule(period)).drop("peak_weeks")
 
@@ -84,6 +124,8 @@ def component_rankings(
     """Terms ranked by how seasonal, trending and noisy they are, with the top percent flagged.
 
     `first_place` and `last_place` select a slice of each ranking.
+
+    Columns: component, term, ratio, place, cutoff, is_top
     """
     ratios = variance_ratios(spark, data_dir, **options).unpivot(
         "term", [F.round(name, 9).alias(name.removeprefix("ratio_")) for name in RATIOS], "component", "ratio"
@@ -97,28 +139,51 @@ def component_rankings(
 
 
 def zscore_peaks(spark: SparkSession, data_dir: str, *, rule: SignalRule = PEAK_RULE, **options) -> DataFrame:
-    """The weeks in which a term leaves its smoothed baseline."""
+    """The weeks in which a term leaves its smoothed baseline.
+
+    Unlike the residual rule, this looks only at earlier weeks, so it can judge the newest one. `signal` is
+    1 above the baseline and -1 below.
+
+    Columns: term, week, x, signal, baseline
+    """
     corpus = Corpus(spark, data_dir, **options)
     return zscore.peaks(corpus.frequent_series(), corpus.axis, rule)
 
 
 def zscore_bands(spark: SparkSession, data_dir: str, *, rule: SignalRule = BAND_RULE, **options) -> DataFrame:
-    """Signal, smoothed mean and deviation for every term and week, the warm-up included."""
+    """Signal, smoothed mean and deviation for every term and week, the warm-up included.
+
+    This is the data for plotting what `zscore_peaks` does; its default rule is stricter in deviations and
+    more lenient in counts.
+
+    Columns: term, week, x, signal, avg_filter, std_filter
+    """
     corpus = Corpus(spark, data_dir, **options)
     return zscore.bands(corpus.frequent_series(), corpus.axis, rule).drop("baseline")
 
 
 def term_autocorrelation(spark: SparkSession, data_dir: str, *, max_lag: int = PERIOD, **options) -> DataFrame:
-    """How each series correlates with itself, up to a year earlier."""
+    """How each series correlates with itself, up to a year earlier.
+
+    Columns: term, lag, acf
+    """
     return rhythms.autocorrelation(Corpus(spark, data_dir, **options).frequent_series(), max_lag)
 
 
 def term_partial_autocorrelation(spark: SparkSession, data_dir: str, *, max_lag: int = 28, **options) -> DataFrame:
-    """Which earlier weeks tell something about a week that the weeks between do not."""
+    """Which earlier weeks tell something about a week that the weeks between do not.
+
+    Columns: term, lag, pacf
+    """
     return rhythms.partial_autocorrelation(Corpus(spark, data_dir, **options).frequent_series(), max_lag)
 
 
 def term_spectrum(spark: SparkSession, data_dir: str, *, max_frequency: int = 364, **options) -> DataFrame:
-    """The Fourier spectrum of each series, which shows yearly and shorter rhythms."""
+    """The Fourier spectrum of each series, which shows yearly and shorter rhythms.
+
+    Frequency `k` makes that many cycles over the whole axis. Series are neither centred nor scaled.
+
+    Columns: term, k, period_weeks, real_part, amplitude
+    """
     corpus = Corpus(spark, data_dir, **options)
     return rhythms.spectrum(corpus.frequent_series(), corpus.axis, max_frequency)

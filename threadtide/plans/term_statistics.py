@@ -1,10 +1,14 @@
-"""Statistical tests of every frequent term's trend and residuals."""
+"""Statistical tests of every frequent term's trend and residuals.
+
+Residuals are those of `term_series.decompose_additive`. A test's verdict is given at the level `alpha`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtide.operators import power_transforms, residuals, stationarity, stl
-from threadtide.operators.decomposition import PERIOD
-from threadtide.operators.mann_kendall import mann_kendall
+from threadtide.operators.diagnostics import power_transforms, residuals, stationarity
+from threadtide.operators.diagnostics.mann_kendall import mann_kendall
+from threadtide.operators.timeseries import stl
+from threadtide.operators.timeseries.decomposition import PERIOD
 from threadtide.plans.corpus import Corpus
 from threadtide.plans.term_series import decompose_additive
 
@@ -13,32 +17,57 @@ SEGMENTS = 5
 
 
 def mann_kendall_trends(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Whether each term rises or falls steadily over the years."""
+    """Whether each term rises or falls steadily over the years.
+
+    Mann-Kendall's `s` counts rising less falling pairs of weeks. `direction` is "increasing", "decreasing"
+    or "no trend", at the 5% level.
+
+    Columns: term, s, var_s, z, tau, direction
+    """
     return mann_kendall(Corpus(spark, data_dir, **options).frequent_series())
 
 
 def seasonal_mann_kendall_trends(spark: SparkSession, data_dir: str, *, period: int = PERIOD, **options) -> DataFrame:
-    """Whether each term rises or falls, comparing only the same week of different years."""
+    """Whether each term rises or falls, comparing only the same week of different years.
+
+    Columns: term, s, var_s, z, direction
+    """
     return mann_kendall(Corpus(spark, data_dir, **options).frequent_series(), period).drop("tau")
 
 
 def trend_stationarity_test(
     spark: SparkSession, data_dir: str, *, period: int = PERIOD, max_lags: int = PERIOD, alpha: float = ALPHA, **options
 ) -> DataFrame:
-    """Whether each term's smoothed (STL) trend returns to a level or wanders: augmented Dickey-Fuller."""
+    """Whether each term's smoothed (STL) trend returns to a level or wanders: augmented Dickey-Fuller.
+
+    The regression has a constant, and its lags are chosen by AIC. All figures are null for a trend that is
+    exactly a line.
+
+    Columns: term, statistic, p_value, lags_used, observations, critical_1, critical_5, critical_10,
+    is_stationary
+    """
     smoothed = stl.with_components(Corpus(spark, data_dir, **options).frequent_series(), stl.Stl(period))
     return stationarity.dickey_fuller(smoothed, "trends", max_lags, alpha)
 
 
 def residual_segments(spark: SparkSession, data_dir: str, *, segments: int = SEGMENTS, **options) -> DataFrame:
-    """The spread of each term's residuals in consecutive stretches, raw and transformed."""
+    """The spread of each term's residuals in consecutive stretches, raw and transformed.
+
+    The transform is the reciprocal cube root. A spread that grows over the years makes late bursts too easy
+    to find.
+
+    Columns: term, segment, first_week, last_week, resid_variance, transformed_variance
+    """
     return residuals.segment_spread(residuals.in_segments(decompose_additive(spark, data_dir, **options), segments))
 
 
 def residual_equal_spread_test(
     spark: SparkSession, data_dir: str, *, segments: int = SEGMENTS, alpha: float = ALPHA, **options
 ) -> DataFrame:
-    """Whether each term's transformed residuals spread equally in all stretches: Fligner-Killeen."""
+    """Whether each term's transformed residuals spread equally in all stretches: Fligner-Killeen.
+
+    Columns: term, observations, statistic, p_value, has_equal_spread
+    """
     segmented = residuals.in_segments(decompose_additive(spark, data_dir, **options), segments)
     return residuals.fligner_killeen(segmented, "transformed", segments, alpha)
 
@@ -49,6 +78,8 @@ def residual_normality_test(
     """Whether each term's residuals are normal, as a rule in sigmas assumes: Shapiro-Wilk.
 
     `transformed` tests their reciprocal cube roots instead.
+
+    Columns: term, observations, statistic, p_value, is_normal
     """
     both = residuals.with_transformed(decompose_additive(spark, data_dir, **options))
     return residuals.shapiro_wilk(both, "transformed" if transformed else "resid", alpha)
@@ -57,10 +88,19 @@ def residual_normality_test(
 def residual_autocorrelation_test(
     spark: SparkSession, data_dir: str, *, lags: int = 10, alpha: float = ALPHA, **options
 ) -> DataFrame:
-    """Whether each term's residuals are mere noise, or carry over from week to week: Ljung-Box."""
+    """Whether each term's residuals are mere noise, or carry over from week to week: Ljung-Box.
+
+    Columns: term, observations, statistic, p_value, is_uncorrelated
+    """
     return residuals.ljung_box(decompose_additive(spark, data_dir, **options), "resid", lags, alpha)
 
 
 def residual_power_transforms(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The Box-Cox and Yeo-Johnson powers that bring each term's residuals closest to normal."""
+    """The Box-Cox and Yeo-Johnson powers that bring each term's residuals closest to normal.
+
+    Box-Cox is fitted to the residuals plus `shift`, which makes them positive. Constant residuals have no
+    powers.
+
+    Columns: term, shift, boxcox_lambda, yeojohnson_lambda
+    """
     return power_transforms.fit(decompose_additive(spark, data_dir, **options))

@@ -5,19 +5,32 @@ from pyspark.sql import functions as F
 
 from threadtide.functions.text import clean_words, is_readable
 from threadtide.functions.times import WeekAxis, utc_date
-from threadtide.operators import posts, tokens
+from threadtide.operators.forum import posts
+from threadtide.operators.text import tokens
+from threadtide.operators.text.word_lists import WordList
 from threadtide.plans.corpus import Corpus
 
 
 def unify_posts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Comments and submissions as one table of posts, with thread id and week number."""
+    """Comments and submissions as one table of posts, with thread id and week number.
+
+    `link_id` is the id of the thread's submission.
+
+    Columns: post_type, id, created, author, text, score, link_id, week
+    """
     return Corpus(spark, data_dir, **options).posts.select("post_type", "id", *posts.readable_columns(), "week")
 
 
 def unify_three_way(
     spark: SparkSession, data_dir: str, *, first_year: int = 2012, last_year: int = 2022, **options
 ) -> DataFrame:
-    """Bodies, selftexts and titles as separate texts, flagged by origin and numbered by day and week."""
+    """Bodies, selftexts and titles as separate texts, flagged by origin and numbered by day and week.
+
+    Null texts are left out. Days and weeks count from 0, from the start of `first_year`.
+
+    Columns: created, author, text, score, link_id, comment_id, permalink, is_title, day_index, week_index,
+    day_of_year
+    """
     axis, created = WeekAxis.strictly_inside(first_year, last_year), F.col("created_utc")
     return posts.on_axis(Corpus(spark, data_dir, **options).all_texts, axis).select(
         *posts.readable_columns(),
@@ -33,7 +46,11 @@ def unify_three_way(
 def readable_posts_view(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The posts whose body or selftext still exists.
 
+    A text that is null or carries the marker "[deleted]" or "[removed]" is left out.
+
     Registers the temporary views `comments`, `submissions` and `readable_posts` for SQL.
+
+    Columns: post_type, id, author, created_utc, text
     """
     corpus = Corpus(spark, data_dir, **options)
     corpus.comments.createOrReplaceTempView("comments")
@@ -50,41 +67,70 @@ def readable_posts_view(spark: SparkSession, data_dir: str, **options) -> DataFr
 
 
 def top_posts_per_week(spark: SparkSession, data_dir: str, *, limit: int = 20, **options) -> DataFrame:
-    """The highest-scored posts of every week, for reading what the week was about."""
+    """The highest-scored posts of every week, for reading what the week was about.
+
+    A post that was fetched several times competes once, with its best score.
+
+    Columns: week, place, post_type, id, score, text
+    """
     return posts.best_of_week(Corpus(spark, data_dir, **options).posts, limit)
 
 
 def sample_posts(spark: SparkSession, data_dir: str, *, fraction: float = 0.1, seed: int = 1, **options) -> DataFrame:
-    """A repeatable sample of comments and submissions, for cheap trial runs."""
+    """A repeatable sample of comments and submissions, for cheap trial runs.
+
+    The same `seed` and files give the same sample on any cluster.
+
+    Columns: post_type, id, created_utc, author, score
+    """
     corpus = Corpus(spark, data_dir, sample_fraction=fraction, sample_seed=seed, **options)
     return corpus.all_posts.select("post_type", "id", "created_utc", "author", "score")
 
 
 def stop_word_union(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """All stop lists merged, with the number of occurrences that each entry removes from comments."""
+    """All stop lists merged, with the number of occurrences that each entry removes from comments.
+
+    An entry that removes nothing may be misspelled, or hold punctuation, which no word does.
+
+    Columns: word, lists, removed
+    """
     corpus = Corpus(spark, data_dir, **options)
     words = corpus.spread(corpus.bodies).select(F.explode(clean_words(F.col("text"))).alias("word"))
-    removed = corpus.stop_words.keep_rows(words, "word").groupBy("word").agg(F.count("*").alias("removed"))
-    entries = corpus.table("stop_words").groupBy(F.lower("word").alias("word"))
-    listed = entries.agg(F.sort_array(F.collect_set("list_name")).alias("lists"))
+    entries = corpus.table("stop_words")
+    stopped = WordList(entries.select("word")).keep_rows(words, "word")
+    removed = stopped.groupBy("word").agg(F.count("*").alias("removed"))
+    listed = entries.groupBy(F.lower("word").alias("word")).agg(F.sort_array(F.collect_set("list_name")).alias("lists"))
     return listed.join(removed, "word", "left").fillna(0, ["removed"])
 
 
 def tokenize_posts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Every post's tokens, before and after stop words are removed."""
+    """Every post's tokens, before and after stop words are removed.
+
+    Posts of any date count. Both lists keep order and repeats, and are empty for a null text.
+
+    Columns: post_type, id, tokens, filtered_tokens
+    """
     corpus = Corpus(spark, data_dir, **options)
     tokenized = corpus.tokenize(corpus.all_posts)
     return tokenized.select("post_type", "id", "tokens", F.col("words").alias("filtered_tokens"))
 
 
 def alphabetic_title_tokens(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Every title's purely alphabetic words; a piece with any other character is dropped whole."""
+    """Every title's purely alphabetic words; a piece with any other character is dropped whole.
+
+    Columns: id, words
+    """
     corpus = Corpus(spark, data_dir, **options)
     titles = corpus.titled_submissions().select("id", F.col("title").alias("text"))
     return corpus.tokenize(titles, tokens.STRICTLY_ALPHABETIC_WORDS, "submissions").select("id", "words")
 
 
 def lemmatize_comments(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Every comment's alphabetic words in their base forms, under a `doc_id` unique to the row."""
+    """Every comment's alphabetic words in their base forms, under a `doc_id` unique to the row.
+
+    Stop words are dropped before the dictionary is applied, and a word that it lacks stays as it is.
+
+    Columns: doc_id, id, words
+    """
     corpus = Corpus(spark, data_dir, **options)
     return corpus.lemmatized_bodies().select(F.monotonically_increasing_id().alias("doc_id"), "id", "words")

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtide.functions.times import WeekAxis
-from threadtide.operators import correlation, mentions, posts, terms, threads
-from threadtide.operators.checkpoints import store
-from threadtide.operators.joins import lookup_join
-from threadtide.operators.ranking import with_place_in_group
+from threadtide.operators.forum import posts, threads
+from threadtide.operators.text import mentions, terms
+from threadtide.operators.timeseries import correlation
 from threadtide.plans.corpus import Corpus
+from threadtide.scaling.checkpoints import store
+from threadtide.scaling.joins import lookup_join
+from threadtide.scaling.ranking import with_place_in_group
 from threadtide.sources import csv_files
 from threadtide.sources.runs import Run
 
@@ -24,7 +26,12 @@ def watchlist_thread_report(
 ) -> DataFrame:
     """The threads and weeks in which watched terms occur; pairs may contain stop words.
 
+    Author and title are those of the thread's submission: a thread without one has no rows, and a repeated
+    submission repeats them.
+
     Saves `watchlist_threads` in a new run folder, then replaces the CSV `watchlist_report`.
+
+    Columns: agg_link_id, num_occurrences_agg, author, title, week, term
     """
     corpus, run = Corpus(spark, data_dir, **options), Run(spark, "watchlist_threads", output_dir)
     axis = WeekAxis.of_years(first_year, last_year)
@@ -42,7 +49,13 @@ def watchlist_thread_report(
 
 
 def keyword_mentions(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Per watched keyword: how many posts contain it as a substring, and how many as a whole term."""
+    """Per watched keyword: how many posts contain it as a substring, and how many as a whole term.
+
+    A wide gap shows that a plain text search would mislead, or that the keyword can never be a term. Posts
+    of any date count, and keywords that never occur keep their row.
+
+    Columns: term, substring_posts, term_posts
+    """
     corpus = Corpus(spark, data_dir, **options)
     as_substring = mentions.substring_hits(corpus.spread(corpus.all_posts), corpus.watched)
     as_term = terms.counts_per_text(corpus.tokenize(corpus.all_posts), [], only=corpus.watched)
@@ -56,7 +69,10 @@ def keyword_mentions(spark: SparkSession, data_dir: str, **options) -> DataFrame
 
 
 def peak_week_posts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Per watched term: its busiest week, the earliest on a tie, and the posts that used it then."""
+    """Per watched term: its busiest week, the earliest on a tie, and the posts that used it then.
+
+    Columns: term, peak_week, peak_count, post_type, id, occurrences
+    """
     corpus = Corpus(spark, data_dir, **options)
     hits = store(terms.counts_per_text(corpus.tokenized_posts, ["post_type", "id", "week"], only=corpus.watched)).frame
     busiest = (
@@ -75,7 +91,12 @@ def peak_week_posts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 def watched_term_threads(
     spark: SparkSession, data_dir: str, *, first_year: int = 2012, last_year: int = 2022, **options
 ) -> DataFrame:
-    """Per watched term: its threads ranked by the texts that use it, and whether the title does."""
+    """Per watched term: its threads ranked by the texts that use it, and whether the title does.
+
+    Bodies, selftexts and titles count as separate texts.
+
+    Columns: term, thread, texts, occurrences, in_title, place
+    """
     corpus = Corpus(spark, data_dir, **options)
     texts = posts.on_axis(corpus.all_texts, WeekAxis.strictly_inside(first_year, last_year))
     in_threads = (
@@ -91,6 +112,11 @@ def watched_term_threads(
 
 
 def watched_term_correlation(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """How closely every frequent term rises and falls with each frequent watched term."""
+    """How closely every frequent term rises and falls with each frequent watched term.
+
+    This suggests further terms to watch. The Pearson correlation is null if either series is constant.
+
+    Columns: term, other_term, correlation
+    """
     corpus = Corpus(spark, data_dir, **options)
     return correlation.correlate(corpus.frequent_series(), corpus.watched)

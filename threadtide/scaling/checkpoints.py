@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from threadtide.limits import BROADCAST_BYTES, ROWS_PER_TASK, tasks_for
-from threadtide.sources.storage import shared_folder
+from threadtide.scaling.limits import BROADCAST_BYTES, ROWS_PER_TASK, tasks_for
+from threadtide.storage import shared_folder
 
 # Bytes that a value of fixed width, or the header of any other, takes in one of Spark's rows.
 WORD_BYTES = 8

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtide.limits import ROWS_PER_TASK
-from threadtide.operators.checkpoints import Stored, as_stored
+from threadtide.scaling.checkpoints import Stored, as_stored
+from threadtide.scaling.limits import ROWS_PER_TASK
 
 # Bounds the broadcast list of hot keys. Any further key holds under 1/100,000 of the rows, and
 # is joined like an ordinary one.

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from threadtide.functions.arrays import sorted_structs
-from threadtide.operators.checkpoints import Stored, as_stored, store
-from threadtide.operators.joins import salted_join
+from threadtide.scaling.checkpoints import Stored, as_stored, store
+from threadtide.scaling.joins import salted_join
 
 
 def _from_copy(elements: Column, table: DataFrame) -> Column:

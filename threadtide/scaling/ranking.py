@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadtide.operators.checkpoints import Stored, as_stored, store
-from threadtide.operators.joins import lookup_join
+from threadtide.scaling.checkpoints import Stored, as_stored, store
+from threadtide.scaling.joins import lookup_join
 
 Order = Sequence[Column | str]
 

@@ -2,6 +2,14 @@
 
 from pyspark.sql import SparkSession
 
+from threadtide import storage
+
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Partial term counts take a few times the space of the compressed text that they are counted from.
+INPUT_BYTES_PER_PARTITION = 64 * 2**20
+# Beyond this, tracking shuffle blocks costs more than letting larger partitions spill.
+MAX_PARTITIONS = 100_000
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -9,6 +17,8 @@ SETTINGS = {
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.kryoserializer.buffer.max": "1g",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Table sizes arrive as listener events, which a full queue would drop.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # The jobs add no jars, and an isolated session asks over the network for every class it compiles against.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression takes longer than building the expression.
@@ -21,3 +31,13 @@ SETTINGS = {
 def session_builder(app_name: str = "threadtide") -> SparkSession.Builder:
     """Master, memory and `spark.checkpoint.dir` are left to the caller or to spark-submit."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+
+
+def size_shuffles(spark: SparkSession, data_dir: str) -> None:
+    """Start shuffles with enough partitions for the data in `data_dir`, unless that is set already.
+
+    Adaptive execution merges partitions that turn out small, but cannot split an aggregation's.
+    """
+    needed = min(storage.total_bytes(spark, data_dir) // INPUT_BYTES_PER_PARTITION, MAX_PARTITIONS)
+    if not spark.conf.get(INITIAL_PARTITIONS, None) and needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(INITIAL_PARTITIONS, needed)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from threadtide.limits import ROWS_PER_TASK
+from threadtide.scaling.limits import ROWS_PER_TASK
 
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 FILE_OPTIONS = {**DIALECT, "header": "true", "encoding": "UTF-8", "lineSep": "\n"}

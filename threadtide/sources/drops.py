@@ -34,6 +34,11 @@ def as_csv_rows(records: DataFrame, post_type: str, names: Sequence[str], *extra
     return own.selectExpr(*csv_files.cell_columns(names), *extra)
 
 
+def in_day_folders(records: DataFrame, post_type: str, names: Sequence[str], *extra: str) -> DataFrame:
+    """`as_csv_rows` with `PARTS`, rebalanced so that a quiet day gets one file and a busy one many tasks."""
+    return as_csv_rows(records, post_type, names, *extra, *PARTS).hint("rebalance", *PARTS)
+
+
 def replace_day(records: DataFrame, root: str, post_type: str, names: Sequence[str], day: date) -> None:
     """Make the records the drop of `day`. Without any, the drop is a file with only the header."""
     rows = as_csv_rows(records, post_type, names).hint("rebalance")
@@ -44,9 +49,8 @@ def replace_days(records: DataFrame, root: str, post_type: str, names: Sequence[
     """Replace the drops of the days that have records, and no others.
 
     Spark stages the files and moves each day's folder into place whole once all are written.
-    Rebalancing gives a quiet day one file and splits a busy day over many tasks.
     """
-    rows = as_csv_rows(records, post_type, names, *PARTS).hint("rebalance", *PARTS)
+    rows = in_day_folders(records, post_type, names)
     writer = rows.write.options(**csv_files.FILE_OPTIONS, partitionOverwriteMode="dynamic")
     writer.partitionBy(*PARTS).csv(f"{root}/{post_type}", mode="overwrite")
 

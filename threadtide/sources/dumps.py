@@ -11,8 +11,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtide.sources import storage
-from threadtide.sources.tables import read_table, spread, spread_partitions, table_path
+from threadtide import storage
+from threadtide.sources.tables import read_for_parsing, spread_partitions
 
 # Spark decompresses zstd with a window of up to 128 MB. Archives are often packed with up to 2 GB.
 SPARK_ZSTD_WINDOW = 2**27
@@ -66,6 +66,6 @@ def read_dump_files(spark: SparkSession, path: str, post_type: str) -> DataFrame
 def read_dumps(spark: SparkSession, data_dir: str, dump_paths: Mapping[str, str] | None = None) -> DataFrame:
     """(line_id, post_type, line) from the files of each post type, or else from `dump_lines`."""
     if not dump_paths:
-        return spread(read_table(spark, data_dir, "dump_lines"), table_path(data_dir, "dump_lines"))
+        return read_for_parsing(spark, data_dir, "dump_lines")
     dumps = [read_dump_files(spark, path, post_type) for post_type, path in dump_paths.items()]
     return reduce(DataFrame.unionByName, dumps)

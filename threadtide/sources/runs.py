@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtide.sources import storage
+from threadtide import storage
 
 log = logging.getLogger("threadtide")
 
@@ -33,7 +33,7 @@ class Run:
 
     def save(self, table: DataFrame, name: str) -> DataFrame:
         """Write `table` as Parquet and return the written copy."""
-        table.write.parquet(self.path(name))
+        table.write.options(**storage.MARK_SUCCESS).parquet(self.path(name))
         return self.spark.read.schema(table.schema).parquet(self.path(name))
 
     def report(self, **figures: object) -> None:

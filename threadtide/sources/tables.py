@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtide.sources import storage
+from threadtide import storage
 
 POST_TYPES = ("comments", "submissions")
 
@@ -69,14 +69,19 @@ def stream_table(
     return reader.parquet(path)
 
 
-def spread(rows: DataFrame, source_path: str) -> DataFrame:
+def spread(rows: DataFrame, source_path: str, *, splittable: bool = True) -> DataFrame:
     """Deal rows out to all cores if their source has too few files to occupy them.
 
     Large sources are returned as they are: their text is never shuffled for this.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    return rows if storage.splits_into(spark, source_path, cores) else rows.repartition(cores)
+    return rows if storage.splits_into(spark, source_path, cores, splittable) else rows.repartition(cores)
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of raw text, spread over all cores, as parsing it costs far more than reading it."""
+    return spread(read_table(spark, data_dir, name), table_path(data_dir, name))
 
 
 def spread_partitions(rows: DataFrame) -> DataFrame:

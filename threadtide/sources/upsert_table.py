@@ -5,12 +5,16 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from threadtide.sources import storage
+from threadtide import storage
+from threadtide.scaling.checkpoints import store
 
 # Every 8th batch folds the last 8 into one folder, every 64th the last 64, and so on.
 FOLD_EVERY = 8
 
+Merge = Callable[[DataFrame, list[str]], DataFrame]
+
 
 class _Folder(NamedTuple):
     first: int
@@ -21,18 +25,19 @@ class _Folder(NamedTuple):
 class UpsertTable:
     """Each batch adds a folder named by the batch numbers it covers; nothing is rewritten in place.
 
-    `merge` reduces rows with the table's columns to one per key, and must not care how they were
-    grouped into batches: a sum, say, or the newest state. Reading merges the folders. Writing
-    costs as much as the batch, not the table, and periodic folding keeps the folders few.
+    `merge(rows, keys)` reduces rows with the table's columns to one per key, and must not care how
+    they were grouped into batches: a sum, say, or the newest state. Reading merges the folders.
+    Writing costs as much as the batch, not the table, and periodic folding keeps the folders few.
 
     A folder counts only once Spark has marked it complete, so a stopped write is never seen.
-    There may be one writer at a time.
+    There may be one writer at a time, and keys must not be null.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str], merge: Merge):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.keys = keys
         self.merge = merge
 
     def _current(self) -> list[_Folder]:
@@ -71,8 +76,17 @@ class UpsertTable:
         folded = [folder for folder in current if folder.first > batch - span]
         first = folded[-1].first if folded else batch
         rows = changes.unionByName(self._rows(folded)) if folded else changes
-        self.merge(rows).write.parquet(f"{self.path}/{first:09d}-{batch:09d}-{uuid.uuid4().hex[:8]}")
+        folder = f"{self.path}/{first:09d}-{batch:09d}-{uuid.uuid4().hex[:8]}"
+        self.merge(rows, self.keys).write.options(**storage.MARK_SUCCESS).parquet(folder)
 
     def read(self) -> DataFrame:
+        """One row per key. While few keys have changed since the oldest folder, the rest are not shuffled."""
         current = self._current()
-        return self.merge(self._rows(current)) if len(current) > 1 else self._rows(current)
+        if len(current) <= 1:
+            return self._rows(current)
+        oldest, changes = self._rows(current[-1:]), self._rows(current[:-1])
+        changed = store(changes.select(*self.keys).distinct())
+        if not changed.fits_broadcast:
+            return self.merge(oldest.unionByName(changes), self.keys).select(*oldest.columns)
+        touched, untouched = (oldest.join(F.broadcast(changed.frame), self.keys, how) for how in ("semi", "anti"))
+        return untouched.select(*oldest.columns).unionByName(self.merge(changes.unionByName(touched), self.keys))

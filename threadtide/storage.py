@@ -3,6 +3,7 @@
 Paths go through Hadoop, so they may name any file system that the session can reach.
 """
 
+import math
 import tempfile
 import uuid
 from contextlib import closing
@@ -11,6 +12,8 @@ from urllib.parse import unquote
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Makes a write leave `_SUCCESS` in its folder, even where the cluster has turned that off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 # Parquet files are split at row groups, which writers commonly fill up to this size.
 ROW_GROUP_BYTES = 128 * 2**20
 
@@ -52,19 +55,25 @@ def completed_folders(spark: SparkSession, path: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in found]
 
 
-def splits_into(spark: SparkSession, path: str, tasks: int) -> bool:
+def splits_into(spark: SparkSession, path: str, tasks: int, splittable: bool) -> bool:
     """Whether the files under `path` can keep `tasks` tasks busy. Lists at most that many."""
     file_system, pattern = _locate(spark, path)
     splits = 0
     for match in file_system.globStatus(pattern) or []:
         files = file_system.listFiles(match.getPath(), True)
         while splits < tasks and files.hasNext():
-            splits += 1 + files.next().getLen() // ROW_GROUP_BYTES
+            size = files.next().getLen()
+            splits += math.ceil(size / ROW_GROUP_BYTES) if splittable else int(size > 0)
         if splits >= tasks:
             return True
     return False
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
 def path_of(uri: str) -> str:
     """A file's URI, as `DataFrame.inputFiles` gives it, in the form that readers take."""
     return unquote(uri)

@@ -9,14 +9,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadtide import storage
 from threadtide.functions.thread_ids import without_prefix
-from threadtide.operators import posts, series, terms, threads, tokens, zscore
-from threadtide.operators.checkpoints import store
-from threadtide.operators.joins import salted_join
-from threadtide.operators.zscore import SignalRule
+from threadtide.operators.forum import posts, threads
+from threadtide.operators.text import terms, tokens
+from threadtide.operators.timeseries import series, zscore
+from threadtide.operators.timeseries.zscore import SignalRule
 from threadtide.plans.corpus import Corpus
 from threadtide.plans.term_series import PEAK_RULE
-from threadtide.sources import storage, tables
+from threadtide.scaling.checkpoints import store
+from threadtide.scaling.joins import salted_join
+from threadtide.sources import tables
 from threadtide.sources.upsert_table import UpsertTable
 from threadtide.streaming import runner
 from threadtide.streaming.runner import CATCH_UP, Pace
@@ -26,14 +29,27 @@ THREAD_TALLY = "term string, thread string, week int, occurrences bigint, commen
 TERM_ALERTS = "term string, batch int, alerts array<struct<week:int,x:bigint,baseline:double>>"
 
 
-def _adding(*amounts: str) -> Callable[[DataFrame], DataFrame]:
-    """A merge that sums `amounts` over rows that agree in all other columns."""
+def _add_up(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
-    def merge(rows: DataFrame) -> DataFrame:
-        keys = [name for name in rows.columns if name not in amounts]
-        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
 
-    return merge
+def _newest_alerts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.max("batch").alias("batch"), F.max_by("alerts", "batch").alias("alerts"))
+
+
+def weekly_counts_table(spark: SparkSession, output_dir: str, name: str = "weekly_counts") -> UpsertTable:
+    """The stored table that `stream_weekly_term_counts` keeps in `output_dir`."""
+    return UpsertTable(spark, f"{output_dir}/{name}", WEEKLY_COUNTS, ["week", "term"], _add_up)
+
+
+def watchlist_table(spark: SparkSession, output_dir: str) -> UpsertTable:
+    """The stored table that `stream_watchlist_threads` keeps in `output_dir`."""
+    return UpsertTable(spark, f"{output_dir}/watchlist_threads", THREAD_TALLY, ["term", "thread", "week"], _add_up)
+
+
+def alerts_table(spark: SparkSession, output_dir: str) -> UpsertTable:
+    """The stored table that `stream_burst_alerts` keeps in `output_dir`."""
+    return UpsertTable(spark, f"{output_dir}/alerts", TERM_ALERTS, ["term"], _newest_alerts)
 
 
 def _follow_comments(
@@ -52,9 +68,12 @@ def _follow_comments(
 def stream_weekly_term_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP, **options
 ) -> DataFrame:
-    """Keep the table `weekly_counts` up to date as comments arrive, without recounting the archive."""
+    """Keep the table `weekly_counts` up to date as comments arrive, without recounting the archive.
+
+    Columns: week, term, occurrences
+    """
     corpus, output_dir = Corpus(spark, data_dir, **options), storage.output_folder(spark, output_dir)
-    table = UpsertTable(spark, f"{output_dir}/weekly_counts", WEEKLY_COUNTS, _adding("occurrences"))
+    table = weekly_counts_table(spark, output_dir)
 
     def add(tokenized: DataFrame, batch: int) -> None:
         table.upsert(terms.occurrences(tokenized, ["week"]).withColumn("occurrences", F.lit(1)), batch)
@@ -69,9 +88,11 @@ def stream_watchlist_threads(
     """Keep the table `watchlist_threads`: watched terms tallied per thread and week.
 
     Titles are joined when it is read, so a submission archived after its comments is not missed.
+
+    Columns: term, thread, week, occurrences, comment_rows, title
     """
     corpus, output_dir = Corpus(spark, data_dir, **options), storage.output_folder(spark, output_dir)
-    table = UpsertTable(spark, f"{output_dir}/watchlist_threads", THREAD_TALLY, _adding("occurrences", "comment_rows"))
+    table = watchlist_table(spark, output_dir)
 
     def add(tokenized: DataFrame, batch: int) -> None:
         hits = terms.counts_per_text(tokenized, ["thread", "week"], only=corpus.watched)
@@ -83,10 +104,6 @@ def stream_watchlist_threads(
     return salted_join(tally, titles, "thread", "left").select(*tally.columns, "title")
 
 
-def _newest_alerts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("term").agg(F.max("batch").alias("batch"), F.max_by("alerts", "batch").alias("alerts"))
-
-
 def stream_burst_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -98,12 +115,13 @@ def stream_burst_alerts(
 ) -> DataFrame:
     """Keep the table `alerts`: the weeks in which a watched term leaves its smoothed baseline.
 
-    A late comment changes every later baseline of its term. So each batch judges the terms it
-    touches afresh and replaces their whole list of alerts, which withdraws those that no longer hold.
+    A late comment changes every later baseline of its term. So each batch judges the terms it touches
+    afresh and replaces their whole list of alerts, which withdraws those that no longer hold.
+
+    Columns: term, week, x, baseline
     """
     corpus, output_dir = Corpus(spark, data_dir, **options), storage.output_folder(spark, output_dir)
-    counts = UpsertTable(spark, f"{output_dir}/watched_counts", WEEKLY_COUNTS, _adding("occurrences"))
-    alerts = UpsertTable(spark, f"{output_dir}/alerts", TERM_ALERTS, _newest_alerts)
+    counts, alerts = weekly_counts_table(spark, output_dir, "watched_counts"), alerts_table(spark, output_dir)
 
     def judge(tokenized: DataFrame, batch: int) -> None:
         found = corpus.watched.keep_rows(terms.occurrences(tokenized, ["week"]), "term")

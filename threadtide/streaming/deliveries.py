@@ -1,13 +1,14 @@
 """Streams over the delivery feed. No delivery is ever too late, so none of them has a watermark."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtide.operators import raw_posts, versions
+from threadtide import storage
+from threadtide.operators.forum import raw_posts, versions
 from threadtide.plans.feed import DEFAULT_FORUM
-from threadtide.sources import csv_files, drops, storage, tables
+from threadtide.sources import csv_files, drops, tables
 from threadtide.sources.fields import field_names, load_schemas
 from threadtide.sources.upsert_table import UpsertTable
 from threadtide.streaming import runner
@@ -32,15 +33,18 @@ def stream_daily_ingest(
 ) -> DataFrame:
     """Append arriving posts, fitted to their schemas, to the CSV folder of the day they were created.
 
-    Each record ends with its `feed_id`. Spark's file sink lists a batch's files only once the
-    batch is complete, so reading the folders back gives every delivery exactly once.
+    Each record ends with its `feed_id`. Spark's file sink lists a batch's files only once the batch is
+    complete, so reading the folders back gives every delivery exactly once.
+
+    Columns: feed_id, post_type, folder, cells
     """
     output_dir, schemas = storage.output_folder(spark, output_dir), load_schemas(spark, data_dir, schema_path)
-    records = raw_posts.daily_records(_arriving(spark, data_dir, pace), schemas, forum)
+    feed = tables.spread(_arriving(spark, data_dir, pace), tables.table_path(data_dir, "post_feed"))
+    records = raw_posts.daily_records(feed, schemas, forum)
     headers = {post_type: field_names(schema) for post_type, schema in schemas.items()}
 
     def start(post_type: str, names: list[str]):
-        rows = drops.as_csv_rows(records, post_type, names, "feed_id", *drops.PARTS)
+        rows = drops.in_day_folders(records, post_type, names, "feed_id")
         writer = rows.writeStream.format("csv").options(**csv_files.FILE_OPTIONS).partitionBy(*drops.PARTS)
         return runner.resumable(writer, output_dir, post_type, pace).start(f"{output_dir}/{post_type}")
 
@@ -51,17 +55,24 @@ def stream_daily_ingest(
     )
 
 
+def latest_posts_table(spark: SparkSession, output_dir: str) -> UpsertTable:
+    """The stored table that `stream_latest_posts` keeps in `output_dir`."""
+    newest = partial(versions.newest, precedence=["retrieved_on", "feed_id"], count="deliveries")
+    return UpsertTable(spark, f"{output_dir}/latest_posts", LATEST_STATE, ["id", "post_type"], newest)
+
+
 def stream_latest_posts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the table `latest_posts`, with every post's newest state, as deliveries arrive in any order."""
+    """Keep the table `latest_posts`, with every post's newest state, as deliveries arrive in any order.
+
+    The newest state is the one retrieved last, and of those the one delivered last. Posts of all forums
+    count.
+
+    Columns: post_type, id, feed_id, forum, author, text, score, retrieved_on, deliveries
+    """
     output_dir = storage.output_folder(spark, output_dir)
-    table = UpsertTable(
-        spark,
-        f"{output_dir}/latest_posts",
-        LATEST_STATE,
-        lambda states: versions.newest(states, ["id", "post_type"], ["retrieved_on", "feed_id"], "deliveries"),
-    )
+    table = latest_posts_table(spark, output_dir)
 
     def upsert(feed: DataFrame, batch: int) -> None:
         states = versions.delivered(feed).drop("link_id", "created_utc")
