@@ -81,7 +81,7 @@ def test_ranges_rank_like_one_sort(spark, large_input_plans):
 
 
 def test_components_follow_long_chains_and_hubs(spark):
-    chain, hub, loop = range(300), range(1000, 1200), [2000]
+    chain, hub, loop = range(-4_000, 300), range(1000, 1200), [2000]
     edges = [*zip(chain, chain[1:]), *((node, 1100) for node in hub), (2000, 2000), (1, 0)]
     members = {}
     for node, component in connected_components(spark.createDataFrame(edges, "a int, b int")).collect():

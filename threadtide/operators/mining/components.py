@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadtide.scaling.checkpoints import Stored, store
+from threadtide.scaling.checkpoints import Stored, store, store_as_files
 from threadtide.scaling.joins import lookup_join
 
+PASSES_PER_FILE_WRITE = 3
+
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node picks, of itself and its neighbours, the first in a pseudo-random order."""
@@ -19,7 +21,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("ticket")["node"].alias("component"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame | Stored) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, labels: Stored) -> DataFrame:
     """Replace the nodes in `column` by their labels, where they have one."""
     labelled = lookup_join(rows.withColumnRenamed(column, "node"), labels, "node", "left")
     return labelled.withColumn(column, F.coalesce("component", "node")).select(*rows.columns)
@@ -39,13 +41,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(leaders)
         merged = _relabel(_relabel(remaining.frame, "a", leaders), "b", leaders)
         between = merged.where(F.col("a") != F.col("b"))
-        remaining = store(
-            between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        )
+        keep = store if len(merges) % PASSES_PER_FILE_WRITE else store_as_files
+        remaining = keep(between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
-    labels: DataFrame | Stored = merges[-1]
-    components = merges[-1].frame
-    for earlier in reversed(merges[:-1]):
+    labels = merges.pop()
+    for earlier in reversed(merges):
         followed = _relabel(earlier.frame.toDF("member", "leader"), "leader", labels)
-        labels = components = followed.toDF("node", "component")
-    return components
+        labels = earlier.bounding(followed.toDF("node", "component"))
+    return labels.frame

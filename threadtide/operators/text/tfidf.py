@@ -51,16 +51,23 @@ class Frequencies:
         """Add `dfs`, the frequency of each of the `words`.
 
         Where the words are too many to broadcast, the common ones still serve most documents in
-        full, and only documents with a rare word go through a join.
+        full, and only the rare words of the others go through a join.
         """
         if self._counted.fits_broadcast:
             return look_up(documents, "words", self._counted, "dfs")
+        # No more than `room` words can each hold that share of all postings.
         room = BROADCAST_BYTES.of(documents.sparkSession) // BYTES_PER_WORD
         common = self._counted.frame.where(F.col("df") * room >= self._counted.figures["postings"])
-        tried = store(look_up(documents, "words", common, "dfs")).frame
-        has_rare_word = F.exists("dfs", lambda df: df.isNull())
-        joined = look_up(tried.where(has_rare_word).drop("dfs"), "words", self._counted, "dfs")
-        return tried.where(~has_rare_word).unionByName(joined)
+        rare = F.array_compact(F.zip_with("words", "dfs", lambda word, df: F.when(df.isNull(), word)))
+        tried = store(look_up(documents, "words", common, "dfs").withColumn("_rare", rare)).frame
+
+        def filled(word: Column, df: Column) -> Column:
+            return F.coalesce(df, F.get("_rare_dfs", (F.array_position("_rare", word) - 1).cast("int")))
+
+        has_rare = F.size("_rare") > 0
+        joined = look_up(tried.where(has_rare), "_rare", self._counted, "_rare_dfs")
+        completed = joined.withColumn("dfs", F.zip_with("words", "dfs", filled)).drop("_rare_dfs")
+        return tried.where(~has_rare).unionByName(completed).drop("_rare")
 
     def weigh(self, documents: DataFrame, keep: Sequence[str], offset: float = 1.0) -> DataFrame:
         """Per document: `keep`, its distinct `words` in ascending order, their `tfs`, `dfs` and `weights`.

@@ -4,7 +4,7 @@ Operators choose between their small-input and large-input plans from these meas
 choice rests on an optimiser's estimate and none costs a pass of its own.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from threadtide import storage
 from threadtide.scaling.limits import BROADCAST_BYTES, ROWS_PER_TASK, tasks_for
-from threadtide.storage import shared_folder
 
 # Bytes that a value of fixed width, or the header of any other, takes in one of Spark's rows.
 WORD_BYTES = 8
@@ -45,13 +45,15 @@ class Stored:
         """How many tasks suit the table once each row has grown into `growth` rows."""
         return tasks_for(self.frame.sparkSession, self.rows * growth)
 
+    def bounding(self, derived: DataFrame) -> "Stored":
+        """`derived`, which is no larger than this table, with `rows` and `size` as upper bounds."""
+        return replace(self, frame=derived)
+
     def where(self, condition: Column) -> "Stored":
-        """Some of the rows. `rows` and `size` stay as they are, and so become upper bounds."""
-        return replace(self, frame=self.frame.where(condition))
+        return self.bounding(self.frame.where(condition))
 
     def select(self, *columns: Column | str) -> "Stored":
-        """Columns that are no larger than the stored ones. `size` stays, as an upper bound."""
-        return replace(self, frame=self.frame.select(*columns))
+        return self.bounding(self.frame.select(*columns))
 
 
 def _bytes(value: Column, data_type: DataType) -> Column | int:
@@ -74,20 +76,40 @@ def _bytes(value: Column, data_type: DataType) -> Column | int:
     return WORD_BYTES
 
 
-def store(table: DataFrame, **figures: Column) -> Stored:
-    """Checkpoint `table` in the shared folder, where it outlives any executor.
-
-    `figures` are aggregates over the whole table; they are computed in the same pass.
-    """
-    shared_folder(table.sparkSession)
+def _measured(table: DataFrame, keep: Callable[[DataFrame], DataFrame], figures: Mapping[str, Column]) -> Stored:
     row_bytes = F.lit(WORD_BYTES) + sum(_bytes(table[at], field.dataType) for at, field in enumerate(table.schema))
     wanted = {"rows": F.count("*"), "size": F.sum(row_bytes), **figures}
     observation = Observation()
-    frame = table.observe(observation, *(figure.alias(name) for name, figure in wanted.items())).checkpoint()
+    frame = keep(table.observe(observation, *(figure.alias(name) for name, figure in wanted.items())))
     measured = dict(observation.get)
     return Stored(frame, measured.pop("rows"), measured.pop("size") or 0, measured)
 
 
+def store(table: DataFrame, **figures: Column) -> Stored:
+    """Checkpoint `table` in the shared folder, where it outlives any executor.
+
+    `figures` are aggregates over the whole table; they are computed in the same pass.
+    """
+    storage.shared_folder(table.sparkSession)
+    return _measured(table, lambda observed: observed.checkpoint(), figures)
+
+
+def store_as_files(table: DataFrame) -> Stored:
+    """Like `store`, as Parquet files in the shared folder. Loops need this now and then.
+
+    A checkpoint keeps the optimiser's size estimate, which every join multiplies. After a dozen
+    passes that number has millions of digits and planning takes minutes. Files have their true size.
+    """
+    spark = table.sparkSession
+    folder = storage.output_folder(spark, None)
+
+    def write(observed: DataFrame) -> DataFrame:
+        observed.write.parquet(folder)
+        return spark.read.schema(table.schema).parquet(folder)
+
+    return _measured(table, write, {})
+
+
 def as_stored(table: DataFrame | Stored) -> Stored:
     """Store `table` unless that has been done already."""
     return table if isinstance(table, Stored) else store(table)
