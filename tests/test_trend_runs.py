@@ -7,7 +7,12 @@ import pytest
 from tests import forums
 from tests.comparing import assert_matches_sql, assert_same_rows, last_report, rows_of, run_folders, run_sql
 from tests.plain_ingest import csv_rows, utc
-from threadtide.operators.forum import threads
+from threadtide.functions.times import WeekAxis
+from threadtide.operators.forum import posts, threads
+from threadtide.operators.text import terms, tokens
+from threadtide.operators.text.word_lists import WordList
+from threadtide.operators.timeseries.burst_search import BurstSearch
+from threadtide.operators.timeseries.decomposition import BurstRule
 from threadtide.plans import term_counts, term_counts_sql, texts, trends, trends_sql, watchlist
 from threadtide.sources.exports import EXPORT_FIELDS
 
@@ -20,6 +25,15 @@ def test_planted_bursts_are_found_in_their_weeks_and_steady_terms_are_not(spark,
     assert not peaks.keys() & {"steady", "tide", "once", "early", "late"}
 
 
+def test_the_search_runs_on_any_table_of_dated_texts(spark):
+    rows = [(forums.in_week(week), "The printer " * (90 if week == 130 else 1)) for week in range(1, 200)]
+    axis = WeekAxis.since(2013, weeks=199)
+    tickets = posts.on_axis(spark.createDataFrame(rows, "created_utc bigint, text string"), axis)
+    counts = terms.weekly_counts(tokens.tokenize(tickets, WordList(spark.createDataFrame([("the",)], "entry string"))))
+    search = BurstSearch(counts, axis, min_total=100, rule=BurstRule(sigmas=4))
+    assert rows_of(search.bursts.frame.select("term", "peak_weeks")) == [("printer", (130,))]
+
+
 def test_new_years_day_is_week_zero(spark, tmp_path):
     days = ["2012-12-31T23:59:59", "2013-01-01", "2013-01-02", "2013-01-08T23:59:59", "2013-01-09"]
     data_dir = forums.write(tmp_path, forum_comments=[forums.comment(day, "", forums.epoch(day)) for day in days])

@@ -21,7 +21,7 @@ class Limit:
 # Largest measured table that is copied to every executor.
 BROADCAST_BYTES = Limit("spark.threadtide.broadcastBytes", 96 * 2**20)
 # Most rows of one key, or of one sort, that are left to a single task.
-ROWS_PER_TASK = Limit("spark.threadtide.rowsPerTask", 2_000_000)
+ROWS_PER_TASK = Limit("spark.threadtide.rowsPerTask", 500_000)
 # Longest word list that is compiled into an expression instead of being joined.
 INLINE_WORDS = Limit("spark.threadtide.inlineWords", 5_000)
 # Side of the square tiles into which comparisons between many documents or series are cut.

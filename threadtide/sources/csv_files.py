@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from threadtide.scaling.limits import ROWS_PER_TASK
-
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 FILE_OPTIONS = {**DIALECT, "header": "true", "encoding": "UTF-8", "lineSep": "\n"}
 # Holds the text of a record that has too few or too many cells.
 MALFORMED = "_malformed"
+# A report is one file, written by one task, only up to this size.
+REPORT_ROWS_PER_FILE = 10_000_000
 
 
 def text_schema(names: Sequence[str]) -> StructType:
@@ -59,7 +59,7 @@ def write_csv(table: DataFrame, path: str, mode: str = "errorifexists", **option
 
 def in_few_files(table: DataFrame, rows: int) -> DataFrame:
     """One partition, and so one file, unless `rows` are too many for a single task."""
-    return table.coalesce(max(1, math.ceil(rows / ROWS_PER_TASK.of(table.sparkSession))))
+    return table.coalesce(max(1, math.ceil(rows / REPORT_ROWS_PER_FILE)))
 
 
 def replace_report(table: DataFrame, path: str, rows: int) -> None:
