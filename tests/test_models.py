@@ -192,15 +192,17 @@ def test_sweep_finds_the_number_of_themes(spark, themed_forum):
 
 
 def test_comment_sweep_finds_the_themes(spark, themed_forum):
-    (best,) = models.comment_cluster_sweep(spark, themed_forum, ks=(2, 3, 8)).where("is_best").collect()
-    assert (best.k, best.cluster_sizes) == (3, [60, 60, 60])
+    best = models.comment_cluster_sweep(spark, themed_forum, ks=(2, 3, 8)).where("is_best").collect()
+    assert list(Counter((row.k, row.id[:4], row.cluster) for row in best).values()) == [60, 60, 60]
+    assert {row.cluster for row in best} == {0, 1, 2}
 
 
 def test_comment_sweep_clusters_every_comment_with_words(spark, awkward_forum):
     tokenized = f"WITH {corpus_sql.BODIES}, {corpus_sql.tokenized('bodies', corpus_sql.LONG)}"
     with_words = run_sql(f"{tokenized} SELECT id FROM tokenized WHERE len(words) > 0", awkward_forum)
-    (row,) = models.comment_cluster_sweep(spark, awkward_forum, ks=[4]).collect()
-    assert sum(row.cluster_sizes) == len(with_words) and 0 < row.silhouette <= 1
+    rows = models.comment_cluster_sweep(spark, awkward_forum, ks=[4]).collect()
+    assert sorted(row.id for row in rows) == sorted(with_words["id"].to_pylist())
+    assert all(0 < row.silhouette <= 1 and row.is_best for row in rows)
 
 
 def test_identical_titles_form_one_cluster_without_a_silhouette(spark, tmp_path):
@@ -218,7 +220,7 @@ def test_words_beyond_the_feature_limit_are_left_out_or_hashed(spark, hash_if_to
     vocabulary = features.vocabulary.collect()
     assert {row.word: row.total for row in vocabulary} == counted
     expected = [sum(row.total for row in vocabulary if row["index"] == index) for index in range(2)]
-    assert features.vectors.frame.first().features.toArray().tolist() == expected
+    assert features.vectors.first().features.toArray().tolist() == expected
 
 
 @pytest.mark.parametrize("slots", [2**18, 16])

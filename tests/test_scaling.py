@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -28,6 +29,7 @@ from threadtide.scaling import ranking
 from threadtide.scaling.checkpoints import store
 from threadtide.scaling.joins import lookup_join, salted_join
 from threadtide.scaling.lookups import look_up
+from threadtide.session import INITIAL_PARTITIONS, size_shuffles
 
 
 @pytest.fixture
@@ -114,6 +116,24 @@ def test_a_crowd_of_near_copies_is_connected_by_a_few_edges_per_member(spark):
     assert edges.count() == 3 * 19_999 + 10_000
 
 
+def test_a_stored_table_lives_in_the_shared_folder_and_not_on_executors(spark):
+    folder = Path(storage.shared_folder(spark).removeprefix("file:"))
+    before = set(folder.rglob("part-*"))
+    stored = store(spark.range(100, numPartitions=3), greatest=F.max("id"))
+    assert len(set(folder.rglob("part-*")) - before) == 3 and not stored.frame.is_cached
+    assert (stored.rows, stored.figures) == (100, {"greatest": 99})
+
+
+def test_shuffles_are_sized_to_large_inputs_unless_the_user_has_done_so(spark, awkward_forum, monkeypatch):
+    session = spark.newSession()
+    size_shuffles(session, awkward_forum)
+    assert not session.conf.get(INITIAL_PARTITIONS, None)
+    for terabytes in (1, 2):
+        monkeypatch.setattr(storage, "total_bytes", lambda *_, size=terabytes * 2**40: size)
+        size_shuffles(session, awkward_forum)
+        assert session.conf.get(INITIAL_PARTITIONS) == "16384"
+
+
 def test_stored_size_counts_the_text_inside_nested_values(spark):
     text = F.repeat(F.lit("x"), 1000)
     nested = spark.range(10).select(F.array(F.struct(text), F.struct(text)), F.create_map(F.lit(1), text).alias("m"))

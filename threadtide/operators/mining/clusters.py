@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
@@ -13,9 +14,6 @@ from pyspark.sql import functions as F
 from threadtide.operators.mining.features import Features
 from threadtide.operators.mining.model_fits import best_fit, in_parallel
 
-# Every task sends dense sums of all centres in each iteration, so it should have this many documents.
-MIN_DOCUMENTS_PER_TASK = 3_000
-
 
 @dataclass(frozen=True)
 class Clustering:
@@ -23,30 +21,39 @@ class Clustering:
 
     k: int
     members: DataFrame
-    sizes: list[int]
     silhouette: float | None
 
+    def scored_members(self) -> DataFrame:
+        return self.members.withColumn("silhouette", F.lit(self.silhouette).cast("double"))
+
 
 def cluster(features: Features, k: int, iterations: int, seed: int) -> Clustering:
-    """The silhouette is computed from per-cluster sums, so its cost is linear in the documents."""
-    if not features.vectors.rows:
-        return Clustering(k, features.vectors.frame.drop("features").withColumn("cluster", F.lit(0)), [], None)
-    tasks = math.ceil(features.vectors.rows / MIN_DOCUMENTS_PER_TASK)
-    vectors = Normalizer(inputCol="features", outputCol="unit").transform(features.vectors.frame).coalesce(tasks)
+    """The silhouette is computed from per-cluster sums, so its cost is linear in the documents.
+
+    A blank vector has no direction. Its document joins cluster 0 and is not scored.
+    """
+    blank = features.blank.withColumn("cluster", F.lit(0))
+    if not features.documents:
+        return Clustering(k, blank, None)
+    vectors = Normalizer(inputCol="features", outputCol="unit").transform(features.vectors)
     settings = {"featuresCol": "unit", "predictionCol": "cluster", "distanceMeasure": "cosine"}
     k_means = KMeans(k=k, maxIter=iterations, seed=seed, **settings)
-    model = best_fit(k_means, vectors, features.vectors.rows, lambda fitted: fitted.summary.trainingCost)
-    assigned, sizes = model.transform(vectors), list(model.summary.clusterSizes)
-    silhouette = ClusteringEvaluator(**settings).evaluate(assigned) if sum(size > 0 for size in sizes) > 1 else None
-    return Clustering(k, assigned.drop("features", "unit"), sizes, silhouette)
+    model = best_fit(k_means, vectors, features.documents, lambda fitted: fitted.summary.trainingCost)
 
+    assigned = model.transform(vectors)
+    in_use = sum(size > 0 for size in model.summary.clusterSizes)
+    silhouette = ClusteringEvaluator(**settings).evaluate(assigned) if in_use > 1 else None
+    return Clustering(k, assigned.drop("features", "unit").unionByName(blank), silhouette)
 
-def sweep(features: Features, ks: Sequence[int], iterations: int, seed: int) -> list[Clustering]:
-    """One clustering per distinct `k`, in ascending order."""
-    spark = features.vectors.frame.sparkSession
-    return in_parallel(spark, lambda k: cluster(features, k, iterations, seed), sorted(set(ks)))
 
+def sweep(features: Features, ks: Sequence[int], iterations: int, seed: int) -> DataFrame:
+    """For each `k`, the documents with their `cluster` and the clustering's `silhouette`.
 
-def best(clusterings: Sequence[Clustering]) -> Clustering:
-    """The one with the greatest silhouette, and of those the least k."""
-    return min(clusterings, key=lambda fit: (fit.silhouette is None, -(fit.silhouette or 0.0), fit.k))
+    `is_best` marks the clustering with the greatest silhouette, and of several such the least k.
+    """
+    fits = in_parallel(features.vectors.sparkSession, lambda k: cluster(features, k, iterations, seed), sorted(set(ks)))
+    best = max(fits, key=lambda fit: -math.inf if fit.silhouette is None else fit.silhouette)
+    per_k = [
+        fit.scored_members().select(F.lit(fit.k).alias("k"), "*", F.lit(fit is best).alias("is_best")) for fit in fits
+    ]
+    return reduce(DataFrame.unionByName, per_k)

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from pyspark.ml import Transformer
 from pyspark.ml.feature import IDF, CountVectorizer, HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +16,18 @@ MAX_FEATURES = 2**18
 
 @dataclass(frozen=True)
 class Features:
-    """
+    """A corpus that is ready for fitting.
+
     vectors: the documents whose vector is not all zeros, with `features` in place of `words`
+    documents: how many those are
+    blank: the other documents, without `words`
     vocabulary: (index, word, total) for the words that the vectors count
     size: the length of the vectors
     """
 
-    vectors: Stored
+    vectors: DataFrame
+    documents: int
+    blank: DataFrame
     vocabulary: DataFrame
     size: int
 
@@ -32,6 +38,20 @@ def _most_frequent(totals: Stored, limit: int) -> DataFrame:
     return store(with_place(totals, [F.desc("total"), "word"]).where(F.col("place") <= limit).drop("place")).frame
 
 
+def _counter(totals: Stored, size: int, by_hash: bool) -> tuple[Transformer, DataFrame]:
+    """A transformer from `words` to the vector `counts`, and its vocabulary."""
+    known = (totals.frame if by_hash else _most_frequent(totals, size)).withColumn("words", F.array("word"))
+    if by_hash or not size:
+        counter = HashingTF(inputCol="words", outputCol="counts", numFeatures=max(size, 1))
+    else:
+        # Fitted to the documents, MLlib would gather the leading words of every task in one place
+        # and break ties at random. Here it only numbers the `size` words that were chosen.
+        in_order = known.repartition(1).sortWithinPartitions("word")
+        counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=size).fit(in_order)
+    index = F.unwrap_udt("counts")["indices"][0]
+    return counter, counter.transform(known).select(index.alias("index"), "word", "total")
+
+
 def vectorize(
     documents: DataFrame, *, with_idf: bool = False, hash_if_too_many: bool = False, max_features: int = MAX_FEATURES
 ) -> Features:
@@ -43,26 +63,14 @@ def vectorize(
     words = documents.select(F.explode_outer("words").alias("word")).dropna()
     totals = store(words.groupBy("word").agg(F.count("*").alias("total")))
     size = min(totals.rows, max_features)
-    if not size or (hash_if_too_many and totals.rows > size):
-        known = totals.frame.withColumn("words", F.array("word"))
-        counter = HashingTF(inputCol="words", outputCol="counts", numFeatures=max(size, 1))
-    else:
-        # Fitted to the documents, MLlib would gather the leading words of every task in one place
-        # and break ties at random. Here it only numbers the chosen words, of which there are few.
-        known = _most_frequent(totals, size).withColumn("words", F.array("word"))
-        in_order = known.repartition(1).sortWithinPartitions("word")
-        counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=size).fit(in_order)
+    counter, vocabulary = _counter(totals, size, by_hash=hash_if_too_many and totals.rows > size)
 
     counted = counter.transform(documents).drop("words")
     if with_idf and size:
         vectors = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted).drop("counts")
     else:
         vectors = counted.withColumnRenamed("counts", "features")
-    is_usable = F.array_max(F.unwrap_udt("features")["values"]) > 0
-    stored = store(vectors, usable=F.count_if(is_usable))
-    index = F.unwrap_udt("counts")["indices"][0]
-    return Features(
-        Stored(stored.frame.where(is_usable), stored.figures["usable"], stored.size, {}),
-        counter.transform(known).select(index.alias("index"), "word", "total"),
-        size,
-    )
+    is_blank = F.coalesce(F.array_max(F.unwrap_udt("features")["values"]), F.lit(0)) == 0
+    stored = store(vectors, usable=F.count_if(~is_blank))
+    blank = stored.frame.where(is_blank).drop("features")
+    return Features(stored.frame.where(~is_blank), stored.figures["usable"], blank, vocabulary, size)

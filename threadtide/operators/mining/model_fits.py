@@ -1,5 +1,6 @@
-"""Running several model fits side by side."""
+"""Sharing MLlib fits out over the cluster."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -12,6 +13,7 @@ PARALLEL_FITS = 5
 # A corpus of up to so many documents is too small to share out, and is fitted from several starts instead.
 SMALL_CORPUS = 1_000
 STARTS = 4
+MIN_DOCUMENTS_PER_TASK = 3_000
 
 
 def in_parallel(spark: SparkSession, function: Callable, arguments: Iterable) -> list:
@@ -28,7 +30,9 @@ def best_fit(estimator: Estimator, vectors: DataFrame, documents: int, cost: Cal
     tried as well and the model with the least `cost` is kept.
     """
     if documents > SMALL_CORPUS:
-        return estimator.fit(vectors)
+        # In each iteration every task sends sums as large as the whole model, so tasks should be few.
+        tasks = min(math.ceil(documents / MIN_DOCUMENTS_PER_TASK), vectors.sparkSession.sparkContext.defaultParallelism)
+        return estimator.fit(vectors.coalesce(tasks))
 
     def start(step: int) -> tuple[float, int, Model]:
         model = estimator.fit(vectors.coalesce(1), {estimator.seed: estimator.getSeed() + step})

@@ -31,9 +31,9 @@ class TopicModel:
     def __init__(self, features: Features, topics: int, iterations: int, seed: int, optimizer: str = "online"):
         self.features = features
         self.topics = topics
-        self._spark = features.vectors.frame.sparkSession
+        self._spark = features.vectors.sparkSession
         self._model = None
-        vectors, documents = features.vectors.frame, features.vectors.rows
+        vectors, documents = features.vectors, features.documents
         if documents:
             settings = _optimizer_settings(optimizer, topics, documents)
             lda = LDA(k=topics, maxIter=iterations, seed=seed, optimizer=optimizer, **settings)
@@ -64,7 +64,7 @@ class TopicModel:
 
     def mixtures(self) -> DataFrame:
         """Per document: its topic `shares`, its dominant `topic` and that topic's `contribution`."""
-        vectors = self.features.vectors.frame
+        vectors = self.features.vectors
         if self._model is None:
             mixed = vectors.withColumn("topicDistribution", F.col("features"))
         else:
@@ -80,7 +80,7 @@ class TopicModel:
         """Per document: its `shares`, and the number, `contribution` and `keywords` of its dominant topic."""
         named = self.leading_words(keywords).select("topic", F.array_join("words", ", ").alias("keywords"))
         return lookup_join(self.mixtures(), named, "topic").select(
-            *self.features.vectors.frame.drop("features").columns,
+            *self.features.vectors.drop("features").columns,
             "shares",
             F.col("topic").alias("dominant_topic"),
             F.round("contribution", 4).alias("contribution"),

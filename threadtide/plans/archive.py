@@ -9,7 +9,6 @@ from threadtide.functions.times import utc_date
 from threadtide.operators.forum import profile, threads
 from threadtide.plans.corpus import Corpus
 from threadtide.scaling.checkpoints import store
-from threadtide.sources.tables import read_parquet
 
 
 def _per_post_type(
@@ -27,8 +26,7 @@ def column_fill_profile(spark: SparkSession, data_dir: str, **options) -> DataFr
     Columns: post_type, column_name, row_count, non_null
     """
     corpus = Corpus(spark, data_dir, **options)
-    comments, submissions = (read_parquet(spark, corpus.path(kind)) for kind in ("comments", "submissions"))
-    return _per_post_type(profile.column_fill, comments, submissions)
+    return _per_post_type(profile.column_fill, corpus.as_found("comments"), corpus.as_found("submissions"))
 
 
 def top_authors(spark: SparkSession, data_dir: str, *, limit: int = 25, **options) -> DataFrame:

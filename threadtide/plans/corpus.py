@@ -14,7 +14,7 @@ from threadtide.operators.text.vocabulary import MIN_TOTAL
 from threadtide.operators.text.word_lists import WordList
 from threadtide.operators.timeseries import series
 from threadtide.scaling.checkpoints import Stored, store
-from threadtide.sources import exports, tables
+from threadtide.sources import csv_files, exports, tables
 
 
 @dataclass
@@ -64,6 +64,12 @@ class Corpus:
             raise ValueError(f"file_format must be 'parquet' or 'csv', not {self.file_format!r}")
         return posts.sample(rows, position, self.sample_fraction, self.sample_seed)
 
+    def as_found(self, post_type: str) -> DataFrame:
+        """All rows, with whichever columns and types their files have."""
+        if self.file_format == "csv":
+            return csv_files.read_by_header(self.spark, self.path(post_type))
+        return tables.read_parquet(self.spark, self.path(post_type))
+
     @cached_property
     def comments(self) -> DataFrame:
         return self._archive("comments")

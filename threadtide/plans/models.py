@@ -4,18 +4,17 @@ Topics are fitted by latent Dirichlet allocation. The numbers of topics and clus
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtide.operators.mining import clusters
-from threadtide.operators.mining.clusters import Clustering
 from threadtide.operators.mining.features import Features, vectorize
 from threadtide.operators.mining.topics import TopicModel
 from threadtide.operators.text import tokens
+from threadtide.operators.text.tallies import where_not_empty
 from threadtide.plans.corpus import Corpus
-from threadtide.scaling.checkpoints import Stored, store
+from threadtide.scaling.checkpoints import store
 from threadtide.scaling.joins import lookup_join
 from threadtide.sources import csv_files
 from threadtide.sources.runs import Run
@@ -141,16 +140,8 @@ def topic_top_titles(
     return model.typical_titles(store(model.mixtures().drop("shares")).frame, limit)
 
 
-def _title_features(corpus: Corpus, year: int | None) -> tuple[Stored, Features]:
-    titles = corpus.titles(tokens.LONG_WORDS_OR_NONE, year)
-    return titles, vectorize(titles.frame.drop("title"), with_idf=True, hash_if_too_many=True)
-
-
-def _assigned(titles: Stored, clustering: Clustering) -> DataFrame:
-    """A title made only of words that all titles have has no direction; it joins cluster 0."""
-    return titles.frame.join(clustering.members, "id", "left").withColumns(
-        {"cluster": F.coalesce("cluster", F.lit(0)), "silhouette": F.lit(clustering.silhouette).cast("double")}
-    )
+def _title_features(corpus: Corpus, year: int | None) -> Features:
+    return vectorize(corpus.titles(tokens.LONG_WORDS_OR_NONE, year).frame, with_idf=True, hash_if_too_many=True)
 
 
 def title_clusters_job(
@@ -171,8 +162,8 @@ def title_clusters_job(
 
     Columns: id, title, cluster, cluster_size, silhouette
     """
-    titles, features = _title_features(Corpus(spark, data_dir, **options), year)
-    members = store(_assigned(titles, clusters.cluster(features, k, iterations, seed)).drop("words")).frame
+    features = _title_features(Corpus(spark, data_dir, **options), year)
+    members = clusters.cluster(features, k, iterations, seed).scored_members()
     if cluster is not None:
         members = members.where(F.col("cluster") == cluster)
     sizes = members.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
@@ -193,16 +184,8 @@ def title_cluster_sweep(
 
     Columns: k, id, cluster, silhouette, is_best
     """
-    titles, features = _title_features(Corpus(spark, data_dir, **options), year)
-    fits = clusters.sweep(features, ks, iterations, seed)
-    best = clusters.best(fits)
-    per_k = [
-        _assigned(titles, fit).select(
-            F.lit(fit.k).alias("k"), "id", "cluster", "silhouette", F.lit(fit is best).alias("is_best")
-        )
-        for fit in fits
-    ]
-    return reduce(DataFrame.unionByName, per_k)
+    features = _title_features(Corpus(spark, data_dir, **options), year)
+    return clusters.sweep(features, ks, iterations, seed).drop("title")
 
 
 def comment_cluster_sweep(
@@ -214,13 +197,10 @@ def comment_cluster_sweep(
     seed: int = SEED,
     **options,
 ) -> DataFrame:
-    """How well comments fall into a few clusters: sizes and silhouette for several cluster counts.
+    """Clusters of the comments that have words, for several cluster counts, the best being marked.
 
-    Columns: k, cluster_sizes, silhouette, is_best
+    Columns: k, id, cluster, silhouette, is_best
     """
     corpus = Corpus(spark, data_dir, **options)
-    documents = corpus.tokenize(corpus.bodies, tokens.LONG_WORDS).select("words")
-    fits = clusters.sweep(vectorize(documents, with_idf=True, hash_if_too_many=True), ks, iterations, seed)
-    best = clusters.best(fits)
-    scores = [(fit.k, fit.sizes, fit.silhouette, fit is best) for fit in fits]
-    return spark.createDataFrame(scores, "k int, cluster_sizes array<bigint>, silhouette double, is_best boolean")
+    documents = where_not_empty(corpus.tokenize(corpus.bodies, tokens.LONG_WORDS).select("id", "words"), "words")
+    return clusters.sweep(vectorize(documents, with_idf=True, hash_if_too_many=True), ks, iterations, seed)
