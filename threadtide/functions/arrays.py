@@ -1,6 +1,7 @@
 """Building arrays and nested constants inside the JVM."""
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def given(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once. Inside a lambda, Spark would compute it at every use."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def sorted_structs(*fields: Column | str) -> Column:
     """Aggregate: the group's `fields` as an array of structs, ordered by those fields in turn."""
     return F.sort_array(F.collect_list(F.struct(*fields)))

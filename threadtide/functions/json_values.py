@@ -7,6 +7,7 @@ would merge: an absent field (SQL null), JSON null, NaN, and a value of an unexp
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from threadtide.functions.arrays import given
 from threadtide.functions.text import parse_digits
 
 # Epoch seconds beyond this do not fit a Spark timestamp.
@@ -88,17 +89,20 @@ def to_string(value: Column) -> Column:
     return F.when(~is_nan(value), value.try_cast("string"))
 
 
-def to_cell(value: Column) -> Column:
-    """The value as the CSV exports spell it, with True, False, None and nan. Null only if absent."""
-    text = value.try_cast("string")
-    return (
-        F.when(F.is_variant_null(value), "None")
-        .when(_is(value, "BOOLEAN"), F.when(text == "true", "True").otherwise("False"))
-        .when(is_nan(value), "nan")
-        .otherwise(text)
-    )
+def to_cell(value: Column, for_nan: Column) -> Column:
+    """The value as the CSV exports spell it, with True, False and None. Null only if absent."""
+
+    def respell(text: Column) -> Column:
+        # Asking for a value's type is slow, so it is done only where the text leaves it open.
+        return (
+            F.when(text.isin("true", "false") & _is(value, "BOOLEAN"), F.translate(text, "tf", "TF"))
+            .when(text.contains("NaN") & is_nan(value), for_nan)
+            .otherwise(text)
+        )
+
+    return F.when(F.is_variant_null(value), "None").otherwise(given(value.try_cast("string"), respell))
 
 
 def to_json_text(value: Column) -> Column:
     """The value as JSON, with NaN left bare so that it does not turn into a string."""
-    return F.when(is_nan(value), "NaN").otherwise(F.to_json(value))
+    return given(F.to_json(value), lambda text: F.when(text.contains("NaN") & is_nan(value), "NaN").otherwise(text))

@@ -21,6 +21,10 @@ def field(name: str | Column) -> Column:
     return F.col("fields")[name]
 
 
+def _fields(names: Column) -> Column:
+    return F.transform(names, lambda name: field(name))
+
+
 def parse(lines: DataFrame, column: str, *, keep_bad: bool = False) -> DataFrame:
     """Replace `column` by `fields`, its JSON object, and `created`, its epoch if it has one.
 
@@ -56,15 +60,12 @@ def _schema_of_row(schemas: Schemas) -> Column:
 def schema_cells(schemas: Schemas) -> Column:
     """The post's schema fields as CSV cells; an absent or NaN field takes its default."""
 
-    def cell(entry: Column) -> Column:
-        value = field(entry["name"])
-        return (
-            F.when(entry["name"] == CREATED, F.col("created").cast("string"))
-            .when(value.isNull() | values.is_nan(value), entry["cell"])
-            .otherwise(values.to_cell(value))
-        )
+    def cell(entry: Column, value: Column) -> Column:
+        spelled = F.coalesce(values.to_cell(value, for_nan=entry["cell"]), entry["cell"])
+        return F.when(entry["name"] == CREATED, F.col("created").cast("string")).otherwise(spelled)
 
-    return F.transform(_schema_of_row(schemas), cell)
+    schema = _schema_of_row(schemas)
+    return F.zip_with(schema, _fields(schema["name"]), cell)
 
 
 def daily_records(feed: DataFrame, schemas: Schemas, forum: str) -> DataFrame:
@@ -79,18 +80,16 @@ def normalize(objects: DataFrame, schemas: Schemas) -> DataFrame:
     """
     schema = _schema_of_row(schemas)
 
-    def member(entry: Column) -> Column:
-        value = field(entry["name"])
+    def member(entry: Column, value: Column) -> Column:
         text = F.when(values.is_missing(value), entry["json"]).otherwise(values.to_json_text(value))
         return F.concat(entry["key"], F.lit(":"), text)
 
-    return objects.withColumns(
-        {
-            "doc": F.concat(F.lit("{"), F.array_join(F.transform(schema, member), ","), F.lit("}")),
-            "defaulted": F.filter(schema["name"], lambda name: values.is_missing(field(name))),
-            "dropped": F.sort_array(F.array_except(F.map_keys("fields"), schema["name"])),
-        }
-    ).drop("fields", "created")
+    results = {
+        "doc": F.concat(F.lit("{"), F.array_join(F.zip_with(schema, "found", member), ","), F.lit("}")),
+        "defaulted": F.filter(schema["name"], lambda _, at: values.is_missing(F.get("found", at))),
+        "dropped": F.sort_array(F.array_except(F.map_keys("fields"), schema["name"])),
+    }
+    return objects.withColumn("found", _fields(schema["name"])).withColumns(results).drop("fields", "found", "created")
 
 
 def export_cells(names: Sequence[str], optional: Mapping[str, str]) -> Column:
@@ -101,13 +100,13 @@ def export_cells(names: Sequence[str], optional: Mapping[str, str]) -> Column:
     stand_ins = constant(dict(optional), "map<string,string>")
     required = constant([name for name in names if name not in optional], "array<string>")
 
-    def cell(name: Column) -> Column:
-        spelled = F.coalesce(values.to_cell(field(name)), stand_ins[name])
+    def cell(name: Column, value: Column) -> Column:
+        spelled = F.coalesce(values.to_cell(value, for_nan=F.lit("nan")), stand_ins[name])
         return F.when(name == CREATED, utc_text(F.col("created"))).otherwise(spelled)
 
     complete = F.size(F.array_except(required, F.map_keys("fields"))) == 0
-    cells = F.transform(constant(list(names), "array<string>"), cell)
-    return F.when(F.col("created").isNotNull() & complete, cells)
+    exported = constant(list(names), "array<string>")
+    return F.when(F.col("created").isNotNull() & complete, F.zip_with(exported, _fields(exported), cell))
 
 
 _CONVERSIONS: dict[str, Callable[[Column], Column]] = {
@@ -126,8 +125,8 @@ def typed(objects: DataFrame, schema: Sequence[Field], keep: Sequence[str]) -> D
             [{"name": entry.name, "default": entry.default} for entry in alike],
             f"array<struct<name:string,default:{data_type}>>",
         )
-        converted[f"_{data_type}"] = F.transform(
-            entries, lambda entry: F.coalesce(convert(field(entry["name"])), entry["default"])
+        converted[f"_{data_type}"] = F.zip_with(
+            _fields(entries["name"]), entries["default"], lambda value, default: F.coalesce(convert(value), default)
         )
         selected |= {entry.name: F.col(f"_{data_type}")[at] for at, entry in enumerate(alike)}
     columns = [selected[entry.name].alias(entry.name) for entry in schema]

@@ -13,7 +13,7 @@ PARALLEL_FITS = 5
 # A corpus of up to so many documents is too small to share out, and is fitted from several starts instead.
 SMALL_CORPUS = 1_000
 STARTS = 4
-MIN_DOCUMENTS_PER_TASK = 3_000
+MIN_DOCUMENTS_PER_TASK = 1_500
 
 
 def in_parallel(spark: SparkSession, function: Callable, arguments: Iterable) -> list:
