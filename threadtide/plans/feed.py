@@ -144,11 +144,11 @@ def merge_feed_comments(
     feed = tables.read_for_parsing(spark, data_dir, "post_feed").where(F.col("post_type") == "comments")
     delivered = _comment_states(versions.delivered(feed, forum).withColumnRenamed("text", "body"), "feed")
     batch = logged.last_batch() + 1
-    unseen = delivered.join(logged.read().select("feed_id"), "feed_id", "left_anti")
+    unseen = delivered.join(logged.unmerged().select("feed_id"), "feed_id", "left_anti")
     logged.upsert(unseen.withColumn("batch", F.lit(batch)), batch)
 
     applied = table.last_batch()
-    changes = logged.read().where(F.col("batch") > applied).drop("batch")
+    changes = logged.unmerged().where(F.col("batch") > applied).drop("batch")
     if applied < 0:
         archive = tables.read_archive(spark, tables.table_path(data_dir, "forum_comments"), "comments")
         changes = changes.unionByName(_comment_states(archive.withColumn("feed_id", F.lit(None)), "archive"))

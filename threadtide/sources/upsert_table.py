@@ -79,6 +79,10 @@ class UpsertTable:
         folder = f"{self.path}/{first:09d}-{batch:09d}-{uuid.uuid4().hex[:8]}"
         self.merge(rows, self.keys).write.options(**storage.MARK_SUCCESS).parquet(folder)
 
+    def unmerged(self) -> DataFrame:
+        """The rows of all current folders as they are: enough for a table whose keys never recur."""
+        return self._rows(self._current())
+
     def read(self) -> DataFrame:
         """One row per key. While few keys have changed since the oldest folder, the rest are not shuffled."""
         current = self._current()
