@@ -187,6 +187,7 @@ _ODD_LINES = [
     f'{{"id":"trailing",{_DATED}}} x',
     f'{{"id":"two",{_DATED}}}{{"id":"three"}}',
     f'{{"id":"listed",{_DATED}}},{{"id":"too"}}]',
+    f'{{"id":"closed",{_DATED}}},null]',
     f'{{"id":"comma",{_DATED},}}',
     f' {{ "id" : "spaced" , {_DATED} }} ',
     f'{{"id":"first","id":"last","score":1,"score":null,{_DATED}}}',

@@ -16,13 +16,14 @@ LARGEST_EPOCH = (2**63 - 1) // 10**6
 
 def parse_line(line: Column) -> Column:
     """An array that holds the line's object, and nothing unless the line is exactly one object."""
-    # Spark stops reading after the first value. Making the line an element of an array that
-    # must end in null exposes whatever follows it.
-    wrapped = F.concat(F.lit("["), line, F.lit(",null]"))
+    # Spark stops reading after the first value. Making the line an element of an array exposes
+    # whatever follows it: the next and last element must be a seal that the line cannot hold itself.
+    seal = F.xxhash64(line).cast("string")
+    wrapped = F.concat(F.lit("["), line, F.lit(',{"'), seal, F.lit('":0}]'))
     values = F.from_json(wrapped, "array<map<string,variant>>", {"allowSingleQuotes": "false"})
     whole = F.filter(
         F.array(values),
-        lambda found: (F.size(found) == 2) & F.get(found, 0).isNotNull() & F.get(found, 1).isNull(),
+        lambda found: (F.size(found) == 2) & F.get(found, 0).isNotNull() & F.get(found, 1)[seal].isNotNull(),
     )
     return F.transform(whole, lambda found: _last_key_wins(found[0]))
 
