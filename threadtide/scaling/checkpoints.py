@@ -4,6 +4,7 @@ Operators choose between their small-input and large-input plans from these meas
 choice rests on an optimiser's estimate and none costs a pass of its own.
 """
 
+import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from typing import Any
@@ -13,10 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from threadtide import storage
-from threadtide.scaling.limits import BROADCAST_BYTES, ROWS_PER_TASK, tasks_for
+from threadtide.scaling.limits import ROWS_PER_TASK, broadcast_bytes, tasks_for
 
 # Bytes that a value of fixed width, or the header of any other, takes in one of Spark's rows.
 WORD_BYTES = 8
+# Measurements arrive as a listener event, which a busy session may drop. They are awaited this long.
+OBSERVATION_SECONDS = 10
+POLL_SECONDS = 0.002
 
 
 @dataclass(frozen=True)
@@ -35,7 +39,7 @@ class Stored:
 
     @property
     def fits_broadcast(self) -> bool:
-        return self.size <= BROADCAST_BYTES.of(self.frame.sparkSession)
+        return self.size <= broadcast_bytes(self.frame.sparkSession)
 
     @property
     def fits_one_task(self) -> bool:
@@ -76,12 +80,20 @@ def _bytes(value: Column, data_type: DataType) -> Column | int:
     return WORD_BYTES
 
 
+def _has_arrived(observation: Observation) -> bool:
+    figures, deadline = observation._jo.future(), time.monotonic() + OBSERVATION_SECONDS
+    while not figures.isCompleted() and time.monotonic() < deadline:
+        time.sleep(POLL_SECONDS)
+    return figures.isCompleted()
+
+
 def _measured(table: DataFrame, keep: Callable[[DataFrame], DataFrame], figures: Mapping[str, Column]) -> Stored:
     row_bytes = F.lit(WORD_BYTES) + sum(_bytes(table[at], field.dataType) for at, field in enumerate(table.schema))
     wanted = {"rows": F.count("*"), "size": F.sum(row_bytes), **figures}
+    aggregates = [figure.alias(name) for name, figure in wanted.items()]
     observation = Observation()
-    frame = keep(table.observe(observation, *(figure.alias(name) for name, figure in wanted.items())))
-    measured = dict(observation.get)
+    frame = keep(table.observe(observation, *aggregates))
+    measured = dict(observation.get) if _has_arrived(observation) else frame.agg(*aggregates).first().asDict()
     return Stored(frame, measured.pop("rows"), measured.pop("size") or 0, measured)
 
 

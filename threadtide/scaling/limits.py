@@ -26,6 +26,14 @@ ROWS_PER_TASK = Limit("spark.threadtide.rowsPerTask", 500_000)
 INLINE_WORDS = Limit("spark.threadtide.inlineWords", 5_000)
 # Side of the square tiles into which comparisons between many documents or series are cut.
 TILE_ROWS = Limit("spark.threadtide.tileRows", 256)
+# A broadcast is held as rows, hash table and blocks at once, and several may be alive together.
+HEAP_BYTES_PER_BROADCAST_BYTE = 32
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """`BROADCAST_BYTES`, or less if the session's own heap is too small to assemble such a table."""
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return min(BROADCAST_BYTES.of(spark), heap // HEAP_BYTES_PER_BROADCAST_BYTE)
 
 
 def tasks_for(spark: SparkSession, rows: int) -> int:
