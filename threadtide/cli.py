@@ -7,7 +7,8 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,13 +19,8 @@ from threadtide.session import session_builder, size_shuffles
 Job = Callable[..., DataFrame]
 
 
-def all_jobs() -> dict[str, Job]:
-    """The public functions of `plans` and `streaming` that take a session and a data folder."""
-    modules = [
-        importlib.import_module(found.name)
-        for package in (plans, streaming)
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
-    ]
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """The public functions of `modules` that take a session and a data folder."""
     return {
         name: function
         for module in modules
@@ -35,6 +31,14 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
+def all_jobs() -> dict[str, Job]:
+    return jobs_in(
+        importlib.import_module(found.name)
+        for package in (plans, streaming)
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    )
+
+
 def _defaults(job: Callable) -> dict[str, object]:
     """The job's options with their defaults. A job that takes `**options` hands them to `Corpus`."""
     defaults = {}
@@ -76,8 +80,8 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    jobs = jobs or all_jobs()
     parser = _parser(jobs)
     arguments, assignments = parser.parse_known_args(argv)
     job = jobs[arguments.job]
