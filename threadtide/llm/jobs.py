@@ -2,16 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtide import storage
 from threadtide.llm import quality, sharding
 from threadtide.llm.common.documents import or_empty
 from threadtide.llm.crawl import url_filter, warc
+from threadtide.llm.dedup import lines, simhash
+from threadtide.llm.dedup.minhash import LineRule
+from threadtide.llm.dedup.simhash import SimHashRule
+from threadtide.llm.pii import redaction
+from threadtide.llm.pii.model import default_detector, train
+from threadtide.llm.pii.patterns import BASE_PATTERNS
+from threadtide.llm.search.multi_index import IndexSettings, nearest_neighbours
+from threadtide.llm.tokens import bpe, packing, token_ids
 from threadtide.sources import tables
 
 URL_RULES = ("block net/", "allow example.net/en/", "block example.com/de/", "allow org/fr/")
+BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
+SEQUENCE_TOKENS = 2048
+DOCUMENT_END_ID = 1
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -92,3 +103,82 @@ def shard_plan(spark: SparkSession, data_dir: str, *, shards: int = 24) -> DataF
     placed = sharding.assign_shards(entries, shards, F.col("size"), order=entries.columns)
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select(*entries.columns, law, "shard", "slot", grown_shard)
+
+
+def token_digests(spark: SparkSession, data_dir: str, *, tokenizer_path: str | None = None) -> DataFrame:
+    """Encode every document with byte-level BPE and decode it again, and report digests of both.
+
+    One row per document: doc_id, n_tokens, and the SHA-256 of the packed ids and of the decoded
+    text. The tokenizer is `byte_bpe_50k.json` in `$TOKENIZER_DIR` unless a path is given.
+    """
+    vocabulary = bpe.Vocabulary.from_json(token_ids.read_tokenizer(spark, tokenizer_path, BYTE_TOKENIZER))
+    encoded = bpe.encode(_read(spark, data_dir, "documents"), vocabulary).select("doc_id", "ids")
+    return bpe.decode(encoded, vocabulary).select(
+        "doc_id",
+        token_ids.id_count(F.col("ids")).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_neighbours(
+    spark: SparkSession, data_dir: str, *, k: int = 10, query_every: int = 100, settings: IndexSettings = IndexSettings()
+) -> DataFrame:
+    """The `k` nearest of all embeddings for each one whose id is divisible by `query_every`.
+
+    One row per neighbour: query_id, rank from 1, vec_id, and the Euclidean distance as score.
+    """
+    embeddings = _read(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % query_every == 0), k, settings)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str, *, rule: SimHashRule = SimHashRule()) -> DataFrame:
+    """Each document's SimHash fingerprint, and the smallest id in its group of near copies as component_id."""
+    return simhash.near_duplicate_groups(_read(spark, data_dir, "documents"), rule)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str, *, rule: LineRule = LineRule()) -> DataFrame:
+    """Each document's text without the lines that copy or nearly copy an earlier one, and how many those were."""
+    return lines.dedup_lines(_read(spark, data_dir, "documents").select("doc_id", "text"), rule)
+
+
+def packing_plan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tokenizer_path: str | None = None,
+    capacity: int = SEQUENCE_TOKENS,
+    end_id: int = DOCUMENT_END_ID,
+) -> DataFrame:
+    """Where each piece of each document lies when all are packed into sequences of `capacity` tokens.
+
+    One row per piece: doc_id, start, length, ids_crc32 (of its packed ids), doc_tokens, sequence_id
+    and offset. The tokenizer is `word_bpe_49k.json` in `$TOKENIZER_DIR` unless a path is given.
+    """
+    tokenizer = token_ids.read_tokenizer(spark, tokenizer_path, WORD_TOKENIZER)
+    pieces = packing.pack(_read(spark, data_dir, "documents"), tokenizer, capacity, end_id)
+    return packing.with_checksums(pieces).drop("ids")
+
+
+def personal_data_report(spark: SparkSession, data_dir: str, *, labelled_path: str | None = None) -> DataFrame:
+    """The personal data in each document, as `spans`: kind:start:end, comma-joined.
+
+    n_email, n_ip, n_card and n_phone count the spans of the strict base patterns, and base_sha256
+    is the digest of their listing. The other spans come from a detector that is trained on made-up
+    examples, or on the Parquet table (text, spans) at `labelled_path`.
+    """
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+
+    def counted(spans: Column, kind: str) -> Column:
+        return F.size(F.filter(spans, lambda one: one["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    detector = default_detector(spark) if labelled_path is None else train(tables.read_parquet(spark, labelled_path))
+    base = F.filter("spans", lambda span: span["probability"].isNull())
+    return redaction.find_personal_data(_read(spark, data_dir, "documents"), detector).select(
+        "doc_id",
+        *(counted(base, pattern.kind) for pattern in BASE_PATTERNS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
