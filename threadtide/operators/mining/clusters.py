@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.ml.clustering import KMeans
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtide.operators.mining.features import Features
-from threadtide.operators.mining.model_fits import best_fit, in_parallel
+from threadtide.operators.mining.model_fits import Effort, best_fit, in_parallel
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,7 @@ class Clustering:
         return self.members.withColumn("silhouette", F.lit(self.silhouette).cast("double"))
 
 
-def cluster(features: Features, k: int, iterations: int, seed: int) -> Clustering:
+def cluster(features: Features, k: int, effort: Effort) -> Clustering:
     """The silhouette is computed from per-cluster sums, so its cost is linear in the documents.
 
     A blank vector has no direction. Its document joins cluster 0 and is not scored.
@@ -37,8 +37,8 @@ def cluster(features: Features, k: int, iterations: int, seed: int) -> Clusterin
         return Clustering(k, blank, None)
     vectors = Normalizer(inputCol="features", outputCol="unit").transform(features.vectors)
     settings = {"featuresCol": "unit", "predictionCol": "cluster", "distanceMeasure": "cosine"}
-    k_means = KMeans(k=k, maxIter=iterations, seed=seed, **settings)
-    model = best_fit(k_means, vectors, features.documents, lambda fitted: fitted.summary.trainingCost)
+    unit = replace(features, vectors=vectors)
+    model = best_fit(KMeans(k=k, **settings), unit, effort, lambda fitted: fitted.summary.trainingCost)
 
     assigned = model.transform(vectors)
     in_use = sum(size > 0 for size in model.summary.clusterSizes)
@@ -46,12 +46,12 @@ def cluster(features: Features, k: int, iterations: int, seed: int) -> Clusterin
     return Clustering(k, assigned.drop("features", "unit").unionByName(blank), silhouette)
 
 
-def sweep(features: Features, ks: Sequence[int], iterations: int, seed: int) -> DataFrame:
+def sweep(features: Features, ks: Sequence[int], effort: Effort) -> DataFrame:
     """For each `k`, the documents with their `cluster` and the clustering's `silhouette`.
 
     `is_best` marks the clustering with the greatest silhouette, and of several such the least k.
     """
-    fits = in_parallel(features.vectors.sparkSession, lambda k: cluster(features, k, iterations, seed), sorted(set(ks)))
+    fits = in_parallel(features.vectors.sparkSession, lambda k: cluster(features, k, effort), sorted(set(ks)))
     best = max(fits, key=lambda fit: -math.inf if fit.silhouette is None else fit.silhouette)
     per_k = [
         fit.scored_members().select(F.lit(fit.k).alias("k"), "*", F.lit(fit is best).alias("is_best")) for fit in fits

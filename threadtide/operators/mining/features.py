@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import IDF, CountVectorizer, HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtide.scaling.checkpoints import Stored, store
@@ -19,58 +19,71 @@ class Features:
     """A corpus that is ready for fitting.
 
     vectors: the documents whose vector is not all zeros, with `features` in place of `words`
-    documents: how many those are
+    documents, stored_bytes: how many those are, and about how much memory they take
     blank: the other documents, without `words`
-    vocabulary: (index, word, total) for the words that the vectors count
+    vocabulary: (index, word, total) for the word that names each place of the vectors
     size: the length of the vectors
     """
 
     vectors: DataFrame
     documents: int
+    stored_bytes: int
     blank: DataFrame
     vocabulary: DataFrame
     size: int
 
 
-def _most_frequent(totals: Stored, limit: int) -> DataFrame:
-    if totals.rows <= limit:
-        return totals.frame
-    return store(with_place(totals, [F.desc("total"), "word"]).where(F.col("place") <= limit).drop("place")).frame
-
+def _totals(documents: DataFrame) -> DataFrame:
+    words = documents.select(F.explode_outer("words").alias("word")).dropna()
+    return words.groupBy("word").agg(F.count("*").alias("total"))
 
-def _counter(totals: Stored, size: int, by_hash: bool) -> tuple[Transformer, DataFrame]:
-    """A transformer from `words` to the vector `counts`, and its vocabulary."""
-    known = (totals.frame if by_hash else _most_frequent(totals, size)).withColumn("words", F.array("word"))
-    if by_hash or not size:
-        counter = HashingTF(inputCol="words", outputCol="counts", numFeatures=max(size, 1))
-    else:
-        # Fitted to the documents, MLlib would gather the leading words of every task in one place
-        # and break ties at random. Here it only numbers the `size` words that were chosen.
-        in_order = known.repartition(1).sortWithinPartitions("word")
-        counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=size).fit(in_order)
-    index = F.unwrap_udt("counts")["indices"][0]
-    return counter, counter.transform(known).select(index.alias("index"), "word", "total")
 
+def _counter(places: DataFrame, size: int) -> Transformer:
+    """A transformer from `keys` to the vector `counts`, which has a place for each of the `size` `places`."""
+    if not size:
+        return HashingTF(inputCol="keys", outputCol="counts", numFeatures=1)
+    # Fitted to the documents, MLlib would gather the leading keys of every task in one place and
+    # break ties at random. Here it only numbers the keys that were chosen.
+    in_order = places.repartition(1).sortWithinPartitions("word")
+    return CountVectorizer(inputCol="keys", outputCol="counts", vocabSize=size).fit(in_order)
 
-def vectorize(
-    documents: DataFrame, *, with_idf: bool = False, hash_if_too_many: bool = False, max_features: int = MAX_FEATURES
-) -> Features:
-    """Count vectors or, `with_idf`, counts times ln((N+1)/(df+1)). Documents are not shuffled.
 
-    If there are more than `max_features` different words, only the most frequent are counted,
-    unless `hash_if_too_many` lets all of them share that many places.
-    """
-    words = documents.select(F.explode_outer("words").alias("word")).dropna()
-    totals = store(words.groupBy("word").agg(F.count("*").alias("total")))
-    size = min(totals.rows, max_features)
-    counter, vocabulary = _counter(totals, size, by_hash=hash_if_too_many and totals.rows > size)
+def _vectorize(documents: DataFrame, keys: Column, places: Stored, with_idf: bool) -> Features:
+    """Count each document's `keys` in the `places` (key, word, total). Documents are not shuffled."""
+    named = places.frame.withColumn("keys", F.array("key"))
+    counter = _counter(named, places.rows)
+    vocabulary = counter.transform(named).select(F.unwrap_udt("counts")["indices"][0].alias("index"), "word", "total")
 
-    counted = counter.transform(documents).drop("words")
-    if with_idf and size:
+    counted = counter.transform(documents.withColumn("keys", keys)).drop("words", "keys")
+    if with_idf and places.rows:
         vectors = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted).drop("counts")
     else:
         vectors = counted.withColumnRenamed("counts", "features")
     is_blank = F.coalesce(F.array_max(F.unwrap_udt("features")["values"]), F.lit(0)) == 0
     stored = store(vectors, usable=F.count_if(~is_blank))
-    blank = stored.frame.where(is_blank).drop("features")
-    return Features(stored.frame.where(~is_blank), stored.figures["usable"], blank, vocabulary, size)
+    usable, blank = stored.frame.where(~is_blank), stored.frame.where(is_blank).drop("features")
+    return Features(usable, stored.figures["usable"], stored.size, blank, vocabulary, places.rows)
+
+
+def of_all_words(documents: DataFrame, *, with_idf: bool = False, slots: int = MAX_FEATURES) -> Features:
+    """Count vectors or, `with_idf`, counts times ln((N+1)/(df+1)), in which every word counts.
+
+    Words are hashed into `slots`, and a slot is named after its most frequent word. Slots that no
+    word falls into take no room in the vectors.
+    """
+
+    def slot(word: Column) -> Column:
+        return F.pmod(F.xxhash64(word), F.lit(slots)).cast("string")
+
+    name = F.min(F.struct(-F.col("total"), "word"))["word"].alias("word")
+    used = _totals(documents).groupBy(slot(F.col("word")).alias("key")).agg(name, F.sum("total").alias("total"))
+    return _vectorize(documents, F.transform("words", slot), store(used), with_idf)
+
+
+def of_leading_words(documents: DataFrame, *, with_idf: bool = False, words: int = MAX_FEATURES) -> Features:
+    """Like `of_all_words`, with a place of its own for each of the most frequent `words` and none for others.
+
+    This is for models that are reported word by word rather than document by document.
+    """
+    leading = with_place(_totals(documents), [F.desc("total"), "word"]).where(F.col("place") <= words)
+    return _vectorize(documents, F.col("words"), store(leading.withColumn("key", F.col("word"))), with_idf)

@@ -3,17 +3,30 @@
 import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+
+from threadtide.operators.mining.features import Features
 
 # One fit alone leaves cores idle between its iterations.
 PARALLEL_FITS = 5
-# A corpus of up to so many documents is too small to share out, and is fitted from several starts instead.
-SMALL_CORPUS = 1_000
-STARTS = 4
-MIN_DOCUMENTS_PER_TASK = 1_500
+# In each iteration every task sends sums as large as the whole model, so tasks should not be small.
+BYTES_PER_TASK = 128 * 2**20
+
+
+@dataclass(frozen=True)
+class Effort:
+    """Topics and clusters can settle in a poor optimum, so a fit may be made from several `starts`.
+
+    The first uses `seed`, and each further one the next seed. Every start reads the whole corpus.
+    """
+
+    iterations: int
+    seed: int
+    starts: int = 1
 
 
 def in_parallel(spark: SparkSession, function: Callable, arguments: Iterable) -> list:
@@ -23,19 +36,14 @@ def in_parallel(spark: SparkSession, function: Callable, arguments: Iterable) ->
         return [future.result() for future in futures]
 
 
-def best_fit(estimator: Estimator, vectors: DataFrame, documents: int, cost: Callable[[Model], float]) -> Model:
-    """Fit a seeded `estimator` to `vectors`, which has that many `documents`.
-
-    Topics and clusters can settle in a poor optimum. Where it is cheap, the next few seeds are
-    tried as well and the model with the least `cost` is kept.
-    """
-    if documents > SMALL_CORPUS:
-        # In each iteration every task sends sums as large as the whole model, so tasks should be few.
-        tasks = min(math.ceil(documents / MIN_DOCUMENTS_PER_TASK), vectors.sparkSession.sparkContext.defaultParallelism)
-        return estimator.fit(vectors.coalesce(tasks))
+def best_fit(estimator: Estimator, features: Features, effort: Effort, cost: Callable[[Model], float]) -> Model:
+    """Fit `estimator` from each start, and keep the model with the least `cost`."""
+    spark = features.vectors.sparkSession
+    tasks = max(math.ceil(features.stored_bytes / BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
+    vectors = features.vectors.coalesce(tasks)
 
-    def start(step: int) -> tuple[float, int, Model]:
-        model = estimator.fit(vectors.coalesce(1), {estimator.seed: estimator.getSeed() + step})
-        return cost(model), step, model
+    def fit(start: int) -> Model:
+        return estimator.fit(vectors, {estimator.seed: effort.seed + start, estimator.maxIter: effort.iterations})
 
-    return min(in_parallel(vectors.sparkSession, start, range(STARTS)))[-1]
+    models = in_parallel(spark, fit, range(effort.starts))
+    return models[0] if len(models) == 1 else min(models, key=cost)

@@ -7,37 +7,31 @@ from pyspark.sql import functions as F
 
 from threadtide.functions.arrays import computed_once
 from threadtide.operators.mining.features import Features
-from threadtide.operators.mining.model_fits import best_fit
+from threadtide.operators.mining.model_fits import Effort, best_fit
 from threadtide.scaling.joins import lookup_join
 from threadtide.scaling.ranking import top_per_group
 
-# An online iteration reads this share of the corpus, but at least so many documents.
-BATCH_SHARE = 0.05
-MIN_BATCH = 4096
 
-
-def _optimizer_settings(optimizer: str, topics: int, documents: int) -> dict[str, object]:
+def _optimizer_settings(optimizer: str, topics: int) -> dict[str, object]:
     """Where MLlib's defaults would leave a short run on short texts close to its random start."""
     if optimizer == "em":
         # The default prior weighs as much as 50 words, more than most posts have.
         return {"docConcentration": [1 + 1 / topics]}
-    # The default offset of 1024 keeps every step tiny.
-    return {"subsamplingRate": min(1.0, max(BATCH_SHARE, MIN_BATCH / documents)), "learningOffset": 1.0}
+    # By default an iteration reads a twentieth of the corpus, and an offset of 1024 keeps its step tiny.
+    return {"subsamplingRate": 1.0, "learningOffset": 1.0}
 
 
 class TopicModel:
     """Fitted on creation. `optimizer` is "online" or "em". A corpus without words has empty topics."""
 
-    def __init__(self, features: Features, topics: int, iterations: int, seed: int, optimizer: str = "online"):
+    def __init__(self, features: Features, topics: int, effort: Effort, optimizer: str = "online"):
         self.features = features
         self.topics = topics
         self._spark = features.vectors.sparkSession
         self._model = None
-        vectors, documents = features.vectors, features.documents
-        if documents:
-            settings = _optimizer_settings(optimizer, topics, documents)
-            lda = LDA(k=topics, maxIter=iterations, seed=seed, optimizer=optimizer, **settings)
-            self._model = best_fit(lda, vectors, documents, lambda model: -model.logLikelihood(vectors))
+        if features.documents:
+            lda = LDA(k=topics, optimizer=optimizer, **_optimizer_settings(optimizer, topics))
+            self._model = best_fit(lda, features, effort, lambda model: -model.logLikelihood(features.vectors))
 
     def _numbers(self) -> DataFrame:
         return self._spark.range(self.topics, numPartitions=1).select(F.col("id").cast("int").alias("topic"))

@@ -1,6 +1,9 @@
 """Topic models and clusters of titles and comments.
 
 Topics are fitted by latent Dirichlet allocation. The numbers of topics and clusters carry no meaning.
+Every iteration reads all documents. With several `starts`, the seeds after `seed` are tried as well and
+the best model is kept. Jobs that report on documents count every word, hashed into `slots`; the two that
+report on words model the 262,144 most frequent.
 """
 
 from collections.abc import Sequence
@@ -9,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtide.operators.mining import clusters
-from threadtide.operators.mining.features import Features, vectorize
+from threadtide.operators.mining.features import MAX_FEATURES, Features, of_all_words, of_leading_words
+from threadtide.operators.mining.model_fits import Effort
 from threadtide.operators.mining.topics import TopicModel
 from threadtide.operators.text import tokens
 from threadtide.operators.text.tallies import where_not_empty
@@ -22,8 +26,6 @@ from threadtide.sources.runs import Run
 SEED = 1
 TOPIC_ITERATIONS = 20
 CLUSTER_ITERATIONS = 100
-# Every iteration reads all comments, and a rough fit is enough to compare cluster counts.
-COMMENT_CLUSTER_ITERATIONS = 20
 
 
 def title_topics_job(
@@ -35,6 +37,7 @@ def title_topics_job(
     iterations: int = TOPIC_ITERATIONS,
     words_per_topic: int = 5,
     seed: int = SEED,
+    starts: int = 1,
     year: int | None = None,
     **options,
 ) -> DataFrame:
@@ -50,11 +53,11 @@ def title_topics_job(
     corpus = Corpus(spark, data_dir, **options)
     texts = corpus.titled_submissions(year).select(F.col("title").alias("text"))
     titles = store(corpus.tokenize(texts, tokens.STRICTLY_ALPHABETIC_WORDS, "submissions").drop("tokens"))
-    features = vectorize(titles.frame, with_idf=True)
-    leading = store(TopicModel(features, topics, iterations, seed).leading_words(words_per_topic))
+    features = of_leading_words(titles.frame, with_idf=True)
+    leading = store(TopicModel(features, topics, Effort(iterations, seed, starts)).leading_words(words_per_topic))
 
     listed = leading.frame.select("topic", *(F.concat_ws(" ", name).alias(name) for name in ("words", "weights")))
-    in_order = csv_files.in_few_files(listed, leading.rows).sortWithinPartitions("topic")
+    in_order = listed.coalesce(1).sortWithinPartitions("topic")
     csv_files.write_csv(in_order, Run(spark, "title_topics", output_dir).path("topics"))
     return leading.frame
 
@@ -66,6 +69,7 @@ def comment_topics_job(
     topics: int = 10,
     iterations: int = TOPIC_ITERATIONS,
     seed: int = SEED,
+    starts: int = 1,
     optimizer: str = "online",
     **options,
 ) -> DataFrame:
@@ -75,8 +79,9 @@ def comment_topics_job(
 
     Columns: topic, lemma, total, weight
     """
-    features = vectorize(Corpus(spark, data_dir, **options).lemmatized_bodies().select("words"))
-    return TopicModel(features, topics, iterations, seed, optimizer).word_weights().withColumnRenamed("word", "lemma")
+    features = of_leading_words(Corpus(spark, data_dir, **options).lemmatized_bodies().select("words"))
+    model = TopicModel(features, topics, Effort(iterations, seed, starts), optimizer)
+    return model.word_weights().withColumnRenamed("word", "lemma")
 
 
 def dominant_comment_topics(
@@ -87,18 +92,20 @@ def dominant_comment_topics(
     iterations: int = TOPIC_ITERATIONS,
     keywords: int = 10,
     seed: int = SEED,
+    starts: int = 1,
+    slots: int = MAX_FEATURES,
     **options,
 ) -> DataFrame:
     """The topic shares and the dominant topic of every comment that has alphabetic words.
 
     Columns: id, shares, dominant_topic, contribution, keywords
     """
-    features = vectorize(Corpus(spark, data_dir, **options).lemmatized_bodies())
-    return TopicModel(features, topics, iterations, seed).dominant_topics(keywords)
+    features = of_all_words(Corpus(spark, data_dir, **options).lemmatized_bodies(), slots=slots)
+    return TopicModel(features, topics, Effort(iterations, seed, starts)).dominant_topics(keywords)
 
 
-def _title_model(corpus: Corpus, topics: int, iterations: int, seed: int) -> TopicModel:
-    return TopicModel(vectorize(corpus.titles(tokens.ALL_WORDS_OR_NONE).frame), topics, iterations, seed)
+def _title_model(corpus: Corpus, topics: int, effort: Effort, slots: int) -> TopicModel:
+    return TopicModel(of_all_words(corpus.titles(tokens.ALL_WORDS_OR_NONE).frame, slots=slots), topics, effort)
 
 
 def dominant_title_topics(
@@ -109,6 +116,8 @@ def dominant_title_topics(
     iterations: int = TOPIC_ITERATIONS,
     keywords: int = 10,
     seed: int = SEED,
+    starts: int = 1,
+    slots: int = MAX_FEATURES,
     **options,
 ) -> DataFrame:
     """Every title's topic shares, and the number, contribution and keywords of its dominant topic.
@@ -117,7 +126,8 @@ def dominant_title_topics(
 
     Columns: id, title, shares, dominant_topic, contribution, keywords
     """
-    return _title_model(Corpus(spark, data_dir, **options), topics, iterations, seed).dominant_topics(keywords)
+    model = _title_model(Corpus(spark, data_dir, **options), topics, Effort(iterations, seed, starts), slots)
+    return model.dominant_topics(keywords)
 
 
 def topic_top_titles(
@@ -128,6 +138,8 @@ def topic_top_titles(
     iterations: int = TOPIC_ITERATIONS,
     limit: int = 50,
     seed: int = SEED,
+    starts: int = 1,
+    slots: int = MAX_FEATURES,
     **options,
 ) -> DataFrame:
     """Every topic's number of titles, and the titles that are most typical of it.
@@ -136,12 +148,12 @@ def topic_top_titles(
 
     Columns: topic, documents, ids, titles, contributions
     """
-    model = _title_model(Corpus(spark, data_dir, **options), topics, iterations, seed)
+    model = _title_model(Corpus(spark, data_dir, **options), topics, Effort(iterations, seed, starts), slots)
     return model.typical_titles(store(model.mixtures().drop("shares")).frame, limit)
 
 
-def _title_features(corpus: Corpus, year: int | None) -> Features:
-    return vectorize(corpus.titles(tokens.LONG_WORDS_OR_NONE, year).frame, with_idf=True, hash_if_too_many=True)
+def _title_features(corpus: Corpus, year: int | None, slots: int) -> Features:
+    return of_all_words(corpus.titles(tokens.LONG_WORDS_OR_NONE, year).frame, with_idf=True, slots=slots)
 
 
 def title_clusters_job(
@@ -151,6 +163,8 @@ def title_clusters_job(
     k: int = 10,
     iterations: int = CLUSTER_ITERATIONS,
     seed: int = SEED,
+    starts: int = 1,
+    slots: int = MAX_FEATURES,
     year: int | None = None,
     cluster: int | None = None,
     **options,
@@ -162,8 +176,8 @@ def title_clusters_job(
 
     Columns: id, title, cluster, cluster_size, silhouette
     """
-    features = _title_features(Corpus(spark, data_dir, **options), year)
-    members = clusters.cluster(features, k, iterations, seed).scored_members()
+    features = _title_features(Corpus(spark, data_dir, **options), year, slots)
+    members = clusters.cluster(features, k, Effort(iterations, seed, starts)).scored_members()
     if cluster is not None:
         members = members.where(F.col("cluster") == cluster)
     sizes = members.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
@@ -177,6 +191,8 @@ def title_cluster_sweep(
     ks: Sequence[int] = (10, 15, 20, 25, 30),
     iterations: int = CLUSTER_ITERATIONS,
     seed: int = SEED,
+    starts: int = 1,
+    slots: int = MAX_FEATURES,
     year: int | None = None,
     **options,
 ) -> DataFrame:
@@ -184,8 +200,8 @@ def title_cluster_sweep(
 
     Columns: k, id, cluster, silhouette, is_best
     """
-    features = _title_features(Corpus(spark, data_dir, **options), year)
-    return clusters.sweep(features, ks, iterations, seed).drop("title")
+    features = _title_features(Corpus(spark, data_dir, **options), year, slots)
+    return clusters.sweep(features, ks, Effort(iterations, seed, starts)).drop("title")
 
 
 def comment_cluster_sweep(
@@ -193,8 +209,10 @@ def comment_cluster_sweep(
     data_dir: str,
     *,
     ks: Sequence[int] = (2, 3, 4, 5, 6, 7, 8),
-    iterations: int = COMMENT_CLUSTER_ITERATIONS,
+    iterations: int = CLUSTER_ITERATIONS,
     seed: int = SEED,
+    starts: int = 1,
+    slots: int = MAX_FEATURES,
     **options,
 ) -> DataFrame:
     """Clusters of the comments that have words, for several cluster counts, the best being marked.
@@ -203,4 +221,4 @@ def comment_cluster_sweep(
     """
     corpus = Corpus(spark, data_dir, **options)
     documents = where_not_empty(corpus.tokenize(corpus.bodies, tokens.LONG_WORDS).select("id", "words"), "words")
-    return clusters.sweep(vectorize(documents, with_idf=True, hash_if_too_many=True), ks, iterations, seed)
+    return clusters.sweep(of_all_words(documents, with_idf=True, slots=slots), ks, Effort(iterations, seed, starts))
