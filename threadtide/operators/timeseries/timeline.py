@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from threadtide.functions.arrays import sorted_structs
 from threadtide.functions.times import utc_date
 from threadtide.operators.forum.threads import least_per_thread
-from threadtide.scaling.checkpoints import Stored
+from threadtide.scaling.checkpoints import Stored, store
 from threadtide.scaling.joins import salted_join
 from threadtide.scaling.ranking import with_place
 
@@ -45,10 +45,10 @@ def pages(bursts: Stored, dates: DataFrame, terms_per_page: int) -> DataFrame:
     )
 
 
-def story_lines(in_threads: DataFrame, submissions: DataFrame, sizes: DataFrame) -> DataFrame:
+def story_lines(in_threads: DataFrame, submissions: DataFrame) -> DataFrame:
     """Add each thread's `title` and `permalink`, empty where it has none."""
     links = least_per_thread(submissions, "title", "permalink")
-    return salted_join(in_threads, links, "thread", "left", sizes).fillna("", ["title", "permalink"])
+    return salted_join(store(in_threads).frame, links, "thread", "left").fillna("", ["title", "permalink"])
 
 
 def stories(lines: DataFrame) -> DataFrame:

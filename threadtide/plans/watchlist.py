@@ -39,12 +39,12 @@ def watchlist_thread_report(
     found = corpus.watched.keep_rows(terms.occurrences(tokenized, ["thread", "week"], "tokens"), "term")
     tallied = found.groupBy("thread", "week", "term").agg(F.count("*").alias("num_occurrences_agg"))
     submissions = posts.on_axis(corpus.submissions, axis)
-    titled = threads.with_submission(tallied, submissions, threads.thread_sizes(corpus.comments))
+    titled = threads.with_submission(tallied, submissions)
     report = run.save(
         titled.select(F.col("thread").alias("agg_link_id"), "num_occurrences_agg", "author", "title", "week", "term"),
         "watchlist_threads",
     )
-    csv_files.replace_report(report, f"{run.output_dir}/watchlist_report", report.count())
+    csv_files.replace_report(report, f"{run.output_dir}/watchlist_report")
     return report
 
 

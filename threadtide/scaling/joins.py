@@ -11,45 +11,32 @@ from threadtide.scaling.limits import ROWS_PER_TASK
 MAX_HOT_KEYS = 100_000
 
 
-def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    key: str,
-    how: str = "inner",
-    key_counts: DataFrame | None = None,
-) -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Shuffle join in which each hot key of `rows` is cut into task-sized slices.
 
-    `table`'s rows are repeated for every slice of their key. `key_counts` (key, count) says how
-    heavy the keys are, where that is cheaper to tell than by counting `rows`; it only steers the
-    slicing, never the result.
+    `table`'s rows are repeated for every slice of their key.
     """
     per_task = ROWS_PER_TASK.of(rows.sparkSession)
-    counts = rows.groupBy(key).count() if key_counts is None else key_counts.toDF(key, "count")
     hot = F.broadcast(
-        counts.where(F.col("count") > per_task)
+        rows.groupBy(key)
+        .count()
+        .where(F.col("count") > per_task)
         .orderBy(F.desc("count"), key)
         .limit(MAX_HOT_KEYS)
         .select(key, F.ceil(F.col("count") / per_task).cast("int").alias("_slices"))
     )
     slices = F.coalesce("_slices", F.lit(1))
     # Salting by input partition also separates identical rows, and is the same on a retry.
-    sliced = rows.join(hot, key, "left").withColumn("_salt", F.spark_partition_id() % slices)
-    repeated = table.join(hot, key, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), slices - 1))
-    )
+    # Rows without a key match nothing, so they may go anywhere.
+    salt = F.when(F.isnull(key), F.spark_partition_id()).otherwise(F.spark_partition_id() % slices)
+    sliced = rows.join(hot, key, "left").withColumn("_salt", salt)
+    repeated = table.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return sliced.drop("_slices").join(repeated.drop("_slices"), [key, "_salt"], how).drop("_salt")
 
 
-def lookup_join(
-    rows: DataFrame,
-    table: DataFrame | Stored,
-    key: str,
-    how: str = "inner",
-    key_counts: DataFrame | None = None,
-) -> DataFrame:
+def lookup_join(rows: DataFrame, table: DataFrame | Stored, key: str, how: str = "inner") -> DataFrame:
     """Measure `table`, then broadcast it if it is small and use a salted join if it is not."""
     table = as_stored(table)
     if table.fits_broadcast:
         return rows.join(F.broadcast(table.frame), key, how)
-    return salted_join(rows, table.frame, key, how, key_counts)
+    return salted_join(rows, table.frame, key, how)

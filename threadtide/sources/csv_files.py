@@ -1,6 +1,5 @@
 """CSV in which quotes are doubled, backslashes are ordinary, and cells may span lines."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -11,8 +10,6 @@ DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhi
 FILE_OPTIONS = {**DIALECT, "header": "true", "encoding": "UTF-8", "lineSep": "\n"}
 # Holds the text of a record that has too few or too many cells.
 MALFORMED = "_malformed"
-# A report is one file, written by one task, only up to this size.
-REPORT_ROWS_PER_FILE = 10_000_000
 
 
 def text_schema(names: Sequence[str]) -> StructType:
@@ -57,12 +54,9 @@ def write_csv(table: DataFrame, path: str, mode: str = "errorifexists", **option
     table.write.options(**FILE_OPTIONS, **options).csv(path, mode=mode)
 
 
-def in_few_files(table: DataFrame, rows: int) -> DataFrame:
-    """One partition, and so one file, unless `rows` are too many for a single task."""
-    return table.coalesce(max(1, math.ceil(rows / REPORT_ROWS_PER_FILE)))
+def replace_report(table: DataFrame, path: str) -> None:
+    """Write a spreadsheet report over the previous one: all quoted, null empty, empty text None.
 
-
-def replace_report(table: DataFrame, path: str, rows: int) -> None:
-    """Write a spreadsheet report over the previous one: all quoted, null empty, empty text None."""
-    options = {"quoteAll": True, "nullValue": "", "emptyValue": "None"}
-    write_csv(in_few_files(table, rows), path, "overwrite", **options)
+    The report is a folder of evenly sized files, each with the header; a small one has a single file.
+    """
+    write_csv(table.hint("rebalance"), path, "overwrite", quoteAll=True, nullValue="", emptyValue="None")
