@@ -50,16 +50,18 @@ class WordList:
 
     def prune(self, rows: DataFrame, column: str) -> DataFrame:
         """Drop unlisted words from the array `column` if that needs no join, to spare later steps."""
-        if self.inlined is None:
-            return rows
-        return rows.withColumn(column, F.expr(f"filter({column}, word -> {self._is_listed('word')})"))
+        if self.inlined is not None:
+            return rows.withColumn(column, F.expr(f"filter({column}, word -> {self._is_listed('word')})"))
+        return self._filter_by_lookup(rows, column, listed=True) if self._stored.fits_broadcast else rows
 
     def remove_from(self, rows: DataFrame, column: str) -> DataFrame:
         """Take the listed words out of the array `column`, keeping the order of the others."""
         if self.inlined is not None:
             unlisted = F.expr(f"filter({column}, word -> NOT {self._is_listed('word')})")
             return rows.withColumn(column, unlisted)
+        return self._filter_by_lookup(rows, column, listed=False)
 
-        unlisted = F.zip_with(column, "_listed", lambda word, listed: F.when(listed.isNull(), word))
+    def _filter_by_lookup(self, rows: DataFrame, column: str, listed: bool) -> DataFrame:
+        wanted = F.zip_with(column, "_listed", lambda word, mark: F.when(mark.isNotNull() == listed, word))
         marked = look_up(rows, column, self._stored, "_listed")
-        return marked.withColumn(column, F.array_compact(unlisted)).drop("_listed")
+        return marked.withColumn(column, F.array_compact(wanted)).drop("_listed")

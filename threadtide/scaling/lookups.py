@@ -5,8 +5,8 @@ moves more data than the texts themselves. A table that is measured to be small
 copied to the executors and applied inside each row, and nothing is shuffled.
 """
 
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -17,13 +17,18 @@ from threadtide.scaling.joins import salted_join
 
 
 def _from_copy(elements: Column, table: DataFrame) -> Column:
-    # SQL maps are searched entry by entry, so the hashed lookup is left to Arrow.
-    shared = table.sparkSession.sparkContext.broadcast([part.combine_chunks() for part in table.toArrow().columns])
+    # SQL maps are searched entry by entry. An index hashes its keys when first used, and a worker
+    # keeps a broadcast from batch to batch, so each worker builds the hash table once.
+    keys, values = table.dropna(subset=table.columns[:1]).toArrow().columns
+    shared = table.sparkSession.sparkContext.broadcast((pd.Index(keys.to_numpy()), values.combine_chunks()))
 
     @F.arrow_udf(ArrayType(table.schema[1].dataType))
     def look_up_elements(arrays: pa.Array) -> pa.Array:
-        keys, values = shared.value
-        return pa.ListArray.from_arrays(arrays.offsets, values.take(pc.index_in(arrays.values, keys)))
+        index, indexed_values = shared.value
+        distinct = arrays.values.dictionary_encode()
+        rows = index.get_indexer(distinct.dictionary.to_numpy(zero_copy_only=False))
+        found = indexed_values.take(pa.array(rows, mask=rows < 0).take(distinct.indices))
+        return pa.ListArray.from_arrays(arrays.offsets, found)
 
     return look_up_elements(elements)
 
