@@ -13,6 +13,11 @@ from threadtide.functions.text import parse_digits
 # Epoch seconds beyond this do not fit a Spark timestamp.
 LARGEST_EPOCH = (2**63 - 1) // 10**6
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Spark takes INF and Infinity along with NaN. Outside strings, nothing else has a capital I.
+BARE_INFINITY = rf'^(?:[^"I]++|{_STRING})*+I'
+UP_TO_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)([0-9.eE+-]++)'
+
 
 def parse_line(line: Column) -> Column:
     """An array that holds the line's object, and nothing unless the line is exactly one object."""
@@ -20,7 +25,8 @@ def parse_line(line: Column) -> Column:
     # whatever follows it: the next and last element must be a seal that the line cannot hold itself.
     seal = F.xxhash64(line).cast("string")
     wrapped = F.concat(F.lit("["), line, F.lit(',{"'), seal, F.lit('":0}]'))
-    values = F.from_json(wrapped, "array<map<string,variant>>", {"allowSingleQuotes": "false"})
+    is_infinite = (line.contains("INF") | line.contains("Infinity")) & line.rlike(BARE_INFINITY)
+    values = F.from_json(F.when(~is_infinite, wrapped), "array<map<string,variant>>", {"allowSingleQuotes": "false"})
     whole = F.filter(
         F.array(values),
         lambda found: (F.size(found) == 2) & F.get(found, 0).isNotNull() & F.get(found, 1)[seal].isNotNull(),
@@ -85,9 +91,25 @@ def to_boolean(value: Column) -> Column:
     )
 
 
-def to_string(value: Column) -> Column:
-    """A string as it is, any other value as its JSON text; null for JSON null and NaN."""
-    return F.when(~is_nan(value), value.try_cast("string"))
+def _as_written(line: Column, name: Column) -> Column:
+    """The JSON text of a field, with its numbers spelled and its keys ordered as in `line`.
+
+    Spark's parsers respell numbers, so these pass through them as strings between two seals.
+    """
+    seal = F.concat(F.lit("#"), F.hex(F.xxhash64(line)))
+    sealed = F.regexp_replace(line, F.lit(UP_TO_NEXT_NUMBER), F.format_string('$1"%1$s$2%1$s"', seal))
+    text = given(F.from_json(sealed, "map<string,string>"), _last_key_wins)[name]
+    return F.regexp_replace(text, F.format_string('"?%s"?', seal), "")
+
+
+def to_string(value: Column, line: Column, name: Column) -> Column:
+    """The field `name` of `line`: a string as it is, any other `value` as its JSON text; null for null and NaN."""
+
+    def spelled(text: Column) -> Column:
+        may_differ = text.rlike(r"^(?:[-0-9]|[\[{][^\]}])") & ~_is(value, "STRING")
+        return F.when(may_differ, _as_written(line, name)).when(~(text.contains("NaN") & is_nan(value)), text)
+
+    return given(value.try_cast("string"), spelled)
 
 
 def to_cell(value: Column, for_nan: Column) -> Column:

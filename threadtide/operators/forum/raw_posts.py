@@ -109,15 +109,18 @@ def export_cells(names: Sequence[str], optional: Mapping[str, str]) -> Column:
     return F.when(F.col("created").isNotNull() & complete, F.zip_with(exported, _fields(exported), cell))
 
 
-_CONVERSIONS: dict[str, Callable[[Column], Column]] = {
-    "bigint": values.to_integer,
-    "boolean": values.to_boolean,
-    "string": values.to_string,
+_CONVERSIONS: dict[str, Callable[[Column, Column], Column]] = {
+    "bigint": lambda value, name: values.to_integer(value),
+    "boolean": lambda value, name: values.to_boolean(value),
+    "string": lambda value, name: values.to_string(value, F.col("raw"), name),
 }
 
 
 def typed(objects: DataFrame, schema: Sequence[Field], keep: Sequence[str]) -> DataFrame:
-    """One column per field, of its default's type; a value that does not fit takes the default."""
+    """One column per field, of its default's type; a value that does not fit takes the default.
+
+    `objects` must still have their line, as `raw`.
+    """
     converted, selected = {}, {}
     for data_type, convert in _CONVERSIONS.items():
         alike = [entry for entry in schema if entry.data_type == data_type]
@@ -126,7 +129,9 @@ def typed(objects: DataFrame, schema: Sequence[Field], keep: Sequence[str]) -> D
             f"array<struct<name:string,default:{data_type}>>",
         )
         converted[f"_{data_type}"] = F.zip_with(
-            _fields(entries["name"]), entries["default"], lambda value, default: F.coalesce(convert(value), default)
+            _fields(entries["name"]),
+            entries,
+            lambda value, entry: F.coalesce(convert(value, entry["name"]), entry["default"]),
         )
         selected |= {entry.name: F.col(f"_{data_type}")[at] for at, entry in enumerate(alike)}
     columns = [selected[entry.name].alias(entry.name) for entry in schema]

@@ -141,8 +141,8 @@ def dump_to_parquet_job(
     run, dumps = Run(spark, "dump_to_parquet", output_dir), read_dumps(spark, data_dir, dump_paths)
     summaries, tallies = [], {}
     for post_type, schema in load_schemas(spark, data_dir, schema_path).items():
-        lines = raw_posts.parse(dumps.where(F.col("post_type") == post_type), "line", keep_bad=True)
-        objects, tally = _sift(lines, F.col("fields").isNotNull())
+        own = dumps.where(F.col("post_type") == post_type).withColumn("raw", F.col("line"))
+        objects, tally = _sift(raw_posts.parse(own, "line", keep_bad=True), F.col("fields").isNotNull())
         table = run.save(raw_posts.typed(objects, schema, ["line_id"]), f"forum_{post_type}.parquet")
         tallies[post_type] = tally.get
         alike = table.withColumnRenamed("selftext", "body")
