@@ -1,6 +1,6 @@
 """Finding the vectors whose cosine is above a threshold, exactly, without comparing all that share a word.
 
-A vector is a map from word to weight, of length 1 at most, with its words ordered from rare to common.
+A vector is a map from word id to weight, of length 1 at most, with its words ordered from rare to common.
 
 1. If u and v are the first two words that two vectors share, all else they share comes after v.
    By Cauchy-Schwarz, their cosine is then at most the product of their *reaches*: each one's
@@ -12,6 +12,7 @@ A vector is a map from word to weight, of length 1 at most, with its words order
 3. A long vector would have too many word pairs, so it seeks with its first shared word alone.
 4. A *crowd*, a signature that many vectors share, is cut into tiles of seekers by members, so no
    task gets all of it.
+5. Most signatures have one member or no seeker. They are dropped before any vector is attached.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,8 +25,6 @@ from threadtide.scaling.limits import TILE_ROWS
 
 # Vectors with more words than this seek with single words.
 LONG_VECTOR = 48
-# Stands in for the second word of a single-word signature; no word is empty.
-ANY_WORD = ""
 # Keeps float error from pruning a pair that is just above the threshold.
 SLACK = 1e-9
 # About how many signatures a vector has, for sizing tasks.
@@ -41,6 +40,10 @@ def cosine(left: Column, right: Column) -> Column:
     return F.least(total(products), F.lit(1.0))
 
 
+def _crowded(tilings: DataFrame) -> DataFrame:
+    return tilings.where(F.col("tile_columns") > 1)
+
+
 def _in_tiles(rows: DataFrame, own: str, across: str) -> DataFrame:
     """Place each row in one of its crowd's `own` blocks, and repeat it for every block `across`."""
     own_blocks, other_blocks = (F.coalesce(f"{name}s", F.lit(1)) for name in (own, across))
@@ -65,19 +68,17 @@ class SignatureJoin:
         """(a, b, copies_a, copies_b, similarity), each pair once. None is missed unless `min_reach`
         is above the threshold.
         """
-        signed = self._signatures(min_reach)
-        return self._compare(signed, self._crowds(signed))
+        return self._compare(*self._meetings(min_reach))
 
     def connecting_edges(self) -> DataFrame:
         """(a, b): enough of the matches to connect all that the matches connect."""
-        signed = self._signatures(self.threshold)
-        crowds = self._crowds(signed)
+        signed, crowds = self._meetings(self.threshold)
         if not crowds.rows:
             return self._compare(signed, crowds).select("a", "b")
         sized, in_crowd = lookup_join(signed, crowds, "signature", "left"), F.col("tile_rows").isNotNull()
         to_leaders, led = self._follow_leaders(store(sized.where(in_crowd).select(*signed.columns)).frame)
         everyone = sized.where(~in_crowd).select(*signed.columns).unionByName(led)
-        return self._compare(everyone, self._crowds(led)).select("a", "b").union(to_leaders)
+        return self._compare(everyone, store(_crowded(self._tilings(led)))).select("a", "b").union(to_leaders)
 
     def _signatures(self, min_reach: float) -> DataFrame:
         """One row per profile and signature, with its `reach` and whether it is `seeking`."""
@@ -102,19 +103,27 @@ class SignatureJoin:
             .withColumn("second", F.explode(seconds))
             .where(squared_reach > floor)
             .select(
-                F.xxhash64(words[first], F.coalesce(F.get(words, second), F.lit(ANY_WORD))).alias("signature"),
-                *self._profiles.columns,
+                F.xxhash64(words[first], F.get(words, second)).alias("signature"),
+                "profile",
                 F.sqrt(squared_reach).alias("reach"),
                 is_single.alias("is_single"),
                 F.when(is_single, is_long).otherwise(squared_reach > self.threshold - SLACK).alias("seeking"),
             )
         )
 
-    def _crowds(self, signed: DataFrame) -> Stored:
-        """(signature, tile_rows, tile_columns) for the signatures that fill more than one tile."""
+    def _tilings(self, signed: DataFrame) -> DataFrame:
+        """(signature, tile_rows, tile_columns): how many tiles each signature's seekers and members span."""
         blocks = {"tile_rows": F.count_if("seeking"), "tile_columns": F.count("*")}
         sizes = [F.ceil(rows / self._side).cast("int").alias(name) for name, rows in blocks.items()]
-        return store(signed.groupBy("signature").agg(*sizes).where(F.col("tile_columns") > 1))
+        counted = signed.groupBy("signature").agg(*sizes, F.count("*").alias("members"))
+        return counted.where(F.col("members") > 1).drop("members")
+
+    def _meetings(self, min_reach: float) -> tuple[DataFrame, Stored]:
+        """The signatures under which profiles meet, with `copies` and `vector`, and the tilings of the crowds."""
+        slim = store(self._signatures(min_reach)).frame
+        tilings = store(self._tilings(slim).where(F.col("tile_rows") > 0))
+        shared = lookup_join(slim, tilings.select("signature"), "signature")
+        return shared.join(self._profiles, "profile"), store(_crowded(tilings.frame))
 
     def _follow_leaders(self, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Edges from the members of each crowd to one leader, and the crowds with fewer seekers.
@@ -141,7 +150,7 @@ class SignatureJoin:
         members = _in_tiles(sized, "tile_column", "tile_row").repartition(self.tasks, *tile)
         left, right = F.col("a.vector"), F.col("b.vector")
         shared = F.col("shared")
-        second = F.when(F.col("a.is_single"), ANY_WORD).otherwise(F.coalesce(F.get(shared, 1), F.get(shared, 0)))
+        second = F.when(~F.col("a.is_single"), F.coalesce(F.get(shared, 1), F.get(shared, 0)))
         return (
             seekers.alias("a")
             .join(members.alias("b").hint("merge"), tile)

@@ -19,9 +19,10 @@ from threadtide.scaling.limits import TILE_ROWS
 def _members(weighed: DataFrame) -> DataFrame:
     """(id, vector, profile). A word that only one document has cannot add to any cosine."""
     entries = F.sort_array(F.filter(F.arrays_zip("dfs", "words", "weights"), lambda entry: entry["dfs"] > 1))
+    word_ids = F.transform("entries.words", lambda word: F.xxhash64(word))
     return (
         where_not_empty(weighed.select("id", entries.alias("entries")), "entries")
-        .select("id", F.map_from_arrays("entries.words", "entries.weights").alias("vector"))
+        .select("id", F.map_from_arrays(word_ids, "entries.weights").alias("vector"))
         .withColumn("profile", F.unhex(F.sha2(F.to_json("vector"), 256)))
     )
 

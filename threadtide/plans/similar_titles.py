@@ -33,11 +33,12 @@ def similar_title_pairs(spark: SparkSession, data_dir: str, *, threshold: float
 
 
 def approx_similar_titles(
-    spark: SparkSession, data_dir: str, *, threshold: float = THRESHOLD, certain_above: float = 0.7, **options
+    spark: SparkSession, data_dir: str, *, threshold: float = THRESHOLD, certain_above: float | None = None, **options
 ) -> DataFrame:
-    """Nearly all similar pairs, from far fewer comparisons; none above `certain_above` is missed.
+    """Similar pairs, with the choice of giving up some of those below `certain_above` to save comparisons.
 
-    Every pair returned is a true one, with its exact similarity.
+    Every pair returned is a true one, with its exact similarity. By default none is given up, because
+    those lost are all of one kind: a title that is reposted with rarer words added.
 
     Columns: id_a, id_b, similarity
     """
