@@ -189,3 +189,30 @@ def test_csv_files_give_the_same_posts_as_their_records(spark, awkward_forum, tm
     assert_same_rows(loaded.drop("record_id"), [row[1:] for row in map(_loaded, records) if row])
     keys = rows_of(loaded.select("post_type", "record_id"))
     assert len(set(keys)) == len(keys)
+
+
+def _dump_of(folder, *lines: str) -> str:
+    rows = [{"line_id": number, "post_type": "comments", "line": line} for number, line in enumerate(lines)]
+    return forums.write(folder, dump_lines=rows, field_defaults=forums.FIELD_DEFAULTS)
+
+
+def test_bare_infinities_are_unreadable_but_nan_and_quoted_ones_are_not(spark, tmp_path):
+    values = ("+INF", "-INF", "Infinity", "[-Infinity]", "NaN", r'"\" INF"', '"Infinity"')
+    data_dir = _dump_of(tmp_path, *(f'{{"created_utc": 5, "score": {value}}}' for value in values))
+    assert {row.status: row.line_count for row in dumps.dump_line_audit(spark, data_dir).collect()} == {
+        "unreadable": 4,
+        "good": 3,
+    }
+
+
+def test_other_values_in_a_text_field_keep_their_json_text(spark, tmp_path):
+    values = ["1000.0", "1e3", "-0.50", "12", "true", "{}", '{"z":1.10,"a":[2,"3 \\"é",null]}']
+    data_dir = _dump_of(tmp_path, *(f'{{"body": 7, "id": "a-1", "body": {value}}}' for value in values))
+    assert [row.body for row in sorted(dumps.dump_to_parquet_job(spark, data_dir).collect())] == values
+
+
+def test_every_column_of_converted_tables_can_be_selected(spark, tmp_path):
+    data_dir = _dump_of(tmp_path / "raw", '{"id": "a", "body": "owl", "created_utc": 5, "edited": 1700000000}')
+    dumps.dump_to_parquet_job(spark, data_dir, tmp_path / "out")
+    texts.readable_posts_view(spark, str(run_folders(tmp_path / "out")[0]))
+    assert spark.sql("SELECT * FROM comments").first().edited == "true"

@@ -7,7 +7,7 @@ import pytest
 
 from tests import forums
 from tests.comparing import rows_of, run_sql
-from threadtide.plans import keywords, keywords_sql, similar_titles, similar_titles_sql, term_counts, texts
+from threadtide.plans import archive, keywords, keywords_sql, similar_titles, similar_titles_sql, term_counts, texts
 from threadtide.plans.corpus_sql import ALL_POSTS, POST_COUNTS
 
 
@@ -28,6 +28,22 @@ def test_sample_depends_on_the_seed_but_not_on_how_files_are_split(spark, awkwar
     assert sample == rows_of(texts.sample_posts(one_task, awkward_forum, fraction=0.5, seed=3))
 
 
+def test_copies_of_a_file_are_sampled_independently_wherever_the_table_lies(spark, tmp_path):
+    samples = []
+    for data_dir in (forums.write(tmp_path / "here"), forums.write(tmp_path / "else" / "where")):
+        for copy in range(20):
+            posts = [forums.comment(f"c{number}", "owl", 1_500_000_000) for number in range(50)]
+            forums.add_file(data_dir, "forum_comments", f"{copy}/forum_comments", posts)
+        samples.append(Counter(row.id for row in texts.sample_posts(spark, data_dir, fraction=0.5).collect()))
+    assert samples[0] == samples[1] and len(samples[0]) == 50 and max(samples[0].values()) < 20
+
+
+def test_the_fill_profile_describes_the_sample(spark, awkward_forum):
+    sampled = Counter(row.post_type for row in texts.sample_posts(spark, awkward_forum, fraction=0.5).collect())
+    profile = archive.column_fill_profile(spark, awkward_forum, sample_fraction=0.5).collect()
+    assert {row.post_type: row.row_count for row in profile} == sampled
+
+
 def test_sampled_totals_estimate_the_true_ones(spark, forum):
     per_post = f"WITH {POST_COUNTS} SELECT term, count(*) AS uses FROM terms GROUP BY term, doc"
     exact = run_sql(f"SELECT term, sum(uses)::BIGINT, sqrt(sum(uses * uses)) FROM ({per_post}) GROUP BY term", forum)
@@ -60,8 +76,17 @@ def test_sketched_idf_quantiles_lie_at_their_ranks(spark, forum):
 
 def test_approximate_pairs_are_true_pairs_and_nearly_all_of_them(spark, forum):
     exact = {row[:2]: row[2] for row in rows_of(run_sql(similar_titles_sql.SIMILAR_PAIRS, forum))}
-    rows = rows_of(similar_titles.approx_similar_titles(spark, forum))
+    rows = rows_of(similar_titles.approx_similar_titles(spark, forum, certain_above=0.7))
     found = {row[:2]: row[2] for row in rows}
     assert len(found) == len(rows) >= 0.95 * len(exact)
     assert all(similarity == pytest.approx(exact[pair]) for pair, similarity in found.items())
     assert found.keys() >= {pair for pair, similarity in exact.items() if similarity > 0.7}
+
+
+def test_titles_reposted_with_rarer_words_added_are_found(spark, tmp_path):
+    titles = [
+        forums.submission(f"{number}-{len(letters)}", " ".join(f"{letter}{number}" for letter in letters))
+        for number in range(100)
+        for letters in ("abc", "abcdefg")
+    ]
+    assert similar_titles.approx_similar_titles(spark, forums.write(tmp_path, forum_submissions=titles)).count() == 100

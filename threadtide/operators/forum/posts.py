@@ -69,17 +69,17 @@ def least_titles(submissions: DataFrame) -> DataFrame:
     return titled.groupBy("id").agg(F.min("title").alias("title"))
 
 
-def sample(posts: DataFrame, position: str, fraction: float, seed: int) -> DataFrame:
+def sample(posts: DataFrame, position: Sequence[Column | str], fraction: float, seed: int) -> DataFrame:
     """Keep each row with probability `fraction`.
 
-    The draw is a hash of the seed, the id and the row's `position` in its file, so unlike
+    The draw is a hash of the seed, the id and the row's `position` among the files, so unlike
     `DataFrame.sample` it does not change with the number of cores or the size of splits.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"fraction must be above 0 and at most 1, not {fraction}")
     if fraction == 1:
         return posts
-    draw = F.pmod(F.xxhash64(F.lit(seed), "id", position), F.lit(2**32))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "id", *position), F.lit(2**32))
     return posts.where(draw < int(fraction * 2**32))
 
 

@@ -1,5 +1,6 @@
 """A forum's archive and word lists, and the views of them that jobs start from."""
 
+from collections.abc import Sequence
 from dataclasses import KW_ONLY, dataclass
 from functools import cached_property
 
@@ -24,6 +25,7 @@ class Corpus:
     start_year, weeks: in jobs that work by week and have no `first_year` of their own, posts count
         from this year on, and term series have this many weeks
     min_total: a term is frequent, and has a series, from this many occurrences
+    terms: in jobs on term series, the terms to take instead of the frequent ones
     comments_path, submissions_path: nested folders to read instead of the tables in `data_dir`
     file_format: "parquet", or "csv" for exports with a header and quoted multi-line cells
     stop_words_path, watch_terms_path: files of one entry per line, instead of those tables
@@ -36,6 +38,7 @@ class Corpus:
     start_year: int = 2013
     weeks: int = 574
     min_total: int = MIN_TOTAL
+    terms: Sequence[str] | str | None = None
     comments_path: str | None = None
     submissions_path: str | None = None
     file_format: str = "parquet"
@@ -44,6 +47,10 @@ class Corpus:
     sample_fraction: float = 1.0
     sample_seed: int = 1
 
+    def __post_init__(self):
+        if self.file_format not in ("parquet", "csv"):
+            raise ValueError(f"file_format must be 'parquet' or 'csv', not {self.file_format!r}")
+
     @property
     def axis(self) -> WeekAxis:
         return WeekAxis.since(self.start_year, self.weeks)
@@ -55,20 +62,27 @@ class Corpus:
         given = self.comments_path if post_type == "comments" else self.submissions_path
         return str(given or tables.table_path(self.data_dir, f"forum_{post_type}"))
 
-    def _archive(self, post_type: str) -> DataFrame:
-        if self.file_format == "parquet":
-            rows, position = tables.read_archive(self.spark, self.path(post_type), post_type), "_metadata.row_index"
-        elif self.file_format == "csv":
-            rows, position = exports.read_archive(self.spark, self.path(post_type), post_type), "record_id"
-        else:
-            raise ValueError(f"file_format must be 'parquet' or 'csv', not {self.file_format!r}")
+    def _sampled(self, rows: DataFrame, post_type: str) -> DataFrame:
+        if self.file_format == "csv":
+            return posts.sample(rows, [F.monotonically_increasing_id()], self.sample_fraction, self.sample_seed)
+        position = [tables.file_within(self.spark, self.path(post_type)), "_metadata.row_index"]
         return posts.sample(rows, position, self.sample_fraction, self.sample_seed)
 
+    def _archive(self, post_type: str) -> DataFrame:
+        source = exports if self.file_format == "csv" else tables
+        return self._sampled(source.read_archive(self.spark, self.path(post_type), post_type), post_type)
+
     def as_found(self, post_type: str) -> DataFrame:
-        """All rows, with whichever columns and types their files have."""
-        if self.file_format == "csv":
-            return csv_files.read_by_header(self.spark, self.path(post_type))
-        return tables.read_parquet(self.spark, self.path(post_type))
+        """The rows with whichever columns and types their files have."""
+        read = csv_files.read_by_header if self.file_format == "csv" else tables.read_parquet
+        return self._sampled(read(self.spark, self.path(post_type)), post_type)
+
+    def arriving_comments(self, files_per_batch: int | None) -> DataFrame:
+        """`comments` as a stream."""
+        if self.file_format != "parquet":
+            raise ValueError("streams read only Parquet files")
+        arriving = tables.stream_table(self.spark, self.path("comments"), "forum_comments", files_per_batch)
+        return self._sampled(arriving, "comments")
 
     @cached_property
     def comments(self) -> DataFrame:
@@ -78,17 +92,22 @@ class Corpus:
     def submissions(self) -> DataFrame:
         return self._archive("submissions")
 
-    def _word_list(self, path: str | None, table: str, column: str) -> WordList:
-        entries = tables.read_word_file(self.spark, str(path)) if path else self.table(table).select(column)
-        return WordList(entries)
+    @property
+    def stop_lists(self) -> DataFrame:
+        """(word, list_name). A file of words is one list, named by its path."""
+        if self.stop_words_path is None:
+            return self.table("stop_words")
+        path = str(self.stop_words_path)
+        return tables.read_word_file(self.spark, path).withColumn("list_name", F.lit(path))
 
     @cached_property
     def stop_words(self) -> WordList:
-        return self._word_list(self.stop_words_path, "stop_words", "word")
+        return WordList(self.stop_lists.select("word"))
 
     @cached_property
     def watched(self) -> WordList:
-        return self._word_list(self.watch_terms_path, "watch_terms", "term")
+        path = self.watch_terms_path
+        return WordList(self.table("watch_terms") if path is None else tables.read_word_file(self.spark, str(path)))
 
     @cached_property
     def all_posts(self) -> DataFrame:
@@ -142,6 +161,21 @@ class Corpus:
     def weekly_counts(self) -> DataFrame:
         return terms.weekly_counts(self.tokenized_posts)
 
+    @cached_property
+    def named_terms(self) -> WordList | None:
+        if self.terms is None:
+            return None
+        names = [self.terms] if isinstance(self.terms, str) else list(self.terms)
+        return WordList(self.spark.createDataFrame(names, "string"))
+
+    def series_of(self, listed: WordList) -> DataFrame:
+        """(term, counts) for the `listed` terms that occur. No other term is counted."""
+        found = listed.keep_rows(terms.occurrences(self.tokenized_posts, ["week"]), "term")
+        counts = found.groupBy("week", "term").agg(F.count("*").alias("occurrences"))
+        return series.from_counts(counts, self.axis).select("term", "counts")
+
     def frequent_series(self) -> DataFrame:
-        """(term, counts) for every frequent term."""
+        """(term, counts) for every frequent term, or for the `terms` if those are named."""
+        if self.named_terms is not None:
+            return self.series_of(self.named_terms)
         return series.from_counts(self.weekly_counts(), self.axis, self.min_total).select("term", "counts")

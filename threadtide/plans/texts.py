@@ -7,7 +7,6 @@ from threadtide.functions.text import clean_words, is_readable
 from threadtide.functions.times import WeekAxis, utc_date
 from threadtide.operators.forum import posts
 from threadtide.operators.text import tokens
-from threadtide.operators.text.word_lists import WordList
 from threadtide.plans.corpus import Corpus
 
 
@@ -96,8 +95,7 @@ def stop_word_union(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """
     corpus = Corpus(spark, data_dir, **options)
     words = corpus.spread(corpus.bodies).select(F.explode(clean_words(F.col("text"))).alias("word"))
-    entries = corpus.table("stop_words")
-    stopped = WordList(entries.select("word")).keep_rows(words, "word")
+    entries, stopped = corpus.stop_lists, corpus.stop_words.keep_rows(words, "word")
     removed = stopped.groupBy("word").agg(F.count("*").alias("removed"))
     listed = entries.groupBy(F.lower("word").alias("word")).agg(F.sort_array(F.collect_set("list_name")).alias("lists"))
     return listed.join(removed, "word", "left").fillna(0, ["removed"])

@@ -1,11 +1,17 @@
 """The input tables. Each is `<data folder>/<name>.parquet`: one file or nested folders of them."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from urllib.parse import urlsplit
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from threadtide import storage
 
 POST_TYPES = ("comments", "submissions")
+# By default a stream ignores files dated a week before its newest, and moving or copying a file can keep its date.
+ANY_FILE_AGE = "36500d"
 
 _POST_FIELDS = """
     forum string, forum_id string, author string, created_utc bigint, retrieved_on bigint,
@@ -35,7 +41,7 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Every Parquet file under `path`, however deep."""
     reader = spark.read.option("recursiveFileLookup", True)
     return (reader.schema(schema) if schema else reader).parquet(path)
@@ -46,9 +52,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, path: str, post_type: str) -> DataFrame:
-    """Comments or submissions. Numbers may be stored in 32 or 64 bits."""
-    posts = read_parquet(spark, path, SCHEMAS[f"forum_{post_type}"])
-    return posts.withColumn("score", F.col("score").try_cast("int"))
+    """Comments or submissions. Numbers may be stored in 32 or 64 bits, and texts in any other type."""
+    found = read_parquet(spark, path, SCHEMAS[f"forum_{post_type}"])
+    stored = {field.name: field for file in found.inputFiles()[:1] for field in _schema_of(spark, file)}
+    texts = [field.name for field in found.schema if field.dataType == StringType() and field.name in stored]
+    retyped = {name: stored[name] for name in texts if stored[name].dataType != StringType()}
+    if retyped:
+        found = read_parquet(spark, path, StructType([retyped.get(field.name, field) for field in found.schema]))
+    as_text = {name: F.col(name).cast("string") for name in retyped}
+    return found.withColumns({"score": F.col("score").try_cast("int"), **as_text})
+
+
+def _schema_of(spark: SparkSession, file: str) -> StructType:
+    return spark.read.parquet(storage.path_of(file)).schema
+
+
+def file_within(spark: SparkSession, path: str) -> Column:
+    """For rows read from `path`, where their file lies below it. That stays the same when the table is moved."""
+    root = re.split(r"/[^/]*[*?\[{]", path)[0]
+    depth = urlsplit(storage.full_uri(spark, root)).path.rstrip("/").count("/")
+    return F.regexp_replace("_metadata.file_path", rf"^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}", "")
 
 
 def read_word_file(spark: SparkSession, path: str) -> DataFrame:
@@ -63,7 +86,7 @@ def stream_table(
     if storage.is_file(spark, path):
         # A file stream refuses the name of a single file but takes a pattern that matches it.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

@@ -19,7 +19,6 @@ from threadtide.plans.corpus import Corpus
 from threadtide.plans.term_series import PEAK_RULE
 from threadtide.scaling.checkpoints import store
 from threadtide.scaling.joins import salted_join
-from threadtide.sources import tables
 from threadtide.sources.upsert_table import UpsertTable
 from threadtide.streaming import runner
 from threadtide.streaming.runner import CATCH_UP, Pace
@@ -56,8 +55,7 @@ def _follow_comments(
     corpus: Corpus, output_dir: str, name: str, pace: Pace, handle: Callable[[DataFrame, int], None]
 ) -> None:
     """Call `handle` with each batch of new comments, tokenised and with `thread` and `week`."""
-    arriving = tables.stream_table(corpus.spark, corpus.path("comments"), "forum_comments", pace.files_per_batch)
-    texts = posts.on_axis(arriving, corpus.axis).select(
+    texts = posts.on_axis(corpus.arriving_comments(pace.files_per_batch), corpus.axis).select(
         without_prefix(F.col("link_id")).alias("thread"), "week", F.col("body").alias("text")
     )
     runner.run_batches(
