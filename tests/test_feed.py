@@ -1,6 +1,6 @@
 import json
 from collections import defaultdict
-from datetime import datetime
+from datetime import UTC, datetime
 
 import pytest
 
@@ -38,6 +38,12 @@ def test_a_rerun_replaces_its_day_and_leaves_other_days(spark, awkward_forum, tm
         assert plain.csv_rows(tmp_path / post_type / BUSY_DAY, list(schema)) == []
 
 
+def test_a_scheduled_run_takes_its_date_from_the_clock(spark, awkward_forum, tmp_path):
+    before = datetime.now(UTC).date().isoformat()
+    feed.daily_extract_job(spark, awkward_forum, tmp_path, run_date="today", days_back=0)
+    assert before <= last_report(tmp_path)["day"] <= datetime.now(UTC).date().isoformat()
+
+
 def test_schemas_may_come_as_json_files(spark, awkward_forum, tmp_path):
     for post_type in forums.SCHEMAS:
         (tmp_path / f"{post_type}_schema.json").write_text(json.dumps({"mood.level": 3, "forum": "", "seen": False}))
@@ -142,3 +148,26 @@ def test_merging_in_overlapping_batches_with_a_stop_stores_the_same(spark, awkwa
 
     assert_same_rows(feed.merge_feed_comments(spark, early, output), _merged(awkward_forum))
     assert_same_rows(feed.merge_feed_comments(spark, awkward_forum, output), _merged(awkward_forum))
+
+
+def test_merge_follows_a_growing_archive_also_across_a_stop(spark, awkward_forum, tmp_path, monkeypatch):
+    archive, deliveries = (forums.read(awkward_forum, name) for name in ("forum_comments", "post_feed"))
+    data_dir = forums.write(tmp_path / "my data", forum_comments=archive[::3], post_feed=deliveries)
+    output = str(tmp_path / "merged")
+    feed.merge_feed_comments(spark, data_dir, output)
+
+    def stop_after_logging_the_files(table, changes, batch, upsert=UpsertTable.upsert):
+        upsert(table, changes, batch)
+        if table.path.endswith("archive_files"):
+            raise InterruptedError
+
+    forums.add_file(data_dir, "forum_comments", "added 100%", archive[1::3])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(UpsertTable, "upsert", stop_after_logging_the_files)
+        feed.merge_feed_comments(spark, data_dir, output)
+    forums.add_file(data_dir, "forum_comments", "year=2024/first", archive[2::3])
+    assert_same_rows(feed.merge_feed_comments(spark, data_dir, output), _merged(awkward_forum))
+
+    forums.add_file(data_dir, "forum_comments", "first", archive)
+    with pytest.raises(ValueError, match="first.parquet has changed"):
+        feed.merge_feed_comments(spark, data_dir, output)

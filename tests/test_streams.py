@@ -1,5 +1,6 @@
 """Streams end in the same state however their input is cut into files, runs and replays."""
 
+import os
 import time
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests import forums
 from tests import plain_ingest as plain
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from threadtide.plans import feed, term_counts
 from threadtide.sources.upsert_table import FOLD_EVERY, UpsertTable
 from threadtide.streaming import comments, comments_sql, deliveries
 from threadtide.streaming.runner import Pace
@@ -30,13 +32,17 @@ def _latest(data_dir: str) -> list[tuple]:
 
 
 def _feed_in_pieces(spark, job, table: str, folder, monkeypatch, stop_at: str | None):
-    """Deliver the awkward forum in four files and two runs, with a failed run between them."""
+    """Deliver the awkward forum in four files and two runs, with a failed run between them.
+
+    The later files are dated years back, as files are that were moved in from elsewhere.
+    """
     tables = forums.awkward_tables()
     rows = tables.pop(table)[::-1]
     data_dir, output = forums.write(folder / "data", **tables, **{table: rows[::3]}), str(folder / "output")
     job(spark, data_dir, output)
     for piece in (1, 2):
         forums.add_file(data_dir, table, f"later{piece}", rows[piece::3])
+        os.utime(f"{data_dir}/{table}.parquet/later{piece}.parquet", (0, time.time() - piece * 365 * forums.DAY))
 
     def stop_before_the_batch_is_acknowledged(stored, changes, batch, upsert=UpsertTable.upsert):
         upsert(stored, changes, batch)
@@ -63,6 +69,32 @@ def test_daily_ingest_resumes(spark, awkward_forum, tmp_path, monkeypatch):
     assert_same_rows(result, plain.daily_records(awkward_forum))
 
 
+@pytest.mark.parametrize(
+    ("owner", "intruder"),
+    [
+        (deliveries.stream_daily_ingest, feed.daily_extract_backfill),
+        (deliveries.stream_daily_ingest, feed.daily_extract_job),
+        (feed.daily_extract_backfill, deliveries.stream_daily_ingest),
+    ],
+)
+def test_streams_and_batch_runs_refuse_each_others_folders(spark, awkward_forum, tmp_path, owner, intruder):
+    rows, files = rows_of(owner(spark, awkward_forum, tmp_path)), set(tmp_path.rglob("*"))
+    with pytest.raises(ValueError, match="another output folder"):
+        intruder(spark, awkward_forum, tmp_path)
+    assert set(tmp_path.rglob("*")) == files
+    assert_same_rows(owner(spark, awkward_forum, tmp_path), rows)
+
+
+def test_a_stream_takes_the_same_sample_as_a_batch_job(spark, tmp_path):
+    posts = [forums.comment(f"c{n}", f"word{n}", forums.in_week(3)) for n in range(100)]
+    data_dir = forums.write(tmp_path, forum_comments=posts)
+    sampled = rows_of(comments.stream_weekly_term_counts(spark, data_dir, sample_fraction=0.5))
+    assert 30 < len(sampled) < 70
+    assert_same_rows(term_counts.weekly_term_counts(spark, data_dir, sample_fraction=0.5), sampled)
+    with pytest.raises(ValueError, match="Parquet"):
+        comments.stream_weekly_term_counts(spark, data_dir, file_format="csv")
+
+
 def test_latest_posts_hold_the_newest_delivery(spark, forum):
     assert_same_rows(deliveries.stream_latest_posts(spark, forum), _latest(forum))
 

@@ -1,7 +1,7 @@
 """Days and weeks from epoch seconds. Everything is UTC, whatever the session's time zone."""
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ READABLE_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def as_date(day: date | str | None) -> date | None:
+    """Text is a date in ISO form, or "today" for the current day in UTC."""
+    if day == "today":
+        return datetime.now(UTC).date()
     return date.fromisoformat(day) if isinstance(day, str) else day
 
 

@@ -20,7 +20,7 @@ DEFAULT_RUN_DATE = date(2024, 1, 16)
 
 COMMENT_STATE = """id string, link_id string, author string, body string, score int, created_utc bigint,
     retrieved_on bigint, source string, versions bigint, feed_id bigint"""
-LOGGED_DELIVERY = f"{COMMENT_STATE}, batch int"
+LOGGED_FILE = "file string, length bigint"
 # The newest fetch wins; then the feed, as 'feed' sorts after 'archive'. The rest settles any tie.
 COMMENT_PRECEDENCE = ("retrieved_on", "source", "feed_id", "score", "body", "author", "created_utc", "link_id")
 
@@ -51,14 +51,16 @@ def daily_extract_job(
 ) -> DataFrame:
     """Drop the posts that `forum` got on one UTC day as CSV, fitted to their schemas.
 
-    The day is `days_back` before `run_date`. A post belongs to the day of its creation, whenever it was
-    delivered. `cells` are its schema's fields as text, with defaults for absent ones.
+    The day is `days_back` before `run_date`, which a scheduled run gives as "today". A post belongs to the
+    day of its creation, whenever it was delivered. `cells` are its schema's fields as text, with defaults
+    for absent ones.
 
     Running it again replaces that day's drop and no other. Reports the rows per post type.
 
     Columns: feed_id, post_type, folder, cells
     """
     run, schemas = Run(spark, "daily_extract", output_dir), load_schemas(spark, data_dir, schema_path)
+    drops.check_sole_writer(spark, run.output_dir, schemas, streaming=False)
     day = as_date(run_date) - timedelta(days=days_back)
     records = _extract(spark, data_dir, schemas, forum, day, day)
     for post_type, schema in schemas.items():
@@ -85,6 +87,7 @@ def daily_extract_backfill(
     Columns: post_type, day, folder, records, posts, first_created, last_created
     """
     run, schemas = Run(spark, "daily_extract_backfill", output_dir), load_schemas(spark, data_dir, schema_path)
+    drops.check_sole_writer(spark, run.output_dir, schemas, streaming=False)
     records = _extract(spark, data_dir, schemas, forum, as_date(first_day), as_date(last_day))
     held = []
     for post_type, schema in schemas.items():
@@ -123,6 +126,30 @@ def _comment_states(rows: DataFrame, source: str) -> DataFrame:
     )
 
 
+def _log(spark: SparkSession, path: str, schema: str, key: str) -> UpsertTable:
+    """A table of inputs, each entered once, with the number of the `batch` that is to apply it."""
+    return UpsertTable(spark, path, f"{schema}, batch int", [key], lambda rows, _: rows)
+
+
+def _pending(log: UpsertTable, inputs: DataFrame, batch: int, applied: int) -> DataFrame:
+    """Enter the `inputs` that are new to `log`, and return all entries after the batch `applied`."""
+    unseen = inputs.join(log.unmerged().select(*log.keys), log.keys, "left_anti")
+    log.upsert(unseen.withColumn("batch", F.lit(batch)), batch)
+    return log.unmerged().where(F.col("batch") > applied).drop("batch")
+
+
+def _pending_archive(log: UpsertTable, path: str, batch: int, applied: int) -> DataFrame:
+    """The comments in those files under `path` that have not been applied."""
+    spark = log.spark
+    listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    files = listed.select(tables.file_within(spark, path).alias("file"), "length")
+    if changed := files.join(log.unmerged().toDF("file", "was", "batch"), "file").where("length != was").first():
+        raise ValueError(f"{path}{changed.file} has changed since it was merged; the archive may only gain files")
+    pending = [path + storage.path_of(row.file) for row in _pending(log, files, batch, applied).collect()]
+    comments = spark.read.schema(tables.SCHEMAS["forum_comments"]).parquet(*pending)
+    return comments.withColumns({"score": F.col("score").try_cast("int"), "feed_id": F.lit(None)})
+
+
 def merge_feed_comments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, forum: str = DEFAULT_FORUM
 ) -> DataFrame:
@@ -131,7 +158,7 @@ def merge_feed_comments(
     The newest state is the one retrieved last. `source` says whether it came from the feed or the archive,
     and `versions` counts the states seen.
 
-    The first run loads the archive; later runs write only what the feed has added. Deliveries are logged
+    A run writes only what the feed and new files of the archive have added. Deliveries and files are logged
     before they are applied, so one that comes again is skipped, and one that a stopped run left unapplied
     is picked up by the next.
 
@@ -139,18 +166,13 @@ def merge_feed_comments(
     """
     output_dir = storage.output_folder(spark, output_dir)
     table = comments_table(spark, output_dir)
-    logged = UpsertTable(spark, f"{output_dir}/deliveries", LOGGED_DELIVERY, ["feed_id"], lambda rows, _: rows)
+    deliveries = _log(spark, f"{output_dir}/deliveries", COMMENT_STATE, "feed_id")
+    archive_files = _log(spark, f"{output_dir}/archive_files", LOGGED_FILE, "file")
+    batch, applied = deliveries.last_batch() + 1, table.last_batch()
 
     feed = tables.read_for_parsing(spark, data_dir, "post_feed").where(F.col("post_type") == "comments")
     delivered = _comment_states(versions.delivered(feed, forum).withColumnRenamed("text", "body"), "feed")
-    batch = logged.last_batch() + 1
-    unseen = delivered.join(logged.unmerged().select("feed_id"), "feed_id", "left_anti")
-    logged.upsert(unseen.withColumn("batch", F.lit(batch)), batch)
-
-    applied = table.last_batch()
-    changes = logged.unmerged().where(F.col("batch") > applied).drop("batch")
-    if applied < 0:
-        archive = tables.read_archive(spark, tables.table_path(data_dir, "forum_comments"), "comments")
-        changes = changes.unionByName(_comment_states(archive.withColumn("feed_id", F.lit(None)), "archive"))
-    table.upsert(changes, batch)
+    from_feed = _pending(deliveries, delivered, batch, applied)
+    archived = _pending_archive(archive_files, tables.table_path(data_dir, "forum_comments"), batch, applied)
+    table.upsert(from_feed.unionByName(_comment_states(archived, "archive")), batch)
     return table.read().drop("feed_id")

@@ -1,15 +1,32 @@
 """Daily drops: CSV files under `<root>/<post type>/year=YYYY/month=MM/day=DD`."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadtide import storage
 from threadtide.functions.times import utc_date
 from threadtide.sources import csv_files
 
 PARTS = ("year", "month", "day")
+# Where Spark's file sink lists the files that a stream has written.
+STREAM_LOG = "_spark_metadata"
+
+
+def check_sole_writer(spark: SparkSession, root: str, post_types: Iterable[str], *, streaming: bool) -> None:
+    """Refuse a folder that the other kind of job has written to.
+
+    Readers of a stream's folder see only the files in its log. They would miss the drops of batch
+    runs, and fail on the files that those had replaced.
+    """
+    for post_type in post_types:
+        is_streamed = storage.matches_any(spark, f"{root}/{post_type}/{STREAM_LOG}")
+        is_used = is_streamed or storage.matches_any(spark, f"{root}/{post_type}/{PARTS[0]}=*")
+        if is_used and is_streamed != streaming:
+            owner = "a stream" if is_streamed else "batch runs"
+            raise ValueError(f"{root}/{post_type} holds the drops of {owner}; choose another output folder")
 
 
 def with_day_parts(records: DataFrame) -> DataFrame:

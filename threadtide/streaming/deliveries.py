@@ -34,11 +34,13 @@ def stream_daily_ingest(
     """Append arriving posts, fitted to their schemas, to the CSV folder of the day they were created.
 
     Each record ends with its `feed_id`. Spark's file sink lists a batch's files only once the batch is
-    complete, so reading the folders back gives every delivery exactly once.
+    complete, so reading the folders back gives every delivery exactly once. A folder that holds the drops
+    of batch runs is refused.
 
     Columns: feed_id, post_type, folder, cells
     """
     output_dir, schemas = storage.output_folder(spark, output_dir), load_schemas(spark, data_dir, schema_path)
+    drops.check_sole_writer(spark, output_dir, schemas, streaming=True)
     feed = tables.spread(_arriving(spark, data_dir, pace), tables.table_path(data_dir, "post_feed"))
     records = raw_posts.daily_records(feed, schemas, forum)
     headers = {post_type: field_names(schema) for post_type, schema in schemas.items()}
