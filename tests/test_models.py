@@ -12,10 +12,16 @@ import pytest
 from tests import forums
 from tests.comparing import run_folders, run_sql
 from tests.plain_ingest import csv_rows
-from threadtide.operators.mining.features import vectorize
+from threadtide.operators.mining import model_fits
+from threadtide.operators.mining.features import Features, of_all_words, of_leading_words
+from threadtide.operators.mining.model_fits import Effort
 from threadtide.plans import corpus_sql, keywords, models, texts_sql
 
 THEMES = ("bird", "fish", "tree")
+# One start may settle on topics that mix two themes.
+THREE_TOPICS = {"topics": 3, "starts": 4}
+# How far words that share a slot may move the silhouette.
+SHARED_SLOT_ERROR = 0.003
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +56,7 @@ def _unit_weights(documents: dict[str, Counter]) -> dict[str, dict]:
 
 
 def test_title_topics_recover_the_themes_of_one_year_and_are_written_as_csv(spark, themed_forum, tmp_path):
-    rows = sorted(models.title_topics_job(spark, themed_forum, tmp_path, topics=3, year=2017).collect())
+    rows = sorted(models.title_topics_job(spark, themed_forum, tmp_path, year=2017, **THREE_TOPICS).collect())
     assert sorted("".join({word[:4] for word in row.words}) for row in rows) == list(THEMES)
     written = csv_rows(run_folders(tmp_path)[0] / "topics", ["topic", "words", "weights"])
     read_back = [(int(topic), words.split(), list(map(float, weights.split()))) for topic, words, weights in written]
@@ -90,14 +96,14 @@ def test_comment_topics_are_distributions_over_all_lemmas(spark, forum):
 @pytest.mark.parametrize("optimizer", ["online", "em"])
 def test_comment_topics_recover_the_themes(spark, themed_forum, optimizer):
     mass = defaultdict(Counter)
-    for row in models.comment_topics_job(spark, themed_forum, topics=3, optimizer=optimizer).collect():
+    for row in models.comment_topics_job(spark, themed_forum, optimizer=optimizer, **THREE_TOPICS).collect():
         mass[row.topic][row.lemma[:4]] += row.weight
     leading = sorted(themes.most_common(1)[0] for themes in mass.values())
     assert [theme for theme, share in leading if share > 0.8] == list(THEMES)
 
 
 def test_comments_of_one_theme_have_the_same_dominant_topic(spark, themed_forum):
-    rows = models.dominant_comment_topics(spark, themed_forum, topics=3, keywords=2).collect()
+    rows = models.dominant_comment_topics(spark, themed_forum, keywords=2, **THREE_TOPICS).collect()
     assert len(rows) == 180 and len({(row.id[:4], row.dominant_topic) for row in rows}) == 3
     assert all(row.keywords.startswith(row.id[:4]) for row in rows)
 
@@ -126,7 +132,7 @@ def test_titles_hold_more_keywords_of_their_dominant_topic_than_of_others(spark,
 
 
 def test_typical_titles_of_a_topic_have_one_theme(spark, themed_forum):
-    rows = models.topic_top_titles(spark, themed_forum, topics=3).collect()
+    rows = models.topic_top_titles(spark, themed_forum, **THREE_TOPICS).collect()
     assert sum(row.documents for row in rows) == 181
     assert sorted("".join({id[:4] for id in row.ids}) for row in rows) == list(THEMES)
     for row in rows:
@@ -160,7 +166,7 @@ def _assert_sound_clusters(rows: list, data_dir: str, k: int) -> None:
     inside = distances[own] / np.maximum(sizes[labels] - 1, 1)
     outside = np.where(member > 0, np.inf, distances / sizes).min(axis=1)
     silhouette = np.where(sizes[labels] > 1, (outside - inside) / np.maximum(inside, outside), 0).mean()
-    assert [row.silhouette for row in rows] == pytest.approx([silhouette] * len(rows), abs=1e-9)
+    assert [row.silhouette for row in rows] == pytest.approx([silhouette] * len(rows), abs=SHARED_SLOT_ERROR)
 
 
 def test_title_clusters_have_converged_and_report_their_true_silhouette(spark, forum):
@@ -211,16 +217,39 @@ def test_identical_titles_form_one_cluster_without_a_silhouette(spark, tmp_path)
     assert {tuple(row.weights) for row in keywords.hashed_title_features(spark, data_dir).collect()} == {(0.0, 0.0)}
 
 
-@pytest.mark.parametrize(
-    ("hash_if_too_many", "counted"), [(False, {"owl": 5, "elm": 2}), (True, {"owl": 5, "elm": 2, "yew": 2})]
-)
-def test_words_beyond_the_feature_limit_are_left_out_or_hashed(spark, hash_if_too_many, counted):
+def test_all_words_share_the_slots_and_leading_words_have_their_own(spark):
     documents = spark.createDataFrame([("yew owl owl elm owl yew owl elm owl".split(),)], "words array<string>")
-    features = vectorize(documents, max_features=2, hash_if_too_many=hash_if_too_many)
-    vocabulary = features.vocabulary.collect()
-    assert {row.word: row.total for row in vocabulary} == counted
-    expected = [sum(row.total for row in vocabulary if row["index"] == index) for index in range(2)]
-    assert features.vectors.first().features.toArray().tolist() == expected
+    for features, counted in (
+        (of_all_words(documents, slots=1), [("owl", 9)]),
+        (of_leading_words(documents, words=2), [("elm", 2), ("owl", 5)]),
+    ):
+        vocabulary = sorted(features.vocabulary.collect())
+        assert sorted((row.word, row.total) for row in vocabulary) == counted
+        assert features.vectors.first().features.toArray().tolist() == [row.total for row in vocabulary]
+
+
+def test_every_title_gets_a_topic_when_words_outnumber_the_slots(spark, tmp_path):
+    titles = [forums.submission(f"s{n}", " ".join(f"w{n}x{word}" for word in range(10))) for n in range(200)]
+    data_dir, few = forums.write(tmp_path, forum_submissions=titles), {"slots": 64, "iterations": 2}
+    assert models.dominant_title_topics(spark, data_dir, **few).count() == 200
+    assert sum(row.documents for row in models.topic_top_titles(spark, data_dir, **few).collect()) == 200
+
+
+class _Recorder:
+    """An estimator whose models are what it was fitted with."""
+
+    seed, maxIter = "seed", "iterations"
+
+    def fit(self, vectors, settings):
+        return {**settings, "rows": vectors.count(), "tasks": vectors.rdd.getNumPartitions()}
+
+
+def test_a_fit_takes_the_given_seed_all_documents_and_tasks_for_their_size(spark):
+    vectors = spark.range(50, numPartitions=25)
+    features = Features(vectors, 50, 9 * model_fits.BYTES_PER_TASK, vectors, vectors, 1)
+    efforts = [Effort(iterations=7, seed=3), Effort(iterations=7, seed=3, starts=2)]
+    fits = [model_fits.best_fit(_Recorder(), features, effort, lambda fit: -fit["seed"]) for effort in efforts]
+    assert fits == [{"seed": seed, "iterations": 7, "rows": 50, "tasks": 9} for seed in (3, 4)]
 
 
 @pytest.mark.parametrize("slots", [2**18, 16])
@@ -237,3 +266,19 @@ def test_hashed_features_weigh_slots_by_their_own_frequencies(spark, awkward_for
         for word in words[row.id]:
             candidates[word] = candidates.get(word, set(row.slots)) & set(row.slots)
     assert all(candidates.values())
+
+
+def test_a_saved_pipeline_weighs_later_titles_by_the_frequencies_it_was_fitted_to(spark, tmp_path):
+    def forum_of(name: str, *titles: str) -> str:
+        submissions = [forums.submission(str(number), title) for number, title in enumerate(titles)]
+        return forums.write(tmp_path / name, forum_submissions=submissions, stop_words=[{"word": "The"}])
+
+    first = forum_of("first", "The Owl, a elm!", "owl yew", "owl ash elm", "?")
+    fitted = sorted(keywords.title_feature_pipeline(spark, first, tmp_path / "out").collect())
+    assert [row.terms for row in fitted[::3]] == [["owl", "elm", "owl elm"], ["none"]]
+    idfs = np.log([5 / 4, 5 / 3])
+    assert sorted(fitted[0].weights) == pytest.approx([0, *idfs / np.linalg.norm(idfs)])
+
+    model_path = run_folders(tmp_path / "out")[0] / "model"
+    [later] = keywords.title_feature_pipeline(spark, forum_of("later", "owl the elm"), model_path=model_path).collect()
+    assert later == fitted[0]

@@ -5,7 +5,8 @@ with the fitted model, and run in the JVM.
 """
 
 from pyspark import keyword_only
-from pyspark.ml import Transformer
+from pyspark.ml import Pipeline, Transformer
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from threadtide.functions.text import clean_words, ngrams
 from threadtide.operators.text.tokens import TokenRule
+from threadtide.operators.text.word_lists import WordList
+from threadtide.scaling.limits import INLINE_WORDS
 
 
 class _ColumnStage(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -77,3 +80,20 @@ class TermLister(_ColumnStage):
         words = F.col(self.getInputCol())
         longer = [ngrams(words, length) for length in range(2, self.getOrDefault(self.maxWords) + 1)]
         return dataset.withColumn(self.getOutputCol(), F.concat(words, *longer))
+
+
+def tfidf_pipeline(text: str, stop_words: WordList, slots: int, min_df: int) -> Pipeline:
+    """From the column `text` to its `terms`, and their hashed TF-IDF vector of length 1 as `features`."""
+    if stop_words.inlined is None:
+        raise ValueError(f"a saved pipeline holds its stop words; raise {INLINE_WORDS.key} to allow so many")
+    return Pipeline(
+        stages=[
+            WordSplitter(inputCol=text, outputCol="tokens"),
+            StopWordsRemover(inputCol="tokens", outputCol="kept", stopWords=stop_words.inlined, caseSensitive=True),
+            WordFilter(inputCol="kept", outputCol="words", minLength=2, placeholder="none"),
+            TermLister(inputCol="words", outputCol="terms"),
+            HashingTF(inputCol="terms", outputCol="counts", numFeatures=slots),
+            IDF(inputCol="counts", outputCol="weighted", minDocFreq=min_df),
+            Normalizer(inputCol="weighted", outputCol="features"),
+        ]
+    )

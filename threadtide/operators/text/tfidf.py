@@ -12,7 +12,7 @@ from threadtide.functions.arrays import total
 from threadtide.operators.text.tallies import greatest_first, side_by_side, with_tally
 from threadtide.scaling.checkpoints import store
 from threadtide.scaling.joins import lookup_join
-from threadtide.scaling.limits import BROADCAST_BYTES
+from threadtide.scaling.limits import broadcast_bytes
 from threadtide.scaling.lookups import look_up
 from threadtide.scaling.ranking import top_overall, top_per_group
 
@@ -32,16 +32,20 @@ def _and_null(words: Column) -> Column:
 
 
 class Frequencies:
-    """How many `documents` there are, and how many of them hold each word. Counted on creation."""
+    """How many `documents` there are, and how many of them hold each word. Counted on creation.
 
-    def __init__(self, documents: DataFrame):
+    A word that fewer than `min_df` documents hold has the idf 0, and so no weight.
+    """
+
+    def __init__(self, documents: DataFrame, min_df: int = 1):
+        self.min_df = min_df
         words = documents.select(F.explode(_and_null(F.array_distinct("words"))).alias("word"))
         counts = words.groupBy("word").agg(F.count("*").alias("df"))
         self._counted = store(counts, documents=F.max("df"), postings=F.sum("df"))
         self.documents: int = self._counted.figures["documents"] or 0
 
     def idf(self, df: Column, offset: float = 1.0) -> Column:
-        return smoothed_idf(df, self.documents, offset)
+        return F.when(df < self.min_df, 0.0).otherwise(smoothed_idf(df, self.documents, offset))
 
     def table(self) -> DataFrame:
         """(word, df, idf)."""
@@ -56,7 +60,7 @@ class Frequencies:
         if self._counted.fits_broadcast:
             return look_up(documents, "words", self._counted, "dfs")
         # No more than `room` words can each hold that share of all postings.
-        room = BROADCAST_BYTES.of(documents.sparkSession) // BYTES_PER_WORD
+        room = broadcast_bytes(documents.sparkSession) // BYTES_PER_WORD
         common = self._counted.frame.where(F.col("df") * room >= self._counted.figures["postings"])
         rare = F.array_compact(F.zip_with("words", "dfs", lambda word, df: F.when(df.isNull(), word)))
         tried = store(look_up(documents, "words", common, "dfs").withColumn("_rare", rare)).frame
@@ -87,9 +91,9 @@ class Frequencies:
         )
 
 
-def weigh(documents: DataFrame, keep: Sequence[str], offset: float = 1.0) -> DataFrame:
+def weigh(documents: DataFrame, keep: Sequence[str], offset: float = 1.0, min_df: int = 1) -> DataFrame:
     """`Frequencies.weigh`, with the frequencies of `documents` themselves."""
-    return Frequencies(documents).weigh(documents, keep, offset)
+    return Frequencies(documents, min_df).weigh(documents, keep, offset)
 
 
 def top_words(documents: DataFrame, keep: Sequence[str], limit: int) -> DataFrame:

@@ -48,10 +48,13 @@ def decompose(
     period: int = PERIOD,
     model: str = "additive",
     keep: Sequence[str] = (),
+    *,
+    centred: bool = False,
 ) -> DataFrame:
     """(term, week, x, trend, seasonal, resid), with the `keep` columns of `series`.
 
-    The trend looks only backwards, so it and the residual are null during the first period.
+    The trend looks only backwards, so it and the residual are null during the first period. A
+    `centred` one does not lag, and is instead null for half a period at either end.
     The multiplicative model is undefined for a series with a zero, whose components are null.
     """
     if model not in MODELS:
@@ -62,6 +65,8 @@ def decompose(
     remove = (lambda value, part: value - part) if additive else F.try_divide
 
     rows = _with_trend(to_weekly(series, axis, keep), period)
+    if centred:
+        rows = rows.withColumn("trend", F.lead("trend", period // 2).over(in_week_order()))
     if not additive:
         rows = rows.withColumn("trend", F.when(F.min("x").over(whole_term()) > 0, F.col("trend")))
     detrended = remove(F.col("x"), F.col("trend"))

@@ -7,27 +7,33 @@ weights being scaled to length 1. A submission that was fetched several times ha
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtide.operators.text import tfidf
+from threadtide.operators.forum import posts
+from threadtide.operators.text import stages, tfidf
 from threadtide.operators.text.tallies import side_by_side
 from threadtide.operators.text.tfidf import Frequencies
 from threadtide.operators.text.tokens import LONG_WORDS, LONG_WORDS_OR_NONE
 from threadtide.plans.corpus import Corpus
+from threadtide.scaling.checkpoints import store
 from threadtide.scaling.ranking import exact_quantiles, top_overall
+from threadtide.sources.runs import Run
 
 
 def _documents(corpus: Corpus) -> DataFrame:
     return corpus.tokenize(corpus.all_texts, LONG_WORDS)
 
 
-def idf_table(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def idf_table(spark: SparkSession, data_dir: str, *, min_df: int = 1, **options) -> DataFrame:
     """Document frequency and idf of every word, each body, selftext and title being a document.
 
+    A word in fewer than `min_df` documents gets the idf 0.
+
     Columns: word, df, idf
     """
-    return Frequencies(_documents(Corpus(spark, data_dir, **options))).table()
+    return Frequencies(_documents(Corpus(spark, data_dir, **options)), min_df).table()
 
 
 def lowest_idf_words(spark: SparkSession, data_dir: str, *, limit: int = 20, **options) -> DataFrame:
@@ -80,17 +86,19 @@ def top_mean_tfidf(spark: SparkSession, data_dir: str, *, limit: int = 20, **opt
     return tfidf.top_mean_weights(_documents(Corpus(spark, data_dir, **options)), limit)
 
 
-def title_weights(corpus: Corpus) -> DataFrame:
+def title_weights(corpus: Corpus, min_df: int = 1) -> DataFrame:
     """(id, words, tfs, dfs, weights): unit TF-IDF vectors, one per submission id."""
-    return tfidf.weigh(corpus.titles(LONG_WORDS).frame, ["id"])
+    return tfidf.weigh(corpus.titles(LONG_WORDS).frame, ["id"], min_df=min_df)
 
 
-def title_tfidf(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def title_tfidf(spark: SparkSession, data_dir: str, *, min_df: int = 1, **options) -> DataFrame:
     """The length-normalised TF-IDF weight of every word of every title.
 
+    A word in fewer than `min_df` titles, such as a typo, weighs nothing.
+
     Columns: id, word, tf, weight
     """
-    weighed = title_weights(Corpus(spark, data_dir, **options))
+    weighed = title_weights(Corpus(spark, data_dir, **options), min_df)
     return side_by_side(weighed, ["id"], word="words", tf=F.col("tfs").cast("array<bigint>"), weight="weights")
 
 
@@ -125,3 +133,35 @@ def hashed_title_features(spark: SparkSession, data_dir: str, *, slots: int = tf
     """
     titles = Corpus(spark, data_dir, **options).titles(LONG_WORDS_OR_NONE)
     return tfidf.hashed_features(titles.frame, ["id"], slots)
+
+
+def title_feature_pipeline(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    min_df: int = 2,
+    slots: int = tfidf.HASH_SLOTS,
+    model_path: str | None = None,
+    **options,
+) -> DataFrame:
+    """Fit an MLlib pipeline from raw titles to TF-IDF vectors of their terms, and apply it.
+
+    Terms are hashed to `slots`, whose idf is ln((N+1)/(df+1)), or 0 below `min_df`. The fitted model is saved
+    as `model` in a new run folder. Given as `model_path`, it weighs later titles without being fitted again.
+
+    Columns: id, terms, slots, weights
+    """
+    corpus = Corpus(spark, data_dir, **options)
+    titles = store(corpus.spread(posts.least_titles(corpus.submissions), "submissions"))
+    if not titles.rows:
+        return spark.createDataFrame([], "id string, terms array<string>, slots array<int>, weights array<double>")
+    if model_path is None:
+        model = stages.tfidf_pipeline("title", corpus.stop_words, slots, min_df).fit(titles.frame)
+        model.save(Run(spark, "title_feature_pipeline", output_dir).path("model"))
+    else:
+        model = PipelineModel.load(str(model_path))
+    vector = F.unwrap_udt("features")
+    return model.transform(titles.frame).select(
+        "id", "terms", vector["indices"].alias("slots"), vector["values"].alias("weights")
+    )

@@ -1,7 +1,7 @@
 """Reports on the weekly series of every frequent term.
 
 A term is frequent from `min_total` occurrences. Its series `x` holds its count in every week of the
-axis, 0 where it is not used.
+axis, 0 where it is not used. The option `terms` names the terms to report on instead, however rare.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,18 +63,37 @@ def hot_runs(spark: SparkSession, data_dir: str, *, sigmas: float = 1.96, min_we
     return series.hot_runs(_weekly(Corpus(spark, data_dir, **options)), sigmas, min_weeks)
 
 
-def decompose_additive(spark: SparkSession, data_dir: str, *, period: int = PERIOD, **options) -> DataFrame:
+def decompose_additive(
+    spark: SparkSession, data_dir: str, *, period: int = PERIOD, centred: bool = False, **options
+) -> DataFrame:
     """Each series as the sum of a trailing trend, a yearly season and a residual.
 
-    The trend uses no later week, so it and the residual are null during the first period.
+    The trend uses no later week, so it and the residual are null during the first period. A `centred` trend
+    looks half a period each way instead.
+
+    Columns: term, week, x, trend, seasonal, resid
+    """
+    corpus = Corpus(spark, data_dir, **options)
+    return decomposition.decompose(corpus.frequent_series(), corpus.axis, period, centred=centred)
+
+
+def watched_term_decomposition(
+    spark: SparkSession, data_dir: str, *, period: int = PERIOD, centred: bool = True, **options
+) -> DataFrame:
+    """The series of each watched term that occurs, however rarely, as a sum of trend, season and residual.
+
+    This is for looking back on a term, so the trend is centred and does not lag behind a rise.
 
     Columns: term, week, x, trend, seasonal, resid
     """
     corpus = Corpus(spark, data_dir, **options)
-    return decomposition.decompose(corpus.frequent_series(), corpus.axis, period)
+    chosen = corpus.series_of(corpus.named_terms or corpus.watched)
+    return decomposition.decompose(chosen, corpus.axis, period, centred=centred)
 
 
-def decompose_multiplicative(spark: SparkSession, data_dir: str, *, period: int = PERIOD, **options) -> DataFrame:
+def decompose_multiplicative(
+    spark: SparkSession, data_dir: str, *, period: int = PERIOD, centred: bool = False, **options
+) -> DataFrame:
     """Each series as the product of trend, season and residual; null for series with a zero.
 
     This suits terms whose seasonal swing grows with their overall use.
@@ -82,7 +101,7 @@ def decompose_multiplicative(spark: SparkSession, data_dir: str, *, period: int
     Columns: term, week, x, trend, seasonal, resid
     """
     corpus = Corpus(spark, data_dir, **options)
-    return decomposition.decompose(corpus.frequent_series(), corpus.axis, period, "multiplicative")
+    return decomposition.decompose(corpus.frequent_series(), corpus.axis, period, "multiplicative", centred=centred)
 
 
 def stl_decomposition(

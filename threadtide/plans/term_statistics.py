@@ -3,6 +3,8 @@
 Residuals are those of `term_series.decompose_additive`. A test's verdict is given at the level `alpha`.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtide.operators.diagnostics import power_transforms, residuals, stationarity
@@ -10,10 +12,15 @@ from threadtide.operators.diagnostics.mann_kendall import mann_kendall
 from threadtide.operators.timeseries import stl
 from threadtide.operators.timeseries.decomposition import PERIOD
 from threadtide.plans.corpus import Corpus
-from threadtide.plans.term_series import decompose_additive
+from threadtide.plans.term_series import decompose_additive, stl_decomposition
 
 ALPHA = 0.05
 SEGMENTS = 5
+DECOMPOSITIONS = {
+    "classical": decompose_additive,
+    "stl": stl_decomposition,
+    "stl_logs": partial(stl_decomposition, logs=True),
+}
 
 
 def mann_kendall_trends(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -73,15 +80,22 @@ def residual_equal_spread_test(
 
 
 def residual_normality_test(
-    spark: SparkSession, data_dir: str, *, transformed: bool = False, alpha: float = ALPHA, **options
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    method: str = "classical",
+    transformed: bool = False,
+    alpha: float = ALPHA,
+    **options,
 ) -> DataFrame:
     """Whether each term's residuals are normal, as a rule in sigmas assumes: Shapiro-Wilk.
 
-    `transformed` tests their reciprocal cube roots instead.
+    `transformed` tests their reciprocal cube roots instead. The `method` "stl" or "stl_logs" takes the
+    residuals of `term_series.stl_decomposition`, of the counts or of their logarithms.
 
     Columns: term, observations, statistic, p_value, is_normal
     """
-    both = residuals.with_transformed(decompose_additive(spark, data_dir, **options))
+    both = residuals.with_transformed(DECOMPOSITIONS[method](spark, data_dir, **options))
     return residuals.shapiro_wilk(both, "transformed" if transformed else "resid", alpha)
 
 
