@@ -33,8 +33,8 @@ def prose(seed: int, words: int) -> str:
 
 AWKWARD_TEXTS = [
     *(None, "", " ", "\n\n", " \t\r\x0b\x0c", "one", "Two WORDS", "a a a a a a", "x\n\nx\nx \n", "\x00\x1c\x85"),
-    "no break　wide space​zero ﻿mark",
-    "İSTANBUL ΟΔΟΣ Straße ÉCOLE é \U0001f600\U0001f469‍\U0001f4bb 中文字符",
+    "no\xa0break\u3000wide space\u200bzero \ufeffmark",
+    "İSTANBUL ΟΔΟΣ Straße ÉCOLE é \U0001f600\U0001f469\u200d\U0001f4bb 中文字符",
     "it's  they'LL   we've\n\n  2024-01-05 ...!!  <|endoftext|> x<|endoftext|>y <|ENDOFTEXT|>  ",
     "#1 * $5 % & | <b>",
     "ab" * 20_000,

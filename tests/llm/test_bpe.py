@@ -17,7 +17,7 @@ from threadtide.llm import jobs
 from threadtide.llm.tokens import bpe, token_ids
 from threadtide.llm.tokens.merge_trees import GONE, Merges, merge_alone, merge_in_step
 
-TRICKY_PARTS = [" ", "  ", "\n", "\t", "\x1c", "\x85", " ", "'s", "'", "a", "É", "×", "1", ".", "<|endoftext|>", "<|"]
+TRICKY_PARTS = [*" \n\t\x1c\x85\xa0'aÉ×1.", "  ", "'s", "<|endoftext|>", "<|"]
 
 
 @pytest.fixture(scope="module")

@@ -93,7 +93,8 @@ def test_lines_unlike_their_buckets_leader_still_find_each_other(spark, large_in
 
 
 def test_emptied_documents_go_and_other_columns_stay(spark):
-    rows = [(1, "first line\n\nsecond line"), (2, "SECOND LINE \n\nfirst line"), (3, None), (4, ""), (5, "first line\nown")]
+    rows = [(1, "first line\n\nsecond line"), (2, "SECOND LINE \n\nfirst line"), (3, None), (4, "")]
+    rows.append((5, "first line\nown"))
     docs = corpora.with_clashes(corpora.frame(spark, "documents", rows))
     kept = drop_repeated_lines(docs)
     assert kept.columns == docs.columns

@@ -22,7 +22,8 @@ def assert_recalls(found, rows):
     vectors, truth = dict(rows), brute_force(rows)
     assert sorted(row[:2] for row in found) == sorted(row[:2] for row in truth)
     assert sorted(found) == sorted(found, key=lambda row: (row.query_id, row.score, row.vec_id))
-    assert all(row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]), 1e-13) for row in found)
+    distances = [math.dist(vectors[row.query_id], vectors[row.vec_id]) for row in found]
+    assert [row.score for row in found] == pytest.approx(distances, rel=1e-13)
     assert len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in truth}) >= 0.9 * len(truth)
 
 
@@ -40,7 +41,8 @@ def test_recall_on_the_sample(spark, sample_corpus):
 
 def test_clustered_data_needs_a_small_part_of_the_index_even_beside_a_crowd(spark):
     random = np.random.default_rng(1)
-    vectors = (random.normal(size=(60, 16))[random.integers(60, size=6000)] + random.normal(0, 0.2, (6000, 16))).astype("f4")
+    centres = random.normal(size=(60, 16))[random.integers(60, size=6000)]
+    vectors = (centres + random.normal(0, 0.2, (6000, 16))).astype("f4")
     vectors[::3] = vectors[0]
     rows = list(enumerate(vectors.tolist()))
     table = corpora.frame(spark, "embeddings", rows)
@@ -54,7 +56,7 @@ def test_clustered_data_needs_a_small_part_of_the_index_even_beside_a_crowd(spar
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, tmp_path):
-    usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (-100, [1.0, 0.0]), (5, [1.0, 2.0]), (3, [1.0, -2.0]), *[(7, [0.0, 4.0])] * 2]
+    usable = [(-100, [1.0, 0.0]), (5, [1.0, 2.0]), (3, [1.0, -2.0]), *[(0, [1.0, 0.0]), (7, [0.0, 4.0])] * 2]
     unusable = [(100, None), (200, [0.0, 0.0]), (300, [1.0, None]), (1, [math.nan, 1.0]), (2, [1.0, -math.inf])]
     unusable += [(400, []), (500, [1.0, 1.0, 1.0]), (None, [1.0, 1.0])]
     data_dir = corpora.write(tmp_path, "embeddings", usable + unusable)

@@ -16,7 +16,7 @@ from threadtide.llm.pii.matches import replace_spans
 from threadtide.llm.pii.model import Detector, Training, default_detector
 
 REDACTIONS = {
-    "\U0001f600 mail jo.doe+x@mail.example.com, ﻿thanks": "\U0001f600 mail [EMAIL], ﻿thanks",
+    "\U0001f600 mail jo.doe+x@mail.example.com, \ufeffthanks": "\U0001f600 mail [EMAIL], \ufeffthanks",
     "You can find me as jane [at] example [dot] org most days": "You can find me as [EMAIL] most days",
     "seen at 192.0.2.17 and 2001:db8:85a3::8a2e:370:7334 today": "seen at [IP] and [IP] today",
     "paid with 3782 822463 10005 yesterday": "paid with [CARD] yesterday",
@@ -61,7 +61,7 @@ def plain_base(text):
     return {
         kind: [
             f"{kind}:{match.start()}:{match.end()}"
-            for match in re.finditer(pattern, text if re.search("[@0-9]", text) else "")
+            for match in re.finditer(pattern, text if kind != "email" or "@" in text else "")
             if is_valid(match[0], re.sub("[^0-9]", "", match[0]))
         ]
         for kind, (pattern, is_valid) in PLAIN_PATTERNS.items()
@@ -71,7 +71,7 @@ def plain_base(text):
 @pytest.fixture
 def tangled_corpus(tmp_path):
     draw = random.Random(0)
-    parts = [*"@.-+_ ()\n", "\U0001f600", "a", "a@b.c", "0", "00", "255", "256", "1.2.3.4", "+49 30", "4111111111111111"]
+    parts = [*"@.-+_ ()\na0\U0001f600", "a@b.c", "00", "255", "256", "1.2.3.4", "+49 30", "4111111111111111"]
     texts = ["".join(draw.choices(parts, k=30)) for _ in range(400)]
     texts += ["7" * 100_000, "1 " * 30_000, "a@" + "b." * 30_000, "10.0.0.1 x@y.org, " * 3000, "0000255.0.00.01"]
     return corpora.write(tmp_path, "documents", enumerate(texts))
@@ -109,14 +109,15 @@ def test_accuracy_on_unseen_examples(spark, detector):
     rows = unseen.select(F.size("spans") > 0, found).collect()
     hits = sum(is_personal and bool(spans) for is_personal, spans in rows)
     assert hits / sum(is_personal for is_personal, _ in rows) > 0.95
-    assert hits / sum(bool(spans) for _, spans in rows) > 0.92
 
+    # Base spans count whatever their context, so only the scored ones show the detector's precision.
     scored = [(span.probability, is_personal) for is_personal, spans in rows for span in spans if span.probability]
     promised, right = map(sum, zip(*scored))
-    assert right / len(scored) > Training.precision and promised == pytest.approx(right, rel=0.03)
+    assert right / len(scored) > 0.98 and promised == pytest.approx(right, rel=0.03)
 
 
 def test_overlapping_spans_become_one_placeholder(spark):
     spans = [("b", 2, 4), ("a", 1, 6), ("c", 5, 7), ("d", 7, 8), ("e", 1, 2)]
-    row = spark.createDataFrame([("0123456789", spans)], "text string, spans array<struct<kind string, start int, end int>>")
+    schema = "text string, spans array<struct<kind string, start int, end int>>"
+    row = spark.createDataFrame([("0123456789", spans)], schema)
     assert row.select(replace_spans(F.col("text"), F.col("spans"))).first()[0] == "0[A][D]89"

@@ -30,7 +30,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert [stage["doc_id"].to_pylist() for stage in stages] == [[1, 2, 3, 4, 5], [1, 2, 4, 5], [1, 2, 5], [1, 2, 5]]
     assert all(stage.schema.types == documents.schema.types for stage in stages)
     final = [texts[1], prose(2, 80), texts[5].replace("jo@example.org", "[EMAIL]")]
-    assert stages[-1].to_pydict() == {"doc_id": [1, 2, 5], "text": final, "lang": ["en"] * 3, "n_chars": [*map(len, final)]}
+    expected = {"doc_id": [1, 2, 5], "text": final, "lang": ["en"] * 3, "n_chars": list(map(len, final))}
+    assert stages[-1].to_pydict() == expected
     assert sorted(piece.doc_id for piece in pieces) == [1, 2, 5]
 
 

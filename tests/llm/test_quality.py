@@ -20,7 +20,7 @@ JUNK = {
     "shouting": prose(8, 100).upper(),
     "bullet_list": "\n".join(f"• {prose(line, 10)}" for line in range(10)),
     "cut_off_lines": "\n".join(f"{prose(line, 10)}.." for line in range(10)),
-    "broken_encoding": prose(9, 100).replace("é", "�"),
+    "broken_encoding": prose(9, 100).replace("é", "\ufffd"),
 }
 
 

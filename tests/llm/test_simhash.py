@@ -14,7 +14,7 @@ from threadtide.scaling.checkpoints import store
 def plain_fingerprint(text):
     words = WORD.findall("".join(char.lower() if "A" <= char <= "Z" else char for char in text or ""))
     shingles = [words[at : at + 3] for at in range(max(1, len(words) - 2))] if words else []
-    hashes = np.array([xxhash.xxh64(" ".join(shingle).encode(), seed=42).intdigest() for shingle in shingles], np.uint64)
+    hashes = np.array([xxhash.xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
@@ -28,7 +28,8 @@ def drifting_points():
     random = np.random.default_rng(0)
     points = [0, 2**64 - 1, *random.integers(0, 2**64, 600, np.uint64).tolist()]
     for _ in range(1200):
-        points.append(points[random.integers(len(points))] ^ sum(1 << bit for bit in {*random.integers(0, 64, random.integers(1, 5)).tolist()}))
+        flips = set(random.integers(0, 64, random.integers(1, 5)).tolist())
+        points.append(points[random.integers(len(points))] ^ sum(1 << bit for bit in flips))
     return np.unique(np.array([*points, *(points[5] ^ low for low in range(0, 1024, 3))], np.uint64))
 
 
@@ -57,7 +58,8 @@ def test_groups_equal_those_of_brute_force(spark, corpus):
     docs = corpora.read(corpus, "documents")
     prints = [plain_fingerprint(text) for _, text in docs]
     distinct = sorted(set(prints))
-    groups = plain_components(prints, ((distinct[a], distinct[b]) for a, b in plain_pairs(np.array(distinct, np.uint64), 2)))
+    pairs = plain_pairs(np.array(distinct, np.uint64), 2)
+    groups = plain_components(prints, ((distinct[a], distinct[b]) for a, b in pairs))
 
     def least_id(own):
         return min((id_ for (id_, _), one in zip(docs, prints) if one in groups[own] and id_ is not None), default=None)

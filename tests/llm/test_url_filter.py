@@ -10,7 +10,8 @@ from threadtide.llm.crawl.url_filter import judge_urls, rule_table
 ODD_URLS = [
     *(None, "", "example.net/en/", "://", "http:///x", "http://net", "http://net/", "http://subnet/", "ftp://a.net?x/"),
     *("HTTP://WWW.Example.NET/en/1", "http://example.net/EN/", "http://myexample.net/en/", "http://İ.É.net/#/"),
-    *("http://a.example.com/de/?q=1", "http://example.com/de", "http://a.org/fr/\n", "a://b://c.net/", "x://" + "." * 9999),
+    *("http://a.example.com/de/?q=1", "http://example.com/de", "http://a.org/fr/\n", "a://b://c.net/"),
+    "x://" + "." * 9999,
 ]
 
 
@@ -66,7 +67,8 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
         ("http://broken.test/10", canonical("http://[oops"), "allow"),
         (None, canonical("http://bad.test/1"), "allow"),
     ]
-    redirects = [("http://hop.test/5", "http://uncrawled.test/"), ("http://uncrawled.test", "http://bad.test/5"), (None, "")]
+    redirects = [("http://hop.test/5", "http://uncrawled.test/"), ("http://uncrawled.test", "http://bad.test/5")]
+    redirects.append((None, ""))
     assert verdicts(spark, [case[:2] for case in cases], redirects) == [case[2] for case in cases]
 
 
