@@ -82,4 +82,5 @@ def declared_aliases(url: Column, html: Column) -> Column:
     def resolve_targets(urls: pa.Array, tags: pa.Array) -> pa.Array:
         return pa.array(map(_targets, urls.to_pylist(), tags.to_pylist()), pa.list_(pa.string()))
 
-    return resolve_targets(url, F.filter(F.regexp_extract_all(html, F.lit(HEAD_TAG)), lambda tag: tag.rlike(ALIAS_HINT)))
+    head_tags = F.regexp_extract_all(html, F.lit(HEAD_TAG))
+    return resolve_targets(url, F.filter(head_tags, lambda tag: tag.rlike(ALIAS_HINT)))

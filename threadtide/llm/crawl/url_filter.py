@@ -34,8 +34,8 @@ def rule_table(spark: SparkSession, lines: Iterable[str]) -> DataFrame:
 
 def _by_host(rules: DataFrame) -> Stored:
     """Each host's rules, as structs that compare by precedence: the longest, and then allow before block."""
-    name = F.concat("host", "path")
-    rule = F.struct(F.length(name).alias("length"), (F.col("action") == ALLOW).alias("allows"), name.alias("name"), "path")
+    name, allows = F.concat("host", "path"), F.col("action") == ALLOW
+    rule = F.struct(F.length(name).alias("length"), allows.alias("allows"), name.alias("name"), "path")
     depth = F.size(F.split("host", r"\."))
     return store(rules.groupBy("host").agg(F.collect_set(rule).alias("rules")), depth=F.max(depth))
 

@@ -30,8 +30,8 @@ def _surplus_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
     lines = _lines(docs)
     places = store(lines.select(F.struct("document", "number").alias("place"), "line_key"))
     texts = lines.select("line_key", "line")
-    suspects = shared_buckets(texts, places.rows, rule).groupBy("line_key").agg(F.collect_set("bucket").alias("buckets"))
-    suspects = store(suspects)
+    memberships = shared_buckets(texts, places.rows, rule)
+    suspects = store(memberships.groupBy("line_key").agg(F.collect_set("bucket").alias("buckets")))
     suspect_texts = lookup_join(texts, suspects.frame.select("line_key"), "line_key")
     counted = suspect_texts.groupBy("line_key", "line").agg(F.count("*").alias("copies"))
     labels = group_lines(store(counted.join(suspects.frame, "line_key")), rule)

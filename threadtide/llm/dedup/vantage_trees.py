@@ -10,6 +10,7 @@ overlaps. The tasks grow the rest of the tree.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -99,6 +100,43 @@ def _plan_shards(distinct: Stored, shards: int) -> Node | Leaf:
     return build(np.sort(_fingerprints(sample.toArrow())), SAMPLE_PER_SHARD)
 
 
+def _homes(plan: Node | Leaf, points: np.ndarray) -> np.ndarray:
+    homes = np.empty(len(points), np.int64)
+    for leaf, members in descend(plan, points, 0):
+        homes[members] = leaf.number
+    return homes
+
+
+def _file_in_shards(plan: Node | Leaf, batches: Batches) -> Batches:
+    for batch in batches:
+        yield batch.append_column("shard", pa.array(_homes(plan, _fingerprints(batch))))
+
+
+def _send_to_shards(plan: Node | Leaf, reach: int, batches: Batches) -> Batches:
+    """A pair is found from the side with the earlier home, so no earlier shard is asked."""
+    for block in blocks(batches, len, QUERIES_PER_DESCENT):
+        rows = pa.concat_batches(block)
+        points = _fingerprints(rows)
+        homes = _homes(plan, points)
+        for leaf, near in descend(plan, points, reach):
+            visitors = rows.take(near[homes[near] <= leaf.number])
+            yield visitors.append_column("shard", pa.repeat(leaf.number, len(visitors)))
+
+
+def _link_in_shard(reach: int, entries: pa.RecordBatch, visitors: Batches) -> Batches:
+    points = np.sort(_fingerprints(entries))
+    tree = build(points)
+    for block in blocks(visitors, len, QUERIES_PER_DESCENT):
+        queries = _fingerprints(pa.concat_batches(block))
+        nodes, numbers = np.unique(np.concatenate([queries, points]).view(np.int64), return_inverse=True)
+        roots = np.arange(len(nodes))
+        for found in blocks(close_pairs(tree, points, queries, reach), len, COMPARISONS_AT_ONCE):
+            query, point = np.concatenate(found).T
+            roots = unite(roots, numbers[query], numbers[len(queries) + point])
+        linked = nodes != nodes[roots]
+        yield pa.record_batch({"a": nodes[linked], "b": nodes[roots[linked]]})
+
+
 def spanning_links(distinct: Stored, reach: int, shards: int | None = None) -> DataFrame:
     """Edges (a, b) that connect just those `distinct` fingerprints that chains of close pairs connect.
 
@@ -106,36 +144,7 @@ def spanning_links(distinct: Stored, reach: int, shards: int | None = None) -> D
     crowd of near copies yields about one edge each instead of all their pairs.
     """
     shards = shards or max(1, min(distinct.tasks(), math.ceil(distinct.rows / FEWEST_PER_SHARD)))
-    plan = _plan_shards(distinct, shards)
-
-    def routed(as_queries: bool) -> DataFrame:
-        def route(batches: Batches) -> Batches:
-            for batch in batches:
-                points, homes = _fingerprints(batch), np.empty(len(batch), np.int64)
-                for leaf, members in descend(plan, points, 0):
-                    homes[members] = leaf.number
-                if not as_queries:
-                    yield batch.append_column("shard", pa.array(homes))
-                    continue
-                # A pair is found from the side with the earlier home, so no earlier shard is asked.
-                visits = [(leaf.number, near[homes[near] <= leaf.number]) for leaf, near in descend(plan, points, reach)]
-                numbers, visitors = zip(*visits)
-                shard = pa.array(np.repeat(numbers, list(map(len, visitors))))
-                yield batch.take(np.concatenate(visitors)).append_column("shard", shard)
-
-        return distinct.frame.mapInArrow(route, "fingerprint bigint, shard bigint")
-
-    def search(entries: pa.RecordBatch, visitors: Batches) -> Batches:
-        points = np.sort(_fingerprints(entries))
-        tree = build(points)
-        for block in blocks(visitors, len, QUERIES_PER_DESCENT):
-            queries = _fingerprints(pa.concat_batches(block))
-            nodes, numbers = np.unique(np.concatenate([queries, points]).view(np.int64), return_inverse=True)
-            roots = np.arange(len(nodes))
-            for found in blocks(close_pairs(tree, points, queries, reach), len, COMPARISONS_AT_ONCE):
-                query, point = np.concatenate(found).T
-                roots = unite(roots, numbers[query], numbers[len(queries) + point])
-            linked = nodes != nodes[roots]
-            yield pa.record_batch({"a": nodes[linked], "b": nodes[roots[linked]]})
-
-    return search_shards(routed(as_queries=False), routed(as_queries=True), search, "a bigint, b bigint", shards)
+    plan, schema = _plan_shards(distinct, shards), "fingerprint bigint, shard bigint"
+    entries = distinct.frame.mapInArrow(partial(_file_in_shards, plan), schema)
+    queries = distinct.frame.mapInArrow(partial(_send_to_shards, plan, reach), schema)
+    return search_shards(entries, queries, partial(_link_in_shard, reach), "a bigint, b bigint", shards)

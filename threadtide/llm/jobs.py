@@ -122,7 +122,12 @@ def token_digests(spark: SparkSession, data_dir: str, *, tokenizer_path: str | N
 
 
 def embedding_neighbours(
-    spark: SparkSession, data_dir: str, *, k: int = 10, query_every: int = 100, settings: IndexSettings = IndexSettings()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 10,
+    query_every: int = 100,
+    settings: IndexSettings = IndexSettings(),
 ) -> DataFrame:
     """The `k` nearest of all embeddings for each one whose id is divisible by `query_every`.
 
@@ -169,13 +174,13 @@ def personal_data_report(spark: SparkSession, data_dir: str, *, labelled_path: s
     """
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
 
     def counted(spans: Column, kind: str) -> Column:
-        return F.size(F.filter(spans, lambda one: one["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+        return F.size(F.filter(spans, lambda one: one.kind == kind)).cast("bigint").alias(f"n_{kind}")
 
     detector = default_detector(spark) if labelled_path is None else train(tables.read_parquet(spark, labelled_path))
-    base = F.filter("spans", lambda span: span["probability"].isNull())
+    base = F.filter("spans", lambda span: span.probability.isNull())
     return redaction.find_personal_data(_read(spark, data_dir, "documents"), detector).select(
         "doc_id",
         *(counted(base, pattern.kind) for pattern in BASE_PATTERNS),

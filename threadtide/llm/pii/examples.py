@@ -31,49 +31,58 @@ class Family(NamedTuple):
     leads: tuple[str, ...] = ("",)
 
 
-_EMAILS = ("~~~~ [at] ~~~~~ [dot] ~~~", "~~.~~~(at)~~~~.~~", "~~~~## @ ~~~~~.~~~", "~é~~~@~~ü~.~~", "~~~.##@~~~#.~~~~.~~~")
+_EMAILS = (
+    *("~~~~ [at] ~~~~~ [dot] ~~~", "~~.~~~(at)~~~~.~~", "~~~~## @ ~~~~~.~~~"),
+    *("~é~~~@~~ü~.~~", "~~~.##@~~~#.~~~~.~~~"),
+)
+_FILES_AND_PRICES = ("~~~~@#x.png", "~~~~~@#.##.#", "~~~~ @ #.##", "## @ ##.#~~", "~~~(at)#.#")
 _IPS = ("2***:****:***:****:*:****:**:****", "2***:***::****:**", "fe80::****:****:****:****", "1##[.]##[.]#[.]1##")
+_TIMES_AND_VERSIONS = ("##:##:##", "#:##:##", "##:#:##:###", "N##.9##.N##.###", "#.#.##.9##")
 _CARDS = (
     *("4##############L", "52#############L", "6011###########L", "37############L", "4###########L"),
     *("4### #### #### ###L", "54##-####-####-###L", "4###.####.####.###L", "34## ###### ####L"),
 )
 _LONG_NUMBERS = ("################", "4###############", "#############", "##################", "#### #### #### ####")
-_PHONES = (
-    *("+1 (###) ###-####", "(N##) N##-####", "N##-N##-####", "N##.N##.####", "1-N##-N##-####", "+1 N## N## ####"),
+_DIALLED_PHONES = (
+    *("+1 (###) ###-####", "(N##) N##-####", "1-N##-N##-####", "+1 N## N## ####"),
     *("0N ## ## ## ##", "0N# #### ####", "(0N#) ########", "0N##/#######", "0044 N# #### ####"),
 )
+_GROUPED_TEN_DIGITS = ("N##-N##-####", "N##.N##.####")
 _TEN_DIGITS = ("N#########", "1#########", "N## ### ####")
-_IBANS = ("DEKK #### #### #### #### ##", "FRKK#######################", "GBKK ^^^^ #### #### #### ##", "ESKK####################")
-_KEYS = ("AKIA^^^^^^^^^^^^^^^#", "ghp_~^~#~^^~#~~^~^#~~^^~#~^~~^#~^~~^#~^~", "sk-~^#~~^^#~~^~#^~~^#~~^#~^~#^~^~#~")
+_DATES_AND_FRACTIONS = ("0N.0N.20##", "0N/1#/19##", "0N-0N-20## 1#", "0.######", "0N.##", "0N:0# 0N.0N.20##")
+_IBANS = ("DEKK #### #### #### #### ##", "GBKK ^^^^ #### #### #### ##", "FRKK" + "#" * 23, "ESKK" + "#" * 20)
+_KEYS = ("AKIA^^^^^^^^^^^^^^^^", "ghp_~^~#~^^~#~~^~^#~~^^~#~^~~^#~^~~^#~^~", "sk-~^#~~^^#~~^~#^~~^#~~^#~^~#^~^~#~")
 _HASHES = ("#" + "*" * 39, "a#" + "*" * 30, "*#" * 32, "*******#-****-****-****-************")
 _PASSWORDS = ("*" * 18, "~~~~~~##", "^~~~~#~~!", "~^#~~^~#~^~~")
-_NUMBER_LEADS = ("", "", "order ", "Invoice no. ", "ref: ", "tracking number ", "id=", "Rechnung ", "pedido ", "0.", "/item/")
+_WORDS = ("~~~~~~~~", "~~~~~~", "~~~~~~~~~~.")
+_IMPERSONAL = ("order ", "Invoice no. ", "ref: ", "tracking number ", "id=", "Rechnung ", "pedido ", "0.", "/item/")
+_UNANNOUNCED = ("", "", *_IMPERSONAL)
 
 FAMILIES = (
     Family("email", _EMAILS, ("", "", "write to ", "E-Mail: ", "contact ")),
-    Family(None, ("~~~~@#x.png", "~~~~~@#.##.#", "~~~~ @ #.##", "## @ ##.#~~", "~~~(at)#.#"), ("", "install ", "sold ")),
+    Family(None, _FILES_AND_PRICES, ("", "install ", "sold ")),
     Family("ip", _IPS, ("", "", "IP ", "login from ", "host: ")),
-    Family(None, ("##:##:##", "#:##:##", "##:#:##:###", "N##.9##.N##.###", "#.#.##.9##"), ("", "at ", "from ", "version ")),
+    Family(None, _TIMES_AND_VERSIONS, ("", "at ", "from ", "version ")),
     Family("card", _CARDS, ("", "", "", "card ", "Visa: ", "tarjeta ")),
     Family("card", _LONG_NUMBERS, ("card number ", "credit card: ", "Kreditkarte ", "carte bancaire ")),
-    Family(None, _LONG_NUMBERS, _NUMBER_LEADS),
-    Family(None, _CARDS, _NUMBER_LEADS[2:]),
-    Family("phone", _PHONES, ("", "", "", "call ", "Tel. ", "teléfono: ")),
+    Family(None, _LONG_NUMBERS, _UNANNOUNCED),
+    Family(None, _CARDS, _IMPERSONAL),
+    Family("phone", _DIALLED_PHONES + _GROUPED_TEN_DIGITS, ("", "", "", "call ", "Tel. ", "teléfono: ")),
     Family("phone", _TEN_DIGITS, ("call me on ", "phone: ", "Telefon ", "mobile ")),
-    Family(None, _TEN_DIGITS, _NUMBER_LEADS),
-    Family(None, _PHONES[2:4], _NUMBER_LEADS[2:]),
-    Family(None, ("0N.0N.20##", "0N/1#/19##", "0N-0N-20## 1#", "0.######", "0N.##", "0N:## 0N.0N.20##"), ("", "on ", "call on ")),
+    Family(None, _TEN_DIGITS, _UNANNOUNCED),
+    Family(None, _GROUPED_TEN_DIGITS, _IMPERSONAL),
+    Family(None, _DATES_AND_FRACTIONS, ("", "on ", "call on ")),
     Family("ssn", ("1##-N#-N###", "5##-N#-N###"), ("", "", "SSN ", "social security no. ")),
     Family("ssn", ("4##N#N###", "3## N# N###"), ("SSN: ", "social security number ", "taxpayer ")),
-    Family(None, ("#########", "### ## ####", "######### bytes", "########## views"), _NUMBER_LEADS),
-    Family(None, ("###-##-####",), _NUMBER_LEADS[2:]),
+    Family(None, ("#########", "### ## ####", "######### bytes", "########## views"), _UNANNOUNCED),
+    Family(None, ("###-##-####",), _IMPERSONAL),
     Family("iban", _IBANS, ("", "", "IBAN ", "Konto: ")),
-    Family(None, ("AB## #### #### ####", "XR##^^^^^^^^^^^^^^", "DE####################"), _NUMBER_LEADS),
+    Family(None, ("AB## #### #### ####", "XR##^^^^^^^^^^^^^^", "DE" + "#" * 20), _UNANNOUNCED),
     Family("secret", _KEYS, ("", "", "key: ", "export TOKEN=")),
     Family("secret", _HASHES + _PASSWORDS, ('token = "', "password=", "Passwort: ", "api_key: '", "secret=")),
     Family(None, _HASHES, ("", "commit ", "sha256: ", "checksum=", "id: ", "/files/")),
-    Family(None, _PASSWORDS + ("~~~~~~~~", "~~~~~~", "######"), ("name=", "Note: ", 'class="', "width: ", "color: ")),
-    Family(None, ("~~~~~~~~", "~~~~~~", "~~~~~~~~~~."), ("the key point: ", "my secret: ", "password: ", "by that token: ")),
+    Family(None, (*_PASSWORDS, *_WORDS, "######"), ("name=", "Note: ", 'class="', "width: ", "color: ")),
+    Family(None, _WORDS, ("the key point: ", "my secret: ", "password: ", "by that token: ")),
 )
 OPENINGS = ("", "~~~~ ~~ ~~~~~~ ", "~~~ ~~~~~. ", "~~~~~~, ~~~ ", "~~~~.\n", "~~~~ (", "~~~~~ | ", "~~~ #### ")
 CLOSINGS = ("", ".", " ~~~~ ~~~", ", ~~~~~ ~~", ") ~~~", ".\n~~~~~", '" ~~~', "!! ~~~", " | ~~~~")
@@ -104,9 +113,8 @@ def _with_check_digits(value: Column) -> Column:
 
 def made_up_examples(spark: SparkSession, count: int, first: int = 0) -> DataFrame:
     """Examples `first` to `first + count` as (text, spans); the same ones in every session."""
-    families = constant(
-        [family._asdict() for family in FAMILIES], "array<struct<kind string, shapes array<string>, leads array<string>>>"
-    )
+    family_type = "struct<kind string, shapes array<string>, leads array<string>>"
+    families = constant([family._asdict() for family in FAMILIES], f"array<{family_type}>")
     opening = _fill(_pick(F.lit(list(OPENINGS)), "opening"), "opening")
     parts = F.struct(
         F.col("family.kind"),

@@ -4,6 +4,9 @@ Positions count code points from 0, and ends are exclusive. No step looks throug
 per match, so a long text with many matches costs no more than many short ones.
 """
 
+import operator
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,14 +17,17 @@ UTF32_BYTES = 4
 UTF32_MARK = b"\x00\x00\xfe\xff"
 
 
-def _running(numbers: Column, combine) -> Column:
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each number combined with all before it, by doubling the reach in log n sweeps."""
 
     def sweep(so_far: Column, power: Column) -> Column:
         reach = F.pow(2, power).cast("int")
         return F.transform(so_far, lambda number, at: combine(number, F.coalesce(F.get(so_far, at - reach), F.lit(0))))
 
-    return given(numbers, lambda all_: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(all_) + 1))), all_, sweep))
+    def swept(start: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start) + 1))), start, sweep)
+
+    return given(numbers, swept)
 
 
 def find_all(text: Column, pattern: str) -> Column:
@@ -41,7 +47,7 @@ def find_all(text: Column, pattern: str) -> Column:
             )
 
         strides = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
-        return F.transform(_running(strides, lambda one, other: one + other), match)
+        return F.transform(_running(strides, operator.add), match)
 
     def unless_none(values: Column) -> Column:
         return F.when(F.size(values) > 0, given(F.split(text, pattern), lambda gaps: located(values, gaps)))
@@ -50,7 +56,7 @@ def find_all(text: Column, pattern: str) -> Column:
 
 
 def replace_spans(text: Column, spans: Column) -> Column:
-    """`text` with `[KIND]` for each of `spans` (kind, start, end). Overlapping spans become one, named after the first."""
+    """`text` with `[KIND]` for each of `spans` (kind, start, end). Spans that overlap merge into the first."""
 
     def rebuilt(wide: Column, ordered: Column, covered: Column) -> Column:
         def between(start: Column, end: Column) -> Column:

@@ -80,7 +80,7 @@ BASE_PATTERNS = (
 _AT = r"(?: ?@ ?| ?[\[(](?:at|AT)[\])] ?)"
 _DOT = r"(?:\.| dot | ?[\[(](?:dot|DOT)[\])] ?)"
 # Prefixes by which well-known services mark their access keys.
-_KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|sk-|xox[bp]-)"
+_has_key_prefix = _matches("^(?:AKIA|ASIA|AIza|gh[pousr]_|sk-|xox[bp]-)")
 _ASSIGNED = r"""(?<=[=:]|[=:][ "']|[=:] ["'])"""
 
 GENERATORS = (
@@ -93,7 +93,12 @@ GENERATORS = (
     Pattern("ip", DIGIT, r"(?<![0-9])[0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3}(?![0-9])", _matches(r"\[")),
     Pattern("ip", ":", r"(?<![\w:])[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])", _is_ipv6),
     Pattern("card", DIGIT, r"(?<![0-9])[0-9]{13,19}(?![0-9])", passes_luhn),
-    Pattern("card", DIGIT, r"(?<![0-9-])[0-9]{4}([ .-])(?:[0-9]{6}\1[0-9]{5}|(?:[0-9]{4}\1){2}[0-9]{4})(?![0-9])", passes_luhn),
+    Pattern(
+        "card",
+        DIGIT,
+        r"(?<![0-9-])[0-9]{4}([ .-])(?:[0-9]{6}\1[0-9]{5}|(?:[0-9]{4}\1){2}[0-9]{4})(?![0-9])",
+        passes_luhn,
+    ),
     Pattern(
         "phone",
         DIGIT,
@@ -113,6 +118,7 @@ GENERATORS = (
         r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
         lambda value: iban_remainder(value) == 1,
     ),
-    Pattern("secret", DIGIT, r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?![0-9_-]*+(?!\w))[\w-]{20,}+", _matches(f"^{_KEY_PREFIX}")),
-    Pattern("secret", "[=:]", rf"""{_ASSIGNED}[^\s"'=:/]{{6,}}+""", _matches(f"^{_KEY_PREFIX}")),
+    Pattern("secret", DIGIT, r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?![0-9_-]*+(?!\w))[\w-]{20,}+", _has_key_prefix),
+    Pattern("secret", "AKIA", r"(?<!\w)AKIA[A-Z0-9]{16}(?!\w)", _has_key_prefix),
+    Pattern("secret", "[=:]", rf"""{_ASSIGNED}[^\s"'=:/]{{6,}}+""", _has_key_prefix),
 )

@@ -21,7 +21,7 @@ SYMBOL = r"[#*$%&|<>]"
 CAPITAL_RUN = r"\p{Lu}{2,}"
 LETTER = r"\p{L}"
 # The replacement character, and control characters other than white space.
-BROKEN_CHARACTER = r"[�\x00-\x08\x0E-\x1F]"
+BROKEN_CHARACTER = r"[\ufffd\x00-\x08\x0E-\x1F]"
 BULLET_START = r"^\s*[-*•‣◦]"
 ELLIPSIS_END = r"(\.\.\.|…)\s*$"
 LINE_END_CHARS = 8

@@ -80,4 +80,5 @@ def assign_shards(
 
 def write_shards(assigned: DataFrame, shards: int, folder: str) -> None:
     """Write the result of `assign_shards` to the new `folder`, as one Parquet file per `shard=N`, in slot order."""
-    assigned.repartition(shards, "shard").sortWithinPartitions("shard", "slot").write.parquet(folder, partitionBy="shard")
+    in_order = assigned.repartition(shards, "shard").sortWithinPartitions("shard", "slot")
+    in_order.write.parquet(folder, partitionBy="shard")

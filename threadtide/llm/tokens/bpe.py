@@ -20,7 +20,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from threadtide.llm.common.batches import as_list, use_small_batches
 from threadtide.llm.common.documents import or_empty
 from threadtide.llm.tokens.merge_trees import GONE, Merges, merge_words
-from threadtide.llm.tokens.token_ids import ID_TYPE, WordCache, split_packed
+from threadtide.llm.tokens.token_ids import ID_TYPE, WordCache, packed_ids, split_packed
 
 # No token reaches back across a space that is followed by anything but white space.
 WORD_START = re.compile(r"(?= \S)")
@@ -81,7 +81,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self._byte_ids, self._merges = vocabulary.byte_ids, Merges(vocabulary.merges)
-        self._specials = {token: np.array(number, ID_TYPE).tobytes() for token, number in vocabulary.special_ids.items()}
+        self._specials = {token: packed_ids([number]) for token, number in vocabulary.special_ids.items()}
         longest_first = "|".join(map(re.escape, sorted(self._specials, key=len, reverse=True)))
         self._special_token = re.compile(f"({longest_first or '(?!)'})")
         self._splitter = ByteLevel(add_prefix_space=False)

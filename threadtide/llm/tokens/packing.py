@@ -8,7 +8,6 @@ from collections.abc import Iterator
 from itertools import count
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -19,7 +18,7 @@ from pyspark.sql.types import StructType
 from threadtide.llm.common.batches import Batches, blocks, use_small_batches
 from threadtide.llm.common.documents import or_empty
 from threadtide.llm.tokens.differencing import fit_windows
-from threadtide.llm.tokens.token_ids import ID_TYPE
+from threadtide.llm.tokens.token_ids import ID_TYPE, packed_ids
 from threadtide.llm.tokens.tokenizing import LibraryEncoder
 
 PIECE_SCHEMA = """
@@ -68,7 +67,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFra
     if capacity < 1:
         raise ValueError("a sequence must hold at least one id")
     schema = StructType.fromDDL(PIECE_SCHEMA)
-    arrow_schema, end = to_arrow_schema(schema), np.array(end_id, ID_TYPE).tobytes()
+    arrow_schema, end = to_arrow_schema(schema), packed_ids([end_id])
 
     def pieces_of(batches: Batches) -> Iterator[Piece]:
         encoder = LibraryEncoder(tokenizer)
@@ -98,6 +97,6 @@ def assemble(pieces: DataFrame, capacity: int, pad_id: int) -> DataFrame:
     """(sequence_id, ids, piece_lengths): each sequence's packed ids, filled up to `capacity` with `pad_id`."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     joined = F.aggregate(F.col("pieces.ids"), F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
-    padded = F.rpad(joined, capacity * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
+    padded = F.rpad(joined, capacity * ID_TYPE.itemsize, F.lit(packed_ids([pad_id])))
     sequences = pieces.groupBy("sequence_id").agg(ordered.alias("pieces"))
     return sequences.select("sequence_id", padded.alias("ids"), F.col("pieces.length").alias("piece_lengths"))

@@ -4,7 +4,7 @@ That is what training loaders read, and Spark moves it in one piece instead of i
 """
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import islice
 
 import numpy as np
@@ -32,6 +32,10 @@ def read_tokenizer(spark: SparkSession, path: str | None, default_name: str) ->
         return file.read()
 
 
+def packed_ids(ids: Sequence[int] | np.ndarray) -> bytes:
+    return np.asarray(ids, ID_TYPE).tobytes()
+
+
 def id_count(packed: Column) -> Column:
     return (F.length(packed) / ID_TYPE.itemsize).cast("bigint")
 
@@ -47,9 +51,9 @@ def as_array(packed: Column) -> Column:
     return unpack_ids(packed)
 
 
-def split_packed(ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
+def split_packed(ids: Sequence[int] | np.ndarray, counts: np.ndarray) -> list[bytes]:
     """`ids` as consecutive packed stretches of the given lengths."""
-    packed, ends = ids.astype(ID_TYPE).tobytes(), (np.cumsum(counts) * ID_TYPE.itemsize).tolist()
+    packed, ends = packed_ids(ids), (np.cumsum(counts) * ID_TYPE.itemsize).tolist()
     return [packed[start:end] for start, end in zip([0, *ends], ends)]
 
 

@@ -6,10 +6,10 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from threadtide.llm.common.batches import as_list, blocks
-from threadtide.llm.tokens.token_ids import ID_TYPE, WordCache, split_packed
+from threadtide.llm.tokens.token_ids import WordCache, packed_ids, split_packed
 
 # A tokenizer that lets white space, or a word's neighbours or place, affect its ids shows it on this text.
-SPACING_PROBE = "  The first,\tline's END .\r\n\n2024 10\x0b( x )\x0cΟΔΟΣ e ́ 中 文 "
+SPACING_PROBE = "  The first,\tline's END .\r\n\n2024 10\x0b( x )\x0cΟΔΟΣ e \u0301 中 文 "
 CHARS_PER_CALL = 4096
 
 
@@ -28,14 +28,14 @@ class LibraryEncoder:
         self._cache = WordCache() if drops_spaces else None
 
     def _encode_text(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+        return packed_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         packed = []
         for some in blocks(words, len, CHARS_PER_CALL):
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             owners = np.array(encoding.word_ids, np.int64)
-            packed += split_packed(np.array(encoding.ids), np.bincount(owners, minlength=len(some)))
+            packed += split_packed(encoding.ids, np.bincount(owners, minlength=len(some)))
         return packed
 
     def encode(self, texts: pa.Array) -> list[bytes]:
