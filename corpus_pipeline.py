@@ -9,12 +9,15 @@ executor never costs more than its tasks of the current stage.
 """
 
 import sys
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtide import storage
 from threadtide.llm import jobs, quality
+from threadtide.llm.common.documents import unused_name
 from threadtide.llm.dedup import lines, simhash
 from threadtide.llm.pii import redaction
 from threadtide.llm.pii.model import default_detector
@@ -23,10 +26,13 @@ from threadtide.session import session_builder, size_shuffles
 from threadtide.sources import tables
 
 
-def _recounted(docs: DataFrame) -> DataFrame:
+def _with_recount(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
     if "n_chars" not in docs.columns:
-        return docs
-    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        return rewrite(docs)
+    hash_before = unused_name(docs)
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    n_chars = F.when(F.xxhash64("text") == F.col(hash_before), F.col("n_chars")).otherwise(length)
+    return rewrite(docs.withColumn(hash_before, F.xxhash64("text"))).withColumn("n_chars", n_chars).drop(hash_before)
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +42,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of like lines. A document that loses all its words goes; null texts stay."""
-    return _recounted(lines.drop_repeated_lines(docs))
+    return _with_recount(docs, lines.drop_repeated_lines)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +52,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put placeholders in place of personal data. Every row stays, and other texts are not touched."""
-    return _recounted(redaction.redact(docs, default_detector(spark)))
+    return _with_recount(docs, partial(redaction.redact, detector=default_detector(spark)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
