@@ -112,8 +112,9 @@ def test_a_crowd_of_near_copies_is_connected_by_a_few_edges_per_member(spark):
     vector = F.create_map(variant, F.lit(0.1), F.lit("daily"), F.lit(0.7), F.lit("thread"), F.lit(0.7))
     profiles = spark.range(20_000).select("id", F.lit(1), vector).toDF("profile", "copies", "vector")
     edges = SignatureJoin(store(profiles), longest=3, threshold=0.6).connecting_edges()
-    # All follow one leader under "daily", "thread" and "daily thread", and each variant links its two members.
-    assert edges.count() == 3 * 19_999 + 10_000
+    # All follow one leader under "daily thread", and each variant links its two members. No one seeks under
+    # "daily" or "thread" alone, so those crowds are never compared.
+    assert edges.count() == 19_999 + 10_000
 
 
 def test_a_stored_table_lives_in_the_shared_folder_and_not_on_executors(spark):
