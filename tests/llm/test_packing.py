@@ -86,6 +86,18 @@ def test_every_id_lies_in_one_piece_of_a_sequence_that_fits(spark, corpus):
     assert len(loads) <= 1 + 1.03 * sum(loads) / 2048
 
 
+@pytest.mark.parametrize(("max_padding", "most_sequences"), [(0.025, 53), (1.0, 100)])
+def test_lengths_that_fit_badly_are_cut_unless_padding_is_allowed(spark, max_padding, most_sequences):
+    definition = corpora.tokenizer_file(jobs.WORD_TOKENIZER).read_text()
+    text = " ".join("0123456789" * 5)
+    docs = corpora.frame(spark, "documents", [(number, text) for number in range(100)])
+    pieces = sorted(packing.pack(docs, definition, 100, 1, max_padding).collect())
+    assert len(sequences_of(pieces)) <= most_sequences and (len(pieces) == 100) == (max_padding == 1)
+    ids = np.array([*Tokenizer.from_str(definition).encode(text).ids, 1], "<u4")
+    assert b"".join(piece.ids for piece in pieces) == ids.tobytes() * 100
+    assert all(piece.ids == ids[piece.start :][: piece.length].tobytes() for piece in pieces)
+
+
 def test_sequences_of_many_tasks_and_blocks_are_assembled_with_padding(spark, monkeypatch):
     monkeypatch.setattr(packing, "FEWEST_BYTES_PER_TASK", 100)
     monkeypatch.setattr(packing, "SEQUENCES_PER_BLOCK", 4)

@@ -5,6 +5,9 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
+# If a smaller share of the windows fits, far more are needed, and the count rises in doubling steps.
+SLOW_PROGRESS = 1 / 16
+
 Window = tuple[int, list[int]]
 
 
@@ -43,13 +46,19 @@ def partition(sizes: Sequence[int], count: int) -> list[Window]:
 
 
 def fit_windows(sizes: Sequence[int], capacity: int) -> list[list[int]]:
-    """Partition into the fewest windows that could do, and add as many as any overflow needs until none is left."""
+    """The indices of `sizes` in windows that do not exceed `capacity`.
+
+    The items are partitioned into the fewest windows that could hold them. Those that fit are kept.
+    The items of the others need more windows than they had, and are partitioned into those in turn.
+    """
     if max(sizes, default=0) > capacity:
         raise ValueError("an item is larger than a window")
-    count = max(1, math.ceil(sum(sizes) / capacity))
-    while True:
-        windows = partition(sizes, count)
-        overflow = sum(max(0, load - capacity) for load, _ in windows)
-        if not overflow:
-            return sorted(sorted(items) for _, items in windows)
-        count += math.ceil(overflow / capacity)
+    fitted, waiting, spare = [], range(len(sizes)), 0
+    while waiting:
+        own = [sizes[item] for item in waiting]
+        windows = partition(own, math.ceil(sum(own) / capacity) + spare)
+        fitting = [sorted(waiting[at] for at in items) for load, items in windows if load <= capacity]
+        waiting = [waiting[at] for load, items in windows if load > capacity for at in items]
+        spare = 2 * spare + 1 if len(fitting) < SLOW_PROGRESS * len(windows) else 0
+        fitted += fitting
+    return sorted(fitted)

@@ -37,35 +37,47 @@ class Piece(NamedTuple):
     ids: bytes
 
 
-def _cut(doc_id: int | None, ids: bytes, capacity: int) -> Iterator[Piece]:
-    width = ID_TYPE.itemsize
-    tokens = len(ids) // width
-    for start in range(0, tokens, capacity):
-        length = min(capacity, tokens - start)
-        yield Piece(doc_id, start, length, tokens, ids[start * width : (start + length) * width])
-
-
-def _placed(pieces: list[Piece], capacity: int, sequence_ids: Iterator[int]) -> Iterator[tuple]:
-    for items, sequence_id in zip(fit_windows([piece.length for piece in pieces], capacity), sequence_ids):
+def _cut(piece: Piece, longest: int) -> Iterator[Piece]:
+    for at in range(0, piece.length, longest):
+        length = min(longest, piece.length - at)
+        ids = piece.ids[at * ID_TYPE.itemsize : (at + length) * ID_TYPE.itemsize]
+        yield piece._replace(start=piece.start + at, length=length, ids=ids)
+
+
+def _sequences(pieces: list[Piece], capacity: int, max_padding: float) -> list[list[Piece]]:
+    """Some lengths cannot fill a sequence however they are combined. Then the pieces are cut ever finer."""
+    needed = sum(piece.length for piece in pieces) / capacity
+    longest = capacity
+    while True:
+        windows = fit_windows([piece.length for piece in pieces], capacity)
+        if (len(windows) - 1) * (1 - max_padding) < needed:
+            return [[pieces[item] for item in items] for items in windows]
+        longest //= 2
+        pieces = [part for piece in pieces for part in _cut(piece, capacity if piece.length == capacity else longest)]
+
+
+def _placed(sequences: list[list[Piece]], sequence_ids: Iterator[int]) -> Iterator[tuple]:
+    for pieces, sequence_id in zip(sequences, sequence_ids):
         offset = 0
-        for item in items:
-            yield *pieces[item], sequence_id, offset
-            offset += pieces[item].length
+        for piece in pieces:
+            yield *piece, sequence_id, offset
+            offset += piece.length
 
 
-def pack(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, max_padding: float = 0.025) -> DataFrame:
     """A row of `PIECE_SCHEMA` for each piece of each document, placed in a sequence of at most `capacity` ids.
 
-    A document's ids are those of the `tokenizer` (its JSON definition), and then `end_id`. Only a
-    document longer than a sequence is cut. Each id lies in exactly one piece: `start` counts the
-    document's ids before it, and `offset` the sequence's. Sequence ids are unique but have gaps.
+    A document's ids are those of the `tokenizer` (its JSON definition), and then `end_id`. It is
+    cut only if it is longer than a sequence, or if its block would otherwise have more than the
+    share `max_padding` of padding, one sequence aside. Each id lies in exactly one piece: `start`
+    counts the document's ids before it, and `offset` the sequence's. Sequence ids have gaps.
 
     A null or empty text is just `end_id`. Repeated rows and rows without an id are packed like any
     other, other columns are ignored, and an empty table gives no pieces. A task sorts its
     documents first, so it packs them in the same way if it is run again.
     """
-    if capacity < 1:
-        raise ValueError("a sequence must hold at least one id")
+    if capacity < 1 or max_padding < 0:
+        raise ValueError("a sequence must hold at least one id, and padding cannot be negative")
     schema = StructType.fromDDL(PIECE_SCHEMA)
     arrow_schema, end = to_arrow_schema(schema), packed_ids([end_id])
 
@@ -73,12 +85,14 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFra
         encoder = LibraryEncoder(tokenizer)
         for batch in batches:
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
-                yield from _cut(doc_id, ids + end, capacity)
+                tokens = len(ids) // ID_TYPE.itemsize + 1
+                yield from _cut(Piece(doc_id, 0, tokens, tokens, ids + end), capacity)
 
     def pack_partition(batches: Batches) -> Batches:
         sequence_ids = count(TaskContext.get().partitionId() * SEQUENCE_IDS_PER_TASK)
         for block in blocks(pieces_of(batches), lambda piece: piece.length, SEQUENCES_PER_BLOCK * capacity):
-            yield pa.record_batch(list(zip(*_placed(block, capacity, sequence_ids))), arrow_schema)
+            rows = _placed(_sequences(block, capacity, max_padding), sequence_ids)
+            yield pa.record_batch(list(zip(*rows)), arrow_schema)
 
     use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
