@@ -55,13 +55,15 @@ PLAIN_PATTERNS = {
     "card": (r"[0-9]([\x20-]?[0-9])+", lambda value, digits: 16 <= len(digits) <= 19 and luhn(digits)),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value, digits: 8 <= len(digits) <= 15),
 }
+# Without this character the plain pattern cannot match, and takes quadratic time to find that out.
+NEEDED_CHAR = {"email": "@", "ip": "."}
 
 
 def plain_base(text):
     return {
         kind: [
             f"{kind}:{match.start()}:{match.end()}"
-            for match in re.finditer(pattern, text if kind != "email" or "@" in text else "")
+            for match in re.finditer(pattern, text if NEEDED_CHAR.get(kind, "") in text else "")
             if is_valid(match[0], re.sub("[^0-9]", "", match[0]))
         ]
         for kind, (pattern, is_valid) in PLAIN_PATTERNS.items()

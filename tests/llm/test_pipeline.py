@@ -1,3 +1,5 @@
+import textwrap
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +16,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         1: f"{banner}\n{story}",
         2: f"{banner.upper()}\n{prose(2, 80)}",
         3: f"{banner}\n{story}",
-        4: "\n".join(" ".join(story.split()[at : at + 20]) for at in range(0, 400, 20)),
+        4: textwrap.fill(f"{banner} {story}", 200),
         # The address is made up.
         5: f"{prose(5, 80)} Write to jo@example.org today.",
         6: "too short",
