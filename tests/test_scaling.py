@@ -14,6 +14,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows
 from threadtide import storage
 from threadtide.operators.mining.components import connected_components
 from threadtide.operators.mining.signature_join import SignatureJoin
+from threadtide.operators.text.word_lists import WordList
 from threadtide.plans import (
     archive,
     keywords,
@@ -26,6 +27,7 @@ from threadtide.plans import (
     trends,
 )
 from threadtide.scaling import ranking
+from threadtide.scaling import checkpoints
 from threadtide.scaling.checkpoints import store
 from threadtide.scaling.joins import lookup_join, salted_join
 from threadtide.scaling.lookups import look_up
@@ -117,6 +119,22 @@ def test_a_crowd_of_near_copies_is_connected_by_a_few_edges_per_member(spark):
     assert edges.count() == 19_999 + 10_000
 
 
+def test_a_table_is_measured_again_if_its_figures_never_arrive(spark, monkeypatch):
+    table = spark.range(100).withColumn("text", F.repeat(F.lit("x"), F.col("id").cast("int")))
+    observed = store(table, top=F.max("id"))
+    monkeypatch.setattr(checkpoints, "_has_arrived", lambda observation: False)
+    measured = store(table, top=F.max("id"))
+    assert (measured.rows, measured.size, measured.figures) == (100, observed.size, {"top": 99})
+
+
+def test_a_long_word_list_prunes_inside_the_row(spark):
+    session = spark.newSession()
+    session.conf.set("spark.threadtide.inlineWords", 1)
+    listed = WordList(session.createDataFrame(["owl", "elm"], "string"))
+    rows = session.createDataFrame([(["yew", "owl", None, "owl"],)], "terms array<string>")
+    assert listed.prune(rows, "terms").first().terms == ["owl", "owl"]
+
+
 def test_a_stored_table_lives_in_the_shared_folder_and_not_on_executors(spark):
     folder = Path(storage.shared_folder(spark).removeprefix("file:"))
     before = set(folder.rglob("part-*"))
