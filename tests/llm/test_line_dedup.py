@@ -4,16 +4,20 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.llm import corpora
 from tests.llm.corpora import WORD, plain_components, prose
 from threadtide.llm import jobs
+from threadtide.llm.dedup import line_links
 from threadtide.llm.dedup.line_links import group_lines
 from threadtide.llm.dedup.lines import dedup_lines, drop_repeated_lines
 from threadtide.llm.dedup.minhash import LineRule, ShingleSets, band_buckets
 from threadtide.scaling.checkpoints import store
 
+SUSPECTS = "line_key bigint, line string, buckets array<bigint>, copies bigint"
+
 
 def shingles(line):
     line = line.strip().lower()
@@ -87,11 +91,30 @@ def test_lines_unlike_their_buckets_leader_still_find_each_other(spark, large_in
     draw = random.Random(2)
     lines = sorted({edited(prose(number % 6, 30), number % 4, draw) for number in range(40)})
     rows = [(key, line, [1], 1) for key, line in enumerate(lines)] + [(-1, "a leader like no other", [1], 99)]
-    table = spark.createDataFrame(rows, "line_key bigint, line string, buckets array<bigint>, copies bigint")
-    labels = group_lines(store(table), LineRule()).frame.collect()
+    labels = group_lines(store(spark.createDataFrame(rows, SUSPECTS)), LineRule()).frame.collect()
     assert plain_components(lines, ((lines[a], lines[b]) for a, b in labels)) == plain_groups(lines)
 
 
+def test_a_template_filled_in_many_ways_is_not_compared_pair_by_pair(spark, monkeypatch):
+    draw, comparisons = random.Random(3), []
+    names = ["".join(draw.choices("abcdefghij", k=9)) for _ in range(1500)]
+    names += [name[:-1] + "z" for name in names[:40]]
+    lines = [f"This page was last changed by one of our editors, whose name is {name} today" for name in names]
+    rows = [(key, line, [1], 1) for key, line in enumerate(lines)]
+
+    def counted(members, in_tiles=line_links._in_tiles):
+        sizes = members.groupBy("circle").agg((F.count_if("is_probe") * F.count("*")).alias("pairs"))
+        comparisons.append(sizes.agg(F.sum("pairs")).first()[0])
+        return in_tiles(members)
+
+    monkeypatch.setattr(line_links, "_in_tiles", counted)
+    labels = group_lines(store(spark.createDataFrame(rows, SUSPECTS)), LineRule()).frame.collect()
+    sets = list(map(shingles, lines))
+    matches = [(a, b) for a, b in combinations(range(len(lines)), 2) if jaccard(sets[a], sets[b]) >= 0.8]
+    assert len(matches) >= 40 and sum(comparisons) < 20 * len(lines)
+    assert plain_components(range(len(lines)), labels) == plain_components(range(len(lines)), matches)
+
+
 def test_emptied_documents_go_and_other_columns_stay(spark):
     rows = [(1, "first line\n\nsecond line"), (2, "SECOND LINE \n\nfirst line"), (3, None), (4, "")]
     rows.append((5, "first line\nown"))

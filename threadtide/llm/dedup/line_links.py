@@ -1,10 +1,14 @@
 """Grouping the lines that share MinHash buckets, by their exact similarity.
 
-The groups are those that comparing every pair in every bucket would give, but pairs that are
-already connected are not compared. First, each line meets only its bucket's leader, which joins a
-crowd of near copies in linear time. Then the lines still outside their leader's group meet all
-lines of their bucket. Comparisons are cut into tiles of bounded text, and a tile returns at most
-one link per line.
+No match within a bucket is missed, yet a large bucket's pairs are never all compared.
+
+1. Each line meets its bucket's leader. That joins a crowd of near copies in linear time.
+2. The *strays*, which are still outside their leader's group, meet all lines of their bucket.
+3. Where strays are many, as with a template filled in in many ways, lines meet only under their
+   rarest shingles instead (Bayardo, Ma and Srikant, 2007).
+
+Each step forms *circles* of lines, in which the *probes* are compared with all. A circle is cut
+into tiles of bounded text, and a tile returns at most one link per line.
 """
 
 from collections.abc import Iterator
@@ -13,12 +17,12 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtide.llm.common.batches import Batches, as_list, blocks
 from threadtide.llm.common.union_find import components, with_component
-from threadtide.llm.dedup.minhash import LineRule, ShingleSets
+from threadtide.llm.dedup.minhash import LineRule, ShingleSets, distinct_shingles
 from threadtide.scaling.checkpoints import Stored, store
 from threadtide.scaling.joins import lookup_join
 from threadtide.scaling.limits import TILE_ROWS
@@ -26,6 +30,12 @@ from threadtide.scaling.limits import TILE_ROWS
 # In a tile, a line counts as one row and one more for each so many characters.
 CHARS_PER_TILE_ROW = 1024
 LINKS_PER_BATCH = 10_000
+# A bucket is compared directly while its strays fill at most so many rows of tiles.
+MOST_STRAY_TILES = 4
+# Keeps float error from shortening a prefix.
+SLACK = 1e-9
+# About how many shingles a templated line has, for sizing tasks.
+TYPICAL_SHINGLES = 64
 
 
 def _tile_links(rows: list[tuple], rule: LineRule) -> Iterator[tuple[int, int]]:
@@ -98,6 +108,54 @@ def _memberships(lines: Stored) -> DataFrame:
     return store(lookup_join(members.drop("standing"), leaders, "bucket")).frame
 
 
+def _split_circles(members: DataFrame, **figures: Column) -> DataFrame:
+    """The circles whose members are not yet all in one component, with aggregate `figures`."""
+    is_split = (F.min("component") != F.max("component")).alias("is_split")
+    named = (figure.alias(name) for name, figure in figures.items())
+    return members.groupBy("circle").agg(is_split, *named).where("is_split").drop("is_split")
+
+
+def _by_rare_shingles(members: DataFrame, lines: Stored, rule: LineRule) -> DataFrame:
+    """New circles, in which each probe among `members` meets every one of them that it matches.
+
+    Two matching lines differ in few shingles, so the rarest that they share is among the rarest of
+    each: within a fifth of the longer line's and a ninth of the shorter's, at a threshold of 0.8.
+    """
+    crowd = store(members.groupBy("line_key", "weight", "component").agg(F.max("is_probe").alias("is_stray")))
+    texts = crowd.frame.join(lines.frame.select("line_key", "line"), "line_key")
+    spread = texts.repartition(crowd.tasks(growth=TYPICAL_SHINGLES), "line_key")
+    shingle = F.explode_outer(distinct_shingles(F.col("line"), rule.shingle_chars)).alias("circle")
+    held = store(spread.select(*crowd.frame.columns, shingle).withColumn("circle", F.xxhash64("circle"))).frame
+
+    of_line = Window.partitionBy("line_key")
+    share_from_here = 1 - (F.row_number().over(of_line.orderBy("count", "circle")) - 1) / F.count("*").over(of_line)
+    rare = store(
+        lookup_join(held, held.groupBy("circle").count(), "circle")
+        .withColumn("share", share_from_here + SLACK)
+        .where((F.col("share") >= rule.threshold) & (F.col("count") > 1))
+        .withColumn("may_be_shorter", F.col("share") >= 2 * rule.threshold / (1 + rule.threshold))
+    ).frame
+    # A wanted pair has both a stray and a shorter line, so the fewer of the two kinds probe.
+    kinds = _split_circles(rare, strays=F.count_if("is_stray"), shorter=F.count_if("may_be_shorter"))
+    is_probe = F.when(F.col("strays") < F.col("shorter"), F.col("is_stray")).otherwise(F.col("may_be_shorter"))
+    return lookup_join(rare, kinds.where(F.least("strays", "shorter") > 0), "circle").withColumn("is_probe", is_probe)
+
+
+def _stray_circles(members: DataFrame, labels: Stored, lines: Stored, rule: LineRule) -> DataFrame:
+    # Leaders have met their buckets, which leaves nothing to do in a bucket of two.
+    others = members.where((F.col("size") > 2) & (F.col("line_key") != F.col("leader")))
+    led = with_component(others, "leader", labels).withColumnsRenamed({"component": "led", "bucket": "circle"})
+    placed = with_component(led, "line_key", labels).withColumn("is_probe", F.col("component") != F.col("led"))
+
+    is_crowded = F.count_if("is_probe") > MOST_STRAY_TILES * TILE_ROWS.of(members.sparkSession)
+    buckets = store(_split_circles(placed, is_crowded=is_crowded), crowded=F.count_if("is_crowded"))
+    circles = lookup_join(placed, buckets, "circle")
+    if not buckets.figures["crowded"]:
+        return circles
+    regrouped = _by_rare_shingles(circles.where("is_crowded"), lines, rule)
+    return circles.where(~F.col("is_crowded")).unionByName(regrouped, allowMissingColumns=True)
+
+
 def group_lines(lines: Stored, rule: LineRule) -> Stored:
     """(node, component) for the keys of those `lines` (line_key, line, buckets, copies) that match another."""
     members = _memberships(lines)
@@ -105,11 +163,5 @@ def group_lines(lines: Stored, rule: LineRule) -> Stored:
     circles = following.withColumns({"component": F.col("line_key"), "is_probe": F.col("line_key") == F.col("circle")})
     to_leaders = _compare(circles, lines, rule)
     labels = components(to_leaders)
-
-    # Leaders have met their buckets, which leaves nothing to do in a bucket of two.
-    others = members.where((F.col("size") > 2) & (F.col("line_key") != F.col("leader")))
-    led = with_component(others, "leader", labels).withColumnRenamed("component", "led")
-    placed = with_component(led, "line_key", labels).withColumn("is_probe", F.col("component") != F.col("led"))
-    split = placed.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("is_split")).where("is_split")
-    among_others = _compare(lookup_join(placed, split, "bucket").withColumnRenamed("bucket", "circle"), lines, rule)
-    return components(to_leaders.frame.union(among_others.frame)) if among_others.rows else labels
+    of_strays = _compare(_stray_circles(members, labels, lines, rule), lines, rule)
+    return components(to_leaders.frame.union(of_strays.frame)) if of_strays.rows else labels

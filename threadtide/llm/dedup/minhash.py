@@ -6,7 +6,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from threadtide.llm.common.batches import Batches, as_list, blocks, runs
 from threadtide.scaling.limits import ROWS_PER_TASK
@@ -36,9 +37,22 @@ class LineRule:
         return 1 - (1 - similarity**self.rows_per_band) ** self.bands
 
 
+def _normalised(line: str, size: int) -> str:
+    return line.strip().lower().ljust(size, PADDING)
+
+
+def distinct_shingles(line: Column, size: int) -> Column:
+    @F.arrow_udf("array<string>")
+    def list_shingles(lines: pa.Array) -> pa.Array:
+        texts = (_normalised(one, size) for one in as_list(lines))
+        return pa.array([sorted({text[at : at + size] for at in range(len(text) - size + 1)}) for text in texts])
+
+    return list_shingles(line)
+
+
 def _windows(lines: list[str], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All windows of code points over the trimmed, lower-cased lines; which lie in one line; and how many per line."""
-    lines = [line.strip().lower().ljust(size, PADDING) for line in lines]
+    """All windows of code points over the lines laid end to end; which lie in one line; and how many per line."""
+    lines = [_normalised(line, size) for line in lines]
     lengths = np.fromiter(map(len, lines), np.int64)
     windows = sliding_window_view(np.frombuffer("".join(lines).encode("utf-32-le"), "<u4"), size)
     inside = np.ones(len(windows), bool)
