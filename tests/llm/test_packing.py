@@ -16,7 +16,7 @@ from threadtide.llm.tokens import packing
 from threadtide.llm.tokens.differencing import fit_windows, partition
 from threadtide.llm.tokens.tokenizing import LibraryEncoder
 
-TRICKY_PARTS = [" ", "\n", "\x0b", "\x1f", "\xa0", "\u0301", "e", "Σ", "İ", "'s", "7", "!", "<|endoftext|>"]
+TRICKY_PARTS = [*" \n\x0b\x1f\xa0\u0301eΣİ7!.,", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=[jobs.WORD_TOKENIZER, jobs.BYTE_TOKENIZER])

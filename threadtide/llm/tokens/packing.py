@@ -26,6 +26,8 @@ PIECE_SCHEMA = """
 SEQUENCES_PER_BLOCK = 512
 # Every task may leave a sequence's worth of padding, so none is given much less text than this.
 FEWEST_BYTES_PER_TASK = 2 * 2**20
+# A task learns the common words anew, so once all cores are busy it is given about this much.
+USUAL_BYTES_PER_TASK = 128 * 2**20
 SEQUENCE_IDS_PER_TASK = 2**32
 
 
@@ -64,6 +66,12 @@ def _placed(sequences: list[list[Piece]], sequence_ids: Iterator[int]) -> Iterat
             offset += piece.length
 
 
+def _task_count(texts: DataFrame) -> int:
+    text_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    busy_cores = min(texts.sparkSession.sparkContext.defaultParallelism, text_bytes // FEWEST_BYTES_PER_TASK)
+    return max(1, busy_cores, text_bytes // USUAL_BYTES_PER_TASK)
+
+
 def pack(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, max_padding: float = 0.025) -> DataFrame:
     """A row of `PIECE_SCHEMA` for each piece of each document, placed in a sequence of at most `capacity` ids.
 
@@ -96,9 +104,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, max_paddin
 
     use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
-    text_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    tasks = texts.coalesce(max(1, text_bytes // FEWEST_BYTES_PER_TASK))
-    return tasks.sortWithinPartitions("doc_id", "text").mapInArrow(pack_partition, schema)
+    return texts.coalesce(_task_count(texts)).sortWithinPartitions("doc_id", "text").mapInArrow(pack_partition, schema)
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:

@@ -9,23 +9,29 @@ from threadtide.llm.common.batches import as_list, blocks
 from threadtide.llm.tokens.token_ids import WordCache, packed_ids, split_packed
 
 # A tokenizer that lets white space, or a word's neighbours or place, affect its ids shows it on this text.
-SPACING_PROBE = "  The first,\tline's END .\r\n\n2024 10\x0b( x )\x0cΟΔΟΣ e \u0301 中 文 "
+SPACING_PROBE = "  The first,\tline's end. e.g., END .\r\n\n2024 10\x0b( x )\x0cΟΔΟΣ e \u0301 中 文 "
 CHARS_PER_CALL = 4096
 
 
+def _words(texts: pa.Array) -> pa.ListArray:
+    """Cut at white space and before a comma or stop that follows a letter, which would triple the common words."""
+    return pc.ascii_split_whitespace(pc.replace_substring_regex(texts, "([a-z])([.,])", r"\1 \2"))
+
+
 class LibraryEncoder:
     """One task's encoder. It never truncates, pads or adds special tokens.
 
-    A tokenizer that drops white space gives a text the ids of its words in turn. For such a one
-    only the distinct words are encoded, which is several times less work.
+    A tokenizer that drops white space and splits off punctuation gives a text the ids of its words
+    in turn. For such a one only the distinct words are encoded, which is several times less work.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        drops_spaces = self._encode_text(SPACING_PROBE) == b"".join(map(self._encode_text, SPACING_PROBE.split()))
-        self._cache = WordCache() if drops_spaces else None
+        self._cache = WordCache()
+        if self.encode(pa.array([SPACING_PROBE])) != [self._encode_text(SPACING_PROBE)]:
+            self._cache = None
 
     def _encode_text(self, text: str) -> bytes:
         return packed_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
