@@ -3,6 +3,7 @@ import textwrap
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import prose
@@ -40,3 +41,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 @pytest.mark.parametrize(("tables", "ids"), [("awkward_corpus", {50, None, -(2**63)}), ("empty_corpus", set())])
 def test_awkward_and_empty_tables_pass_through(spark, request, tables, ids):
     assert {piece.doc_id for piece in corpus_pipeline.run(spark, request.getfixturevalue(tables)).collect()} == ids
+
+
+def test_bytes_that_are_not_utf8_stop_no_stage(spark):
+    # Corrupted on purpose: a lone continuation byte.
+    text = F.concat(F.lit(prose(1, 80)).cast("binary"), F.lit(b"\x80")).cast("string")
+    docs = spark.range(1).select(F.col("id").alias("doc_id"), text.alias("text"))
+    assert [stage(spark, docs, "unused").count() for _, stage in corpus_pipeline.STAGES] == [1] * len(STAGE_NAMES)

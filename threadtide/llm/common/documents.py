@@ -14,6 +14,11 @@ def or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def readable(column: str) -> Column:
+    """`or_empty`, with U+FFFD for bytes that are not UTF-8. Spark lets those pass, but Python steps would fail."""
+    return F.make_valid_utf8(or_empty(column))
+
+
 def document_key() -> Column:
     """Tells documents apart by id and text, and orders them by id, null ids last."""
     return F.struct(F.isnull("doc_id").alias("unnumbered"), "doc_id", F.xxhash64("text").alias("text_hash"))

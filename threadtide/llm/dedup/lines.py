@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from threadtide.functions.arrays import given
 from threadtide.llm.common.batches import use_small_batches
-from threadtide.llm.common.documents import WORD, beside, document_key, unused_name
+from threadtide.llm.common.documents import WORD, beside, document_key, readable, unused_name
 from threadtide.llm.common.union_find import with_component, with_first_member
 from threadtide.llm.dedup.line_links import group_lines
 from threadtide.llm.dedup.minhash import LineRule, shared_buckets
@@ -19,7 +19,7 @@ from threadtide.scaling.joins import lookup_join
 
 def _lines(docs: DataFrame) -> DataFrame:
     """(document, number, line, line_key) for the lines that hold a word."""
-    lines = docs.select(document_key().alias("document"), "text").select(
+    lines = docs.select(document_key().alias("document"), readable("text").alias("text")).select(
         "document", F.posexplode(F.split("text", "\n")).alias("number", "line")
     )
     return lines.where(F.col("line").rlike(WORD)).withColumn("line_key", F.xxhash64("line"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from threadtide.llm.common.batches import as_list, use_small_batches
-from threadtide.llm.common.documents import or_empty
+from threadtide.llm.common.documents import readable
 from threadtide.llm.tokens.merge_trees import GONE, Merges, merge_words
 from threadtide.llm.tokens.token_ids import ID_TYPE, WordCache, packed_ids, split_packed
 
@@ -137,7 +137,7 @@ def encode(rows: DataFrame, vocabulary: Vocabulary, column: str = "text", into:
 
     use_small_batches(rows.sparkSession)
     # Marked so that Spark does not encode the text anew for every expression that uses the ids.
-    return rows.withColumn(into, encode_texts.asNondeterministic()(or_empty(column)))
+    return rows.withColumn(into, encode_texts.asNondeterministic()(readable(column)))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, column: str = "ids", into: str = "text") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from threadtide.llm.common.batches import Batches, blocks, use_small_batches
-from threadtide.llm.common.documents import or_empty
+from threadtide.llm.common.documents import readable
 from threadtide.llm.tokens.differencing import fit_windows
 from threadtide.llm.tokens.token_ids import ID_TYPE, packed_ids
 from threadtide.llm.tokens.tokenizing import LibraryEncoder
@@ -103,7 +103,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, max_paddin
             yield pa.record_batch(list(zip(*rows)), arrow_schema)
 
     use_small_batches(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
     return texts.coalesce(_task_count(texts)).sortWithinPartitions("doc_id", "text").mapInArrow(pack_partition, schema)
 
 
