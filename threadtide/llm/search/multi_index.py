@@ -37,7 +37,7 @@ class IndexSettings:
     """recall: the share of true neighbours that searches aim to find
     sample_numbers: the centroids are fitted on as many vectors as hold this many numbers
     trial_queries: rows that are searched by brute force to learn how far a search must go
-    shard_numbers: the numbers in one shard's vectors
+    shard_numbers: the most numbers in one shard's vectors
     """
 
     recall: float = 0.97
@@ -130,7 +130,8 @@ class MultiIndex:
 
     def _search(self, queries: DataFrame, k: int, depth: int | None) -> DataFrame:
         codebooks, cell_sizes, starts = self.codebooks, self.cell_sizes, np.append(0, np.cumsum(self.cell_sizes))
-        shard_rows = max(1, self.settings.shard_numbers // self.dimensions)
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        shard_rows = math.ceil(min(self.settings.shard_numbers / self.dimensions, self.entries.rows / cores))
         shards = math.ceil(self.entries.rows / shard_rows)
 
         @F.arrow_udf("bigint")
