@@ -168,6 +168,5 @@ def test_merge_follows_a_growing_archive_also_across_a_stop(spark, awkward_forum
     forums.add_file(data_dir, "forum_comments", "year=2024/first", archive[2::3])
     assert_same_rows(feed.merge_feed_comments(spark, data_dir, output), _merged(awkward_forum))
 
-    forums.add_file(data_dir, "forum_comments", "first", archive)
-    with pytest.raises(ValueError, match="first.parquet has changed"):
-        feed.merge_feed_comments(spark, data_dir, output)
+    forums.add_file(data_dir, "forum_comments", "first", archive[:5])
+    assert_same_rows(feed.merge_feed_comments(spark, data_dir, output), feed.merge_feed_comments(spark, data_dir))

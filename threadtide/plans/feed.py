@@ -20,7 +20,6 @@ DEFAULT_RUN_DATE = date(2024, 1, 16)
 
 COMMENT_STATE = """id string, link_id string, author string, body string, score int, created_utc bigint,
     retrieved_on bigint, source string, versions bigint, feed_id bigint"""
-LOGGED_FILE = "file string, length bigint"
 # The newest fetch wins; then the feed, as 'feed' sorts after 'archive'. The rest settles any tie.
 COMMENT_PRECEDENCE = ("retrieved_on", "source", "feed_id", "score", "body", "author", "created_utc", "link_id")
 
@@ -118,7 +117,7 @@ def comments_table(spark: SparkSession, output_dir: str) -> UpsertTable:
 
 
 def _comment_states(rows: DataFrame, source: str) -> DataFrame:
-    return rows.select(
+    return rows.withColumn("score", F.col("score").try_cast("int")).select(
         *("id", "link_id", "author", "body", "score", "created_utc", "retrieved_on"),
         F.lit(source).alias("source"),
         F.lit(1).cast("bigint").alias("versions"),
@@ -127,27 +126,23 @@ def _comment_states(rows: DataFrame, source: str) -> DataFrame:
 
 
 def _log(spark: SparkSession, path: str, schema: str, key: str) -> UpsertTable:
-    """A table of inputs, each entered once, with the number of the `batch` that is to apply it."""
+    """A table to which each `batch` only adds rows."""
     return UpsertTable(spark, path, f"{schema}, batch int", [key], lambda rows, _: rows)
 
 
-def _pending(log: UpsertTable, inputs: DataFrame, batch: int, applied: int) -> DataFrame:
-    """Enter the `inputs` that are new to `log`, and return all entries after the batch `applied`."""
-    unseen = inputs.join(log.unmerged().select(*log.keys), log.keys, "left_anti")
-    log.upsert(unseen.withColumn("batch", F.lit(batch)), batch)
-    return log.unmerged().where(F.col("batch") > applied).drop("batch")
+def _added_files(manifests: UpsertTable, path: str, batch: int, applied: int) -> tuple[list[str], bool]:
+    """Note which files lie under `path`. Returns those added since the batch `applied`, and False.
 
-
-def _pending_archive(log: UpsertTable, path: str, batch: int, applied: int) -> DataFrame:
-    """The comments in those files under `path` that have not been applied."""
-    spark = log.spark
+    If a file has since gone or changed, or none was noted, returns them all and True.
+    """
+    spark = manifests.spark
     listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     files = listed.select(tables.file_within(spark, path).alias("file"), "length")
-    if changed := files.join(log.unmerged().toDF("file", "was", "batch"), "file").where("length != was").first():
-        raise ValueError(f"{path}{changed.file} has changed since it was merged; the archive may only gain files")
-    pending = [path + storage.path_of(row.file) for row in _pending(log, files, batch, applied).collect()]
-    comments = spark.read.schema(tables.SCHEMAS["forum_comments"]).parquet(*pending)
-    return comments.withColumns({"score": F.col("score").try_cast("int"), "feed_id": F.lit(None)})
+    manifests.upsert(files.withColumn("batch", F.lit(batch)), batch)
+    noted = manifests.unmerged().where(F.col("batch").isin(batch, applied)).collect()
+    now, before = ({(row.file, row.length) for row in noted if row.batch == one} for one in (batch, applied))
+    start_over = not before or not before <= now
+    return [path + storage.path_of(file) for file, _ in (now if start_over else now - before)], start_over
 
 
 def merge_feed_comments(
@@ -158,21 +153,26 @@ def merge_feed_comments(
     The newest state is the one retrieved last. `source` says whether it came from the feed or the archive,
     and `versions` counts the states seen.
 
-    A run writes only what the feed and new files of the archive have added. Deliveries and files are logged
-    before they are applied, so one that comes again is skipped, and one that a stopped run left unapplied
-    is picked up by the next.
+    A run writes only what the feed and new files of the archive have added, unless archive files were
+    replaced: then the table is rebuilt. Deliveries are logged before they are applied, so one that comes
+    again is skipped, and one that a stopped run left unapplied is picked up by the next.
 
     Columns: id, link_id, author, body, score, created_utc, retrieved_on, source, versions
     """
     output_dir = storage.output_folder(spark, output_dir)
     table = comments_table(spark, output_dir)
     deliveries = _log(spark, f"{output_dir}/deliveries", COMMENT_STATE, "feed_id")
-    archive_files = _log(spark, f"{output_dir}/archive_files", LOGGED_FILE, "file")
+    manifests = _log(spark, f"{output_dir}/archive_files", "file string, length bigint", "file")
     batch, applied = deliveries.last_batch() + 1, table.last_batch()
 
     feed = tables.read_for_parsing(spark, data_dir, "post_feed").where(F.col("post_type") == "comments")
     delivered = _comment_states(versions.delivered(feed, forum).withColumnRenamed("text", "body"), "feed")
-    from_feed = _pending(deliveries, delivered, batch, applied)
-    archived = _pending_archive(archive_files, tables.table_path(data_dir, "forum_comments"), batch, applied)
-    table.upsert(from_feed.unionByName(_comment_states(archived, "archive")), batch)
+    unseen = delivered.join(deliveries.unmerged().select("feed_id"), "feed_id", "left_anti")
+    deliveries.upsert(unseen.withColumn("batch", F.lit(batch)), batch)
+
+    files, start_over = _added_files(manifests, tables.table_path(data_dir, "forum_comments"), batch, applied)
+    archived = spark.read.schema(tables.SCHEMAS["forum_comments"]).parquet(*files).withColumn("feed_id", F.lit(None))
+    from_feed = deliveries.unmerged().where(F.col("batch") > (-1 if start_over else applied)).drop("batch")
+    write = table.replace if start_over else table.upsert
+    write(from_feed.unionByName(_comment_states(archived, "archive")), batch)
     return table.read().drop("feed_id")

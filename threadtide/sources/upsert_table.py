@@ -74,9 +74,15 @@ class UpsertTable:
         while (batch + 1) % (span * FOLD_EVERY) == 0:
             span *= FOLD_EVERY
         folded = [folder for folder in current if folder.first > batch - span]
-        first = folded[-1].first if folded else batch
         rows = changes.unionByName(self._rows(folded)) if folded else changes
-        folder = f"{self.path}/{first:09d}-{batch:09d}-{uuid.uuid4().hex[:8]}"
+        self._write(rows, folded[-1].first if folded else batch, batch)
+
+    def replace(self, rows: DataFrame, batch: int) -> None:
+        """Make `rows` the whole table, as the new batch `batch`. Until that is complete, readers see the old one."""
+        self._write(rows, 0, batch)
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        folder = f"{self.path}/{first:09d}-{last:09d}-{uuid.uuid4().hex[:8]}"
         self.merge(rows, self.keys).write.options(**storage.MARK_SUCCESS).parquet(folder)
 
     def unmerged(self) -> DataFrame:
