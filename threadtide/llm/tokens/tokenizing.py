@@ -48,4 +48,4 @@ class LibraryEncoder:
         """Each text's packed ids."""
         if self._cache is None:
             return list(map(self._encode_text, as_list(texts)))
-        return as_list(self._cache.encode(pc.ascii_split_whitespace(texts), self._encode_words))
+        return as_list(self._cache.encode(_words(texts), self._encode_words))
