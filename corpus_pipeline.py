@@ -41,8 +41,9 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of like lines. A document that loses all its words goes; null texts stay."""
-    return _with_recount(docs, lines.drop_repeated_lines)
+    """Keep the first of each group of like lines. Every row stays; the next stage keeps one of those left empty."""
+    removed = unused_name(docs) + "removed"
+    return _with_recount(docs, partial(lines.dedup_lines, counted_in=removed)).drop(removed)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

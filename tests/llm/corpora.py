@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,6 +83,8 @@ def read(data_dir: str, name: str) -> list[tuple]:
 
 
 def tokenizer_file(name: str) -> Path:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the folder of the tokenizers")
     return Path(os.environ["TOKENIZER_DIR"]) / name
 
 

@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -12,7 +12,7 @@ from tests.llm.corpora import WORD, plain_components, prose
 from threadtide.llm import jobs
 from threadtide.llm.dedup import line_links
 from threadtide.llm.dedup.line_links import group_lines
-from threadtide.llm.dedup.lines import dedup_lines, drop_repeated_lines
+from threadtide.llm.dedup.lines import dedup_lines
 from threadtide.llm.dedup.minhash import LineRule, ShingleSets, band_buckets
 from threadtide.scaling.checkpoints import store
 
@@ -32,8 +32,9 @@ def jaccard(one, other):
 def plain_groups(lines):
     """Sets that are 80% alike share one of the first fifth of their members, in any fixed order."""
     sets, holders = {line: shingles(line) for line in lines}, defaultdict(list)
+    counts = Counter(shingle for own in sets.values() for shingle in own)
     for line, own in sets.items():
-        for shingle in sorted(own, reverse=True)[: len(own) // 5 + 1]:
+        for shingle in sorted(sorted(own), key=counts.get)[: len(own) // 5 + 1]:
             holders[shingle].append(line)
     pairs = {pair for group in holders.values() for pair in combinations(group, 2)}
     return plain_components(sets, ((a, b) for a, b in pairs if jaccard(sets[a], sets[b]) >= 0.8))
@@ -115,11 +116,12 @@ def test_a_template_filled_in_many_ways_is_not_compared_pair_by_pair(spark, monk
     assert plain_components(range(len(lines)), labels) == plain_components(range(len(lines)), matches)
 
 
-def test_emptied_documents_go_and_other_columns_stay(spark):
+def test_emptied_documents_and_other_columns_stay(spark):
     rows = [(1, "first line\n\nsecond line"), (2, "SECOND LINE \n\nfirst line"), (3, None), (4, "")]
     rows.append((5, "first line\nown"))
     docs = corpora.with_clashes(corpora.frame(spark, "documents", rows))
-    kept = drop_repeated_lines(docs)
-    assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id", "text"), [rows[0], rows[2], rows[3], (5, "own")])
-    corpora.assert_clashes_kept(kept)
+    result = dedup_lines(docs.withColumn("n_lines_removed", F.lit("stale")))
+    assert result.columns == [*docs.columns, "n_lines_removed"]
+    expected = [(*rows[0], 0), (2, "", 2), (3, None, 0), (4, "", 0), (5, "own", 1)]
+    assert_same_rows(result.select("doc_id", "text", "n_lines_removed"), expected)
+    corpora.assert_clashes_kept(result)

@@ -98,6 +98,13 @@ def test_lengths_that_fit_badly_are_cut_unless_padding_is_allowed(spark, max_pad
     assert all(piece.ids == ids[piece.start :][: piece.length].tobytes() for piece in pieces)
 
 
+def test_a_task_packs_alike_in_whatever_order_its_rows_arrive(spark):
+    definition = corpora.tokenizer_file(jobs.WORD_TOKENIZER).read_text()
+    rows = [(number % 7, corpora.prose(number, number % 9)) for number in range(40)]
+    forwards, backwards = (corpora.frame(spark, "documents", rows[::step]) for step in (1, -1))
+    assert_same_rows(packing.pack(forwards, definition, 32, 1), packing.pack(backwards, definition, 32, 1))
+
+
 def test_sequences_of_many_tasks_and_blocks_are_assembled_with_padding(spark, monkeypatch):
     monkeypatch.setattr(packing, "FEWEST_BYTES_PER_TASK", 100)
     monkeypatch.setattr(packing, "SEQUENCES_PER_BLOCK", 4)

@@ -1,3 +1,4 @@
+import os
 import textwrap
 
 import pyarrow as pa
@@ -10,6 +11,8 @@ from tests.llm.corpora import prose
 
 STAGE_NAMES = [name for name, _ in corpus_pipeline.STAGES]
 
+pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="packing needs a tokenizer")
+
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     banner, story = prose(0, 12), prose(1, 400)
@@ -23,22 +26,26 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         6: "too short",
         7: prose(7, 80).replace(" ", " | "),
         8: None,
+        9: story,
     }
-    columns = {"doc_id": list(texts), "text": list(texts.values()), "lang": ["en"] * 8}
+    columns = {"doc_id": list(texts), "text": list(texts.values()), "lang": ["en"] * len(texts)}
     documents = pa.table({**columns, "n_chars": [text and len(text) for text in texts.values()]})
     pq.write_table(documents, tmp_path / "documents.parquet")
 
     pieces = corpus_pipeline.run(spark, str(tmp_path), output_dir=str(tmp_path / "out")).collect()
     stages = [pq.read_table(tmp_path / "out" / name).sort_by("doc_id") for name in STAGE_NAMES[:-1]]
-    assert [stage["doc_id"].to_pylist() for stage in stages] == [[1, 2, 3, 4, 5], [1, 2, 4, 5], [1, 2, 5], [1, 2, 5]]
+    kept = [1, 2, 3, 5]
+    assert [stage["doc_id"].to_pylist() for stage in stages] == [[1, 2, 3, 4, 5, 9]] * 2 + [kept] * 2
     assert all(stage.schema.types == documents.schema.types for stage in stages)
-    final = [texts[1], prose(2, 80), texts[5].replace("jo@example.org", "[EMAIL]")]
-    expected = {"doc_id": [1, 2, 5], "text": final, "lang": ["en"] * 3, "n_chars": list(map(len, final))}
+    final = [texts[1], prose(2, 80), "", texts[5].replace("jo@example.org", "[EMAIL]")]
+    expected = {"doc_id": kept, "text": final, "lang": ["en"] * 4, "n_chars": list(map(len, final))}
     assert stages[-1].to_pydict() == expected
-    assert sorted(piece.doc_id for piece in pieces) == [1, 2, 5]
+    assert sorted(piece.doc_id for piece in pieces) == kept
 
 
-@pytest.mark.parametrize(("tables", "ids"), [("awkward_corpus", {50, None, -(2**63)}), ("empty_corpus", set())])
+@pytest.mark.parametrize(
+    ("tables", "ids"), [("awkward_corpus", {50, None, -(2**63), 2**63 - 1}), ("empty_corpus", set())]
+)
 def test_awkward_and_empty_tables_pass_through(spark, request, tables, ids):
     assert {piece.doc_id for piece in corpus_pipeline.run(spark, request.getfixturevalue(tables)).collect()} == ids
 

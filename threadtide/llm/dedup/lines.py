@@ -70,9 +70,3 @@ def dedup_lines(docs: DataFrame, rule: LineRule = LineRule(), counted_in: str =
         .withColumn(counted_in, F.coalesce(F.array_size(numbers), F.lit(0)).cast("bigint"))
         .drop(name)
     )
-
-
-def drop_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
-    """`dedup_lines` with just the columns of `docs`, and without the documents that it leaves no word."""
-    removed = unused_name(docs)
-    return dedup_lines(docs, rule, removed).where((F.col(removed) == 0) | F.col("text").rlike(WORD)).drop(removed)
