@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from tests.comparing import assert_same_rows
 from tests.llm import corpora
 from tests.llm.corpora import WORD, plain_components, prose
 from threadtide.llm import jobs
-from threadtide.llm.dedup import line_links
+from threadtide.llm.dedup import line_links, minhash
 from threadtide.llm.dedup.line_links import group_lines
 from threadtide.llm.dedup.lines import dedup_lines
 from threadtide.llm.dedup.minhash import LineRule, ShingleSets, band_buckets
@@ -77,6 +78,18 @@ def test_bands_collide_as_often_as_theory_says():
     assert shared.any(axis=1)[similarities >= 0.8].mean() >= rule.recall(0.8) > 0.997
 
 
+def test_a_rerun_task_posts_the_same_parcels_though_its_rows_arrive_in_another_order(spark):
+    lines = [prose(seed, 2) for seed in range(2 * minhash.ENTRIES_PER_BLOCK // LineRule.bands)]
+    lines += [line.upper() for line in lines[::50]]
+    rows = pa.table({"line_key": range(len(lines)), "line": lines})
+
+    def attempt(seed):
+        arrived = spark.createDataFrame(rows.take(np.random.default_rng(seed).permutation(len(rows)))).coalesce(1)
+        return minhash.addressed_parcels(arrived, 7, LineRule()).select("task", F.sha1("parcel"))
+
+    assert_same_rows(attempt(1), attempt(2))
+
+
 def test_result_equals_brute_force(spark, corpus):
     assert_same_rows(jobs.deduplicated_lines(spark, corpus), plain_dedup(corpora.read(corpus, "documents")))
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtide.llm.common.batches import Batches, blocks
+from threadtide.llm.common.batches import Batches
 from threadtide.scaling.checkpoints import Stored, as_stored, store
 from threadtide.scaling.joins import lookup_join
 from threadtide.scaling.limits import ROWS_PER_TASK
@@ -48,7 +48,8 @@ def _unite_blocks(edges: DataFrame, count: int) -> Stored:
     node_type = edges.schema["a"].dataType.simpleString()
 
     def run(batches: Batches) -> Batches:
-        for block in blocks(batches, len, 2 * per_task):
+        # One block per task, so that a rerun gives the same roots in whatever order its edges arrive.
+        if block := list(batches):
             yield _block_roots(pa.concat_batches(block))
 
     roots = F.sort_array(F.collect_set(F.struct(F.xxhash64("root"), "root")))["root"]

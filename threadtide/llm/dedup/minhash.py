@@ -100,16 +100,16 @@ def _sift(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return least, np.unique(entries[is_shared.repeat(np.diff(starts, append=len(entries)))])
 
 
-def shared_buckets(lines: DataFrame, count: int, rule: LineRule) -> DataFrame:
-    """(bucket, line_key), perhaps repeated, wherever different ones of the `count` `lines` (line_key, line) meet.
+def addressed_parcels(lines: DataFrame, tasks: int, rule: LineRule) -> DataFrame:
+    """(task, parcel): the entries of `lines` (line_key, line), packed for the `tasks` that will sift them.
 
-    Nearly all buckets hold a single line, so finding the others is the bulk of the work. Entries
-    travel as packed parcels, which costs a fraction of a row each. A block of lines sends only one
-    entry per bucket to that bucket's task. The entries that it already knows to be shared go
-    together to any task, so a bucket with a third of all lines burdens none.
+    A parcel costs a fraction of a row per entry. A block of lines sends only one entry per bucket
+    to that bucket's task. The entries that it already knows to be shared go together to any task,
+    so a bucket with a third of all lines burdens none.
+
+    Where an entry goes thus depends on its block. The lines are sorted first, so that a task that
+    is run again cuts the same blocks, and sends nothing new to a task that has already finished.
     """
-    spark = lines.sparkSession
-    tasks = max(1, math.ceil(count * rule.bands / ROWS_PER_TASK.of(spark)))
 
     def post(batches: Batches) -> Batches:
         for block in blocks((_entries(batch, rule) for batch in batches), len, ENTRIES_PER_BLOCK):
@@ -120,11 +120,22 @@ def shared_buckets(lines: DataFrame, count: int, rule: LineRule) -> DataFrame:
             parcels += [(int(least["line_key"].sum()) % tasks, shared.tobytes())] if len(shared) else []
             yield pa.record_batch(list(map(list, zip(*parcels))), ["task", "parcel"])
 
+    return lines.sortWithinPartitions("line_key").mapInArrow(post, "task bigint, parcel binary")
+
+
+def shared_buckets(lines: DataFrame, count: int, rule: LineRule) -> DataFrame:
+    """(bucket, line_key), perhaps repeated, wherever different ones of the `count` `lines` (line_key, line) meet.
+
+    Nearly all buckets hold a single line, so finding the others is the bulk of the work.
+    """
+    spark = lines.sparkSession
+    tasks = max(1, math.ceil(count * rule.bands / ROWS_PER_TASK.of(spark)))
+
     def sift(parcels: pa.Table) -> pa.Table:
         _, shared = _sift(np.frombuffer(b"".join(parcels["parcel"].to_pylist()), ENTRY))
         return pa.table({name: shared[name] for name in ENTRY.names})
 
-    posted = lines.mapInArrow(post, "task bigint, parcel binary").repartition(tasks, "task")
+    posted = addressed_parcels(lines, tasks, rule).repartition(tasks, "task")
     return posted.groupBy("task").applyInArrow(sift, "bucket bigint, line_key bigint")
 
 
