@@ -26,8 +26,7 @@ from threadtide.plans import (
     texts,
     trends,
 )
-from threadtide.scaling import ranking
-from threadtide.scaling import checkpoints
+from threadtide.scaling import checkpoints, limits, ranking
 from threadtide.scaling.checkpoints import store
 from threadtide.scaling.joins import lookup_join, salted_join
 from threadtide.scaling.lookups import look_up
@@ -224,3 +223,8 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_tasks_grow_with_the_rows_up_to_what_a_shuffle_can_track(spark):
+    counts = [limits.tasks_for(spark, rows) for rows in (0, 10**9, 10**13)]
+    assert counts == [spark.sparkContext.defaultParallelism, 2000, limits.MAX_PARTITIONS]

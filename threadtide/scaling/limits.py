@@ -28,6 +28,8 @@ INLINE_WORDS = Limit("spark.threadtide.inlineWords", 5_000)
 TILE_ROWS = Limit("spark.threadtide.tileRows", 256)
 # A broadcast is held as rows, hash table and blocks at once, and several may be alive together.
 HEAP_BYTES_PER_BROADCAST_BYTE = 32
+# Beyond this, tracking shuffle blocks costs more than letting larger partitions spill.
+MAX_PARTITIONS = 100_000
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -37,5 +39,6 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def tasks_for(spark: SparkSession, rows: int) -> int:
-    """Enough tasks to use every core, and to leave none of them too many of `rows`."""
-    return max(math.ceil(rows / ROWS_PER_TASK.of(spark)), spark.sparkContext.defaultParallelism)
+    """Enough tasks to use every core and, up to `MAX_PARTITIONS`, to leave none of them too many of `rows`."""
+    needed = min(math.ceil(rows / ROWS_PER_TASK.of(spark)), MAX_PARTITIONS)
+    return max(needed, spark.sparkContext.defaultParallelism)

@@ -3,12 +3,11 @@
 from pyspark.sql import SparkSession
 
 from threadtide import storage
+from threadtide.scaling.limits import MAX_PARTITIONS
 
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 # Partial term counts take a few times the space of the compressed text that they are counted from.
 INPUT_BYTES_PER_PARTITION = 64 * 2**20
-# Beyond this, tracking shuffle blocks costs more than letting larger partitions spill.
-MAX_PARTITIONS = 100_000
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
