@@ -85,11 +85,20 @@ def test_a_rerun_task_posts_the_same_parcels_though_its_rows_arrive_in_another_o
 
     def attempt(seed):
         arrived = spark.createDataFrame(rows.take(np.random.default_rng(seed).permutation(len(rows)))).coalesce(1)
-        return minhash.addressed_parcels(arrived, 7, LineRule()).select("task", F.sha1("parcel"))
+        return minhash.addressed_parcels(arrived, 7, LineRule()).select("address", F.sha1("parcel"))
 
     assert_same_rows(attempt(1), attempt(2))
 
 
+def test_a_trillion_lines_need_no_more_tasks_than_a_shuffle_can_track(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "MAX_PARTITIONS", 3)
+    texts = [prose(1, 9), prose(2, 9), prose(1, 9).upper()]
+    lines = spark.createDataFrame(enumerate(texts), "line_key bigint, line string")
+    shared = minhash.shared_buckets(lines, 10**12, LineRule())
+    assert shared.rdd.getNumPartitions() == 3
+    assert_same_rows(shared.groupBy("line_key").count(), [(0, LineRule.bands), (2, LineRule.bands)])
+
+
 def test_result_equals_brute_force(spark, corpus):
     assert_same_rows(jobs.deduplicated_lines(spark, corpus), plain_dedup(corpora.read(corpus, "documents")))
 

@@ -9,8 +9,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadtide.llm.common.batches import Batches, as_list, blocks, runs
-from threadtide.scaling.limits import ROWS_PER_TASK
+from threadtide.llm.common.batches import Batches, as_list, blocks
+from threadtide.scaling.limits import MAX_PARTITIONS, ROWS_PER_TASK
 
 # No line holds a line feed, so it can fill a short line up to one shingle.
 PADDING = "\n"
@@ -100,43 +100,51 @@ def _sift(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return least, np.unique(entries[is_shared.repeat(np.diff(starts, append=len(entries)))])
 
 
-def addressed_parcels(lines: DataFrame, tasks: int, rule: LineRule) -> DataFrame:
-    """(task, parcel): the entries of `lines` (line_key, line), packed for the `tasks` that will sift them.
+def _pack(entries: np.ndarray, addresses: np.ndarray) -> pa.RecordBatch:
+    """A row (address, parcel) for each stretch of `entries` that have the same address."""
+    starts = np.flatnonzero(np.r_[True, addresses[1:] != addresses[:-1]])
+    offsets = np.append(starts, len(entries)).astype(np.int32) * ENTRY.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(entries.tobytes())]
+    parcels = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+    return pa.record_batch({"address": addresses[starts], "parcel": parcels})
+
+
+def addressed_parcels(lines: DataFrame, ranges: int, rule: LineRule) -> DataFrame:
+    """(address, parcel): the entries of `lines` (line_key, line), packed for so many `ranges` of buckets.
 
     A parcel costs a fraction of a row per entry. A block of lines sends only one entry per bucket
-    to that bucket's task. The entries that it already knows to be shared go together to any task,
+    to that bucket's range. The entries that it already knows to be shared go together to any range,
     so a bucket with a third of all lines burdens none.
 
     Where an entry goes thus depends on its block. The lines are sorted first, so that a task that
-    is run again cuts the same blocks, and sends nothing new to a task that has already finished.
+    is run again cuts the same blocks, and sends nothing new to a range that is already sifted.
     """
 
     def post(batches: Batches) -> Batches:
         for block in blocks((_entries(batch, rule) for batch in batches), len, ENTRIES_PER_BLOCK):
             least, shared = _sift(np.concatenate(block))
-            # Buckets are sorted and evenly spread, so each task's range of them is one stretch.
-            addresses = ((least["bucket"] >> 32) + 2**31) * tasks >> 32
-            parcels = [(int(addresses[run.start]), least[run].tobytes()) for run in runs(addresses)]
-            parcels += [(int(least["line_key"].sum()) % tasks, shared.tobytes())] if len(shared) else []
-            yield pa.record_batch(list(map(list, zip(*parcels))), ["task", "parcel"])
+            # Buckets are sorted and evenly spread, so each range of them is one stretch.
+            homes = ((least["bucket"] >> 32) + 2**31) * ranges >> 32
+            anywhere = np.full(len(shared), least["line_key"].sum() % ranges)
+            yield _pack(np.append(least, shared), np.append(homes, anywhere))
 
-    return lines.sortWithinPartitions("line_key").mapInArrow(post, "task bigint, parcel binary")
+    return lines.sortWithinPartitions("line_key").mapInArrow(post, "address bigint, parcel binary")
 
 
 def shared_buckets(lines: DataFrame, count: int, rule: LineRule) -> DataFrame:
     """(bucket, line_key), perhaps repeated, wherever different ones of the `count` `lines` (line_key, line) meet.
 
-    Nearly all buckets hold a single line, so finding the others is the bulk of the work.
+    Nearly all buckets hold a single line, so finding the others is the bulk of the work. They are
+    sifted in ranges that fit in memory, and a task takes its ranges one after another.
     """
-    spark = lines.sparkSession
-    tasks = max(1, math.ceil(count * rule.bands / ROWS_PER_TASK.of(spark)))
+    ranges = max(1, math.ceil(count * rule.bands / ROWS_PER_TASK.of(lines.sparkSession)))
 
     def sift(parcels: pa.Table) -> pa.Table:
-        _, shared = _sift(np.frombuffer(b"".join(parcels["parcel"].to_pylist()), ENTRY))
+        _, shared = _sift(np.frombuffer(b"".join(as_list(parcels["parcel"])), ENTRY))
         return pa.table({name: shared[name] for name in ENTRY.names})
 
-    posted = addressed_parcels(lines, tasks, rule).repartition(tasks, "task")
-    return posted.groupBy("task").applyInArrow(sift, "bucket bigint, line_key bigint")
+    posted = addressed_parcels(lines, ranges, rule).repartition(min(ranges, MAX_PARTITIONS), "address")
+    return posted.groupBy("address").applyInArrow(sift, "bucket bigint, line_key bigint")
 
 
 class ShingleSets:
