@@ -42,8 +42,10 @@ def test_sizes_near_the_largest_integer_do_not_overflow(spark):
     assert_same_rows(placed, [(0, 125, 0), (1, 375, 0), (2, 625, 0), (3, 875, 0)])
 
 
-def test_each_shard_is_written_as_one_file_in_slot_order(spark, tmp_path):
-    docs = corpora.frame(spark, "documents", [(number, "text") for number in reversed(range(30))])
-    sharding.write_shards(sharding.assign_shards(docs, 3), 3, str(tmp_path / "shards"))
-    files = sorted(tmp_path.glob("shards/shard=*/*.parquet"))
-    assert [pq.read_table(file)["doc_id"].to_pylist() for file in files] == [[*range(n, n + 10)] for n in (0, 10, 20)]
+def test_a_large_shard_is_written_by_several_tasks_in_slot_order(spark, tmp_path, large_input_plans):
+    docs = corpora.frame(spark, "documents", [(number, "text") for number in reversed(range(360))])
+    sharding.write_shards(sharding.assign_shards(docs, 3), str(tmp_path / "shards"))
+    for shard in range(3):
+        files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
+        ids = [doc_id for file in files for doc_id in pq.read_table(file)["doc_id"].to_pylist()]
+        assert len(files) >= 3 and ids == list(range(120 * shard, 120 * (shard + 1)))

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtide.llm.common.documents import or_empty, unused_name
-from threadtide.scaling.checkpoints import store
+from threadtide.scaling.checkpoints import Stored, store
 from threadtide.scaling.joins import lookup_join
+from threadtide.scaling.limits import MAX_PARTITIONS
 
 # What a document takes in a shard besides its text: a 64-bit length.
 FRAMING_BYTES = 8
@@ -23,13 +24,17 @@ def document_bytes() -> Column:
     return F.octet_length(or_empty("text")).cast("bigint") + FRAMING_BYTES
 
 
+def _range_count(rows: Stored) -> int:
+    return max(rows.tasks(), min(rows.size // BYTES_PER_RANGE, MAX_PARTITIONS))
+
+
 def _with_prefix_sums(rows: DataFrame) -> tuple[DataFrame, int]:
     """`rows` (order, size, ...) with their `bytes_before` and `rows_before`, and the bytes of all."""
     # The tag lets a crowd of equal rows spread over ranges. Tags and sampled range bounds would
     # differ after the loss of an executor, so each is fixed by a checkpoint.
     tagged = store(rows.withColumn("tag", F.monotonically_increasing_id()), total=F.sum("size"))
-    count = max(tagged.tasks(), tagged.size // BYTES_PER_RANGE)
-    ranges = store(tagged.frame.repartitionByRange(count, "order", "tag").withColumn("range", F.spark_partition_id()))
+    in_ranges = tagged.frame.repartitionByRange(_range_count(tagged), "order", "tag")
+    ranges = store(in_ranges.withColumn("range", F.spark_partition_id()))
 
     totals = ranges.frame.groupBy("range").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
     starts = totals.select(
@@ -78,7 +83,12 @@ def assign_shards(
     )
 
 
-def write_shards(assigned: DataFrame, shards: int, folder: str) -> None:
-    """Write the result of `assign_shards` to the new `folder`, as one Parquet file per `shard=N`, in slot order."""
-    in_order = assigned.repartition(shards, "shard").sortWithinPartitions("shard", "slot")
-    in_order.write.parquet(folder, partitionBy="shard")
+def write_shards(assigned: DataFrame, folder: str) -> None:
+    """Write the result of `assign_shards` to the new `folder`, as Parquet files under `shard=N`.
+
+    A shard may be far larger than a task should write, so tasks take ranges of slots. Read in the
+    order of their part numbers, a shard's files hold its rows in slot order.
+    """
+    rows = store(assigned)
+    ranges = rows.frame.repartitionByRange(_range_count(rows), "shard", "slot")
+    ranges.sortWithinPartitions("shard", "slot").write.parquet(folder, partitionBy="shard")
