@@ -1,6 +1,7 @@
 import base64
 import hashlib
 import io
+import tracemalloc
 
 import pytest
 import zstandard
@@ -9,7 +10,7 @@ from pyspark.errors import PythonException
 from tests.comparing import assert_same_rows
 from tests.llm import corpora
 from threadtide.llm import jobs
-from threadtide.llm.crawl import warc
+from threadtide.llm.crawl import warc, zstd_frames
 from threadtide.llm.crawl.warc_records import compose, parse
 from threadtide.llm.crawl.zstd_frames import ArchiveError, read_frames
 
@@ -77,6 +78,20 @@ def test_compressed_dictionaries_extension_frames_and_unsized_frames_are_read():
     assert [content for _, content in read_frames(io.BytesIO(data))] == records
 
 
+def test_unsized_frames_take_memory_by_their_content_up_to_the_limit(monkeypatch):
+    compressor = zstandard.ZstdCompressor(write_content_size=False)
+    data = compressor.compress(b"z" * 2**20) + compressor.compress(RECORD)
+    tracemalloc.start()
+    contents = [content for _, content in read_frames(io.BytesIO(data))]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert contents == [b"z" * 2**20, RECORD] and peak < 2**24
+
+    monkeypatch.setattr(zstd_frames, "MAX_FRAME_BYTES", 2**19)
+    [(_, error), (_, record)] = read_frames(io.BytesIO(data))
+    assert (str(error), record) == ("the frame is too large", RECORD)
+
+
 # Records that are corrupted on purpose.
 @pytest.mark.parametrize(
     ("record", "complaint"),

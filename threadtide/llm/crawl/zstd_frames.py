@@ -14,6 +14,8 @@ REPEATED_BYTE_BLOCK = 1
 
 # A frame that declares or unpacks to more is reported instead of exhausting the task's memory.
 MAX_FRAME_BYTES = 2**30
+# So many compressed bytes unpack to at most 32 MB.
+STEP_BYTES = 2**10
 
 
 class ArchiveError(ValueError):
@@ -55,11 +57,24 @@ def _skippable_frame(stream: BinaryIO, magic: bytes) -> bytes:
     return magic + length + _take(stream, _number(length))
 
 
+def _unpack_in_steps(decompressor: zstandard.ZstdDecompressor, frame: bytes) -> bytes:
+    """For a frame that does not declare its size. Memory grows with the content, not with its limit."""
+    decoder, content = decompressor.decompressobj(), bytearray()
+    for start in range(0, len(frame), STEP_BYTES):
+        content += decoder.decompress(frame[start : start + STEP_BYTES])
+        if len(content) > MAX_FRAME_BYTES:
+            raise ArchiveError("the frame is too large")
+    if not decoder.eof:
+        raise ArchiveError("the frame is cut off")
+    return bytes(content)
+
+
 def _unpack(decompressor: zstandard.ZstdDecompressor, frame: bytes) -> bytes:
     try:
-        if zstandard.frame_content_size(frame) > MAX_FRAME_BYTES:
+        size = zstandard.frame_content_size(frame)
+        if size > MAX_FRAME_BYTES:
             raise ArchiveError("the frame is too large")
-        return decompressor.decompress(frame, max_output_size=MAX_FRAME_BYTES)
+        return _unpack_in_steps(decompressor, frame) if size < 0 else decompressor.decompress(frame)
     except zstandard.ZstdError as error:
         raise ArchiveError(f"bad frame: {error}") from error
 
