@@ -1,5 +1,6 @@
-"""Topic models: latent Dirichlet allocation by MLlib, read back as tables."""
+"""Topic models: latent Dirichlet allocation, read back as tables."""
 
+from pyspark.ml import Estimator
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -8,17 +9,16 @@ from pyspark.sql import functions as F
 from threadtide.functions.arrays import computed_once
 from threadtide.operators.mining.features import Features
 from threadtide.operators.mining.model_fits import Effort, best_fit
+from threadtide.operators.mining.online_lda import OnlineLda
 from threadtide.scaling.joins import lookup_join
 from threadtide.scaling.ranking import top_per_group
 
 
-def _optimizer_settings(optimizer: str, topics: int) -> dict[str, object]:
-    """Where MLlib's defaults would leave a short run on short texts close to its random start."""
-    if optimizer == "em":
-        # The default prior weighs as much as 50 words, more than most posts have.
-        return {"docConcentration": [1 + 1 / topics]}
-    # By default an iteration reads a twentieth of the corpus, and an offset of 1024 keeps its step tiny.
-    return {"subsamplingRate": 1.0, "learningOffset": 1.0}
+def _estimator(optimizer: str, topics: int, words: int) -> Estimator:
+    if optimizer.lower() == "online":
+        return OnlineLda(topics, words)
+    # MLlib's default prior weighs as much as 50 words, more than most posts have.
+    return LDA(k=topics, optimizer=optimizer, docConcentration=[1 + 1 / topics])
 
 
 class TopicModel:
@@ -30,7 +30,7 @@ class TopicModel:
         self._spark = features.vectors.sparkSession
         self._model = None
         if features.documents:
-            lda = LDA(k=topics, optimizer=optimizer, **_optimizer_settings(optimizer, topics))
+            lda = _estimator(optimizer, topics, features.size)
             self._model = best_fit(lda, features, effort, lambda model: -model.logLikelihood(features.vectors))
 
     def _numbers(self) -> DataFrame:
