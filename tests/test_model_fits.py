@@ -43,3 +43,13 @@ def test_an_iteration_of_the_topic_fit_counts_every_document_once(spark):
     found = sum(_plain_expected_counts(document, start.word_counts, start.prior) for document in documents)
     rate = 2**-0.51
     assert moved.word_counts == pytest.approx((1 - rate) * start.word_counts + rate * (found + 1 / 3), rel=0.01)
+
+
+def test_topic_shares_in_blocks_are_those_of_each_document_alone(spark):
+    features = _features(spark)
+    model = TopicModel(features, 3, Effort(iterations=4, seed=1))
+    shares, fitted = {row.id: row.shares for row in model.mixtures().collect()}, model._model
+    for row in features.vectors.collect():
+        expected = _plain_expected_counts(row.features.toArray(), fitted.word_counts, fitted.prior)
+        counts = fitted.prior + expected.sum(axis=0)
+        assert shares[row.id] == pytest.approx(counts / counts.sum(), abs=0.005)
