@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from threadtide.operators.mining import online_lda
+from threadtide.operators.mining import model_fits, online_lda
 from threadtide.operators.mining.features import Features, of_all_words
 from threadtide.operators.mining.model_fits import Effort
 from threadtide.operators.mining.topics import TopicModel
@@ -53,3 +53,12 @@ def test_topic_shares_in_blocks_are_those_of_each_document_alone(spark):
         expected = _plain_expected_counts(row.features.toArray(), fitted.word_counts, fitted.prior)
         counts = fitted.prior + expected.sum(axis=0)
         assert shares[row.id] == pytest.approx(counts / counts.sum(), abs=0.005)
+
+
+def test_long_vectors_are_measured_and_split_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(model_fits, "BYTES_PER_TASK", 100_000)
+    words = F.sequence(F.lit(1), F.lit(500)).cast("array<string>").alias("words")
+    features = of_all_words(spark.range(200, numPartitions=1).select(words))
+    assert features.stored_bytes >= 200 * 500 * 12
+    sizes = [size for _, size in model_fits.in_tasks(features).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 200 and max(sizes) * 500 * 12 <= 100_000

@@ -1,13 +1,14 @@
-"""Sharing MLlib fits out over the cluster."""
+"""Sharing model fits out over the cluster."""
 
 import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from threadtide.operators.mining.features import Features
 
@@ -36,14 +37,27 @@ def in_parallel(spark: SparkSession, function: Callable, arguments: Iterable) ->
         return [future.result() for future in futures]
 
 
+def in_tasks(features: Features) -> DataFrame:
+    """The vectors in a partition per core, or in as many equal ones as their size calls for."""
+    vectors, needed = features.vectors, math.ceil(features.stored_bytes / BYTES_PER_TASK)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    # Merging partitions needs no shuffle, but can neither split one that is too large nor even them out.
+    if needed > min(cores, vectors.rdd.getNumPartitions()):
+        return vectors.repartition(max(needed, cores))
+    return vectors.coalesce(cores)
+
+
+def best_start(spark: SparkSession, fit: Callable[[int], Any], effort: Effort, cost: Callable[[Any], float]) -> Any:
+    """Call `fit` with the seed of each start, and keep the result with the least `cost`."""
+    models = in_parallel(spark, fit, range(effort.seed, effort.seed + effort.starts))
+    return models[0] if len(models) == 1 else min(models, key=cost)
+
+
 def best_fit(estimator: Estimator, features: Features, effort: Effort, cost: Callable[[Model], float]) -> Model:
     """Fit `estimator` from each start, and keep the model with the least `cost`."""
-    spark = features.vectors.sparkSession
-    tasks = max(math.ceil(features.stored_bytes / BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
-    vectors = features.vectors.coalesce(tasks)
+    vectors = in_tasks(features)
 
-    def fit(start: int) -> Model:
-        return estimator.fit(vectors, {estimator.seed: effort.seed + start, estimator.maxIter: effort.iterations})
+    def fit(seed: int) -> Model:
+        return estimator.fit(vectors, {estimator.seed: seed, estimator.maxIter: effort.iterations})
 
-    models = in_parallel(spark, fit, range(effort.starts))
-    return models[0] if len(models) == 1 else min(models, key=cost)
+    return best_start(vectors.sparkSession, fit, effort, cost)

@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, UserDefinedType
 
 from threadtide import storage
 from threadtide.scaling.limits import ROWS_PER_TASK, broadcast_bytes, tasks_for
@@ -62,6 +62,8 @@ class Stored:
 
 def _bytes(value: Column, data_type: DataType) -> Column | int:
     """About how much memory `value` takes; a plain number if its type alone tells."""
+    if isinstance(data_type, UserDefinedType):
+        return _bytes(F.unwrap_udt(value), data_type.sqlType())
     if isinstance(data_type, StringType | BinaryType):
         return 2 * WORD_BYTES + F.coalesce(F.octet_length(value), F.lit(0)).cast("bigint")
     if isinstance(data_type, StructType):
