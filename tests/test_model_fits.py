@@ -4,9 +4,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.feature import Normalizer
 from pyspark.sql import functions as F
 
-from threadtide.operators.mining import model_fits, online_lda
+from threadtide.operators.mining import blocks, clusters, model_fits, online_lda
 from threadtide.operators.mining.features import Features, of_all_words
 from threadtide.operators.mining.model_fits import Effort
 from threadtide.operators.mining.topics import TopicModel
@@ -62,3 +65,23 @@ def test_long_vectors_are_measured_and_split_over_more_tasks(spark, monkeypatch)
     assert features.stored_bytes >= 200 * 500 * 12
     sizes = [size for _, size in model_fits.in_tasks(features).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 200 and max(sizes) * 500 * 12 <= 100_000
+
+
+def test_clusters_are_those_of_mllib_though_only_changes_are_gathered(spark, monkeypatch):
+    gathered, add_up = [], blocks.add_up
+
+    def recorded(*arguments) -> np.ndarray:
+        sums = add_up(*arguments)
+        gathered.append(np.count_nonzero(sums))
+        return sums
+
+    monkeypatch.setattr(blocks, "add_up", recorded)
+    features = _features(spark)
+    found = clusters.cluster(features, 4, Effort(iterations=100, seed=1))
+    assert gathered[0] > features.size and gathered[-1] == 0
+
+    vectors = Normalizer(inputCol="features", outputCol="unit").transform(features.vectors)
+    settings = {"featuresCol": "unit", "predictionCol": "cluster", "distanceMeasure": "cosine"}
+    expected = KMeans(k=4, seed=1, maxIter=100, **settings).fit(vectors.coalesce(4)).transform(vectors)
+    assert sorted(found.members.collect()) == sorted(expected.select("id", "cluster").collect())
+    assert found.silhouette == pytest.approx(ClusteringEvaluator(**settings).evaluate(expected))

@@ -1,18 +1,21 @@
 """K-means clusters under cosine distance, scored by their silhouette."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
 
+import numpy as np
+from pyspark import RDD
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadtide.operators.mining import blocks, kmeans
 from threadtide.operators.mining.features import Features
-from threadtide.operators.mining.model_fits import Effort, best_fit, in_parallel
+from threadtide.operators.mining.model_fits import Effort, best_start, in_parallel, in_tasks
 
 
 @dataclass(frozen=True)
@@ -27,23 +30,47 @@ class Clustering:
         return self.members.withColumn("silhouette", F.lit(self.silhouette).cast("double"))
 
 
+def _with_unit(vectors: DataFrame) -> DataFrame:
+    return Normalizer(inputCol="features", outputCol="unit").transform(vectors)
+
+
+@contextmanager
+def _cached(features: Features) -> Iterator[tuple[DataFrame, RDD]]:
+    """The unit vectors as rows and as blocks, for all fits together. MLlib would cache a copy for each."""
+    rows = _with_unit(in_tasks(replace(features, vectors=features.vectors.select("features")))).select("unit").persist()
+    try:
+        with blocks.cached(rows, "unit", kmeans.BLOCK_CELLS, np.float64) as points:
+            # Fits that began side by side would each fill the cache.
+            points.count()
+            yield rows, points
+    finally:
+        rows.unpersist()
+
+
+def _clusterings(features: Features, ks: Sequence[int], effort: Effort) -> list[Clustering]:
+    spark, blank = features.vectors.sparkSession, features.blank.withColumn("cluster", F.lit(0))
+    if not features.documents:
+        return [Clustering(k, blank, None) for k in ks]
+
+    def fit(k: int, seed: int) -> kmeans.Fit:
+        seeding = KMeans(k=k, seed=seed, maxIter=0, featuresCol="unit", distanceMeasure="cosine")
+        return kmeans.refine(points, np.column_stack(seeding.fit(rows).clusterCenters()), effort.iterations)
+
+    def clustering(k: int) -> Clustering:
+        best = best_start(spark, lambda seed: fit(k, seed), effort, lambda fitted: fitted.cost)
+        assigned = kmeans.assign(_with_unit(features.vectors), "unit", best.centres).drop("features", "unit")
+        return Clustering(k, assigned.unionByName(blank), kmeans.silhouette(points, best))
+
+    with _cached(features) as (rows, points):
+        return in_parallel(spark, clustering, ks)
+
+
 def cluster(features: Features, k: int, effort: Effort) -> Clustering:
     """The silhouette is computed from per-cluster sums, so its cost is linear in the documents.
 
     A blank vector has no direction. Its document joins cluster 0 and is not scored.
     """
-    blank = features.blank.withColumn("cluster", F.lit(0))
-    if not features.documents:
-        return Clustering(k, blank, None)
-    vectors = Normalizer(inputCol="features", outputCol="unit").transform(features.vectors)
-    settings = {"featuresCol": "unit", "predictionCol": "cluster", "distanceMeasure": "cosine"}
-    unit = replace(features, vectors=vectors)
-    model = best_fit(KMeans(k=k, **settings), unit, effort, lambda fitted: fitted.summary.trainingCost)
-
-    assigned = model.transform(vectors)
-    in_use = sum(size > 0 for size in model.summary.clusterSizes)
-    silhouette = ClusteringEvaluator(**settings).evaluate(assigned) if in_use > 1 else None
-    return Clustering(k, assigned.drop("features", "unit").unionByName(blank), silhouette)
+    return _clusterings(features, [k], effort)[0]
 
 
 def sweep(features: Features, ks: Sequence[int], effort: Effort) -> DataFrame:
@@ -51,7 +78,7 @@ def sweep(features: Features, ks: Sequence[int], effort: Effort) -> DataFrame:
 
     `is_best` marks the clustering with the greatest silhouette, and of several such the least k.
     """
-    fits = in_parallel(features.vectors.sparkSession, lambda k: cluster(features, k, effort), sorted(set(ks)))
+    fits = _clusterings(features, sorted(set(ks)), effort)
     best = max(fits, key=lambda fit: -math.inf if fit.silhouette is None else fit.silhouette)
     per_k = [
         fit.scored_members().select(F.lit(fit.k).alias("k"), "*", F.lit(fit is best).alias("is_best")) for fit in fits
