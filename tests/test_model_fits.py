@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import Normalizer
@@ -85,3 +86,12 @@ def test_clusters_are_those_of_mllib_though_only_changes_are_gathered(spark, mon
     expected = KMeans(k=4, seed=1, maxIter=100, **settings).fit(vectors.coalesce(4)).transform(vectors)
     assert sorted(found.members.collect()) == sorted(expected.select("id", "cluster").collect())
     assert found.silhouette == pytest.approx(ClusteringEvaluator(**settings).evaluate(expected))
+
+
+def test_many_topics_are_gathered_once_and_without_zeros_however_many_tasks_count_them(spark, monkeypatch):
+    gathered, collect, size = [], RDD.collect, 3 * blocks.SLICE_CELLS + 5
+    monkeypatch.setattr(RDD, "collect", lambda rdd: gathered.extend(collect(rdd)) or gathered)
+    tasks = spark.sparkContext.parallelize(range(9), 9)
+    sums = blocks.add_up(tasks, lambda _: np.arange(size) % 100 == 0, size, np.float32)
+    assert np.array_equal(sums, 9 * (np.arange(size) % 100 == 0))
+    assert sum(len(amounts) for _, (_, amounts) in gathered) == np.count_nonzero(sums)
