@@ -1,9 +1,12 @@
 """Terms of large archives are counted in buckets, and worked on without a row per term and week."""
 
+import numpy as np
 import pytest
 
 from tests.comparing import assert_matches_sql, assert_same_rows
+from threadtide.functions.times import WeekAxis
 from threadtide.operators.text import terms
+from threadtide.operators.timeseries import decomposition
 from threadtide.plans import trends, trends_sql
 from threadtide.scaling import limits
 
@@ -37,3 +40,19 @@ def test_buckets_give_the_plain_counts_of_the_terms_that_recur(spark, pairs_from
 
 def test_trending_threads_of_a_large_archive(large, awkward_forum):
     assert_matches_sql(trends.trending_threads_job(large, awkward_forum), trends_sql.TRENDING_THREADS, awkward_forum)
+
+
+@pytest.mark.parametrize("period, centred", [(4, False), (4, True), (5, False), (5, True)])
+def test_a_series_is_decomposed_without_sorting_its_weeks(spark, period, centred):
+    counts = np.random.default_rng(1).integers(50, size=16)
+    one = spark.createDataFrame([("owl", counts.tolist())], "term string, counts array<bigint>")
+    found = decomposition.decompose(one, WeekAxis.since(2013, 16), period, centred=centred)
+    assert not any(operator in _plan(found) for operator in ("Sort", "Window", "Exchange"))
+
+    weights = [1] * period if period % 2 else [0.5, *[1] * (period - 1), 0.5]
+    trend = np.append(np.full(len(weights) - 1, np.nan), np.convolve(counts, weights, "valid") / period)
+    trend = np.roll(trend, -(period // 2)) if centred else trend
+    means = np.array([np.nanmean((counts - trend)[phase::period]) for phase in range(period)])
+    seasonal = np.resize(means - means.mean(), 16)
+    parts = np.array([row[3:] for row in sorted(found.collect())], float).T
+    assert parts == pytest.approx(np.array([trend, seasonal, counts - trend - seasonal]), nan_ok=True)

@@ -31,6 +31,17 @@ def total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
 
 
+def running_sums(counts: Column, length: int) -> Column:
+    """For each of `length` counts, the sum up to and including it. Every sweep doubles how far the sums reach."""
+
+    def widened(sums: Column, reach: Column) -> Column:
+        earlier = F.concat(F.array_repeat(F.lit(0), reach), F.slice(sums, 1, length - reach))
+        return F.zip_with(sums, earlier, lambda own, before: own + before)
+
+    reaches = F.array(*(F.lit(2**sweep) for sweep in range(length.bit_length())))
+    return F.aggregate(reaches, F.transform(counts, lambda count: count + F.lit(0).cast("bigint")), widened)
+
+
 def zero_filled(points: Column, first: int, last: int) -> Column:
     """Spread sorted (week, x) structs within `first`..`last` over all those weeks, in one sweep."""
     zero = F.lit(0).cast("bigint")

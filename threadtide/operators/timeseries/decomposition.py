@@ -1,16 +1,17 @@
 """Classical seasonal decomposition of weekly series, and the bursts left in its residuals.
 
-Every window is partitioned by term, so all steps share one partitioning and need no shuffle.
+Trend and season are computed inside the row of each series, so its weeks are neither sorted nor shuffled.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadtide.functions.arrays import computed_once, given, running_sums, total
 from threadtide.functions.times import WeekAxis
-from threadtide.operators.timeseries.series import in_week_order, so_far, to_weekly, whole_term
+from threadtide.operators.timeseries.series import to_weekly
 
 PERIOD = 52
 MODELS = ("additive", "multiplicative")
@@ -27,19 +28,23 @@ class BurstRule:
     min_residual: float = 50.0
 
 
-def _with_trend(weekly: DataFrame, period: int) -> DataFrame:
-    """The mean of the past period, from differences of a running sum, so exact and linear in time.
+def _trends(counts: Column, weeks: int, period: int) -> Column:
+    """The mean of every whole period, from differences of a running sum, and so exact.
 
     An even period spans one more week and gives both ends half weight.
     """
-    x, running = F.col("x"), F.col("running")
+    sums = running_sums(counts, weeks)
     if period % 2:
-        trend = (running - F.lag(running - x, period - 1).over(in_week_order())) / period
+        sums, weight = F.concat(F.array(F.lit(0)), sums), period
     else:
-        doubled = 2 * running - x
-        trend = (doubled - F.lag(doubled, period).over(in_week_order())) / (2 * period)
-    summed = weekly.withColumn("running", F.sum(x).over(so_far()))
-    return summed.withColumn("trend", trend).drop("running")
+        sums, weight = F.zip_with(sums, counts, lambda running, x: 2 * running - x), 2 * period
+    periods = weeks - period + period % 2
+
+    def means(running: Column) -> Column:
+        ends, starts = F.slice(running, period + 1, periods), F.slice(running, 1, periods)
+        return F.zip_with(ends, starts, lambda end, start: (end - start) / weight)
+
+    return given(sums, means)
 
 
 def decompose(
@@ -64,23 +69,41 @@ def decompose(
     additive = model == "additive"
     remove = (lambda value, part: value - part) if additive else F.try_divide
 
-    rows = _with_trend(to_weekly(series, axis, keep), period)
-    if centred:
-        rows = rows.withColumn("trend", F.lead("trend", period // 2).over(in_week_order()))
-    if not additive:
-        rows = rows.withColumn("trend", F.when(F.min("x").over(whole_term()) > 0, F.col("trend")))
-    detrended = remove(F.col("x"), F.col("trend"))
-    same_phase = Window.partitionBy("term", "phase")
+    counts, trends, phases = F.col("counts"), F.col("_trends"), F.col("_phases")
+    # The positions of the first and the last week that have a trend.
+    first = period // 2 if centred else period - period % 2
+    last = first + axis.weeks - period + period % 2 - 1
+
+    def positions(phase: Column, start: int, end: int) -> Column:
+        return F.sequence(start + F.pmod(phase - axis.first_week - start, F.lit(period)), F.lit(end), F.lit(period))
+
+    def phase_mean(phase: Column) -> Column:
+        known = positions(phase, first, last)
+        detrended = F.transform(known, lambda at: remove(F.get(counts, at), F.get(trends, at - first)))
+        return total(detrended) / F.size(known)
+
     # Phases differ in their number of weeks, but each counts once in the average.
-    level = F.sum(F.col("phase_mean") / F.col("phase_weeks")).over(whole_term()) / period
+    def weekly_shares(mean: Column, phase: Column) -> Column:
+        weeks = F.size(positions(phase, 0, axis.weeks - 1))
+        return F.array_repeat(mean / weeks, weeks)
+
+    level = total(F.flatten(F.transform(phases, weekly_shares))) / period
+    defined = F.lit(True) if additive else F.array_min(counts) > 0
+    steps = {
+        "counts": counts,
+        "_trends": F.when(defined, _trends(counts, axis.weeks, period)),
+        "_phases": F.transform(F.sequence(F.lit(0), F.lit(period - 1)), phase_mean),
+        "_season": given(level, lambda average: F.transform(phases, lambda mean: remove(mean, average))),
+    }
+    # A later filter on the residual would otherwise take each step into the loops of the next.
+    for name, array in steps.items():
+        series = series.withColumn(name, computed_once(array))
     return (
-        rows.withColumn("phase", F.col("week") % period)
-        .withColumns(
-            {"phase_mean": F.avg(detrended).over(same_phase), "phase_weeks": F.count("*").over(same_phase)}
-        )
-        .withColumn("seasonal", remove(F.col("phase_mean"), level))
-        .withColumn("resid", remove(detrended, F.col("seasonal")))
-        .drop("phase", "phase_mean", "phase_weeks")
+        to_weekly(series, axis, [*keep, "_trends", "_season"])
+        .withColumn("trend", F.get(trends, F.col("week") - axis.first_week - first))
+        .withColumn("seasonal", F.get("_season", F.pmod("week", F.lit(period))))
+        .withColumn("resid", remove(remove(F.col("x"), F.col("trend")), F.col("seasonal")))
+        .drop("_trends", "_season")
     )
 
 
