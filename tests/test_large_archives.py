@@ -7,7 +7,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows
 from threadtide.functions.times import WeekAxis
 from threadtide.operators.text import terms
 from threadtide.operators.timeseries import decomposition
-from threadtide.plans import trends, trends_sql
+from threadtide.plans import term_statistics, trends, trends_sql
 from threadtide.scaling import limits
 
 
@@ -56,3 +56,9 @@ def test_a_series_is_decomposed_without_sorting_its_weeks(spark, period, centred
     seasonal = np.resize(means - means.mean(), 16)
     parts = np.array([row[3:] for row in sorted(found.collect())], float).T
     assert parts == pytest.approx(np.array([trend, seasonal, counts - trend - seasonal]), nan_ok=True)
+
+
+def test_spread_of_residuals_in_a_large_archive(spark, large, awkward_forum):
+    found = term_statistics.residual_equal_spread_test(large, awkward_forum)
+    assert "hashpartitioning(week" not in _plan(found)
+    assert_same_rows(found, term_statistics.residual_equal_spread_test(spark, awkward_forum))
