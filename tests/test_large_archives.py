@@ -6,7 +6,7 @@ import pytest
 from tests.comparing import assert_matches_sql, assert_same_rows
 from threadtide.functions.times import WeekAxis
 from threadtide.operators.text import terms
-from threadtide.operators.timeseries import decomposition
+from threadtide.operators.timeseries import decomposition, series
 from threadtide.plans import term_statistics, trends, trends_sql
 from threadtide.scaling import limits
 
@@ -62,3 +62,13 @@ def test_spread_of_residuals_in_a_large_archive(spark, large, awkward_forum):
     found = term_statistics.residual_equal_spread_test(large, awkward_forum)
     assert "hashpartitioning(week" not in _plan(found)
     assert_same_rows(found, term_statistics.residual_equal_spread_test(spark, awkward_forum))
+
+
+def test_moving_figures_need_no_sql_window_and_stay_exact_for_huge_counts(spark):
+    huge = 10**12
+    one = spark.createDataFrame([("owl", [huge, huge, huge + 6])], "term string, counts array<bigint>")
+    found = series.with_moving_stats(one, WeekAxis.since(2013, 3), 2)
+    assert "Window" not in _plan(found)
+    figures = [row[3:] for row in sorted(found.collect())]
+    assert figures == [(None, None, huge), (huge, 0, huge), (huge + 3, 3, huge + 2)]
+    assert {row.moving_std for row in series.with_moving_stats(one, WeekAxis.since(2013, 3), 4).collect()} == {None}

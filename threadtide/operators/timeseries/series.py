@@ -9,11 +9,13 @@ however often the term is used.
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from threadtide.functions.arrays import zero_filled
 from threadtide.functions.times import WeekAxis
+from threadtide.operators.timeseries.series_batches import apply_step
 
 
 def whole_term() -> WindowSpec:
@@ -99,15 +101,24 @@ def _moving(statistic: Column, weeks: int) -> Column:
     return F.when(filled, statistic.over(in_week_order().rowsBetween(1 - weeks, 0)))
 
 
-def with_moving_stats(weekly: DataFrame, weeks: int) -> DataFrame:
-    """Add mean and population deviation of the last `weeks` weeks, and the mean so far."""
-    return weekly.withColumns(
-        {
-            "moving_mean": _moving(F.avg("x"), weeks),
-            "moving_std": _moving(F.stddev_pop("x"), weeks),
-            "expanding_mean": F.avg("x").over(so_far()),
-        }
-    )
+def with_moving_stats(series: DataFrame, axis: WeekAxis, weeks: int) -> DataFrame:
+    """(term, week, x) with mean and population deviation of the last `weeks` weeks, and the mean so far.
+
+    A SQL window would add up its rows afresh, one by one, for every week.
+    """
+    if weeks < 1:
+        raise ValueError(f"a window must have at least one week, not {weeks}")
+
+    def step(counts: np.ndarray) -> Sequence[np.ndarray]:
+        means, deviations = np.full((2, *counts.shape), np.nan)
+        if weeks <= counts.shape[1]:
+            for term, windows in enumerate(np.lib.stride_tricks.sliding_window_view(counts, weeks, axis=1)):
+                means[term, weeks - 1 :], deviations[term, weeks - 1 :] = windows.mean(axis=1), windows.std(axis=1)
+        return means, deviations, counts.cumsum(axis=1) / np.arange(1, counts.shape[1] + 1)
+
+    names = ("moving_mean", "moving_std", "expanding_mean")
+    computed = apply_step(series, step, ", ".join(f"{name} array<double>" for name in names))
+    return to_weekly(computed, axis, **{name: name for name in names})
 
 
 def trend_band(weekly: DataFrame, period: int, width: float) -> DataFrame:

@@ -37,7 +37,8 @@ def moving_term_stats(spark: SparkSession, data_dir: str, *, window: int = PERIO
 
     Columns: term, week, x, moving_mean, moving_std, expanding_mean
     """
-    return series.with_moving_stats(_weekly(Corpus(spark, data_dir, **options)), window)
+    corpus = Corpus(spark, data_dir, **options)
+    return series.with_moving_stats(corpus.frequent_series(), corpus.axis, window)
 
 
 def trend_band(
