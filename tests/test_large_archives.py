@@ -7,7 +7,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows
 from threadtide.functions.times import WeekAxis
 from threadtide.operators.text import terms
 from threadtide.operators.timeseries import decomposition, series
-from threadtide.plans import term_statistics, trends, trends_sql
+from threadtide.plans import term_counts, term_counts_sql, term_statistics, trends, trends_sql
 from threadtide.scaling import limits
 
 
@@ -72,3 +72,9 @@ def test_moving_figures_need_no_sql_window_and_stay_exact_for_huge_counts(spark)
     figures = [row[3:] for row in sorted(found.collect())]
     assert figures == [(None, None, huge), (huge, 0, huge), (huge + 3, 3, huge + 2)]
     assert {row.moving_std for row in series.with_moving_stats(one, WeekAxis.since(2013, 3), 4).collect()} == {None}
+
+
+def test_posts_of_a_large_archive_are_encoded_in_batches(large, awkward_forum):
+    found = term_counts.encode_posts(large, awkward_forum)
+    assert "sort_array" not in _plan(found)
+    assert_matches_sql(found, term_counts_sql.ENCODED_POSTS, awkward_forum)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtide.operators.text import terms
+from threadtide.operators.text import term_batches, terms
 from threadtide.operators.text.tallies import with_tally
 from threadtide.scaling.checkpoints import Stored, store
 from threadtide.scaling.joins import lookup_join
@@ -31,8 +31,11 @@ def fit(counts: DataFrame, min_weeks: int = MIN_WEEKS, max_terms: int = MAX_TERM
 
 def encode(tokenized: DataFrame, vocabulary: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Per text: `keep`, the ascending `term_ids` of its vocabulary terms, and their `counts`."""
-    listed = terms.with_terms(tokenized).select(*keep, "terms")
-    coded = look_up(listed, "terms", vocabulary.select("term", "term_id"), "ids")
+    ids = store(vocabulary.select("term", "term_id"))
+    if ids.fits_broadcast:
+        tallied = tokenized.withColumn("_tally", term_batches.tally(ids.frame))
+        return tallied.select(*keep, F.col("_tally.values").alias("term_ids"), "_tally.counts")
+    coded = look_up(terms.with_terms(tokenized).select(*keep, "terms"), "terms", ids, "ids")
     return with_tally(coded, F.array_compact("ids"), "term_ids", "counts").select(*keep, "term_ids", "counts")
 
 

@@ -71,7 +71,7 @@ def top_variance_terms(spark: SparkSession, data_dir: str, *, limit: int = 20, *
 
 
 def _fit_and_save(corpus: Corpus, output_dir: str | None, min_weeks: int, max_terms: int) -> DataFrame:
-    fitted = vocabulary.fit(corpus.weekly_counts(), min_weeks, max_terms)
+    fitted = vocabulary.fit(corpus.weekly_counts(min_weeks=min_weeks), min_weeks, max_terms)
     flagged = fitted.withColumn("frequent", F.col("total") >= corpus.min_total)
     return Run(corpus.spark, "vocabulary", output_dir).save(flagged, "vocabulary")
 
@@ -126,7 +126,8 @@ def weekly_term_vectors(spark: SparkSession, data_dir: str, **options) -> DataFr
     Columns: week, vector_size, term_ids, counts
     """
     corpus = Corpus(spark, data_dir, **options)
-    frequent = series.with_term_totals(corpus.weekly_counts()).where(F.col("total") >= corpus.min_total)
+    counts = corpus.weekly_counts(min_total=corpus.min_total)
+    frequent = series.with_term_totals(counts).where(F.col("total") >= corpus.min_total)
     counts = store(frequent.select("week", "term", "occurrences")).frame
     # Frequent terms lead the vocabulary, so fitting it to them alone gives them the same ids.
     return vocabulary.weekly_vectors(counts, vocabulary.fit(counts), corpus.posts.select("week").distinct())
