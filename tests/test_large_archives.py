@@ -78,3 +78,9 @@ def test_posts_of_a_large_archive_are_encoded_in_batches(large, awkward_forum):
     found = term_counts.encode_posts(large, awkward_forum)
     assert "sort_array" not in _plan(found)
     assert_matches_sql(found, term_counts_sql.ENCODED_POSTS, awkward_forum)
+
+
+def test_autocorrelation_of_residuals_in_a_large_archive(spark, large, awkward_forum):
+    found = term_statistics.residual_autocorrelation_test(large, awkward_forum)
+    assert "hashpartitioning(week" not in _plan(found)
+    assert_same_rows(found, term_statistics.residual_autocorrelation_test(spark, awkward_forum))
