@@ -5,9 +5,11 @@ import pytest
 
 from tests.comparing import assert_matches_sql, assert_same_rows
 from threadtide.functions.times import WeekAxis
+from threadtide.operators.diagnostics import residuals
 from threadtide.operators.text import terms
 from threadtide.operators.timeseries import decomposition, series
 from threadtide.plans import term_counts, term_counts_sql, term_statistics, trends, trends_sql
+from threadtide.plans.corpus import Corpus
 from threadtide.scaling import limits
 
 
@@ -84,3 +86,32 @@ def test_autocorrelation_of_residuals_in_a_large_archive(spark, large, awkward_f
     found = term_statistics.residual_autocorrelation_test(large, awkward_forum)
     assert "hashpartitioning(week" not in _plan(found)
     assert_same_rows(found, term_statistics.residual_autocorrelation_test(spark, awkward_forum))
+
+
+@pytest.mark.parametrize("options", [{}, {"weeks": 110, "min_total": 2}, {"min_total": 10**9}])
+def test_series_of_a_large_archive_are_filled_without_a_row_per_week(spark, large, awkward_forum, options):
+    found = Corpus(large, awkward_forum, **options).frequent_series()
+    assert not any(operator in _plan(found) for operator in ("Window", "collect_list", "inline"))
+    assert sorted(found.collect()) == sorted(Corpus(spark, awkward_forum, **options).frequent_series().collect())
+
+
+def _residuals_out_of_order(spark, **resids: list):
+    rows = [(term, week, resid) for term, values in resids.items() for week, resid in enumerate(values)]
+    return spark.createDataFrame(rows[::-2] + rows[-2::-2], "term string, week int, resid double")
+
+
+def test_spread_is_tested_without_sql_windows_whatever_the_order_of_weeks(spark):
+    rows = _residuals_out_of_order(spark, owl=[None, -1.0, 1.0, -5.0, 5.0], flat=[2.0] * 4, short=[3.0], gone=[None])
+    found = residuals.fligner_killeen(residuals.in_segments(rows, 2), "resid", 2, 0.05)
+    assert "Window" not in _plan(found)
+    # All scores of a segment are equal, so the segments explain their whole variance.
+    expected = [("flat", 4, None), ("owl", 4, pytest.approx(4 - 1)), ("short", 1, None)]
+    assert [row[:3] for row in sorted(found.collect())] == expected
+
+
+def test_autocorrelation_is_tested_without_sql_windows_whatever_the_order_of_weeks(spark):
+    rows = _residuals_out_of_order(spark, owl=[1.0, -1.0, None, 1.0, -1.0], flat=[2.0] * 4, short=[3.0], gone=[None])
+    found = residuals.ljung_box(rows, "resid", 1, 0.05)
+    assert "Window" not in _plan(found)
+    expected = [("flat", 4, None), ("owl", 4, pytest.approx(4 * 6 * 0.75**2 / 3)), ("short", 1, None)]
+    assert [row[:3] for row in sorted(found.collect())] == expected

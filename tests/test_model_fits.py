@@ -14,6 +14,8 @@ from threadtide.operators.mining import blocks, clusters, model_fits, online_lda
 from threadtide.operators.mining.features import Features, of_all_words
 from threadtide.operators.mining.model_fits import Effort
 from threadtide.operators.mining.topics import TopicModel
+from threadtide.plans import models
+from threadtide.plans.corpus import Corpus
 
 
 def _features(spark, partitions: int = 4) -> Features:
@@ -95,3 +97,68 @@ def test_many_topics_are_gathered_once_and_without_zeros_however_many_tasks_coun
     sums = blocks.add_up(tasks, lambda _: np.arange(size) % 100 == 0, size, np.float32)
     assert np.array_equal(sums, 9 * (np.arange(size) % 100 == 0))
     assert sum(len(amounts) for _, (_, amounts) in gathered) == np.count_nonzero(sums)
+
+
+@pytest.mark.parametrize("job", [models.dominant_comment_topics, models.comment_topics_job])
+def test_comments_are_lemmatized_once_for_their_topics(spark, awkward_forum, monkeypatch, job):
+    seen, lemmatized = spark.sparkContext.accumulator(0), Corpus(spark, awkward_forum).lemmatized_bodies()
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(Corpus, "lemmatized_bodies", lambda _: lemmatized.mapInArrow(counted, lemmatized.schema))
+    assert job(spark, awkward_forum, iterations=1).collect()
+    assert seen.value == lemmatized.count()
+
+
+def _random_block(documents: int, topics: int) -> tuple[blocks.Block, np.ndarray, np.ndarray]:
+    """Made-up documents of eight words, with random word factors and an even prior."""
+    random = np.random.default_rng(4)
+    block = random.integers(500, size=(8, documents)), random.integers(1, 9, size=(8, documents)).astype(np.float32)
+    factors = online_lda._word_factors(random.gamma(5, 1, (500, topics)).astype(np.float32))
+    return block, factors, np.full(topics, 1 / topics)
+
+
+def _record_steps(monkeypatch) -> list[int]:
+    """A list that gains, for every step of refinement, the number of counts that it works on."""
+    steps, exp_digamma = [], online_lda._exp_digamma
+    monkeypatch.setattr(online_lda, "_exp_digamma", lambda counts: steps.append(counts.size) or exp_digamma(counts))
+    return steps
+
+
+def test_slow_documents_of_many_blocks_share_their_steps_and_keep_their_counts(monkeypatch):
+    (places, values), factors, prior = _random_block(4_000, topics=10)
+    apart = list(zip(np.hsplit(places, 20), np.hsplit(values, 20)))
+    monkeypatch.setattr(online_lda, "GROUP_NUMBERS", 200 * 8 * 10)
+    steps = _record_steps(monkeypatch)
+    expected = np.hstack([online_lda.infer(block, factors, prior) for block in apart])
+    steps_apart = len(steps)
+    (merged,) = blocks.merged(apart, 2 * places.size)
+    assert online_lda.infer(merged, factors, prior) == pytest.approx(expected, abs=1e-3)
+    assert len(steps) - steps_apart < steps_apart / 2
+
+
+def test_documents_go_on_without_the_topics_that_they_gave_up_and_keep_their_counts(monkeypatch):
+    block, factors, prior = _random_block(4_000, topics=40)
+    steps, outcomes = _record_steps(monkeypatch), []
+    for fading_prior in (online_lda.FADING_PRIOR, 0):
+        monkeypatch.setattr(online_lda, "FADING_PRIOR", fading_prior)
+        steps.clear()
+        counts, found = online_lda.infer(block, factors, prior), np.zeros(factors.T.shape)
+        logs = online_lda._tally_group((*block, counts), factors, prior, found)
+        outcomes.append((sum(steps), counts, found * factors.T, logs))
+    (work, *narrowed), (full_work, *with_all_topics) = outcomes
+    assert work < full_work / 2
+    for found, expected in zip(narrowed, with_all_topics):
+        np.testing.assert_allclose(found, expected, rtol=1e-5, atol=1e-3)
+
+
+@pytest.mark.parametrize("task_loads, tasks", [(1, 4), (5, 8)])
+def test_every_core_gets_the_same_share_of_a_topic_fit(spark, monkeypatch, task_loads, tasks):
+    vectors = spark.range(800, numPartitions=5)
+    features = Features(vectors, 800, task_loads * model_fits.BYTES_PER_TASK, vectors, vectors, 1)
+    monkeypatch.setattr(online_lda.OnlineLda, "_fit", lambda _, dataset: dataset.rdd.glom().map(len).collect())
+    sizes = TopicModel(features, 3, Effort(iterations=1, seed=1))._model
+    assert sum(sizes) == 800 and sizes == pytest.approx([800 / tasks] * tasks, abs=5)

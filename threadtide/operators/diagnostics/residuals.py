@@ -1,10 +1,15 @@
 """Checking the assumptions of the burst rule: are residuals normal, uncorrelated, and steady in spread?"""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+from statistics import NormalDist
+
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtide.functions.distributions import chi_squared_tail, normal_quantile, normal_tail, polynomial
-from threadtide.operators.timeseries.series import in_week_order, whole_term
+from threadtide.operators.timeseries.series import whole_term
+from threadtide.operators.timeseries.series_batches import figure_of
 
 # Residuals closer than this to zero, or to each other, differ only by float noise.
 NEGLIGIBLE = 1e-9
@@ -26,10 +31,15 @@ def with_transformed(decomposed: DataFrame) -> DataFrame:
 
 def in_segments(decomposed: DataFrame, segments: int) -> DataFrame:
     """The weeks that have a residual, cut into consecutive `segment`s of near-equal length."""
-    place, weeks = F.row_number().over(in_week_order()), F.count("*").over(whole_term())
-    segment = F.ceil(place * segments / weeks).cast("int").alias("segment")
-    present = with_transformed(decomposed.where(F.col("resid").isNotNull()))
-    return present.select("term", "week", "resid", "transformed", segment)
+    segment = F.ceil((F.col("place") + 1) * segments / F.col("weeks")).cast("int").alias("segment")
+    present = (
+        decomposed.where(F.col("resid").isNotNull())
+        .groupBy("term")
+        .agg(F.count("*").alias("weeks"), *(F.collect_list(name).alias(name) for name in ("week", "resid")))
+        .select("term", "weeks", F.posexplode(F.sort_array(F.arrays_zip("week", "resid"))).alias("place", "point"))
+        .select("term", "point.*", segment)
+    )
+    return with_transformed(present).select("term", "week", "resid", "transformed", "segment")
 
 
 def segment_spread(segmented: DataFrame) -> DataFrame:
@@ -87,36 +97,48 @@ def shapiro_wilk(rows: DataFrame, column: str, alpha: float) -> DataFrame:
     )
 
 
+def _per_term(rows: DataFrame, column: str, label: str, statistic: Callable) -> DataFrame:
+    """(term, observations, statistic) from each term's values of `column` and their `label`s, in any order.
+
+    A term has one value per week at most, so its arrays do not grow with the archive.
+    """
+    value = F.col(column).cast("double")
+    labels = F.collect_list(F.when(value.isNotNull(), F.col(label))).alias("labels")
+    gathered = rows.groupBy("term").agg(F.collect_list(value).alias("values"), labels)
+    figure = figure_of(statistic, "values", "labels")
+    return gathered.select("term", F.size("values").alias("observations"), figure.alias("statistic"))
+
+
+def _twice_the_ranks(values: np.ndarray, segment: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Ranks of the distances from each segment's median, doubled so that the mean rank of a tie is whole."""
+    ordered, starts = values[np.lexsort((values, segment))], np.cumsum(sizes) - sizes
+    medians = (ordered[starts + (sizes - 1) // 2] + ordered[starts + sizes // 2]) / 2
+    distances = np.rint(np.abs(values - medians[segment]) / NEGLIGIBLE)
+    _, distance, ties = np.unique(distances, return_inverse=True, return_counts=True)
+    return (2 * np.cumsum(ties) - ties + 1)[distance]
+
+
 def fligner_killeen(segmented: DataFrame, column: str, segments: int, alpha: float) -> DataFrame:
     """Per term, the test that `column` has the same spread in all segments.
 
     Distances from the segment's median are ranked over the whole term, and the segments' mean
     normal scores compared. Null where a segment has no values or all distances are equal.
     """
-    value, n, score = F.col(column), F.col("observations"), F.col("score")
-    median = F.percentile(value, 0.5).over(Window.partitionBy("term", "segment"))
-    by_distance = whole_term().orderBy(F.asc_nulls_last("distance"))
-    middle_rank = (F.rank().over(by_distance) + F.count("*").over(by_distance)) / 2
-    per_segment = (
-        segmented.select("term", "segment", F.rint(F.abs(value - median) / NEGLIGIBLE).alias("distance"))
-        .withColumn("rank", F.when(F.col("distance").isNotNull(), middle_rank))
-        .withColumn("observations", F.count("distance").over(whole_term()).cast("int"))
-        .withColumn("score", normal_quantile(0.5 + F.col("rank") / (2 * (n + 1))))
-        .groupBy("term", "observations", "segment")
-        .agg(F.count(score).alias("size"), F.avg(score).alias("mean"), F.var_pop(score).alias("variance"))
-    )
-    size, between, within = F.col("size"), F.col("between"), F.col("within")
-    grand_mean = F.try_divide(F.sum(size * F.col("mean")).over(whole_term()), n)
-    testable = (F.col("filled") == segments) & (between + within > NEGLIGIBLE)
+    normal_scores = {}
+
+    def statistic(values: np.ndarray, labels: np.ndarray) -> float | None:
+        n, (_, segment, sizes) = len(values), np.unique(labels, return_inverse=True, return_counts=True)
+        if not n or len(sizes) != segments:
+            return None
+        if n not in normal_scores:
+            normal_scores[n] = np.vectorize(NormalDist().inv_cdf)(0.5 + np.arange(2 * n + 1) / (4 * (n + 1)))
+        scores = normal_scores[n][_twice_the_ranks(values, segment, sizes)]
+        offsets = scores - scores.mean()
+        between, overall = (np.bincount(segment, offsets) ** 2 / sizes).sum(), offsets @ offsets
+        return (n - 1) * between / overall if overall > NEGLIGIBLE else None
+
     return (
-        per_segment.withColumn("offset", F.col("mean") - grand_mean)
-        .groupBy("term", "observations")
-        .agg(
-            F.sum(size * F.pow("offset", 2)).alias("between"),
-            F.sum(size * F.col("variance")).alias("within"),
-            F.count("mean").alias("filled"),
-        )
-        .select("term", n, F.when(testable, (n - 1) * between / (between + within)).alias("statistic"))
+        _per_term(segmented, column, "segment", statistic)
         .withColumn("p_value", chi_squared_tail(F.col("statistic"), segments - 1))
         .withColumn("has_equal_spread", F.col("p_value") >= alpha)
     )
@@ -127,19 +149,18 @@ def ljung_box(rows: DataFrame, column: str, lags: int, alpha: float) -> DataFram
 
     Null where it is constant, or has no more values than `lags`.
     """
-    value, centred, n = F.col(column), F.col("centred"), F.count("*")
-    steps = range(1, lags + 1)
-    lagged = (
-        rows.where(value.isNotNull())
-        .withColumn("centred", value - F.avg(value).over(whole_term()))
-        .withColumns({f"before_{step}": F.lag(centred, step).over(in_week_order()) for step in steps})
-    )
-    weighted = sum(F.pow(F.sum(centred * F.col(f"before_{step}")), 2) / (n - step) for step in steps)
-    testable = (n > lags) & (F.max(F.abs(centred)) >= NEGLIGIBLE)
-    statistic = F.when(testable, n * (n + 2) * weighted / F.pow(F.sum(centred * centred), 2))
+
+    def statistic(values: np.ndarray, weeks: np.ndarray) -> float | None:
+        n = len(values)
+        if n <= lags:
+            return None
+        centred = values[np.argsort(weeks, kind="stable")]
+        centred -= centred.mean()
+        weighted = sum((centred[step:] @ centred[:-step]) ** 2 / (n - step) for step in range(1, lags + 1))
+        return None if np.abs(centred).max() < NEGLIGIBLE else n * (n + 2) * weighted / (centred @ centred) ** 2
+
     return (
-        lagged.groupBy("term")
-        .agg(n.cast("int").alias("observations"), statistic.alias("statistic"))
+        _per_term(rows.where(F.col(column).isNotNull()), column, "week", statistic)
         .withColumn("p_value", chi_squared_tail(F.col("statistic"), lags))
         .withColumn("is_uncorrelated", F.col("p_value") >= alpha)
     )

@@ -45,6 +45,22 @@ def cut(indices: pa.ListArray, values: pa.ListArray, cells: int) -> Iterator[tup
             yield rows, (places[at], amounts[at])
 
 
+def merged(blocks: Iterable[Block], cells: int) -> Iterator[Block]:
+    """The same documents, with blocks of one width joined until they have half of `cells` entries or more."""
+    waiting: dict[int, list[Block]] = {}
+
+    def joined(width: int) -> Block:
+        places, values = zip(*waiting.pop(width))
+        return np.hstack(places), np.hstack(values)
+
+    for block in blocks:
+        width = len(block[0])
+        waiting.setdefault(width, []).append(block)
+        if 2 * sum(places.size for places, _ in waiting[width]) >= cells:
+            yield joined(width)
+    yield from map(joined, list(waiting))
+
+
 @contextmanager
 def cached(vectors: DataFrame, column: str, cells: int, dtype: type) -> Iterator[RDD]:
     """All vectors of `column` as blocks with values of `dtype`, kept by the executors meanwhile."""

@@ -47,15 +47,32 @@ def in_tasks(features: Features) -> DataFrame:
     return vectors.coalesce(cores)
 
 
+def in_even_tasks(features: Features) -> DataFrame:
+    """Like `in_tasks`, but any sizeable corpus is dealt out so that each core has the same work.
+
+    Every iteration waits for its slowest core, which soon costs more than one shuffle.
+    """
+    if 2 * features.stored_bytes < BYTES_PER_TASK:
+        return in_tasks(features)
+    cores = features.vectors.sparkSession.sparkContext.defaultParallelism
+    return features.vectors.repartition(cores * math.ceil(features.stored_bytes / (cores * BYTES_PER_TASK)))
+
+
 def best_start(spark: SparkSession, fit: Callable[[int], Any], effort: Effort, cost: Callable[[Any], float]) -> Any:
     """Call `fit` with the seed of each start, and keep the result with the least `cost`."""
     models = in_parallel(spark, fit, range(effort.seed, effort.seed + effort.starts))
     return models[0] if len(models) == 1 else min(models, key=cost)
 
 
-def best_fit(estimator: Estimator, features: Features, effort: Effort, cost: Callable[[Model], float]) -> Model:
+def best_fit(
+    estimator: Estimator,
+    features: Features,
+    effort: Effort,
+    cost: Callable[[Model], float],
+    share_out: Callable[[Features], DataFrame] = in_tasks,
+) -> Model:
     """Fit `estimator` from each start, and keep the model with the least `cost`."""
-    vectors = in_tasks(features)
+    vectors = share_out(features)
 
     def fit(seed: int) -> Model:
         return estimator.fit(vectors, {estimator.seed: seed, estimator.maxIter: effort.iterations})

@@ -6,7 +6,9 @@ infers one document at a time and is too slow for millions of short ones.
 """
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from threadtide.operators.mining import blocks
 from threadtide.operators.mining.blocks import Block
 from threadtide.operators.timeseries.series_batches import to_column
+from threadtide.scaling.chunks import in_chunks
 
 # Iteration t, from 1, moves the topics by (offset + t) ** -decay. A larger offset would leave a short run
 # close to its random start.
@@ -31,13 +34,18 @@ TOLERANCE = 1e-3
 ROUNDING = 1e-5
 # Factors stay above this, so that their products neither vanish nor turn subnormal, which is slow.
 LEAST_FACTOR = 1e-15
-# Entries times topics of a block, which should fit a core's cache.
-BLOCK_NUMBERS = 2**20
+# Under a prior below this, a topic that a document has given up weighs far less than float32 can show.
+FADING_PRIOR = 0.035
+# Documents that use at most one in so many of their group's topics go on with only those.
+NARROWING = 4
+# Entries times topics of a block, and of the group of its documents that is worked on in a core's cache.
+BLOCK_NUMBERS = 2**24
+GROUP_NUMBERS = 2**20
 
 
 def _digamma(x: np.ndarray) -> np.ndarray:
     y = x + 6
-    return np.log(y) - 1 / (2 * y) - 1 / (12 * y**2) + 1 / (120 * y**4) - sum(1 / (x + n) for n in range(6))
+    return np.log(y) - 1 / (2 * y) - 1 / (12 * y**2) + 1 / (120 * (y**2) ** 2) - sum(1 / (x + n) for n in range(6))
 
 
 def _trigamma(x: np.ndarray) -> np.ndarray:
@@ -47,9 +55,16 @@ def _trigamma(x: np.ndarray) -> np.ndarray:
 
 def _exp_digamma(x: np.ndarray) -> np.ndarray:
     """exp(digamma(x)) to five digits, without a logarithm."""
+    exponent, spare = -1 / x, np.empty_like(x)
+    for step in (1, 2):
+        exponent -= np.divide(1, np.add(x, step, out=spare), out=spare)
+    np.maximum(exponent, math.log(LEAST_FACTOR), out=exponent)
     y = x + 2.5
-    exponent = np.maximum(-1 / x - 1 / (x + 1) - 1 / (x + 2), math.log(LEAST_FACTOR))
-    return (y + 1 / (24 * y + 3.5 / y)) * np.exp(exponent)
+    divisor = 24 * y
+    divisor += np.divide(3.5, y, out=spare)
+    y += np.divide(1, divisor, out=divisor)
+    y *= np.exp(exponent, out=exponent)
+    return y
 
 
 def _expected_logs(counts: np.ndarray) -> np.ndarray:
@@ -64,34 +79,162 @@ def _divergence(counts: np.ndarray, prior: np.ndarray) -> float:
     return float((own - before).sum() + ((counts - prior[:, None]) * _expected_logs(counts)).sum())
 
 
+def _word_spans(by_word: np.ndarray) -> Iterator[slice]:
+    """The rows of a matrix of words by topics, few enough at a time for several copies to stay in a core's cache."""
+    most = max(GROUP_NUMBERS // (32 * by_word.shape[1]), 1)
+    return (slice(first, first + most) for first in range(0, len(by_word), most))
+
+
 def _word_factors(word_counts: np.ndarray) -> np.ndarray:
     """Per word and topic, exp of the expected log probability, relative to the word's likeliest topic."""
-    factors = _exp_digamma(word_counts) / _exp_digamma(word_counts.sum(axis=0, dtype=float)).astype(np.float32)
-    return np.maximum(factors / factors.max(axis=1, keepdims=True), LEAST_FACTOR)
+    of_totals = _exp_digamma(word_counts.sum(axis=0, dtype=float)).astype(np.float32)
+    relative = np.empty_like(word_counts)
+    for some in _word_spans(word_counts):
+        factors = _exp_digamma(word_counts[some]) / of_totals
+        relative[some] = np.maximum(factors / factors.max(axis=1, keepdims=True), LEAST_FACTOR)
+    return relative
 
 
-def infer(block: Block, word_factors: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """The topic counts of each document, as a column; each is refined until it has settled."""
-    places, values = block
+class _Group(NamedTuple):
+    """Documents that are refined together. The last axis of each part has a place per document.
+
+    `topics` names the topics that a document's factors and counts stand for. It has no rows if those are all.
+    """
+
+    columns: np.ndarray
+    allowed: np.ndarray
+    values: np.ndarray
+    topics: np.ndarray
+    factors: np.ndarray
+    counts: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> "_Group":
+        at = np.flatnonzero(chosen)
+        return _Group(*(part.take(at, axis=-1) for part in self))
+
+    def narrowed(self, chosen: np.ndarray, used: np.ndarray, fewer: int) -> "_Group":
+        """The `chosen` documents with `fewer` topics each, among them all that are `used`."""
+        at = np.flatnonzero(chosen)
+        rows = np.ascontiguousarray(np.argsort(~used.T[at], axis=1, kind="stable")[:, :fewer].T)
+        cells = rows * len(chosen) + at
+        topics = self.topics.take(cells) if len(self.topics) else rows
+        factors = self.factors.reshape(len(self.factors), -1).take(cells, axis=1)
+        values, counts = self.values.take(at, axis=1), self.counts.take(cells)
+        return _Group(self.columns[at], self.allowed[at], values, topics, factors, counts)
+
+
+def _joined(groups: list[_Group]) -> _Group:
+    return groups[0] if len(groups) == 1 else _Group(*(np.concatenate(parts, axis=-1) for parts in zip(*groups)))
+
+
+def _spans(block: Block, topics: int) -> Iterator[slice]:
+    """The columns of `block`, a group at a time."""
+    width, documents = block[0].shape
+    most = max(GROUP_NUMBERS // (max(width, 8) * topics), 1)
+    return (slice(first, min(first + most, documents)) for first in range(0, documents, most))
+
+
+def _started(block: Block, span: slice, word_factors: np.ndarray) -> _Group:
+    places, values = block[0][:, span], block[1][:, span].astype(np.float32)
     factors = np.ascontiguousarray(word_factors.take(places, axis=0).transpose(0, 2, 1))
-    values, prior = values.astype(np.float32), prior.astype(np.float32)[:, None]
-    allowed = TOLERANCE * len(prior) + ROUNDING * values.sum(axis=0)
-    counts = np.ones(factors.shape[1:], np.float32)
-    settled, columns, moving = np.empty_like(counts), np.arange(len(allowed)), np.ones(len(allowed), bool)
-    while len(columns):
-        shares = _exp_digamma(counts)
-        ratios = values / np.einsum("wtd,td->wd", factors, shares)
-        before, counts = counts, prior + shares * np.einsum("wtd,wd->td", factors, ratios)
-        done = np.flatnonzero(moving & ~(np.abs(counts - before).sum(axis=0) > allowed))
+    allowed = TOLERANCE * word_factors.shape[1] + ROUNDING * values.sum(axis=0)
+    topics, counts = np.empty((0, len(allowed)), np.intp), np.ones(factors.shape[1:], np.float32)
+    return _Group(np.arange(span.start, span.stop), allowed, values, topics, factors, counts)
+
+
+def _worth_narrowing(prior: np.ndarray, numbers: int) -> bool:
+    """Whether documents give up most topics, and have enough `numbers` to pay for picking out the others."""
+    return 4 * numbers >= GROUP_NUMBERS and np.median(prior) < FADING_PRIOR
+
+
+def _refine(group: _Group, prior: np.ndarray, settled: np.ndarray, fresh: bool = False) -> list[_Group]:
+    """Write documents to `settled`, and return the rest once carrying those along has cost as much as a step.
+
+    The rest is also returned, in two groups, once most of it can go on with fewer topics.
+    """
+    counts, moving, wasted = group.counts, np.ones(len(group.columns), bool), 0
+    own_prior, every_topic = prior[group.topics] if len(group.topics) else prior[:, None], slice(None)
+    fewer = len(counts) // NARROWING if _worth_narrowing(prior, group.factors.size) else 0
+    while wasted < np.count_nonzero(moving):
+        shares = np.full_like(counts, _exp_digamma(counts[:1, :1])) if fresh else _exp_digamma(counts)
+        ratios = np.einsum("wtd,td->wd", group.factors, shares)
+        shares *= np.einsum("wtd,wd->td", group.factors, np.divide(group.values, ratios, out=ratios))
+        before, counts, fresh = counts, np.add(shares, own_prior, out=shares), False
+        before -= counts
+        done = (moving & ~(np.abs(before, out=before).sum(axis=0) > group.allowed)).nonzero()[0]
         if len(done):
-            settled[:, columns[done]] = counts[:, done]
+            settled[group.topics[:, done] if len(group.topics) else every_topic, group.columns[done]] = counts[:, done]
             moving[done] = False
-            if 4 * np.count_nonzero(moving) <= 3 * len(moving):
-                left, state = np.flatnonzero(moving), (factors, values, counts, allowed, columns, moving)
-                factors, values, counts, allowed, columns, moving = (part.take(left, axis=-1) for part in state)
+        wasted += len(moving) - np.count_nonzero(moving)
+        if fewer > 1:
+            used = counts > own_prior
+            narrow = moving & (used.sum(axis=0, dtype=np.min_scalar_type(len(used))) <= fewer)
+            if 4 * np.count_nonzero(narrow) > 3 * np.count_nonzero(moving):
+                group = group._replace(counts=counts)
+                return [group.where(moving & ~narrow), group.narrowed(narrow, used, fewer)]
+    return [group._replace(counts=counts).where(moving)]
+
+
+def infer(block: Block, word_factors: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """The topic counts of each document, as a column; each is refined until it has settled.
+
+    A few documents take a hundred times as many steps as most. Those that a group leaves unsettled
+    wait for those of the next groups, so that a step seldom serves only a few.
+    """
+    prior = prior.astype(np.float32)
+    settled, waiting = np.repeat(prior[:, None], block[0].shape[1], axis=1), defaultdict(list)
+
+    def refine(group: _Group, fresh: bool = False) -> None:
+        for rest in _refine(group, prior, settled, fresh):
+            waiting[len(rest.counts)].append(rest)
+
+    def catch_up(numbers: int) -> None:
+        while due := [topics for topics, groups in waiting.items() if sum(g.factors.size for g in groups) > numbers]:
+            refine(_joined(waiting.pop(max(due))))
+
+    for span in _spans(block, len(prior)):
+        refine(_started(block, span, word_factors), fresh=True)
+        catch_up(GROUP_NUMBERS // 2)
+    catch_up(0)
     return settled
 
 
+def _inferred(partition: Iterator[Block], factors: np.ndarray, prior: np.ndarray) -> Iterator[tuple]:
+    """The places, values and topic counts of all documents, a group at a time."""
+    for block in blocks.merged(partition, BLOCK_NUMBERS // len(prior)):
+        parts = (*block, infer(block, factors, prior))
+        for span in _spans(block, len(prior)):
+            yield tuple(np.ascontiguousarray(part[:, span]) for part in parts)
+
+
+def _tally_group(group: tuple, factors: np.ndarray, prior: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Add the group's expected word counts, over their `factors`, to `found`. Returns its summed log shares."""
+    places, values, counts = group
+
+    def ratios_for(shares: np.ndarray) -> np.ndarray:
+        return values / np.einsum("wdt,dt->wd", factors.take(places, axis=0), shares.T.copy()).astype(float)
+
+    if not _worth_narrowing(prior, places.size * len(prior)):
+        shares = _exp_digamma(counts)
+        at, ratios = places.ravel().astype(np.intp), ratios_for(shares)
+        for of_topic, share in zip(found, shares):
+            np.add.at(of_topic, at, (ratios * share).ravel())
+        return _expected_logs(counts).sum(axis=1, dtype=float)
+
+    unused = prior.astype(np.float32)[:, None]
+    topic, document = (counts > unused).nonzero()
+
+    def of_counts(function: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        results = np.repeat(function(unused), counts.shape[1], axis=1)
+        results[topic, document] = function(counts[topic, document])
+        return results
+
+    shares = of_counts(_exp_digamma)
+    at = places.take(document, axis=1) + topic * len(factors)
+    np.add.at(found.ravel(), at.ravel(), (ratios_for(shares).take(document, axis=1) * shares[topic, document]).ravel())
+    return (of_counts(_digamma) - _digamma(counts.sum(axis=0))).sum(axis=1, dtype=float)
+
+
 def _expectations(corpus: RDD, word_counts: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Over all documents: the expected count of each word in each topic, and each topic's mean log share."""
     words, topics = word_counts.shape
@@ -99,18 +242,14 @@ def _expectations(corpus: RDD, word_counts: np.ndarray, prior: np.ndarray) -> tu
 
     def tally(partition: Iterator[Block]) -> np.ndarray:
         factors, found, logs, documents = shared.value, np.zeros((topics, words)), np.zeros(topics), 0
-        for places, values in partition:
-            counts = infer((places, values), factors, prior)
-            shares = _exp_digamma(counts)
-            ratios = values / np.einsum("wdt,dt->wd", factors.take(places, axis=0), shares.T.copy()).astype(float)
-            at = places.ravel().astype(np.intp)
-            for of_topic, share in zip(found, shares):
-                np.add.at(of_topic, at, (ratios * share).ravel())
-            logs += _expected_logs(counts).sum(axis=1, dtype=float)
-            documents += places.shape[1]
-        found *= factors.T
-        # Amounts that would be rounded away beside the words' prior need not travel.
-        found[found < np.spacing(np.float32(1 / topics)) / 2] = 0
+        for group in _inferred(partition, factors, prior):
+            logs += _tally_group(group, factors, prior, found)
+            documents += group[0].shape[1]
+        for some in _word_spans(factors):
+            part = found[:, some]
+            part *= factors[some].T
+            # Amounts that would be rounded away beside the words' prior need not travel.
+            part *= part >= np.spacing(np.float32(1 / topics)) / 2
         return np.concatenate([found.ravel(), logs, [documents]], dtype=np.float32)
 
     sums = blocks.add_up(corpus, tally, (words + 1) * topics + 1, np.float32)
@@ -150,11 +289,12 @@ class OnlineLdaModel(Model):
         shared, prior = self._spark.sparkContext.broadcast(_word_factors(self.word_counts)), self.prior
 
         @F.arrow_udf("array<double>")
-        def topic_shares(indices: pa.Array, values: pa.Array) -> pa.Array:
-            counts = np.empty((len(indices), len(prior)))
-            for rows, block in blocks.cut(indices, values, BLOCK_NUMBERS // len(prior)):
-                counts[rows] = infer(block, shared.value, prior).T
-            return to_column(counts / counts.sum(axis=1, keepdims=True))
+        def topic_shares(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for chunk in in_chunks(pa.record_batch(list(batch), names=["indices", "values"]) for batch in batches):
+                counts = np.empty((len(chunk), len(prior)))
+                for rows, block in blocks.cut(*chunk.columns, BLOCK_NUMBERS // len(prior)):
+                    counts[rows] = infer(block, shared.value, prior).T
+                yield to_column(counts / counts.sum(axis=1, keepdims=True))
 
         return dataset.withColumn("topicDistribution", array_to_vector(topic_shares(*blocks.entries("features"))))
 
@@ -163,14 +303,15 @@ class OnlineLdaModel(Model):
         word_counts, prior = self.word_counts.astype(float), self.prior
         shared = self._spark.sparkContext.broadcast((_word_factors(self.word_counts), _expected_logs(word_counts)))
 
-        def bound(block: Block) -> float:
-            (places, values), (factors, word_logs) = block, shared.value
-            counts = infer(block, factors, prior).astype(float)
-            logs = np.logaddexp.reduce(word_logs[places] + _expected_logs(counts).T, axis=2)
-            return float((values * logs).sum()) - _divergence(counts, prior)
+        def bounds(partition: Iterator[Block]) -> Iterator[float]:
+            factors, word_logs = shared.value
+            for places, values, counts in _inferred(partition, factors, prior):
+                counts = counts.astype(float)
+                logs = np.logaddexp.reduce(word_logs[places] + _expected_logs(counts).T, axis=2)
+                yield float((values * logs).sum()) - _divergence(counts, prior)
 
-        with blocks.cached(dataset, "features", BLOCK_NUMBERS // len(prior), np.float32) as corpus:
-            of_documents = corpus.map(bound).sum()
+        with blocks.cached(dataset, "features", GROUP_NUMBERS // len(prior), np.float32) as corpus:
+            of_documents = corpus.mapPartitions(bounds).sum()
         shared.destroy()
         return of_documents - _divergence(word_counts, np.full(len(word_counts), 1 / len(prior)))
 
@@ -189,11 +330,11 @@ class OnlineLda(Estimator, HasMaxIter, HasSeed):
         random = np.random.default_rng(self.getSeed() % 2**64)
         word_counts = random.gamma(START_SHAPE, 1 / START_SHAPE, (self.words, self.topics)).astype(np.float32)
         prior = np.full(self.topics, 1 / self.topics)
-        with blocks.cached(dataset, "features", BLOCK_NUMBERS // self.topics, np.float32) as corpus:
+        with blocks.cached(dataset, "features", GROUP_NUMBERS // self.topics, np.float32) as corpus:
             for iteration in range(1, self.getMaxIter() + 1):
                 rate = (LEARNING_OFFSET + iteration) ** -LEARNING_DECAY
                 found, mean_logs = _expectations(corpus, word_counts, prior)
-                word_counts *= 1 - rate
-                word_counts += rate * (found + 1 / self.topics)
+                for some in _word_spans(word_counts):
+                    word_counts[some] = (1 - rate) * word_counts[some] + rate * (found[some] + 1 / self.topics)
                 prior = _moved_prior(prior, mean_logs, rate)
         return OnlineLdaModel(dataset.sparkSession, word_counts, prior)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from threadtide.functions.arrays import computed_once
 from threadtide.operators.mining.features import Features
-from threadtide.operators.mining.model_fits import Effort, best_fit
+from threadtide.operators.mining.model_fits import Effort, best_fit, in_even_tasks, in_tasks
 from threadtide.operators.mining.online_lda import OnlineLda
 from threadtide.scaling.joins import lookup_join
 from threadtide.scaling.ranking import top_per_group
@@ -31,7 +31,9 @@ class TopicModel:
         self._model = None
         if features.documents:
             lda = _estimator(optimizer, topics, features.size)
-            self._model = best_fit(lda, features, effort, lambda model: -model.logLikelihood(features.vectors))
+            # EM draws its start partition by partition, so dealing the rows anew would change its topics.
+            share_out = in_even_tasks if isinstance(lda, OnlineLda) else in_tasks
+            self._model = best_fit(lda, features, effort, lambda fit: -fit.logLikelihood(features.vectors), share_out)
 
     def _numbers(self) -> DataFrame:
         return self._spark.range(self.topics, numPartitions=1).select(F.col("id").cast("int").alias("topic"))

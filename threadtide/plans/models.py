@@ -79,7 +79,8 @@ def comment_topics_job(
 
     Columns: topic, lemma, total, weight
     """
-    features = of_leading_words(Corpus(spark, data_dir, **options).lemmatized_bodies().select("words"))
+    comments = store(Corpus(spark, data_dir, **options).lemmatized_bodies().select("words"))
+    features = of_leading_words(comments.frame)
     model = TopicModel(features, topics, Effort(iterations, seed, starts), optimizer)
     return model.word_weights().withColumnRenamed("word", "lemma")
 
@@ -100,7 +101,8 @@ def dominant_comment_topics(
 
     Columns: id, shares, dominant_topic, contribution, keywords
     """
-    features = of_all_words(Corpus(spark, data_dir, **options).lemmatized_bodies(), slots=slots)
+    comments = store(Corpus(spark, data_dir, **options).lemmatized_bodies())
+    features = of_all_words(comments.frame, slots=slots)
     return TopicModel(features, topics, Effort(iterations, seed, starts)).dominant_topics(keywords)
 
 
