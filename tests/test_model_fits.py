@@ -162,3 +162,22 @@ def test_every_core_gets_the_same_share_of_a_topic_fit(spark, monkeypatch, task_
     monkeypatch.setattr(online_lda.OnlineLda, "_fit", lambda _, dataset: dataset.rdd.glom().map(len).collect())
     sizes = TopicModel(features, 3, Effort(iterations=1, seed=1))._model
     assert sum(sizes) == 800 and sizes == pytest.approx([800 / tasks] * tasks, abs=5)
+
+
+def test_a_few_long_documents_are_summed_along_a_long_axis_and_keep_their_counts(monkeypatch):
+    (places, values), factors, prior = _random_block(96, topics=10)
+    block = places.reshape(-1, 3), values.reshape(-1, 3)
+    expected = online_lda.infer(tuple(np.tile(part, 100) for part in block), factors, prior)[:, :6]
+    loops, einsum = [], np.einsum
+    monkeypatch.setattr(np, "einsum", lambda how, *arrays: loops.append(arrays[0].shape[-1]) or einsum(how, *arrays))
+    found = online_lda.infer(tuple(np.tile(part, 2) for part in block), factors, prior)
+    assert found == pytest.approx(expected, abs=1e-3)
+    assert min(loops) >= 20
+
+
+def test_topic_shares_of_comments_take_no_detour_through_vectors(spark):
+    model = TopicModel(_features(spark), 3, Effort(iterations=1, seed=1))
+    found, vectors = model.mixtures(), model._model.transform(model.features.vectors)
+    assert "UDF(UDF(" not in found._jdf.queryExecution().executedPlan().toString()
+    expected = {row.id: row.topicDistribution.toArray().tolist() for row in vectors.collect()}
+    assert {row.id: row.shares for row in found.collect()} == expected

@@ -8,6 +8,7 @@ infers one document at a time and is too slow for millions of short ones.
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark import RDD
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param.shared import HasMaxIter, HasSeed
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtide.operators.mining import blocks
@@ -41,6 +42,8 @@ NARROWING = 4
 # Entries times topics of a block, and of the group of its documents that is worked on in a core's cache.
 BLOCK_NUMBERS = 2**24
 GROUP_NUMBERS = 2**20
+# Over fewer documents than this, starting one of numpy's inner loops costs more than copying its numbers.
+SHORT_LOOP = 24
 
 
 def _digamma(x: np.ndarray) -> np.ndarray:
@@ -147,6 +150,27 @@ def _worth_narrowing(prior: np.ndarray, numbers: int) -> bool:
     return 4 * numbers >= GROUP_NUMBERS and np.median(prior) < FADING_PRIOR
 
 
+def _sum_over_topics(factors: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """From weights per topic and document to the weighted sums of `factors` per word and document.
+
+    numpy is fast only along a long last axis, so a few long documents are summed along their words.
+    """
+    width, _, documents = factors.shape
+    if not 1 < documents < width // 2:
+        return partial(np.einsum, "wtd,td->wd", factors)
+    words_last = factors.transpose(1, 2, 0).copy()
+    return lambda weights: np.einsum("tdw,td->dw", words_last, weights).T.copy()
+
+
+def _sum_over_words(factors: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """From weights per word and document to the weighted sums of `factors` per topic and document."""
+    width, topics, documents = factors.shape
+    if not 1 < documents < SHORT_LOOP:
+        return partial(np.einsum, "wtd,wd->td", factors)
+    flat, owners = factors.reshape(width, -1), np.arange(topics * documents) % documents
+    return lambda weights: np.einsum("wc,wc->c", flat, weights.take(owners, axis=1, mode="clip")).reshape(topics, -1)
+
+
 def _refine(group: _Group, prior: np.ndarray, settled: np.ndarray, fresh: bool = False) -> list[_Group]:
     """Write documents to `settled`, and return the rest once carrying those along has cost as much as a step.
 
@@ -155,10 +179,11 @@ def _refine(group: _Group, prior: np.ndarray, settled: np.ndarray, fresh: bool =
     counts, moving, wasted = group.counts, np.ones(len(group.columns), bool), 0
     own_prior, every_topic = prior[group.topics] if len(group.topics) else prior[:, None], slice(None)
     fewer = len(counts) // NARROWING if _worth_narrowing(prior, group.factors.size) else 0
+    over_topics, over_words = _sum_over_topics(group.factors), _sum_over_words(group.factors)
     while wasted < np.count_nonzero(moving):
         shares = np.full_like(counts, _exp_digamma(counts[:1, :1])) if fresh else _exp_digamma(counts)
-        ratios = np.einsum("wtd,td->wd", group.factors, shares)
-        shares *= np.einsum("wtd,wd->td", group.factors, np.divide(group.values, ratios, out=ratios))
+        ratios = over_topics(shares)
+        shares *= over_words(np.divide(group.values, ratios, out=ratios))
         before, counts, fresh = counts, np.add(shares, own_prior, out=shares), False
         before -= counts
         done = (moving & ~(np.abs(before, out=before).sum(axis=0) > group.allowed)).nonzero()[0]
@@ -266,7 +291,7 @@ def _moved_prior(prior: np.ndarray, mean_logs: np.ndarray, rate: float) -> np.nd
 
 
 class OnlineLdaModel(Model):
-    """`word_counts` has a row per word and a column per topic. The methods are those of MLlib's models."""
+    """`word_counts` has a row per word and a column per topic. It has the methods of MLlib's models."""
 
     def __init__(self, spark: SparkSession, word_counts: np.ndarray, prior: np.ndarray):
         super().__init__()
@@ -285,7 +310,8 @@ class OnlineLdaModel(Model):
         }
         return self._spark.createDataFrame(pa.table(described))
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def shares(self) -> Column:
+        """The topic shares of the vector `features`, as an array."""
         shared, prior = self._spark.sparkContext.broadcast(_word_factors(self.word_counts)), self.prior
 
         @F.arrow_udf("array<double>")
@@ -296,7 +322,10 @@ class OnlineLdaModel(Model):
                     counts[rows] = infer(block, shared.value, prior).T
                 yield to_column(counts / counts.sum(axis=1, keepdims=True))
 
-        return dataset.withColumn("topicDistribution", array_to_vector(topic_shares(*blocks.entries("features"))))
+        return topic_shares(*blocks.entries("features"))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn("topicDistribution", array_to_vector(self.shares()))
 
     def logLikelihood(self, dataset: DataFrame) -> float:
         """The variational lower bound on the log likelihood of `dataset`."""

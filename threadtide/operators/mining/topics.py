@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from threadtide.functions.arrays import computed_once
 from threadtide.operators.mining.features import Features
 from threadtide.operators.mining.model_fits import Effort, best_fit, in_even_tasks, in_tasks
-from threadtide.operators.mining.online_lda import OnlineLda
+from threadtide.operators.mining.online_lda import OnlineLda, OnlineLdaModel
 from threadtide.scaling.joins import lookup_join
 from threadtide.scaling.ranking import top_per_group
 
@@ -60,13 +60,15 @@ class TopicModel:
 
     def mixtures(self) -> DataFrame:
         """Per document: its topic `shares`, its dominant `topic` and that topic's `contribution`."""
-        vectors = self.features.vectors
+        mixed = self.features.vectors
         if self._model is None:
-            mixed = vectors.withColumn("topicDistribution", F.col("features"))
+            shares = vector_to_array(F.col("features"))
+        elif isinstance(self._model, OnlineLdaModel):
+            shares = self._model.shares()
         else:
-            mixed = self._model.transform(vectors)
+            mixed, shares = self._model.transform(mixed), vector_to_array(F.col("topicDistribution"))
         return (
-            mixed.withColumn("shares", computed_once(vector_to_array(F.col("topicDistribution"))))
+            mixed.withColumn("shares", computed_once(shares))
             .drop("features", "topicDistribution")
             .withColumn("contribution", F.array_max("shares"))
             .withColumn("topic", (F.array_position("shares", F.col("contribution")) - 1).cast("int"))
