@@ -181,3 +181,15 @@ def test_topic_shares_of_comments_take_no_detour_through_vectors(spark):
     assert "UDF(UDF(" not in found._jdf.queryExecution().executedPlan().toString()
     expected = {row.id: row.topicDistribution.toArray().tolist() for row in vectors.collect()}
     assert {row.id: row.shares for row in found.collect()} == expected
+
+
+@pytest.mark.parametrize("topics", [10, 40])
+def test_a_block_is_tallied_in_one_go_to_the_word_counts_of_its_parts(topics):
+    block, factors, prior = _random_block(15_000, topics)
+    (whole,) = online_lda._inferred(iter([block]), factors, prior)
+    found, expected = np.zeros((2, *factors.T.shape))
+    logs = online_lda._tally_group(whole, factors, prior, found)
+    parts = zip(*(np.hsplit(array, 100) for array in whole))
+    assert logs == pytest.approx(sum(online_lda._tally_group(part, factors, prior, expected) for part in parts))
+    np.testing.assert_allclose(found * factors.T, expected * factors.T, rtol=1e-6, atol=1e-6)
+    assert (found * factors.T).sum(axis=0) == pytest.approx(np.bincount(block[0].ravel(), block[1].ravel()))

@@ -6,6 +6,7 @@ infers one document at a time and is too slow for millions of short ones.
 """
 
 import math
+import statistics
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -39,6 +40,7 @@ LEAST_FACTOR = 1e-15
 FADING_PRIOR = 0.035
 # Documents that use at most one in so many of their group's topics go on with only those.
 NARROWING = 4
+UNUSED_MARK = np.uint32(2**31)
 # Entries times topics of a block, and of the group of its documents that is worked on in a core's cache.
 BLOCK_NUMBERS = 2**24
 GROUP_NUMBERS = 2**20
@@ -61,7 +63,8 @@ def _exp_digamma(x: np.ndarray) -> np.ndarray:
     exponent, spare = -1 / x, np.empty_like(x)
     for step in (1, 2):
         exponent -= np.divide(1, np.add(x, step, out=spare), out=spare)
-    np.maximum(exponent, math.log(LEAST_FACTOR), out=exponent)
+    spare.fill(math.log(LEAST_FACTOR))
+    np.maximum(exponent, spare, out=exponent)
     y = x + 2.5
     divisor = 24 * y
     divisor += np.divide(3.5, y, out=spare)
@@ -83,8 +86,8 @@ def _divergence(counts: np.ndarray, prior: np.ndarray) -> float:
 
 
 def _word_spans(by_word: np.ndarray) -> Iterator[slice]:
-    """The rows of a matrix of words by topics, few enough at a time for several copies to stay in a core's cache."""
-    most = max(GROUP_NUMBERS // (32 * by_word.shape[1]), 1)
+    """The rows of an array with one per word, few enough at a time for several copies to stay in a core's cache."""
+    most = max(GROUP_NUMBERS // (32 * math.prod(by_word.shape[1:])), 1)
     return (slice(first, first + most) for first in range(0, len(by_word), most))
 
 
@@ -113,15 +116,16 @@ class _Group(NamedTuple):
 
     def where(self, chosen: np.ndarray) -> "_Group":
         at = np.flatnonzero(chosen)
-        return _Group(*(part.take(at, axis=-1) for part in self))
+        return _Group(*(part.take(at, axis=-1, mode="clip") for part in self))
 
     def narrowed(self, chosen: np.ndarray, used: np.ndarray, fewer: int) -> "_Group":
         """The `chosen` documents with `fewer` topics each, among them all that are `used`."""
         at = np.flatnonzero(chosen)
-        rows = np.ascontiguousarray(np.argsort(~used.T[at], axis=1, kind="stable")[:, :fewer].T)
+        unused_last = np.arange(len(used), dtype=np.uint32)[:, None] | ~used.take(at, axis=1) * UNUSED_MARK
+        rows = (np.sort(unused_last.T.copy())[:, :fewer].T & ~UNUSED_MARK).astype(np.intp, order="C")
         cells = rows * len(chosen) + at
         topics = self.topics.take(cells) if len(self.topics) else rows
-        factors = self.factors.reshape(len(self.factors), -1).take(cells, axis=1)
+        factors = self.factors.reshape(len(self.factors), -1).take(cells, axis=1, mode="clip")
         values, counts = self.values.take(at, axis=1), self.counts.take(cells)
         return _Group(self.columns[at], self.allowed[at], values, topics, factors, counts)
 
@@ -139,7 +143,10 @@ def _spans(block: Block, topics: int) -> Iterator[slice]:
 
 def _started(block: Block, span: slice, word_factors: np.ndarray) -> _Group:
     places, values = block[0][:, span], block[1][:, span].astype(np.float32)
-    factors = np.ascontiguousarray(word_factors.take(places, axis=0).transpose(0, 2, 1))
+    factors = np.empty((len(places), word_factors.shape[1], places.shape[1]), np.float32)
+    # Turning the factors over for a few words at a time keeps them in the core's cache meanwhile.
+    for some in _word_spans(factors):
+        factors[some] = word_factors.take(places[some], axis=0).transpose(0, 2, 1)
     allowed = TOLERANCE * word_factors.shape[1] + ROUNDING * values.sum(axis=0)
     topics, counts = np.empty((0, len(allowed)), np.intp), np.ones(factors.shape[1:], np.float32)
     return _Group(np.arange(span.start, span.stop), allowed, values, topics, factors, counts)
@@ -147,7 +154,7 @@ def _started(block: Block, span: slice, word_factors: np.ndarray) -> _Group:
 
 def _worth_narrowing(prior: np.ndarray, numbers: int) -> bool:
     """Whether documents give up most topics, and have enough `numbers` to pay for picking out the others."""
-    return 4 * numbers >= GROUP_NUMBERS and np.median(prior) < FADING_PRIOR
+    return 4 * numbers >= GROUP_NUMBERS and statistics.median(prior.tolist()) < FADING_PRIOR
 
 
 def _sum_over_topics(factors: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
@@ -177,7 +184,8 @@ def _refine(group: _Group, prior: np.ndarray, settled: np.ndarray, fresh: bool =
     The rest is also returned, in two groups, once most of it can go on with fewer topics.
     """
     counts, moving, wasted = group.counts, np.ones(len(group.columns), bool), 0
-    own_prior, every_topic = prior[group.topics] if len(group.topics) else prior[:, None], slice(None)
+    every_topic = np.arange(len(prior))[:, None]
+    own_prior = prior.take(group.topics if len(group.topics) else every_topic)
     fewer = len(counts) // NARROWING if _worth_narrowing(prior, group.factors.size) else 0
     over_topics, over_words = _sum_over_topics(group.factors), _sum_over_words(group.factors)
     while wasted < np.count_nonzero(moving):
@@ -188,7 +196,8 @@ def _refine(group: _Group, prior: np.ndarray, settled: np.ndarray, fresh: bool =
         before -= counts
         done = (moving & ~(np.abs(before, out=before).sum(axis=0) > group.allowed)).nonzero()[0]
         if len(done):
-            settled[group.topics[:, done] if len(group.topics) else every_topic, group.columns[done]] = counts[:, done]
+            topics = group.topics.take(done, axis=1) if len(group.topics) else every_topic
+            settled.put(topics * settled.shape[1] + group.columns[done], counts.take(done, axis=1))
             moving[done] = False
         wasted += len(moving) - np.count_nonzero(moving)
         if fewer > 1:
@@ -225,39 +234,50 @@ def infer(block: Block, word_factors: np.ndarray, prior: np.ndarray) -> np.ndarr
 
 
 def _inferred(partition: Iterator[Block], factors: np.ndarray, prior: np.ndarray) -> Iterator[tuple]:
-    """The places, values and topic counts of all documents, a group at a time."""
+    """The places, values and topic counts of all documents, a block at a time."""
     for block in blocks.merged(partition, BLOCK_NUMBERS // len(prior)):
-        parts = (*block, infer(block, factors, prior))
-        for span in _spans(block, len(prior)):
-            yield tuple(np.ascontiguousarray(part[:, span]) for part in parts)
+        yield *block, infer(block, factors, prior)
 
 
-def _tally_group(group: tuple, factors: np.ndarray, prior: np.ndarray, found: np.ndarray) -> np.ndarray:
-    """Add the group's expected word counts, over their `factors`, to `found`. Returns its summed log shares."""
-    places, values, counts = group
+def _shares_and_logs(counts: np.ndarray, prior: np.ndarray, few_used: bool) -> tuple[np.ndarray, np.ndarray]:
+    """exp(digamma) of the documents' topic `counts`, and each topic's summed expected log shares."""
+    if not few_used:
+        return _exp_digamma(counts), _expected_logs(counts).sum(axis=1, dtype=float)
+    cells = np.flatnonzero(counts > prior)
+    used = counts.take(cells)
 
-    def ratios_for(shares: np.ndarray) -> np.ndarray:
-        return values / np.einsum("wdt,dt->wd", factors.take(places, axis=0), shares.T.copy()).astype(float)
+    def of_counts(function: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        results = np.repeat(function(prior), counts.shape[1])
+        results[cells] = function(used)
+        return results.reshape(counts.shape)
 
-    if not _worth_narrowing(prior, places.size * len(prior)):
-        shares = _exp_digamma(counts)
-        at, ratios = places.ravel().astype(np.intp), ratios_for(shares)
-        for of_topic, share in zip(found, shares):
-            np.add.at(of_topic, at, (ratios * share).ravel())
-        return _expected_logs(counts).sum(axis=1, dtype=float)
+    return of_counts(_exp_digamma), (of_counts(_digamma) - _digamma(counts.sum(axis=0))).sum(axis=1, dtype=float)
 
-    unused = prior.astype(np.float32)[:, None]
-    topic, document = (counts > unused).nonzero()
 
-    def of_counts(function: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        results = np.repeat(function(unused), counts.shape[1], axis=1)
-        results[topic, document] = function(counts[topic, document])
-        return results
+def _tally_group(group: tuple, factors: np.ndarray, prior: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Add the documents' expected word counts, over their `factors`, to `found`. Returns their summed log shares.
 
-    shares = of_counts(_exp_digamma)
-    at = places.take(document, axis=1) + topic * len(factors)
-    np.add.at(found.ravel(), at.ravel(), (ratios_for(shares).take(document, axis=1) * shares[topic, document]).ravel())
-    return (of_counts(_digamma) - _digamma(counts.sum(axis=0))).sum(axis=1, dtype=float)
+    A topic takes the counts of all documents in one go, as only one row of `found` fits a core's cache.
+    """
+    places, values, counts = group
+    few_used, unused = _worth_narrowing(prior, places.size * len(prior)), prior.astype(np.float32)[:, None]
+    shares, ratios, logs = np.empty_like(counts), np.empty(places.shape), np.zeros(len(prior))
+    for span in _spans((places, values), len(prior)):
+        own_shares, own_logs = _shares_and_logs(np.ascontiguousarray(counts[:, span]), unused, few_used)
+        weights = np.einsum("wdt,dt->wd", factors.take(places[:, span], axis=0), own_shares.T.copy())
+        shares[:, span], ratios[:, span] = own_shares, values[:, span] / weights.astype(float)
+        logs += own_logs
+
+    if few_used:
+        places, ratios = places.T.astype(np.intp, order="C"), ratios.T.copy()
+        for of_topic, share, users in zip(found, shares, map(np.flatnonzero, counts > unused)):
+            amounts = ratios.take(users, axis=0) * share[users, None]
+            np.add.at(of_topic, places.take(users, axis=0).ravel(), amounts.ravel())
+    else:
+        at, amounts = places.ravel().astype(np.intp), np.empty_like(ratios)
+        for of_topic, share in zip(found, shares):
+            np.add.at(of_topic, at, np.multiply(ratios, share.astype(float), out=amounts).ravel())
+    return logs
 
 
 def _expectations(corpus: RDD, word_counts: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -334,10 +354,11 @@ class OnlineLdaModel(Model):
 
         def bounds(partition: Iterator[Block]) -> Iterator[float]:
             factors, word_logs = shared.value
-            for places, values, counts in _inferred(partition, factors, prior):
-                counts = counts.astype(float)
-                logs = np.logaddexp.reduce(word_logs[places] + _expected_logs(counts).T, axis=2)
-                yield float((values * logs).sum()) - _divergence(counts, prior)
+            for places, values, of_block in _inferred(partition, factors, prior):
+                for span in _spans((places, values), len(prior)):
+                    counts = of_block[:, span].astype(float)
+                    logs = np.logaddexp.reduce(word_logs[places[:, span]] + _expected_logs(counts).T, axis=2)
+                    yield float((values[:, span] * logs).sum()) - _divergence(counts, prior)
 
         with blocks.cached(dataset, "features", GROUP_NUMBERS // len(prior), np.float32) as corpus:
             of_documents = corpus.mapPartitions(bounds).sum()
