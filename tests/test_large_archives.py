@@ -115,3 +115,26 @@ def test_autocorrelation_is_tested_without_sql_windows_whatever_the_order_of_wee
     assert "Window" not in _plan(found)
     expected = [("flat", 4, None), ("owl", 4, pytest.approx(4 * 6 * 0.75**2 / 3)), ("short", 1, None)]
     assert [row[:3] for row in sorted(found.collect())] == expected
+
+
+@pytest.mark.parametrize("model", decomposition.MODELS)
+@pytest.mark.parametrize("period, centred", [(2, False), (4, True), (5, False), (5, True), (52, False)])
+def test_batches_decompose_series_to_the_same_numbers(spark, model, period, centred):
+    counts = np.random.default_rng(2).integers(200, size=(300, 113)).tolist() + [[0] * 113, [7] * 113]
+    many = spark.createDataFrame(enumerate(counts), "term string, counts array<bigint>").coalesce(1)
+    arguments = many, WeekAxis.since(2013, 113), period, model
+    found = decomposition.decompose(*arguments, centred=centred, tasks=2).toArrow()
+    expected = decomposition.decompose(*arguments, centred=centred).toArrow()
+    order = [("term", "ascending"), ("week", "ascending")]
+    assert found.sort_by(order).to_pydict() == expected.sort_by(order).to_pydict()
+
+
+def _assert_decomposed_in_batches_without_shuffling_weeks(job, large, forum):
+    plan, of_series = _plan(job(large, forum)), _plan(Corpus(large, forum).frequent_series())
+    assert plan.count("lambdafunction") == of_series.count("lambdafunction")
+    assert "Exchange" not in plan[: plan.rindex("Generate posexplode")]
+
+
+def test_spread_is_tested_on_residuals_from_batches(large, awkward_forum):
+    job = term_statistics.residual_equal_spread_test
+    _assert_decomposed_in_batches_without_shuffling_weeks(job, large, awkward_forum)

@@ -64,6 +64,11 @@ def hot_runs(spark: SparkSession, data_dir: str, *, sigmas: float = 1.96, min_we
     return series.hot_runs(_weekly(Corpus(spark, data_dir, **options)), sigmas, min_weeks)
 
 
+def _decomposed(corpus: Corpus, period: int, model: str, centred: bool) -> DataFrame:
+    frequent = corpus.frequent_series()
+    return decomposition.decompose(frequent, corpus.axis, period, model, centred=centred, tasks=corpus.series_tasks)
+
+
 def decompose_additive(
     spark: SparkSession, data_dir: str, *, period: int = PERIOD, centred: bool = False, **options
 ) -> DataFrame:
@@ -75,7 +80,7 @@ def decompose_additive(
     Columns: term, week, x, trend, seasonal, resid
     """
     corpus = Corpus(spark, data_dir, **options)
-    return decomposition.decompose(corpus.frequent_series(), corpus.axis, period, centred=centred)
+    return _decomposed(corpus, period, "additive", centred)
 
 
 def watched_term_decomposition(
@@ -102,7 +107,7 @@ def decompose_multiplicative(
     Columns: term, week, x, trend, seasonal, resid
     """
     corpus = Corpus(spark, data_dir, **options)
-    return decomposition.decompose(corpus.frequent_series(), corpus.axis, period, "multiplicative", centred=centred)
+    return _decomposed(corpus, period, "multiplicative", centred)
 
 
 def stl_decomposition(
@@ -129,7 +134,8 @@ def variance_ratios(spark: SparkSession, data_dir: str, *, period: int = PERIOD,
     Columns: term, total_variance, ratio_season, ratio_trend, ratio_resid
     """
     corpus = Corpus(spark, data_dir, **options)
-    return decomposition.score(corpus.frequent_series(), corpus.axis, BurstRule(period)).drop("peak_weeks")
+    scores = decomposition.score(corpus.frequent_series(), corpus.axis, BurstRule(period), tasks=corpus.series_tasks)
+    return scores.drop("peak_weeks")
 
 
 def component_rankings(
