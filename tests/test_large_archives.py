@@ -138,3 +138,8 @@ def _assert_decomposed_in_batches_without_shuffling_weeks(job, large, forum):
 def test_spread_is_tested_on_residuals_from_batches(large, awkward_forum):
     job = term_statistics.residual_equal_spread_test
     _assert_decomposed_in_batches_without_shuffling_weeks(job, large, awkward_forum)
+
+
+def test_autocorrelation_is_tested_on_residuals_from_batches(large, awkward_forum):
+    job = term_statistics.residual_autocorrelation_test
+    _assert_decomposed_in_batches_without_shuffling_weeks(job, large, awkward_forum)
