@@ -1,12 +1,15 @@
 """Terms of large archives are counted in buckets, and worked on without a row per term and week."""
 
+import sys
+
 import numpy as np
 import pytest
 
 from tests.comparing import assert_matches_sql, assert_same_rows
 from threadtide.functions.times import WeekAxis
 from threadtide.operators.diagnostics import residuals
-from threadtide.operators.text import terms
+from threadtide.operators.text import terms, tokens
+from threadtide.operators.text.word_lists import WordList
 from threadtide.operators.timeseries import decomposition, series
 from threadtide.plans import term_counts, term_counts_sql, term_statistics, trends, trends_sql
 from threadtide.plans.corpus import Corpus
@@ -143,3 +146,61 @@ def test_spread_is_tested_on_residuals_from_batches(large, awkward_forum):
 def test_autocorrelation_is_tested_on_residuals_from_batches(large, awkward_forum):
     job = term_statistics.residual_autocorrelation_test
     _assert_decomposed_in_batches_without_shuffling_weeks(job, large, awkward_forum)
+
+
+def test_autocorrelation_is_tested_on_words_from_batches_and_packed_counts(large, awkward_forum):
+    plan = _plan(term_statistics.residual_autocorrelation_test(large, awkward_forum))
+    assert "regexp" not in plan
+    assert "letters#" in plan and "terms#" not in plan
+
+
+def _assert_batches_give_the_same_words(spark, written: list, rule=tokens.ALL_WORDS):
+    texts = spark.createDataFrame(enumerate(written), "id int, text binary").selectExpr("id", "string(text) AS text")
+    stop_words = WordList(spark.createDataFrame(["The", "öl", "don't", "owl ", "", None], "string"))
+    found, expected = (tokens.tokenize(texts, stop_words, rule, tasks=tasks) for tasks in (2, 1))
+    assert found.columns == expected.columns
+    assert sorted(found.collect()) == sorted(expected.collect())
+
+
+def test_batches_treat_every_character_as_sql_does(spark):
+    characters = [chr(code).encode(errors="surrogatepass") for code in range(sys.maxunicode + 1)]
+    written = [b"x".join(characters[start : start + 4096]) for start in range(0, len(characters), 4096)]
+    _assert_batches_give_the_same_words(spark, written)
+
+
+# Made up for the tests. The last two are not valid UTF-8, and would spell a wide space without their punctuation.
+ODD_TEXTS = [
+    None,
+    *(text.encode() for text in ("", "?!", " \t", "THE Öl", "Don't, owl: a 2nd owl", "ΟΔΟΣ. İ\u3000-\xa0a\x1fb\u2028")),
+    b"a\xc2.\xa0b",
+    b"a\xe2\x80!\x83 \xe2",
+]
+
+
+@pytest.mark.parametrize(
+    "rule", [tokens.ALL_WORDS, tokens.LONG_WORDS_OR_NONE, tokens.ALPHABETIC_WORDS, tokens.STRICTLY_ALPHABETIC_WORDS]
+)
+def test_batches_follow_the_token_rule(spark, rule):
+    _assert_batches_give_the_same_words(spark, ODD_TEXTS, rule)
+
+
+def test_many_texts_lose_stop_words_that_are_too_many_to_inline(spark, large_input_plans):
+    _assert_batches_give_the_same_words(spark, ODD_TEXTS)
+
+
+@pytest.mark.parametrize("large_types, tasks", [(False, 40), (True, 2)])
+def test_packed_counts_fill_the_same_series(large, large_types, tasks):
+    large.conf.set("spark.sql.execution.arrow.useLargeVarTypes", large_types)
+    rows = [(week, "Öl, 🦆 the öl") for week in (None, 0, 1, 3, 3, 4)]
+    rows += [(2, "owl " * 70_000), (1, f"{'é' * 300} " * 3), (9, "late " * 3), (2, "rare"), (2, None)]
+    texts = large.createDataFrame(rows, "week int, text string")
+    stop_words, axis = WordList(large.createDataFrame(["the"], "string")), WeekAxis.since(2013, 3)
+    found = terms.weekly_series(tokens.tokenize(texts, stop_words, tasks=tasks), axis, min_total=3, tasks=tasks)
+    assert dict(found.collect()) == {
+        "öl": [2, 0, 4],
+        **dict.fromkeys(["🦆", "öl 🦆", "🦆 öl"], [1, 0, 2]),
+        "owl": [0, 70_000, 0],
+        "owl owl": [0, 69_999, 0],
+        "é" * 300: [3, 0, 0],
+        "late": [0, 0, 0],
+    }

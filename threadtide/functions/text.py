@@ -14,19 +14,20 @@ SIGNED_DIGITS = r"\A-?[0-9]+\z"
 REMOVAL_MARKERS = ("[deleted]", "[removed]")
 
 
-def _lowered(text: Column) -> Column:
+def lowered(text: Column) -> Column:
+    """The text in lower case; empty for null."""
     return F.lower(F.coalesce(text, F.lit("")))
 
 
 def clean_words(text: Column) -> Column:
     """Lower-case, delete ASCII punctuation, split on Unicode white space. Null has no words."""
-    bare = F.regexp_replace(_lowered(text), ASCII_PUNCTUATION, "")
+    bare = F.regexp_replace(lowered(text), ASCII_PUNCTUATION, "")
     return F.regexp_extract_all(bare, F.lit(BETWEEN_UNICODE_SPACES), 0)
 
 
 def plain_words(text: Column) -> Column:
     """Lower-case and split on ASCII white space; punctuation stays. Null has no words."""
-    return F.regexp_extract_all(_lowered(text), F.lit(BETWEEN_ASCII_SPACES), 0)
+    return F.regexp_extract_all(lowered(text), F.lit(BETWEEN_ASCII_SPACES), 0)
 
 
 def ngram_at(words: Column, position: Column, length: int = 2) -> Column:

@@ -1,7 +1,8 @@
 """Exact weekly counts of the terms that recur, without a row for each of the far more that do not.
 
 Most pairs of words are rare, so adding up within a task hardly shrinks them, and as single rows they are
-dear to shuffle and sort. Tasks therefore send their counts as arrays, one row per bucket of terms.
+dear to shuffle and sort. Tasks therefore send their counts as one row per bucket of terms, packed into
+binary values, which Spark copies whole where it would convert an array element by element.
 All counts of a term meet in its bucket, where it is kept or dropped by its true totals.
 """
 
@@ -10,12 +11,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtide.functions.times import WeekAxis
-from threadtide.operators.text.term_batches import numbered, occurrences, run_bounds, spelled
+from threadtide.operators.text.term_batches import numbered, occurrences, run_bounds, spelled_bytes
+from threadtide.operators.text.word_batches import from_bytes
 from threadtide.operators.timeseries.series_batches import to_column
 from threadtide.scaling.chunks import in_chunks
 
@@ -23,35 +24,74 @@ from threadtide.scaling.chunks import in_chunks
 BUCKETS_PER_TASK = 8
 
 
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The `values` between each two neighbouring `bounds` as one binary value."""
+    offsets = pa.array(bounds.astype(np.int64) * values.itemsize, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets.buffers()[1], pa.py_buffer(values)])
+
+
+def _unpacked(packed: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_numpy()), dtype)
+
+
 def _packed_counts(texts: pa.RecordBatch, pairs_from: str, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Per bucket: the `letters`, `lengths` and `counts` of its terms, which come in runs of `sizes` for its `weeks`."""
     (words, found), (week, weeks) = occurrences(texts, pairs_from), numbered(texts["week"])
     if not len(words):
         return
-    shape = (len(words), len(words) + 1, len(weeks))
-    cells = np.concatenate([np.ravel_multi_index((first, second, week[row]), shape) for row, first, second in found])
+    width = len(words) + 1
+    shape = (len(weeks), width, width)
+    cells = np.concatenate([np.ravel_multi_index((week[row], first, second), shape) for row, first, second in found])
     cells, counts = np.unique(cells, return_counts=True)
-    first, second, week = np.unravel_index(cells, shape)
 
     # A sum over the pieces between spaces depends only on a term's spelling, even if a word holds a space.
     spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes = np.array([*(sum(map(zlib.crc32, word.split(b" "))) for word in spellings), 0])
-    bucket = ((hashes[first] + hashes[second]) % buckets).astype(np.int32)
-    order = pc.sort_indices(pa.array(bucket)).to_numpy()
-    first, second, week, counts, bucket = (column[order] for column in (first, second, week, counts, bucket))
+    _, first, second = _unravelled(cells, width)
+    bucket = ((hashes[first] + hashes[second]) % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    (week, first, second), bucket = _unravelled(cells[order], width), bucket[order].astype(np.int64)
+
+    letters, bounds = spelled_bytes(words, first, second)
+    runs, week_runs = run_bounds(bucket), run_bounds(bucket * len(weeks) + week)
+    weeks_before = np.searchsorted(week_runs, runs).astype(np.int32)
+    yield pa.record_batch(
+        {
+            "bucket": bucket[runs[:-1]].astype(np.int32),
+            "letters": _packed(letters, bounds[runs]),
+            "lengths": _packed(np.diff(bounds).astype(np.int32), runs),
+            "counts": _packed(counts.astype(np.int32)[order], runs),
+            "weeks": pa.ListArray.from_arrays(weeks_before, weeks.take(week[week_runs[:-1]])),
+            "sizes": pa.ListArray.from_arrays(weeks_before, np.diff(week_runs)),
+        }
+    )
 
-    terms, runs = spelled(words, first, second), run_bounds(bucket)
-    arrays = [pa.ListArray.from_arrays(runs, column) for column in (terms, weeks.take(week), counts.astype(np.int32))]
-    yield pa.record_batch([bucket[runs[:-1]], *arrays], names=["bucket", "terms", "weeks", "counts"])
 
+def _unravelled(cells: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(week, first word, second word). Dividing by one number is much faster than `np.unravel_index`."""
+    leading = cells // width
+    week = leading // width
+    return week, leading - week * width, cells - leading * width
 
-def _added_up(bucket: pa.Table, min_total: int, min_weeks: int) -> pa.Table:
-    flat = {name: pc.list_flatten(bucket[name]).combine_chunks() for name in ("terms", "weeks", "counts")}
-    (term, terms), (week, weeks) = numbered(flat["terms"]), numbered(flat["weeks"])
-    counts = flat["counts"].to_numpy()
-    possible = ((np.bincount(term, counts) >= min_total) & (np.bincount(term) >= min_weeks))[term]
 
-    cells, cell = np.unique((term * len(weeks) + week)[possible], return_inverse=True)
-    counts = np.bincount(cell, counts[possible]).astype(np.int64)
+def _candidates(bucket: pa.Table, min_total: int, min_weeks: int) -> tuple[tuple, tuple, np.ndarray]:
+    """`numbered` terms and weeks, and their partial counts, for the terms that can still reach both minimums."""
+    bounds = np.append(0, _unpacked(bucket["lengths"], np.int32).cumsum(dtype=np.int64))
+    term, terms = numbered(from_bytes(_unpacked(bucket["letters"], np.uint8), bounds))
+    week, weeks = numbered(bucket["weeks"].combine_chunks().flatten())
+    week = np.repeat(week, bucket["sizes"].combine_chunks().flatten().to_numpy())
+    counts = _unpacked(bucket["counts"], np.int32)
+
+    possible = (np.bincount(term, counts) >= min_total) & (np.bincount(term) >= min_weeks)
+    at = np.flatnonzero(possible[term])
+    renumbered = (possible.cumsum() - 1)[term[at]], terms.filter(possible).cast(pa.string())
+    return renumbered, (week[at], weeks), counts[at]
+
+
+def _added_up(bucket: pa.Table, min_total: int, min_weeks: int) -> pa.Table:
+    (term, terms), (week, weeks), counts = _candidates(bucket, min_total, min_weeks)
+    cells, cell = np.unique(term * len(weeks) + week, return_inverse=True)
+    counts = np.bincount(cell, counts).astype(np.int64)
     term, week = np.divmod(cells, len(weeks))
     kept = np.bincount(term)[term] >= min_weeks
     runs = run_bounds(term[kept])
@@ -71,9 +111,10 @@ def _per_term(
         for texts in in_chunks(batches):
             yield from _packed_counts(texts, pairs_from, tasks * BUCKETS_PER_TASK)
 
+    weeks = f"weeks {_weeks_type(tokenized)}, sizes array<int>"
     return (
         tokenized.select(*sorted({"week", "words", pairs_from}))
-        .mapInArrow(pack, f"bucket int, terms array<string>, weeks {_weeks_type(tokenized)}, counts array<int>")
+        .mapInArrow(pack, f"bucket int, letters binary, lengths binary, counts binary, {weeks}")
         .repartition(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(add_up, f"term string, {columns}")
@@ -104,10 +145,11 @@ def series(tokenized: DataFrame, axis: WeekAxis, min_total: int, tasks: int) ->
     first_week, weeks = axis.first_week, axis.weeks
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        term, week, counted = (column.combine_chunks() for column in _added_up(bucket, min_total, 1).columns)
-        row, at = pc.list_parent_indices(week).to_numpy(), week.flatten().fill_null(first_week - 1).to_numpy()
-        held, counts = (at >= first_week) & (at < first_week + weeks), np.zeros((len(term), weeks), np.int64)
-        counts[row[held], at[held] - first_week] = counted.flatten().to_numpy()[held]
-        return pa.table({"term": term, "counts": to_column(counts)})
+        (term, terms), (week, labels), counts = _candidates(bucket, min_total, 1)
+        at = labels.fill_null(first_week - 1).to_numpy().astype(np.int64) - first_week
+        # Weeks outside the axis go into a spare last column.
+        at[(at < 0) | (at >= weeks)] = weeks
+        sums = np.bincount(term * (weeks + 1) + at[week], counts, len(terms) * (weeks + 1)).reshape(-1, weeks + 1)
+        return pa.table({"term": terms, "counts": to_column(sums[:, :weeks].astype(np.int64))})
 
     return _per_term(tokenized, "words", tasks, add_up, "counts array<bigint>")

@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadtide.operators.text.word_batches import to_bytes
+
 
 def run_bounds(keys: np.ndarray) -> np.ndarray:
     """Where each run of equal `keys` begins, and where the last one ends."""
@@ -43,6 +45,14 @@ def spelled(words: pa.Array, first: np.ndarray, second: np.ndarray) -> pa.Array:
     return pc.binary_join_element_wise(*halves, pa.scalar(" ", words.type), null_handling="skip")
 
 
+def spelled_bytes(words: pa.Array, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`to_bytes` of the `spelled` terms. Their halves are laid end to end, so they need no joining."""
+    nothing, space = (pa.scalar(piece, words.type) for piece in ("", " "))
+    halves = pa.concat_arrays([words, pc.binary_join_element_wise(nothing, words, space), pa.array([nothing])])
+    letters, bounds = to_bytes(halves.take(np.column_stack([first, second + len(words)]).ravel()))
+    return letters, bounds[::2]
+
+
 def tally(table: DataFrame) -> Column:
     """A struct of the distinct `values` that the terms of a text's `words` have, ascending, and their `counts`.
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtide.functions import text
+from threadtide.operators.text import word_batches
 from threadtide.operators.text.word_lists import WordList
 from threadtide.scaling.lookups import look_up
 
@@ -43,10 +44,18 @@ ALPHABETIC_WORDS = TokenRule(letters_only=True)
 STRICTLY_ALPHABETIC_WORDS = TokenRule(split=text.plain_words, min_length=2, letters_only=True)
 
 
-def tokenize(texts: DataFrame, stop_words: WordList, rule: TokenRule = ALL_WORDS) -> DataFrame:
-    """Replace `text` by `tokens` (all its pieces) and `words` (those that count), never null."""
-    split = texts.withColumn("tokens", rule.split(F.col("text"))).drop("text")
-    counting = stop_words.remove_from(split.withColumn("words", rule.well_formed(F.col("tokens"))), "words")
+def tokenize(texts: DataFrame, stop_words: WordList, rule: TokenRule = ALL_WORDS, *, tasks: int = 1) -> DataFrame:
+    """Replace `text` by `tokens` (all its pieces) and `words` (those that count), never null.
+
+    If the texts call for several `tasks`, the `words` of the default split are found a batch at a time.
+    """
+    split = texts.withColumn("tokens", rule.split(F.col("text")))
+    if tasks > 1 and rule.split is text.clean_words and stop_words.inlined is not None:
+        unlisted = word_batches.clean_words(F.col("text"), without=stop_words.inlined)
+        counting = split.withColumn("words", rule.well_formed(unlisted)).drop("text")
+    else:
+        well_formed = split.drop("text").withColumn("words", rule.well_formed(F.col("tokens")))
+        counting = stop_words.remove_from(well_formed, "words")
     return counting.withColumn("words", rule.or_placeholder(F.col("words")))
 
 

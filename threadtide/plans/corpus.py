@@ -136,9 +136,11 @@ class Corpus:
         """Deal `rows` out to all cores if the files of `post_type` are too few to occupy them."""
         return tables.spread(rows, self.path(post_type), splittable=self.file_format == "parquet")
 
-    def tokenize(self, texts: DataFrame, rule: TokenRule = tokens.ALL_WORDS, post_type: str = "comments") -> DataFrame:
+    def tokenize(
+        self, texts: DataFrame, rule: TokenRule = tokens.ALL_WORDS, post_type: str = "comments", *, tasks: int = 1
+    ) -> DataFrame:
         """Tokenise `texts`, which stem mostly from the files of `post_type`, on all cores."""
-        return tokens.tokenize(self.spread(texts, post_type), self.stop_words, rule)
+        return tokens.tokenize(self.spread(texts, post_type), self.stop_words, rule, tasks=tasks)
 
     def titled_submissions(self, year: int | None = None) -> DataFrame:
         """The submission rows that have a title, of one year or of all."""
@@ -159,7 +161,7 @@ class Corpus:
 
     @cached_property
     def tokenized_posts(self) -> DataFrame:
-        return self.tokenize(self.posts)
+        return self.tokenize(self.posts, tasks=self.term_tasks)
 
     @cached_property
     def term_tasks(self) -> int:
